@@ -22,9 +22,7 @@ from lotstar.operators.constraints import too_long
 from lotstar.operators.name_rules import NameRules
 from lotstar.operators.reshape import aggregate_each, stack, union_all
 from lotstar.operators.sizing import spread
-from lotstar.schema import EXTRACT_COLUMNS, MEASURES, STAGED_CLEAN, TEXT_COLUMNS
-
-KEY_COLUMNS = ("batch_number", "plant_name", "sku_code")
+from lotstar.schema import EXTRACT_COLUMNS, KEY_COLUMNS, MEASURES, STAGED_CLEAN, TEXT_COLUMNS
 
 
 def profile(raw: DataFrame) -> DataFrame:

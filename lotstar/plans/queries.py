@@ -77,10 +77,7 @@ def refresh_warehouse_from_csv(spark: SparkSession, folder: str) -> DataFrame:
 def load_warehouse_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Add the extract to a copy of the stored star; return the inserted facts and which of their members are new."""
     load = star.load_extract(copy_tables(folder, scratch_warehouse(spark), *STAR), *read_extract(spark, folder))
-    flags = {BATCHES: "new_batch", PLANTS: "new_plant", PRODUCTS: "new_product"}
-    members = {dimension: _flag_added(load, dimension, flag) for dimension, flag in flags.items()}
-    inserted = star.describe_facts(load.added(FACTS), members)
-    return inserted.select(*FACT_NATURAL_KEY, *SURROGATE_IDS, *flags.values(), *MEASURES)
+    return star.describe_inserted_facts(load.before, load)
 
 
 def resume_stopped_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,9 +146,8 @@ def _described(facts: DataFrame, release: Release) -> DataFrame:
     return star.describe_facts(facts, {dimension: release.read(dimension) for dimension in DIMENSIONS})
 
 
-def _flag_added(load: Load, table: Table, flag: str = "inserted") -> DataFrame:
-    """A table after a load, with a column that says whether the load added the row."""
-    return load.kept(table).withColumn(flag, F.lit(False)).union(load.added(table).withColumn(flag, F.lit(True)))
+def _flag_added(load: Load, table: Table) -> DataFrame:
+    return star.flag_added(load.before, load, table)
 
 
 def _with_variants(load: Load, dimension: Table) -> DataFrame:

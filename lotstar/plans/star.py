@@ -12,7 +12,20 @@ from lotstar.operators.cleansing import clean_extract
 from lotstar.operators.dimensions import new_facts, new_members, with_members
 from lotstar.operators.name_rules import NameRules
 from lotstar.plans.staging import stage_extract, stage_records, stage_rows, staging_table
-from lotstar.schema import BATCHES, DATES, DIMENSIONS, EXTRACT_COLUMNS, FACTS, PLANTS, PRODUCTS, STAR, Table
+from lotstar.schema import (
+    BATCHES,
+    DATES,
+    DIMENSIONS,
+    EXTRACT_COLUMNS,
+    FACT_NATURAL_KEY,
+    FACTS,
+    MEASURES,
+    PLANTS,
+    PRODUCTS,
+    STAR,
+    SURROGATE_IDS,
+    Table,
+)
 from lotstar.session import map_concurrently
 from lotstar.sources import csv_files
 from lotstar.sources.warehouse import Load, Release, Warehouse
@@ -87,6 +100,20 @@ def describe_facts(facts: DataFrame, dimensions: Mapping[Table, DataFrame]) -> D
     return with_members(facts, dimensions).withColumn("date_id", F.expr("int(date_id)"))
 
 
+def flag_added(before: Release, after: Release, table: Table, flag: str = "inserted") -> DataFrame:
+    """A table that was only added to between two releases, with a column that tells the new rows."""
+    added = after.added_since(before, table)
+    return before.read(table).selectExpr("*", f"false AS {flag}").union(added.selectExpr("*", "true"))
+
+
+def describe_inserted_facts(before: Release, after: Release) -> DataFrame:
+    """The facts inserted between two releases, with their natural keys and which of their members are new too."""
+    flags = {BATCHES: "new_batch", PLANTS: "new_plant", PRODUCTS: "new_product"}
+    members = {dimension: flag_added(before, after, dimension, flag) for dimension, flag in flags.items()}
+    inserted = describe_facts(after.added_since(before, FACTS), members)
+    return inserted.select(*FACT_NATURAL_KEY, *SURROGATE_IDS, *flags.values(), *MEASURES)
+
+
 def _load_and_publish(load: Load, raw: DataFrame, rules: NameRules, strict: bool) -> Load:
     staged = stage_extract(load, raw, rules, strict=strict)
     insert_members(load, staged)

@@ -86,8 +86,10 @@ EXTRACT_COLUMNS = ("production_date", *TEXT_COLUMNS, *MEASURES)
 # What each resource is called in the names of report columns.
 RESOURCE_LABELS = dict(zip(RESOURCES, ("emissions", "waste", "energy", "water")))
 
+# What was made where.
+KEY_COLUMNS = ("batch_number", "plant_name", "sku_code")
 # One report of production. The fact table's key is narrower: it leaves out shift and line.
-GRAIN = ("production_date", "batch_number", "plant_name", "sku_code", "shift", "line_number")
+GRAIN = ("production_date", *KEY_COLUMNS, "shift", "line_number")
 FACT_NATURAL_KEY = ("batch_number", "plant_name", "city", "country", "sku_code", "date_id")
 
 

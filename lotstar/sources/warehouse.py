@@ -77,13 +77,18 @@ class Release:
     def tables(self) -> list[Table]:
         return [Table(name, entry["columns"]) for name, entry in self._tables.items()]
 
-    def paths(self, table: Table, added_by: str | None = None) -> list[str]:
-        return [path for path, load in self._parts(table).items() if added_by in (None, load)]
+    def paths(self, table: Table, added_by: str = "") -> list[str]:
+        return [path for path, load in self._parts(table).items() if load.startswith(added_by)]
 
-    def read(self, table: Table, added_by: str | None = None) -> DataFrame:
-        """A table's rows, or only those that the named load wrote. A table never written is empty."""
+    def read(self, table: Table, added_by: str = "") -> DataFrame:
+        """A table's rows, or those written by loads whose names start so. A table never written is empty."""
         return read_parquet(self.spark, table, self.paths(table, added_by))
 
+    def added_since(self, earlier: Release, table: Table) -> DataFrame:
+        """The rows written to a table after an earlier release."""
+        known = set(earlier.paths(table))
+        return read_parquet(self.spark, table, [path for path in self.paths(table) if path not in known])
+
     def create_views(self) -> None:
         """Make every table available to `spark.sql` under its name."""
         for table in self.tables():
@@ -104,7 +109,7 @@ class Load(Release):
 
     def added(self, table: Table) -> DataFrame:
         """The rows that this load wrote to a table."""
-        return self.read(table, added_by=self.name)
+        return self.added_since(self.before, table)
 
     def kept(self, table: Table) -> DataFrame:
         """The rows of a table that earlier loads wrote."""
@@ -125,6 +130,10 @@ class Load(Release):
         self._set_parts(table, {**self._parts(table), **dict.fromkeys(paths, self.name)})
         return read_parquet(self.spark, table, paths)
 
+    def detach(self, table: Table, paths: Sequence[str]) -> None:
+        """Take data out of a table. Its files stay, for readers of earlier releases."""
+        self._set_parts(table, {path: load for path, load in self._parts(table).items() if path not in paths})
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, matching columns by name, and return them as written."""
         path = self._new_path(table.name)
