@@ -81,7 +81,10 @@ def fit(rows: DataFrame, design: Design, estimator_for: Callable[[float], Estima
         VectorAssembler(inputCols=[*vectors, *design.numbers], outputCol="features"),
         estimator_for(total_weight).setWeightCol("weight"),
     ]
-    return PipelineModel([features, *Pipeline(stages=stages).fit(cells).stages])
+    fitted = Pipeline(stages=stages).fit(cells).stages
+    # The training summary holds the session, which cannot be sent to executors once it has observed any metric.
+    fitted[-1]._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return PipelineModel([features, *fitted])
 
 
 def select_stage(columns: Mapping[str, str]) -> SQLTransformer:

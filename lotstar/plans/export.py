@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lotstar.functions.numbers import fixed_point
 from lotstar.operators.dimensions import with_members
@@ -43,11 +42,11 @@ def publish_csv(warehouse: Warehouse, name: str, extract: DataFrame) -> DataFram
     """Write text rows as the warehouse's CSV export of that name, replacing an earlier one, and read them back."""
     load = warehouse.begin()
     folder = load.new_artifact(name)
-    written = Observation()
-    csv_files.write_csv(extract.select(*EXTRACT_COLUMNS).observe(written, F.count("*").alias("rows")), folder)
+    csv_files.write_csv(extract.select(*EXTRACT_COLUMNS), folder)
+    parsed = csv_files.read_folder(warehouse.spark, folder, EXTRACT_COLUMNS)
+    records = parsed.where(csv_files.IS_RECORD).select(*EXTRACT_COLUMNS)
+    report_rows(folder, records)
     load.publish()
-    records = csv_files.read_written_csv(warehouse.spark, folder, EXTRACT_COLUMNS)
-    report_rows(folder, records, written.get["rows"])
     return records
 
 

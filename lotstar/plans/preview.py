@@ -9,8 +9,7 @@ PREVIEW_ROWS = 3
 log = logging.getLogger(__name__)
 
 
-def report_rows(what: str, rows: DataFrame, row_count: int | None = None) -> None:
-    """Log the number of rows and the first three. Pass `row_count` if it is known, to save a pass."""
-    total = rows.count() if row_count is None else row_count
+def report_rows(what: str, rows: DataFrame) -> None:
+    """Log the number of rows and the first three."""
     preview = "".join(f"\n  {tuple(row)}" for row in rows.take(PREVIEW_ROWS))
-    log.info("%s: %d rows%s", what, total, preview)
+    log.info("%s: %d rows%s", what, rows.count(), preview)

@@ -38,7 +38,7 @@ QUARANTINE = quarantine_of(STAGING)
 
 def stage_records(load: Load, parsed: DataFrame) -> DataFrame:
     """Append the records of good files to raw staging, and log every file with its verdict. Returns the records."""
-    records, _ = load.route(parsed, {STAGED_RAW: "status IS NULL", FILE_LOG: "true"})
+    records, _ = load.route(parsed, {STAGED_RAW: csv_files.IS_RECORD, FILE_LOG: "true"})
     return records
 
 

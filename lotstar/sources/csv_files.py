@@ -19,8 +19,10 @@ from lotstar.sources.scratch import materialize
 
 # Files up to this size are parsed whole, without a shuffle. Larger ones are split between tasks.
 WHOLE_FILE_BYTES = 32 * 2**20
-# Written files hold at most this many records, since a reader that allows quoted line breaks cannot split one.
-RECORDS_PER_FILE = 500_000
+# Written files hold at most this many records, which keeps an extract's files below that size.
+RECORDS_PER_FILE = 100_000
+# Tells records from verdicts in the result of `parse_files`.
+IS_RECORD = "status IS NULL"
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"\r\n]*+)'
 # Text up to the next line end outside quotes. An unclosed quote takes the rest of the file with it.
@@ -108,12 +110,6 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     )
 
 
-def read_written_csv(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """Read null-free text back from `write_csv`. Files that Spark wrote need no checking."""
-    schema = ", ".join(f"{column} string" for column in columns)
-    return spark.read.csv(folder, schema, header=True, escape='"', lineSep="\n", multiLine=True).fillna("")
-
-
 def _fault(record: str, width: int) -> str:
     """What is wrong with a record, or null."""
     return (

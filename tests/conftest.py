@@ -26,6 +26,12 @@ def sample_folder():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_folder():
+    """Tables in which a single plant's year has enough facts to stand out from chance."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def small_folder():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
