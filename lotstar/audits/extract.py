@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,23 +18,23 @@ from lotstar.operators.cleansing import (
     is_well_formed,
     parsed,
 )
-from lotstar.operators.constraints import too_long
 from lotstar.operators.name_rules import NameRules
 from lotstar.operators.reshape import aggregate_each, stack, union_all
 from lotstar.operators.sizing import spread
 from lotstar.schema import EXTRACT_COLUMNS, KEY_COLUMNS, MEASURES, STAGED_CLEAN, TEXT_COLUMNS
 
 
+def preview(raw: DataFrame, rows: int = 3) -> DataFrame:
+    """The first rows to arrive, each with the extract's `total_rows`."""
+    first = raw.orderBy("received_at", *EXTRACT_COLUMNS).limit(rows)
+    return first.withColumn("total_rows", raw.agg(F.count("*")).scalar())
+
+
 def profile(raw: DataFrame) -> DataFrame:
     """Per column: how many values are null, blank or padded, and how many differ only in padding or case.
 
     The table is read once, and each distinct value is examined once however often it occurs.
     """
-    values = (
-        stack(spread(raw), [], "column_name", {column: {"value": column} for column in EXTRACT_COLUMNS})
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("row_count"))
-    )
     measures = (
         "nvl(sum(row_count), 0) AS total_rows",
         "nvl(sum(if(value IS NULL, row_count, 0)), 0) AS null_rows",
@@ -44,7 +44,8 @@ def profile(raw: DataFrame) -> DataFrame:
         "count(DISTINCT nullif(lower(trim(value)), '')) AS distinct_folded",
         "max(length(value)) AS max_length",
     )
-    return _with_every_column(values, EXTRACT_COLUMNS).groupBy("column_name").agg(*map(F.expr, measures))
+    values = _with_every_column(_value_counts(raw, EXTRACT_COLUMNS), EXTRACT_COLUMNS)
+    return values.groupBy("column_name").agg(*map(F.expr, measures))
 
 
 def measure_repairs(raw: DataFrame) -> DataFrame:
@@ -83,22 +84,32 @@ def strict_parse_failures(raw: DataFrame) -> DataFrame:
     )
 
 
+def text_repairs(raw: DataFrame, rules: NameRules) -> DataFrame:
+    """Per text column and strongest repair that cleaning makes: the number of rows and of distinct values."""
+    outcome = f"""CASE
+        WHEN {is_blank("value")} THEN 'defaulted'
+        WHEN cleaned = value THEN 'kept'
+        WHEN cleaned = trim(value) THEN 'trimmed'
+        WHEN upper(cleaned) = upper(trim(value)) THEN 'recased'
+        ELSE 'renamed' END"""
+    return (
+        _cleaned_text_counts(raw, rules)
+        .groupBy("column_name", F.expr(f"{outcome} AS outcome"))
+        .agg(F.sum("row_count").alias("row_count"), F.count("value").alias("distinct_values"))
+    )
+
+
 def text_lengths(raw: DataFrame, rules: NameRules) -> DataFrame:
     """Per text column: how many cleaned values are longer than the star allows."""
-    entries = {
-        column: {"length": f"length({column})", "long_value": f"if({condition}, {column}, NULL)"}
-        for column, condition in too_long(STAGED_CLEAN).items()
-    }
-    lengths = stack(clean_extract(raw.select(*TEXT_COLUMNS), rules), [], "column_name", entries)
     limits = ", ".join(f"{literal(column)}, {limit}" for column, limit in STAGED_CLEAN.max_lengths.items())
     return (
-        _with_every_column(lengths, TEXT_COLUMNS)
-        .groupBy("column_name")
+        _with_every_column(_cleaned_text_counts(raw, rules), TEXT_COLUMNS)
+        .selectExpr("*", f"map({limits})[column_name] AS max_allowed", "length(cleaned) > max_allowed AS too_long")
+        .groupBy("column_name", "max_allowed")
         .agg(
-            F.expr(f"map({limits})[column_name] AS max_allowed"),
-            F.count("long_value").alias("too_long_rows"),
-            F.count_distinct("long_value").alias("too_long_values"),
-            F.max("length").alias("max_length"),
+            F.expr("sum(if(too_long, row_count, 0)) AS too_long_rows"),
+            F.expr("count(DISTINCT if(too_long, cleaned, NULL)) AS too_long_values"),
+            F.expr("max(length(cleaned)) AS max_length"),
         )
     )
 
@@ -154,7 +165,20 @@ def heavy_keys(raw: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def _with_every_column(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+def _value_counts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = stack(spread(raw.select(*columns)), [], "column_name", {column: {"value": column} for column in columns})
+    return values.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+
+
+def _cleaned_text_counts(raw: DataFrame, rules: NameRules) -> DataFrame:
+    """Each text column's distinct values with what they are `cleaned` to. A value is cleaned once, in its own column."""
+    in_own_column = (f"if(column_name = {literal(column)}, value, NULL) AS {column}" for column in TEXT_COLUMNS)
+    cleaned = clean_extract(_value_counts(raw, TEXT_COLUMNS).selectExpr("*", *in_own_column), rules)
+    own = " ".join(f"WHEN {literal(column)} THEN {column}" for column in TEXT_COLUMNS)
+    return cleaned.selectExpr("column_name", "value", f"CASE column_name {own} END AS cleaned", "row_count")
+
+
+def _with_every_column(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add an otherwise null row per `column_name`, so that an empty extract is still reported on."""
     names = rows.sparkSession.sql(f"SELECT explode(array({', '.join(map(literal, columns))})) AS column_name")
     return union_all([rows, names])

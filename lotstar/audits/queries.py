@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotstar.audits import batch_numbers, conflicts, extract, files, keys, names, reconciliation
+from lotstar.operators.constraints import constraint_report
 from lotstar.schema import BATCHES, EXTRACT_FILES, FACT_BACKFILL, FACTS, NAME_RULES, PLANTS, PRODUCTS, RAW_EXTRACT
 from lotstar.sources.tables import read_dimensions, read_extract, read_star, read_table, read_tables
 
 
+def preview_raw_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Show the extract's row count and its first three rows."""
+    return extract.preview(read_table(spark, folder, RAW_EXTRACT))
+
+
 def profile_raw_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every extract column for missing, padded and inconsistently spelled values."""
     return extract.profile(read_table(spark, folder, RAW_EXTRACT))
@@ -17,6 +23,11 @@ def audit_measure_repairs(spark: SparkSession, folder: str) -> DataFrame:
     return extract.measure_repairs(read_table(spark, folder, RAW_EXTRACT))
 
 
+def audit_text_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how often each text column is trimmed, recased, renamed by a rule or given its placeholder."""
+    return extract.text_repairs(*read_extract(spark, folder))
+
+
 def find_strict_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
     """List the impossible dates and oversized numbers that would stop a strict load."""
     return extract.strict_parse_failures(read_table(spark, folder, RAW_EXTRACT))
@@ -112,6 +123,11 @@ def reconcile_resent_facts(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.resent_differences(*read_extract(spark, folder), read_star(spark, folder))
 
 
+def check_star_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the violations of every declared constraint in the stored star, which Parquet itself does not enforce."""
+    return constraint_report(read_star(spark, folder))
+
+
 def check_column_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Count null, precision and range violations per column of the backfill."""
     return keys.column_violations(read_table(spark, folder, FACT_BACKFILL))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from lotstar.operators.cleansing import clean_extract
 from lotstar.operators.constraints import too_long
 from lotstar.operators.dedup import first_by
-from lotstar.operators.dimensions import with_ids
-from lotstar.operators.joins import lookup_all, narrow
+from lotstar.operators.dimensions import with_ids, with_members
+from lotstar.operators.joins import lookup
 from lotstar.operators.name_rules import NameRules
 from lotstar.operators.reshape import stack, sums
-from lotstar.schema import DIMENSIONS, FACT_KEY, FACTS, GRAIN, MEASURES, STAGED_CLEAN, TEXT_COLUMNS, Table
+from lotstar.schema import BATCHES, DIMENSIONS, FACT_KEY, FACTS, GRAIN, MEASURES, STAGED_CLEAN, TEXT_COLUMNS, Table
+from lotstar.sources.scratch import materialize
 
 _NATURAL_KEYS = ("production_date", "batch_number", "plant_name", "city", "country", "sku_code")
 
@@ -55,16 +56,22 @@ def load_counts(raw: DataFrame, rules: NameRules) -> DataFrame:
 
 
 def resent_differences(raw: DataFrame, rules: NameRules, star: Mapping[Table, DataFrame]) -> DataFrame:
-    """The measures in which a stored fact differs from its latest re-sent row."""
-    cleaned = clean_extract(raw, rules).drop("date_id").withColumnRenamed("production_date", "full_date")
-    id_tables = [(star[table].select(table.id_column, *table.natural_key), table.natural_key) for table in DIMENSIONS]
-    keyed = lookup_all(cleaned, id_tables).selectExpr(
-        *FACT_KEY, *MEASURES, "received_at", "TIMESTAMP_NTZ '1970-01-01' - received_at AS age"
-    )
-    latest = first_by(keyed, FACT_KEY, ["age"])
-    stored = star[FACTS].selectExpr(*FACT_KEY, *(f"{measure} AS stored_{measure}" for measure in MEASURES))
+    """The measures in which a stored fact differs from its latest re-sent row.
+
+    Few rows of an extract belong to a stored batch, and few stored batches are re-sent. Both sides are cut down
+    to those before they meet.
+    """
+    cleaned = clean_extract(raw.select(*_NATURAL_KEYS, *MEASURES, "received_at"), rules).drop("date_id")
+    resent = lookup(cleaned, star[BATCHES].select("batch_number"), ["batch_number"], "left_semi")
+    by_age = resent.selectExpr("*", "TIMESTAMP_NTZ '1970-01-01' - received_at AS age")
+    latest = materialize(first_by(by_age, _NATURAL_KEYS, ["age"]))
+
+    members = {table: star[table].select(table.id_column, *table.natural_key) for table in DIMENSIONS}
+    members[BATCHES] = materialize(members[BATCHES].join(latest.select("batch_number").distinct(), "batch_number"))
+    stored = star[FACTS].withColumnsRenamed({measure: f"stored_{measure}" for measure in MEASURES})
+    described = with_members(stored, members).withColumnRenamed("full_date", "production_date")
+    pairs = described.join(latest, list(_NATURAL_KEYS))
     entries = {measure: {"stored_value": f"stored_{measure}", "resent_value": measure} for measure in MEASURES}
-    pairs = latest.join(narrow(stored, latest, FACT_KEY), list(FACT_KEY))
     return (
         stack(pairs, [*FACT_KEY, "received_at"], "measure", entries)
         .where("stored_value != resent_value")

@@ -24,7 +24,7 @@ def capitalized(text: str) -> str:
     already, and recognising those costs far less than taking them apart.
     """
     by_runs = _capitalized_runs(text, r"\p{L}\p{N}")
-    return rf"if({text} RLIKE r'^(?:[A-Z0-9][a-z0-9]*+(?:[ -/]++|\z))*+\z', {text}, {by_runs})"
+    return rf"if({text} RLIKE r'^(?:[A-Z0-9][\p{{Ll}}0-9]*+(?:[ -/]++|\z))*+\z', {text}, {by_runs})"
 
 
 def title_cased(text: str) -> str:
@@ -50,5 +50,5 @@ def labels_where(conditions: dict[str, str]) -> str:
 
 
 def _capitalized_runs(text: str, word_characters: str) -> str:
-    runs = f"regexp_extract_all(lower({text}), r'[{word_characters}]++|[^{word_characters}]++', 0)"
-    return f"array_join(transform({runs}, run -> upper(left(run, 1)) || substr(run, 2)), '')"
+    runs = f"regexp_extract_all(lower({text}), r'[{word_characters}]*+[^{word_characters}]*+', 0)"
+    return f"array_join(transform({runs}, run -> overlay(run, upper(left(run, 1)), 1, 1)), '')"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotstar.functions.numbers import overflows
 from lotstar.functions.text import labels_where, literal
 from lotstar.operators.joins import lookup, lookup_all, narrow
-from lotstar.operators.reshape import union_all
+from lotstar.operators.reshape import sums, union_all
 from lotstar.schema import Table
 
 type Parents = Mapping[Table, DataFrame]
@@ -45,7 +45,7 @@ def with_broken_constraints(rows: DataFrame, table: Table, parents: Parents) ->
     for parent, members in parents.items():
         column = parent.id_column
         known_ids.append((members.selectExpr(column, f"true AS _known_{column}"), [column]))
-        checks[f"foreign_key({column})"] = f"{column} IS NOT NULL AND _known_{column} IS NULL"
+        checks[_foreign_key(parent)] = f"{column} IS NOT NULL AND _known_{column} IS NULL"
     looked_up = lookup_all(rows, known_ids, "left")
     return looked_up.selectExpr(*rows.columns, f"{labels_where(checks)} AS broken_constraints")
 
@@ -72,22 +72,38 @@ def violations(rows: DataFrame, table: Table, parents: Parents, stored: DataFram
     checks = column_checks(rows, table)
     failing = rows.where(" OR ".join(checks.values()))
     found = [failing.selectExpr(f"explode(split({labels_where(checks)}, ', ')) AS constraint")]
-    for kind, key in (("primary_key", table.primary_key), ("unique", table.natural_key)):
-        if key:
-            found.append(labelled(repeated_keys(rows, key, stored), f"{kind}({', '.join(key)})"))
+    found += [labelled(repeated_keys(rows, key, stored), name) for name, key in _unique_keys(table).items()]
     for parent in table.parents:
         column = parent.id_column
-        found.append(labelled(orphans(rows.select(column), parents[parent], column), f"foreign_key({column})"))
+        found.append(labelled(orphans(rows.select(column), parents[parent], column), _foreign_key(parent)))
     return union_all(found).selectExpr(f"{literal(table.name)} AS table_name", "constraint")
 
 
-def count_violations(found: DataFrame) -> DataFrame:
-    """One row per broken constraint, with the number of `violations`."""
-    return found.groupBy("table_name", "constraint").agg(F.count("*").alias("violations"))
+def constraint_report(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """Every constraint of the given tables, which must include their parents, with its number of `violations`."""
+
+    def declared(table: Table, rows: DataFrame) -> DataFrame:
+        names = [*column_checks(rows, table), *_unique_keys(table), *map(_foreign_key, table.parents)]
+        each_name = f"explode(array({', '.join(map(literal, names))})) AS constraint"
+        return rows.sparkSession.sql(f"SELECT {literal(table.name)} AS table_name, {each_name}, 0 AS violations")
+
+    found = (violations(rows, table, tables).selectExpr("*", "1 AS violations") for table, rows in tables.items())
+    counted = union_all([*found, *(declared(table, rows) for table, rows in tables.items())])
+    return counted.groupBy("table_name", "constraint").agg(*sums("violations"))
 
 
 def enforce(found: DataFrame) -> None:
     """Raise `ConstraintViolation` if there are any violations."""
-    broken = sorted(count_violations(found).collect())
+    broken = sorted(found.groupBy("table_name", "constraint").count().collect())
     if broken:
         raise ConstraintViolation("; ".join(f"{table}: {count} x {name}" for table, name, count in broken))
+
+
+def _unique_keys(table: Table) -> dict[str, tuple[str, ...]]:
+    """A smart key follows from the natural key, so checking one checks both."""
+    keys = {"primary_key": table.primary_key, "unique": () if table.smart_key else table.natural_key}
+    return {f"{kind}({', '.join(key)})": key for kind, key in keys.items() if key}
+
+
+def _foreign_key(parent: Table) -> str:
+    return f"foreign_key({parent.id_column})"

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from lotstar.functions.dates import calendar_attributes
 from lotstar.operators.dedup import first_by, rows_to_insert
-from lotstar.operators.joins import absent_from, lookup_all, narrow
+from lotstar.operators.joins import absent_from, lookup_all
 from lotstar.operators.numbering import assign_ids
 from lotstar.operators.reshape import named
-from lotstar.schema import BATCHES, DATES, FACT_KEY, MEASURES, PLANTS, PRODUCTS, Table
+from lotstar.schema import BATCHES, DATES, FACT_KEY, MEASURES, PLANTS, PRODUCTS, SURROGATE_IDS, Table
 
 
 def new_members(staged: DataFrame, dimension: Table, stored: DataFrame) -> DataFrame:
@@ -30,8 +30,7 @@ def with_ids(rows: DataFrame, dimensions: Mapping[Table, DataFrame], how: str =
     id_tables = []
     for dimension, members in dimensions.items():
         key, id_column = dimension.natural_key, dimension.id_column
-        candidates = narrow(members.select(*key, id_column), rows, key)
-        id_tables.append((candidates.groupBy(*key).agg(F.expr(f"min({id_column}) AS {id_column}")), key))
+        id_tables.append((members.groupBy(*key).agg(F.expr(f"min({id_column}) AS {id_column}")), key))
     return lookup_all(rows, id_tables, how)
 
 
@@ -45,10 +44,11 @@ def new_facts(staged: DataFrame, dimensions: Mapping[Table, DataFrame], stored:
 
     The small dimensions come first, so that rows have shed their text by the time the batch lookup shuffles them.
     The lookups are outer joins: a missing member must fail the not-null check rather than lose a fact.
+    With the date leading the key, facts come out in date order, and later scans can skip by date.
     """
     keyed = with_ids(staged, {table: dimensions[table] for table in (PLANTS, PRODUCTS, BATCHES)}, "left")
     offered = keyed.selectExpr(*(f"bigint({column}) AS {column}" for column in FACT_KEY), *MEASURES)
-    return rows_to_insert(offered, stored, FACT_KEY)
+    return rows_to_insert(offered, stored, ("date_id", *SURROGATE_IDS))
 
 
 def _offered_members(staged: DataFrame, dimension: Table) -> DataFrame:

@@ -20,8 +20,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly work per row. A large input is left as it is."""
+    """Deal a few small files out to all cores before costly work per row. Any other input is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _WELL_SPLIT_BYTES_PER_CORE else rows
+    if 2 * _MIN_TASK_BYTES <= size < cores * _WELL_SPLIT_BYTES_PER_CORE and 0 < len(rows.inputFiles()) < cores:
+        return rows.repartition(min(cores, size // _MIN_TASK_BYTES))
+    return rows

@@ -34,7 +34,7 @@ from lotstar.schema import (
     SURROGATE_IDS,
     Table,
 )
-from lotstar.sources import csv_files
+from lotstar.sources.landing import land_files
 from lotstar.sources.scratch import scratch_folder
 from lotstar.sources.tables import copy_tables, read_extract, read_star, read_table, read_tables, scratch_warehouse
 from lotstar.sources.warehouse import Load, Release
@@ -56,6 +56,13 @@ def stage_clean_table(spark: SparkSession, folder: str) -> DataFrame:
     return staging.build_clean_staging(scratch_warehouse(spark), *read_extract(spark, folder)).drop("copies")
 
 
+def list_quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the extract and return the rows set aside for their length, with the columns to repair."""
+    load = scratch_warehouse(spark).begin()
+    staging.stage_extract(load, *read_extract(spark, folder))
+    return load.read(staging.QUARANTINE)
+
+
 def dedup_first_received(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the first delivery of each grain, with the number of rows that it stands for."""
     return first_by(clean_extract(*read_extract(spark, folder)), GRAIN, ["received_at"], count_as="copies")
@@ -133,7 +140,7 @@ def number_batches_dense(spark: SparkSession, folder: str) -> DataFrame:
 
 def _land_deliveries(spark: SparkSession, folder: str) -> str:
     landing = f"{scratch_folder(spark, 'landing')}/files"
-    csv_files.land_files(read_table(spark, folder, EXTRACT_FILES), landing)
+    land_files(read_table(spark, folder, EXTRACT_FILES), landing)
     return landing
 
 

@@ -6,27 +6,9 @@ texts AS (
         batch_number, shift, line_number, plant_name, city, country, region, continent,
         sku_code, product_name, product_line, category, packaging_type))
 ),
-dictionary AS (
-    SELECT column_name, text, max_allowed,
-        CASE
-            WHEN text = '' THEN placeholder
-            WHEN column_name = 'batch_number' THEN text
-            WHEN column_name IN ('shift', 'line_number', 'sku_code') THEN upper(text)
-            ELSE coalesce(
-                (SELECT arg_min(canonical, rule_id) FROM name_rules AS rule
-                 WHERE rule.column_name = seen.column_name
-                   AND rule.column_name IN ('plant_name', 'country', 'region', 'continent')
-                   AND (match_kind = 'equals' AND lower(text) = pattern
-                        OR match_kind = 'contains' AND contains(lower(text), pattern))),
-                array_to_string(list_transform(
-                    regexp_extract_all(lower(text), '[\p{L}\p{N}]+|[^\p{L}\p{N}]+'),
-                    lambda run: upper(run[1]) || run[2:]), ''))
-        END AS clean
-    FROM (SELECT DISTINCT column_name, text FROM texts) AS seen JOIN $text_columns USING (column_name)
-),
 clean_texts AS (
     SELECT row_id, map(list(column_name), list(clean)) AS value, bool_or(length(clean) > max_allowed) AS too_long
-    FROM texts JOIN dictionary USING (column_name, text)
+    FROM texts JOIN $text_dictionary USING (column_name, text)
     GROUP BY row_id
 ),
 shaped AS (

@@ -17,6 +17,7 @@ class Table:
 
     Parquet enforces no keys or lengths, so they are declared here and `operators.constraints` checks them.
     `parents` are the tables whose primary keys this table holds as foreign keys.
+    A `smart_key` is a primary key computed from the natural key rather than handed out.
     """
 
     name: str
@@ -24,6 +25,7 @@ class Table:
     primary_key: tuple[str, ...] = ()
     natural_key: tuple[str, ...] = ()
     parents: tuple[Table, ...] = ()
+    smart_key: bool = False
 
     @classmethod
     def like(cls, name: str, rows: DataFrame) -> Table:
@@ -111,6 +113,7 @@ DATES = Table(
     },
     primary_key=("date_id",),
     natural_key=("full_date",),
+    smart_key=True,
 )
 PRODUCTS = Table(
     "dw_product",
@@ -132,7 +135,7 @@ BATCHES = Table(
 )
 DIMENSIONS = (BATCHES, PLANTS, PRODUCTS, DATES)
 FACT_KEY = tuple(dimension.id_column for dimension in DIMENSIONS)
-SURROGATE_IDS = ("batch_id", "plant_id", "product_id")
+SURROGATE_IDS = tuple(dimension.id_column for dimension in DIMENSIONS if not dimension.smart_key)
 FACTS = Table("dw_fact", {**dict.fromkeys(FACT_KEY, "bigint"), **MEASURE_TYPES}, FACT_KEY, parents=DIMENSIONS)
 STAR = (*DIMENSIONS, FACTS)
 

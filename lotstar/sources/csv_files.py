@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lotstar.operators.joins import lookup
 from lotstar.operators.reshape import union_all
-from lotstar.operators.sizing import estimated_bytes, spread
+from lotstar.operators.sizing import estimated_bytes
 from lotstar.sources.scratch import materialize
 
 # Files up to this size are parsed whole, without a shuffle. Larger ones are split between tasks.
@@ -29,9 +29,9 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"\r\n]*+)'
 _RECORD = r'(?!\z)((?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?+)*+)(?:\r?\n|\z)'
 _BROKEN_QUOTING = "'broken quoting'"
 
-# A landed file carries its id in its folder's name; any other file is known by its path.
+# A landed file carries its id in its own or its folder's name; any other file is known by its path.
 _FILE_IDENTITY = (
-    r"coalesce(try_cast(regexp_extract(_metadata.file_path, r'/file_id=(-?\d+)/[^/]*\z') AS bigint),"
+    r"coalesce(try_cast(regexp_extract(_metadata.file_path, r'/file_id=(-?\d+)[./][^/]*\z') AS bigint),"
     " xxhash64(_metadata.file_path)) AS file_id",
     "_metadata.file_path AS file_name",
 )
@@ -85,19 +85,6 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000
     return arriving.selectExpr(*_FILE_IDENTITY, "value AS content")
 
 
-def land_files(files: DataFrame, folder: str) -> None:
-    """Write each non-empty `content` as a file of its own, in `<folder>/file_id=<id>/`.
-
-    The writer ends every file with a line feed, so a final one is taken off first. A final bare carriage return is
-    doubled, or it would become part of that line end.
-    """
-    content = (
-        r"CASE right(content, 1) WHEN '\n' THEN left(content, length(content) - 1)"
-        r" WHEN '\r' THEN content || '\r' ELSE content END"
-    )
-    spread(files.where("content != ''")).selectExpr("file_id", content).write.partitionBy("file_id").text(folder)
-
-
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files, each with a header.
 

@@ -6,10 +6,11 @@ import pytest
 
 from lotstar.plans.export import publish_csv
 from lotstar.schema import RAW_EXTRACT
-from lotstar.sources import csv_files
+from lotstar.sources import csv_files, landing
 from tests.rows import csv_line
 from tests.support import frame, in_order, session_settings, tuples
 
+FILES = "file_id bigint, file_name string, content string"
 COLUMNS = ("a", "b", "c")
 PIECES = ["x", " ", '"', ",", "\\", "\n", "\r", "\r\n", "\t", "#", "é", "🍪", "\x00", "﻿"]
 
@@ -89,16 +90,17 @@ def test_small_and_large_files_load_together(spark, tmp_path):
 
 def test_a_very_long_field_is_read_whole(spark):
     record = ('a""b' * 100_000, "x" * 300_000, None)
-    files = frame(spark, "file_id bigint, file_name string, content string", [(1, "f", "h\n" + csv_line(record))])
+    files = frame(spark, FILES, [(1, "f", "h\n" + csv_line(record))])
     assert loaded_records(csv_files.parse_files(files, COLUMNS)) == [record]
 
 
-def test_landed_files_parse_like_their_contents(spark, tmp_path):
-    contents = [*BAD_FILES, "h\n1,2,3", "h\r\n1,2,3\r\n", "h\n1,2,3\r", "\n", "", None]
-    files = frame(spark, "file_id bigint, file_name string, content string", [(-n, "f", c) for n, c in enumerate(contents)])
-    csv_files.land_files(files, str(tmp_path / "landed"))
+@pytest.mark.parametrize("land", [landing.write_to_mount, landing.write_through_spark])
+def test_landed_files_parse_like_their_contents(spark, tmp_path, land):
+    contents = [*BAD_FILES, "h\n1,2,é", "h\r\n1,2,3\r\n", "h\n1,2,3\r", "\n"]
+    files = frame(spark, FILES, [(-number, "f", content) for number, content in enumerate(contents)])
+    land(files, str(tmp_path / "landed"))
     landed = csv_files.read_folder(spark, str(tmp_path / "landed"), COLUMNS)
-    direct = csv_files.parse_files(files.where("content != ''"), COLUMNS)
+    direct = csv_files.parse_files(files, COLUMNS)
     assert tuples(landed.drop("file_name")) == tuples(direct.drop("file_name"))
 
 

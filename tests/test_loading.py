@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from lotstar.operators.constraints import ConstraintViolation
+from lotstar.operators.constraints import ConstraintViolation, constraint_report
 from lotstar.plans import backlog, star
 from lotstar.plans.backfill import BACKFILL_QUARANTINE, append_backfill
 from lotstar.plans.export import export_star
@@ -124,6 +124,24 @@ def test_a_row_that_breaks_a_constraint_is_caught(spark, stored, table, row, bro
         star.verify_load(load, [table])
 
 
+def test_the_constraint_report_lists_kept_and_broken_constraints(spark):
+    damaged = STORED_STAR | {
+        BATCHES: [(1, "B-1", "s" * 21, None), (1, "B-2", "A", None), (2, "B-2", "s" * 20, "L1")],
+        FACTS: [fact_row(1), fact_row(1), fact_row(7), fact_row(None)],
+    }
+    report = tuples(constraint_report({table: frame(spark, table, rows) for table, rows in damaged.items()}))
+    assert len(report) == 61
+    assert [row for row in report if row[2]] == [
+        ("dw_batch", "max_length(shift)", 1),
+        ("dw_batch", "not_null(line_number)", 2),
+        ("dw_batch", "primary_key(batch_id)", 1),
+        ("dw_batch", "unique(batch_number)", 1),
+        ("dw_fact", "foreign_key(batch_id)", 1),
+        ("dw_fact", "not_null(batch_id)", 1),
+        ("dw_fact", "primary_key(batch_id, plant_id, product_id, date_id)", 1),
+    ]
+
+
 def test_a_load_that_fails_its_checks_publishes_nothing(spark, stored, rules, monkeypatch):
     before = stored.current().number
     monkeypatch.setattr(star, "insert_members", lambda load, staged: None)

@@ -13,7 +13,7 @@ from lotstar.operators.components import connected_components, links_through
 from lotstar.operators.dedup import first_by, rows_to_insert
 from lotstar.operators.fuzzy import with_nearest_name
 from lotstar.operators.gaps import missing_ranges
-from lotstar.operators.joins import lookup
+from lotstar.operators.joins import lookup, narrow
 from lotstar.operators.numbering import assign_ids, number_rows, number_within
 from lotstar.operators.ranks import exact_quantiles, stratified_sample
 from lotstar.sources.scratch import materialize
@@ -50,6 +50,20 @@ def test_every_join_strategy_gives_the_plain_join(spark, how, threshold):
         assert tuples(lookup(rows, table, ["key"], how)) == tuples(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize(
+    "key",
+    ["day", "bigint(date_format(day, 'yyyyMMdd'))", "date_format(day, \"'B'-yyyyMMdd-0001\")", "md5(string(day))"],
+)
+def test_skipping_by_key_ranges_loses_no_match(spark, key):
+    days = spark.range(40_000).selectExpr("id", "DATE '2000-01-01' + int(id) AS day").selectExpr("id", f"{key} AS key")
+    table, rows = materialize(days), materialize(days.where("id = 0 OR id BETWEEN 9000 AND 9200"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        narrowed = narrow(table, rows, ["key"], skip_above=0)
+        assert tuples(narrowed.select("id", "key")) == tuples(rows)
+        scans_by_range = "GreaterThanOrEqual(key" in narrowed._jdf.queryExecution().executedPlan().toString()
+    assert scans_by_range == ("md5" not in key)
+
+
 def test_verbatim_copies_of_a_hot_key_are_spread_over_the_tasks(spark, no_broadcast, many_tasks):
     rows = spark.range(0, 90_000, 1, 16).selectExpr("if(id % 2 = 0, 0, id) AS key")
     joined = lookup(rows, spark.range(90_000).toDF("key"), ["key"])

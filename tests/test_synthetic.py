@@ -1,12 +1,10 @@
 """The test-data jobs: defect rates, repeatability, and a generated extract loading back to what it was made from."""
 
 from collections import Counter
-from datetime import date
 from math import sqrt
 
 import pytest
 
-from lotstar.operators.name_rules import standard_rules
 from lotstar.plans.export import as_text, flatten_star, publish_csv
 from lotstar.plans.star import refresh_from_csv
 from lotstar.reports.efficiency import adjusted_performance
@@ -24,20 +22,11 @@ from lotstar.schema import (
     TEXT_COLUMNS,
 )
 from lotstar.sources.tables import read_star, read_table
-from lotstar.synthetic.defects import DefectRates, inject_defects, repeat_copies
-from lotstar.synthetic.production import draw_results, production_grid
+from lotstar.synthetic.defects import DefectRates, inject_defects
+from lotstar.synthetic.demo import PRODUCT_RANGE, SITE_FACTORS, SITES, demo_extract
 from lotstar.synthetic.queries import build_dirty_test_extract, build_production_grid, generate_planned_extract
 from tests.support import frame, records, tuples
 
-# A made-up company whose places the standard name rules know.
-SITES = [
-    (1, "Plant Bolzano", "Bolzano", "Italy", "South Tyrol", "Europe"),
-    (2, "Plant Vienna", "Vienna", "Austria", "East", "Europe"),
-    (3, "Plant Chicago", "Chicago", "USA", "Midwest", "North America"),
-    (4, "Plant Munich", "Munich", "Germany", "Bavaria", "Europe"),
-]
-RANGE = [(number, f"FG-{number}", f"Oat Thins {number}", "Crackers", "Savoury", "Tin") for number in range(1, 9)]
-
 
 def assert_rate(count, trials, rate):
     assert abs(count - trials * rate) <= 5 * sqrt(trials * rate * (1 - rate)) + 1
@@ -108,11 +97,7 @@ def test_a_planned_extract_has_every_slot_of_the_grid(spark, small_folder):
 
 
 def test_three_generated_years_load_back_without_a_trace_of_their_defects(spark, warehouse, rules):
-    period = date(2023, 1, 1), date(2025, 12, 31)
-    pairs = frame(spark, f"{PLANTS.ddl}, {PRODUCTS.ddl}", [site + product for site in SITES for product in RANGE])
-    factors = frame(spark, PLANT_RULES, [("Plant Munich", 0.5, 2.0, 1.0)])
-    results = draw_results(production_grid(pairs, factors, *period), *period)
-    extract = publish_csv(warehouse, "trial", repeat_copies(inject_defects(results, ["slot"], standard_rules(spark))))
+    extract = publish_csv(warehouse, "trial", demo_extract(spark))
     slots = 1096 * 4 * 8 * 2
     assert_rate(extract.count() - slots, slots, 0.01)
 
@@ -120,7 +105,7 @@ def test_three_generated_years_load_back_without_a_trace_of_their_defects(spark,
     star = read_star(spark, warehouse.folder.path)
     assert [star[table].count() for table in STAR] == [slots, 4, 8, 1096, slots]
     assert tuples(star[PLANTS].drop("plant_id")) == sorted(site[1:] for site in SITES)
-    assert tuples(star[PRODUCTS].drop("product_id")) == [product[1:] for product in RANGE]
+    assert tuples(star[PRODUCTS].drop("product_id")) == [product[1:] for product in PRODUCT_RANGE]
     seasons = dict(tuples(star[DATES].groupBy("season").count()))
     assert seasons == {"Winter": 271, "Spring": 276, "Summer": 276, "Autumn": 273}
     assert_rate(star[BATCHES].where("batch_number LIKE 'b%'").count(), slots, 0.18 / 4)
@@ -129,5 +114,6 @@ def test_three_generated_years_load_back_without_a_trace_of_their_defects(spark,
     assert star[FACTS].where(plausible).count() == slots
 
     # With the plan taken out again, every plant is back at the middle of the ranges, less the 1% that was spoiled.
+    factors = frame(spark, PLANT_RULES, SITE_FACTORS)
     for _, _, *bases in tuples(adjusted_performance(star[FACTS], star[DATES], star[PLANTS], factors)):
         assert bases == pytest.approx([70 * 0.99, 7.1 * 0.99, 200 * 0.99, 3400 * 0.99, 84.1], rel=0.02)
