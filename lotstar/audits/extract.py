@@ -23,6 +23,8 @@ from lotstar.operators.reshape import aggregate_each, stack, union_all
 from lotstar.operators.sizing import spread
 from lotstar.schema import EXTRACT_COLUMNS, KEY_COLUMNS, MEASURES, STAGED_CLEAN, TEXT_COLUMNS
 
+_SKETCH_SHARDS = 1000
+
 
 def preview(raw: DataFrame, rows: int = 3) -> DataFrame:
     """The first rows to arrive, each with the extract's `total_rows`."""
@@ -150,16 +152,23 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
 def heavy_keys(raw: DataFrame, share: float = 0.01) -> DataFrame:
     """Every key value that fills at least `share` of the rows, and none that fills less than half of that.
 
-    One pass fills a frequent-items sketch per column, so nothing shuffled grows with the number of distinct values.
-    A sketch with m counters is never off by more than 3.5 / m of the rows, which here is under a tenth of `share`.
+    One pass fills frequent-items sketches, so nothing shuffled grows with the number of distinct values. They are
+    merged in two steps, so that no task receives one from every input split. A sketch with m counters is never off
+    by more than 3.5 / m of the rows, which here is under a tenth of `share`.
     """
     most = round(2 / share)
     entries = {
-        column: {"top": f"approx_top_k(nvl(upper(trim({column})), ''), {most}, {20 * most})", "total_rows": "count(*)"}
+        column: {"sketch": f"approx_top_k_accumulate(nvl(upper(trim({column})), ''), {20 * most})", "seen": "count(*)"}
         for column in KEY_COLUMNS
     }
+    shards = raw.selectExpr(*KEY_COLUMNS, f"pmod(spark_partition_id(), {_SKETCH_SHARDS}) AS shard")
     return (
-        aggregate_each(raw, [], "column_name", entries)
+        aggregate_each(shards, ["shard"], "column_name", entries)
+        .groupBy("column_name")
+        .agg(
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {most}) AS top"),
+            F.sum("seen").alias("total_rows"),
+        )
         .selectExpr("column_name", "inline(top) AS (value, estimated_rows)", "total_rows")
         .where(f"estimated_rows >= {0.75 * share}D * total_rows")
     )
@@ -171,7 +180,7 @@ def _value_counts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _cleaned_text_counts(raw: DataFrame, rules: NameRules) -> DataFrame:
-    """Each text column's distinct values with what they are `cleaned` to. A value is cleaned once, in its own column."""
+    """Each text column's distinct values with what they are `cleaned` to, so that none is cleaned twice."""
     in_own_column = (f"if(column_name = {literal(column)}, value, NULL) AS {column}" for column in TEXT_COLUMNS)
     cleaned = clean_extract(_value_counts(raw, TEXT_COLUMNS).selectExpr("*", *in_own_column), rules)
     own = " ".join(f"WHEN {literal(column)} THEN {column}" for column in TEXT_COLUMNS)

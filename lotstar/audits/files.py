@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from lotstar.operators.joins import lookup
 from lotstar.operators.sizing import spread
 from lotstar.schema import EXTRACT_COLUMNS
-from lotstar.sources.csv_files import judge_files
+from lotstar.sources.csv_files import with_verdicts
 from lotstar.sources.scratch import materialize
 
-_EXPECTED_HEADER = rf"(?i)\A﻿?{','.join(EXTRACT_COLUMNS)}(?:\r?\n|\z)"
+_EXPECTED_HEADER = rf"(?i)\A\ufeff?{','.join(EXTRACT_COLUMNS)}(?:\r?\n|\z)"
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def check_files(files: DataFrame) -> DataFrame:
     Contents are read once and compared by SHA-256, so only their digests are shuffled.
     """
     verdicts = materialize(
-        judge_files(spread(files.select("file_id", "content")), len(EXTRACT_COLUMNS)).selectExpr(
+        with_verdicts(spread(files.select("file_id", "content")), len(EXTRACT_COLUMNS)).selectExpr(
             "file_id",
             "status",
             "records",

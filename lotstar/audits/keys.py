@@ -57,7 +57,7 @@ def primary_key_violations(offered: DataFrame, facts: DataFrame) -> DataFrame:
 
 def foreign_key_violations(fact_tables: Mapping[str, DataFrame], dimensions: Mapping[Table, DataFrame]) -> DataFrame:
     """The ids in each named table of facts that their dimension lacks, with the number of rows that have them."""
-    facts = union_all(rows.selectExpr(f"{literal(name)} AS table_name", *FACT_KEY) for name, rows in fact_tables.items())
+    facts = union_all(rows.select(F.lit(name).alias("table_name"), *FACT_KEY) for name, rows in fact_tables.items())
     found = (
         orphans(facts.select("table_name", dimension.id_column), members, dimension.id_column).selectExpr(
             "table_name", f"{literal(dimension.id_column)} AS column_name", f"{dimension.id_column} AS orphan_id"

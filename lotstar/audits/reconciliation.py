@@ -22,10 +22,10 @@ _NATURAL_KEYS = ("production_date", "batch_number", "plant_name", "city", "count
 
 def resolved_keys(raw: DataFrame, rules: NameRules, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
     """Each distinct natural key of the extract with its stored ids, null where a dimension lacks the member."""
-    cleaned = clean_extract(raw.select(*_NATURAL_KEYS), rules).selectExpr(*_NATURAL_KEYS, "production_date AS full_date")
+    cleaned = clean_extract(raw.select(*_NATURAL_KEYS), rules)
     resolved = " AND ".join(f"{column} IS NOT NULL" for column in FACT_KEY)
     return (
-        with_ids(cleaned, dimensions, "left")
+        with_ids(cleaned.selectExpr(*_NATURAL_KEYS, "production_date AS full_date"), dimensions, "left")
         .groupBy(*_NATURAL_KEYS, *FACT_KEY)
         .agg(F.expr(f"{resolved} AS resolved"), F.count("*").alias("row_count"))
     )

@@ -1,7 +1,9 @@
 WITH cleaned AS MATERIALIZED (
     SELECT *, 1 AS load_key, date_trunc('month', production_date)::DATE AS month FROM $cleaned_extract
 ),
-arrived AS (SELECT month, count(*) AS raw_rows, count(*) FILTER (too_long) AS too_long_rows FROM cleaned GROUP BY month),
+arrived AS (
+    SELECT month, count(*) AS raw_rows, count(*) FILTER (too_long) AS too_long_rows FROM cleaned GROUP BY month
+),
 staged AS (
     SELECT month, count(*) AS grains,
         count(DISTINCT (batch_number, plant_name, city, country, sku_code, date_id)) AS facts

@@ -19,7 +19,7 @@ from lotstar.schema import FACT_BACKFILL, FACTS, NAME_RULES, PLANTS, PRODUCTS, R
 from lotstar.session import build_session
 from lotstar.sources.csv_files import watch_folder
 from lotstar.sources.scratch import materialize
-from lotstar.sources.tables import copy_tables, publish_table, read_star
+from lotstar.sources.tables import copy_tables, publish_table, read_star, read_table, read_tables
 from lotstar.sources.warehouse import Load, Warehouse, read_parquet
 from lotstar.streaming import loading, monitors, totals
 from lotstar.synthetic import demo
@@ -73,6 +73,7 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
     """Run a streaming job on what arrives in a folder: CSV files for the job `files`, else Parquet extracts."""
     spark = warehouse.spark
     rules = _rules(spark, options)
+    history = options.star or options.warehouse
     raw = spark.readStream.schema(RAW_EXTRACT.ddl).parquet(options.source)
     match options.job:
         case "files":
@@ -86,10 +87,10 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
         case "defects":
             writer = monitors.monitor_defects(raw, warehouse)
         case "alerts":
-            limits = materialize(monitors.score_limits(warehouse.read(FACTS), warehouse.read(PRODUCTS)))
+            limits = materialize(monitors.score_limits(*read_tables(spark, history, FACTS, PRODUCTS)))
             writer = monitors.alert_on_low_scores(raw, warehouse, limits)
         case "outages":
-            writer = monitors.detect_outages(raw, warehouse, rules, warehouse.read(PLANTS))
+            writer = monitors.detect_outages(raw, warehouse, rules, read_table(spark, history, PLANTS))
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
 
@@ -138,6 +139,7 @@ def _parser() -> ArgumentParser:
     command(export)
     streaming = command(stream, source=True, rules=True)
     streaming.add_argument("job", choices=STREAM_JOBS)
+    streaming.add_argument("--star", help="where alerts and outages find the star (default: in the warehouse)")
     streaming.add_argument("--every", help="keep running, with an interval such as '5 minutes' (default: catch up)")
     querying, asking = command(query), command(sql)
     querying.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))

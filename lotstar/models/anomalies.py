@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -78,20 +80,24 @@ def _signals(facts: DataFrame) -> DataFrame:
 
 
 def _norms(signals: DataFrame) -> DataFrame:
-    """Start from each product's mean, then add what plant, product and pair have left over, as far as it is credible."""
+    """Start from each product's mean, then add the credible part of what plant, product and pair leave over."""
     norms = signals.groupBy(*_PAIR).agg(
         *(F.expr(f"sum({name}) AS sum_{name}") for name in SIGNALS),
         *(F.expr(f"count({name}) AS count_{name}") for name in SIGNALS),
         *(F.expr(f"0D AS {name}") for name in SIGNALS),
     )
-    levels = [("product_id", 0), *((group, _PRIOR_FACTS) for group in ("plant_id", "product_id", ", ".join(_PAIR)))]
-    for group, prior in levels:
-        over = f"OVER (PARTITION BY {group})"
-        left_over = f"try_divide(sum(sum_{{0}} - count_{{0}} * {{0}}) {over}, sum(count_{{0}}) {over} + {prior})"
-        norms = rewrite(norms, SIGNALS, f"{{0}} + nvl({left_over}, 0)".format)
+    norms = rewrite(norms, SIGNALS, partial(_with_left_over, ["product_id"], 0))
+    for group in (["plant_id"], ["product_id"], _PAIR):
+        norms = rewrite(norms, SIGNALS, partial(_with_left_over, group, _PRIOR_FACTS))
     return norms.selectExpr(*_PAIR, *(f"{name} AS normal_{name}" for name in SIGNALS))
 
 
+def _with_left_over(group: Sequence[str], prior_facts: int, signal: str) -> str:
+    over = f"OVER (PARTITION BY {', '.join(group)})"
+    left_over = f"sum(sum_{signal} - count_{signal} * {signal}) {over}"
+    return f"{signal} + nvl(try_divide({left_over}, sum(count_{signal}) {over} + {prior_facts}), 0)"
+
+
 def _departures(facts: DataFrame, norms: DataFrame) -> DataFrame:
     compared = lookup(_signals(facts), norms, _PAIR)
     return compared.selectExpr(*FACT_KEY, *(f"{name} - normal_{name} AS {name}" for name in SIGNALS))

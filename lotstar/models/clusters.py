@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lotstar.functions.numbers import per_unit
+from lotstar.functions.numbers import clamp, per_unit
 from lotstar.reports.facts import PRODUCED
 from lotstar.schema import FACT_KEY, RESOURCE_LABELS
 
@@ -57,7 +57,8 @@ def footprint_profiles(facts: DataFrame, clusters: int = 5, seed: int = 42) -> t
 
 def _standardized_points(facts: DataFrame) -> DataFrame:
     measured = facts.where(" AND ".join([PRODUCED, *(f"{resource} > 0" for resource in RESOURCE_LABELS)]))
-    logs = measured.selectExpr(*FACT_KEY, *(f"ln({per_unit(name)}) AS {axis}" for name, axis in RESOURCE_LABELS.items()))
+    coordinates = (f"ln({per_unit(resource)}) AS {axis}" for resource, axis in RESOURCE_LABELS.items())
+    logs = measured.selectExpr(*FACT_KEY, *coordinates)
     moments = logs.selectExpr(*(f"array(avg({axis}), stddev_pop({axis}))" for axis in AXES)).first()
     scaled = (
         f"({axis} - {mean}D) / {deviation}D AS {axis}" if deviation else f"0D AS {axis}"
@@ -68,8 +69,8 @@ def _standardized_points(facts: DataFrame) -> DataFrame:
 
 def _starting_centres(points: DataFrame, clusters: int, seed: int) -> Centres:
     """The best of several k-means runs on the weighted means of the grid's cells."""
-    cell = (f"greatest(least(rint({axis} * {_CELLS_PER_DEVIATION}), {_OUTERMOST_CELL}), -{_OUTERMOST_CELL})" for axis in AXES)
-    cells = points.groupBy(*map(F.expr, cell)).agg(F.count("*").alias("facts"), *(F.avg(axis).alias(axis) for axis in AXES))
+    cell = (F.expr(clamp(f"rint({axis} * {_CELLS_PER_DEVIATION})", -_OUTERMOST_CELL, _OUTERMOST_CELL)) for axis in AXES)
+    cells = points.groupBy(*cell).agg(F.count("*").alias("facts"), *(F.avg(axis).alias(axis) for axis in AXES))
     grid = cells.select("facts", *AXES).toArrow().sort_by([(axis, "ascending") for axis in AXES])
     weights, means = grid["facts"].to_numpy(), np.column_stack([grid[axis].to_numpy() for axis in AXES])
     if len(means) <= clusters:
@@ -102,9 +103,8 @@ def _summarize(points: DataFrame, anchors: Centres, previous: Centres) -> list[R
 def _without_empty_clusters(anchors: Centres, found: list[Row], clusters: int) -> Centres:
     """Drop anchors that attract nothing and, while clusters are wanting, split one at two of its own points."""
     divisible = next((cluster for cluster in found if len(cluster.extremes) > 1 and len(found) < clusters), None)
-    return [
-        anchor for cluster in found for anchor in (cluster.extremes if cluster is divisible else [anchors[cluster.cluster]])
-    ]
+    kept = [anchors[cluster.cluster] for cluster in found if cluster is not divisible]
+    return kept + divisible.extremes if divisible else kept
 
 
 def _squared_distances(centres: Centres) -> str:

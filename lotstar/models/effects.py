@@ -36,16 +36,17 @@ def plant_product_effects(facts: DataFrame) -> DataFrame:
     product_factor = f"double(sum(energy_kwh) {product}) / sum(units_produced * plant_factor) {product}"
 
     def fitted(log_factors: np.ndarray) -> DataFrame:
-        plants = facts.sparkSession.createDataFrame(pa.table({"plant_id": plant_ids, "plant_factor": np.exp(log_factors)}))
+        plants = pa.table({"plant_id": plant_ids, "plant_factor": np.exp(log_factors)})
         return (
-            pairs.join(plants, "plant_id")
+            pairs.join(facts.sparkSession.createDataFrame(plants), "plant_id")
             .selectExpr("*", f"{product_factor} AS product_factor")
             .selectExpr("*", "units_produced * plant_factor * product_factor AS fitted_kwh")
         )
 
     def correction(log_factors: np.ndarray) -> np.ndarray:
         shortfall = F.expr("ln(double(sum(energy_kwh)) / sum(fitted_kwh))")
-        return np.array([value for _, value in sorted(fitted(log_factors).groupBy("plant_id").agg(shortfall).collect())])
+        per_plant = fitted(log_factors).groupBy("plant_id").agg(shortfall).collect()
+        return np.array([value for _, value in sorted(per_plant)])
 
     solution = _settle(correction, np.zeros(len(plant_ids)))
     return fitted(solution).select(*pairs.columns, "fitted_kwh", "plant_factor", "product_factor")
@@ -60,7 +61,8 @@ def _settle(correction: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -
     step = correction(point)
     points, steps = [point], [step]
     while np.abs(step).max(initial=0) > _TOLERANCE:
-        moves, changes = (np.array(history[-_REMEMBERED_STEPS:]) - now for history, now in ((points, point), (steps, step)))
+        moves = np.array(points[-_REMEMBERED_STEPS:]) - point
+        changes = np.array(steps[-_REMEMBERED_STEPS:]) - step
         mix = np.linalg.lstsq(changes.T, step)[0]
         leap = np.clip(-mix @ (moves + changes), -_LONGEST_LEAP, _LONGEST_LEAP)
         for candidate in (point + step + leap, point + step):

@@ -60,7 +60,8 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], stored: DataFrame | None
     keyed = rows.selectExpr(*key, "true AS _offered")
     if stored is not None:
         keyed = keyed.union(narrow(stored.select(*key), rows, key).selectExpr(*key, "false"))
-    return keyed.groupBy(*key).agg(F.expr("count(*) > 1 AND any(_offered) AS _repeated")).where("_repeated").select(*key)
+    counted = keyed.groupBy(*key).agg(F.expr("count(*) > 1 AND any(_offered) AS _repeated"))
+    return counted.where("_repeated").select(*key)
 
 
 def violations(rows: DataFrame, table: Table, parents: Parents, stored: DataFrame | None = None) -> DataFrame:

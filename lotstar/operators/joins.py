@@ -20,8 +20,9 @@ from lotstar.session import shuffle_partitions
 HOT_SHARE = 0.001
 # Hot keys are found in a sample. Missing one costs time, never rows.
 _SAMPLE_SHARE = 0.02
+_FEWEST_SIGHTINGS = 3
 # Below this size, scanning a table is quicker than working out which parts of it to skip.
-_WORTH_SKIPPING_BYTES = 2**30
+_SKIP_ABOVE_BYTES = 2**30
 _MAX_RANGES = 100
 
 
@@ -52,7 +53,7 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(narrow(stored.select(*keys), rows, keys), list(keys), "left_anti")
 
 
-def narrow(table: DataFrame, rows: DataFrame, keys: Sequence[str], skip_above: int = _WORTH_SKIPPING_BYTES) -> DataFrame:
+def narrow(table: DataFrame, rows: DataFrame, keys: Sequence[str], skip_above: int = _SKIP_ABOVE_BYTES) -> DataFrame:
     """Drop, without a shuffle, the part of a large table that a few `rows` cannot match; else leave it whole.
 
     A table of over `skip_above` bytes is also filtered on ranges of the first key. Loads write their files in the
@@ -83,10 +84,11 @@ def _key_hash(table: DataFrame, keys: Sequence[str]) -> str:
 
 
 def _hot_values(rows: DataFrame, value: str) -> list[int]:
-    most = round(1 / HOT_SHARE)
-    sample = rows.sample(_SAMPLE_SHARE, seed=0)
-    total, top = sample.selectExpr("count(*)", f"approx_top_k({value}, {most}, {10 * most})").first()
-    return [item for item, count in top or () if count > max(1, total * HOT_SHARE)]
+    """The rollup's row without a value is the sample's size."""
+    counts = rows.sample(_SAMPLE_SHARE, seed=0).selectExpr(f"{value} AS value").rollup("value").count()
+    top = dict(counts.orderBy(F.desc("count")).take(round(1 / HOT_SHARE) + 1))
+    sampled = top.pop(None, 0)
+    return [item for item, count in top.items() if count >= max(_FEWEST_SIGHTINGS, sampled * HOT_SHARE)]
 
 
 def _salted_join(

@@ -11,6 +11,9 @@ from lotstar.operators.joins import lookup
 from lotstar.session import shuffle_partitions
 from lotstar.sources.scratch import materialize
 
+# Lanes reach tasks by their hash, so each task needs several for the load to even out.
+_LANES_PER_TASK = 16
+
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1, without gaps, in ascending `order`, which must identify a row.
@@ -45,7 +48,7 @@ def assign_ids(members: DataFrame, key: Sequence[str], stored: DataFrame, id_col
     Members are hashed into lanes that count side by side: of n lanes, lane k hands out k, k + n, k + 2n and so on.
     That takes one pass, repeats exactly on a retry, and leaves gaps only where one lane ends before another.
     """
-    lanes = shuffle_partitions(members.sparkSession)
+    lanes = _LANES_PER_TASK * shuffle_partitions(members.sparkSession)
     columns = ", ".join(key)
     highest = stored.selectExpr(f"greatest(max({id_column}), 0)").scalar()
     turn = f"row_number() OVER (PARTITION BY _lane ORDER BY {columns}) - 1L"

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotstar.operators.cleansing import clean_extract
 from lotstar.operators.name_rules import NameRules
 from lotstar.operators.reshape import union_all
-from lotstar.plans.staging import STAGING, stage_extract
+from lotstar.plans.staging import IS_TOO_LONG, QUARANTINE, STAGING, survivors
 from lotstar.plans.star import insert_facts, insert_members, verify_star
-from lotstar.schema import FACTS
+from lotstar.schema import EXTRACT_COLUMNS, FACTS, GRAIN, Table
 from lotstar.sources.warehouse import Release, Warehouse
 
+_QUARTER = "trunc(date(received_at), 'quarter')"
 _MEMBERS_OF = "backlog members of "
 _FACTS_OF = "backlog facts of "
 
@@ -24,20 +27,24 @@ def load_backlog(
 ) -> bool:
     """Load the calendar quarters of `received_at` in order, skipping those that the warehouse has finished.
 
-    Each quarter publishes its staged rows and members, then its facts. `should_stop` is asked in between, for a
-    caller whose maintenance window may close; stopping there or crashing anywhere leads to the same facts once the
-    job is run again. Returns whether the backlog is finished.
+    All quarters are staged first, each on its own. Then each publishes its members and, as a second load, its facts.
+    `should_stop` is asked in between, for a caller whose maintenance window may close. Stopping there, or crashing
+    anywhere, leads to the same facts once the job is run again on the same backlog. Returns whether it finished.
     """
-    finished = set(finished_quarters(warehouse.current()))
-    for quarter in _quarters(raw):
-        if quarter in finished:
-            continue
-        staged = _publish_members(warehouse, quarter, raw, rules)
+    finished = finished_quarters(warehouse.current())
+    waiting = [quarter for quarter in _quarters(raw) if quarter not in finished]
+    _stage_quarters(warehouse, waiting, raw, rules)
+    for quarter in waiting:
+        members = warehouse.begin(f"{_MEMBERS_OF}{quarter}")
+        staged = members.read(_staging_of(quarter))
+        if not members.was_published():
+            insert_members(members, staged)
+            members.publish()
         if should_stop(quarter):
             return False
-        load = warehouse.begin(f"{_FACTS_OF}{quarter}")
-        insert_facts(load, staged)
-        load.publish()
+        facts = warehouse.begin(f"{_FACTS_OF}{quarter}")
+        insert_facts(facts, staged)
+        facts.publish()
     verify_star(warehouse.current())
     return True
 
@@ -58,18 +65,23 @@ def backlog_facts(release: Release) -> DataFrame:
 
 
 def _quarters(raw: DataFrame) -> list[date]:
-    return raw.selectExpr("sort_array(collect_set(trunc(date(received_at), 'quarter')))").first()[0]
-
-
-def _publish_members(warehouse: Warehouse, quarter: date, raw: DataFrame, rules: NameRules) -> DataFrame:
-    """Stage a quarter and insert its members, unless that is just where the last run stopped."""
-    name = f"{_MEMBERS_OF}{quarter}"
-    load = warehouse.begin(name)
-    if load.before.loads[-1:] == [name]:
-        return load.read(STAGING)
-    start = f"TIMESTAMP_NTZ '{quarter}'"
-    received = raw.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 3 MONTHS")
-    staged = stage_extract(load, received, rules)
-    insert_members(load, staged)
-    load.publish()
-    return staged
+    return raw.selectExpr(f"sort_array(collect_set({_QUARTER}))").first()[0]
+
+
+def _staging_of(quarter: date) -> Table:
+    return replace(STAGING, name=f"{STAGING.name}_{quarter:%Y_%m}")
+
+
+def _stage_quarters(warehouse: Warehouse, quarters: list[date], raw: DataFrame, rules: NameRules) -> None:
+    """Give each quarter that lacks one its staging table, in one pass over the backlog however long it is."""
+    load = warehouse.begin()
+    routes = {
+        _staging_of(quarter): f"load_quarter = DATE '{quarter}'"
+        for quarter in quarters
+        if not load.has(_staging_of(quarter))
+    }
+    if routes:
+        unstaged = raw.selectExpr(*EXTRACT_COLUMNS, f"{_QUARTER} AS load_quarter").where(" OR ".join(routes.values()))
+        kept = survivors(clean_extract(unstaged, rules), replace(STAGING, primary_key=(*GRAIN, "load_quarter")))
+        load.route(kept, {QUARANTINE: IS_TOO_LONG, **routes})
+        load.publish()

@@ -2,7 +2,8 @@
 WITH offered AS (
     SELECT plant_name, city, country, region, continent, true AS inserted, count(*) AS votes
     FROM $cleaned_extract
-    WHERE length(plant_name) <= 255 AND greatest(length(city), length(country), length(region), length(continent)) <= 100
+    WHERE length(plant_name) <= 255
+        AND greatest(length(city), length(country), length(region), length(continent)) <= 100
     GROUP BY ALL
 )
 SELECT * EXCLUDE (votes), count(*) FILTER (inserted) OVER member AS variants

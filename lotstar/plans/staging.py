@@ -19,6 +19,7 @@ from lotstar.sources.warehouse import Load, Warehouse
 
 # Among the rows of one grain: first settle the plant, then take the smallest measures.
 SURVIVOR_ORDER = ("city", "country", *MEASURES)
+IS_TOO_LONG = "too_long != ''"
 
 
 def staging_table(name: str, columns: Sequence[str], grain: Sequence[str]) -> Table:
@@ -42,21 +43,25 @@ def stage_records(load: Load, parsed: DataFrame) -> DataFrame:
     return records
 
 
-def stage_rows(load: Load, cleaned: DataFrame, staging: Table = STAGING) -> DataFrame:
-    """Replace a staging table by one clean row per grain, and add over-long rows to its quarantine.
+def survivors(cleaned: DataFrame, staging: Table) -> DataFrame:
+    """One clean row per key of the staging table, and the over-long rows with their `too_long` columns.
 
-    One pass does both. An over-long row is grouped with its own copies only, so it neither displaces a row that
+    One pass finds both. An over-long row is grouped with its own copies only, so it neither displaces a row that
     fits nor gets lost.
     """
     flagged = cleaned.selectExpr(
         "*",
         f"{labels_where(constraints.too_long(staging))} AS too_long",
-        f"if(too_long = '', NULL, sha2(to_json(struct({', '.join(cleaned.columns)})), 256)) AS _own_group",
+        f"if({IS_TOO_LONG}, sha2(to_json(struct({', '.join(cleaned.columns)})), 256), NULL) AS _own_group",
     )
     order = [column for column in SURVIVOR_ORDER if column in staging.columns]
-    kept = first_by(flagged, [*staging.primary_key, "_own_group"], order, count_as="copies").drop("_own_group")
+    return first_by(flagged, [*staging.primary_key, "_own_group"], order, count_as="copies").drop("_own_group")
+
+
+def stage_rows(load: Load, cleaned: DataFrame, staging: Table = STAGING) -> DataFrame:
+    """Replace a staging table by one clean row per key, and add over-long rows to its quarantine."""
     load.truncate(staging)
-    staged, _ = load.route(kept, {staging: "too_long = ''", quarantine_of(staging): "true"})
+    _, staged = load.route(survivors(cleaned, staging), {quarantine_of(staging): IS_TOO_LONG, staging: "true"})
     return staged
 
 
@@ -79,10 +84,10 @@ def load_csv_folder(warehouse: Warehouse, folder: str) -> DataFrame:
 
 
 def build_clean_staging(warehouse: Warehouse, raw: DataFrame, rules: NameRules, *, strict: bool = False) -> DataFrame:
-    """Replace the clean staging table and its quarantine, after verifying that no null or repeated grain remains."""
+    """Replace the clean staging table and its quarantine, after verifying that no null remains."""
     load = warehouse.begin()
     load.truncate(QUARANTINE)
     staged = stage_extract(load, raw, rules, strict=strict)
-    constraints.enforce(constraints.violations(staged, STAGING, parents={}))
+    constraints.enforce(constraints.violations(staged, Table(STAGING.name, STAGING.types), parents={}))
     load.publish()
     return staged

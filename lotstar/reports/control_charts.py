@@ -26,7 +26,10 @@ def weekly_chart(facts: DataFrame, dates: DataFrame, sigmas: float = 3) -> DataF
     plant = "OVER (PARTITION BY plant_id)"
     squares = "facts * (variance + pow(mean_quality - centre, 2))"
     deviation = f"sqrt(try_divide(sum({squares}) {plant}, sum(facts) {plant} - 1))"
-    signal = "CASE WHEN mean_quality < lower_limit THEN 'low' WHEN mean_quality > upper_limit THEN 'high' ELSE 'none' END"
+    signal = """CASE
+        WHEN mean_quality < lower_limit THEN 'low'
+        WHEN mean_quality > upper_limit THEN 'high'
+        ELSE 'none' END"""
     return (
         dated(facts.where(SCORED), dates)
         .groupBy("plant_id", F.trunc("full_date", "week").alias("week_start"))

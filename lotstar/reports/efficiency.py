@@ -93,13 +93,13 @@ def best_plant_benchmark(facts: DataFrame) -> DataFrame:
 
     Plants are compared on a decimal quotient, on which equal rates tie exactly.
     """
-    best = "min(struct(emissions / units_produced AS rate, plant_id, emissions_per_1000)) OVER (PARTITION BY product_id)"
+    best = "min(struct(emissions / units_produced AS rate, plant_id, emissions_per_1000))"
     return (
         facts.where(_EMITTING)
         .groupBy("product_id", "plant_id")
         .agg(*sums("units_produced"), F.sum("carbon_emissions_kg_co2e").alias("emissions"))
         .selectExpr("*", f"{per_1000('emissions')} AS emissions_per_1000")
-        .selectExpr("*", f"{best} AS best")
+        .selectExpr("*", f"{best} OVER (PARTITION BY product_id) AS best")
         .selectExpr(
             "* EXCEPT (best)",
             "best.plant_id AS best_plant_id",

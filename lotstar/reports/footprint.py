@@ -6,31 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotstar.functions.numbers import ratio
-from lotstar.operators.dimensions import with_members
 from lotstar.operators.joins import lookup
 from lotstar.operators.reshape import aggregate_each, sums, union_all
 from lotstar.reports.facts import PRODUCED, REJECT_RATE, dated, per_1000
-from lotstar.schema import DATES, PLANTS, RESOURCE_LABELS, RESOURCES
+from lotstar.schema import MEASURES, RESOURCE_LABELS, RESOURCES
 
 _GEOGRAPHY = ("continent", "country", "region", "plant_id")
 _PRODUCT_FACETS = ("category", "product_line", "packaging_type")
 
 
 def monthly_scorecard(facts: DataFrame, dates: DataFrame, plants: DataFrame) -> DataFrame:
-    """Production, quality and footprint of every plant and month."""
-    months = (
-        lookup(facts, dates, ["date_id"])
-        .groupBy("plant_id", "year", "month")
-        .agg(
-            F.count("*").alias("facts"),
-            F.count_distinct("batch_id").alias("batches"),
-            *sums("units_produced", "units_rejected", "quality_test_score", *RESOURCES),
-        )
-    )
-    return months.join(plants, "plant_id").selectExpr(
-        "plant_id",
-        "year",
-        "month",
+    """Production, quality and footprint of every plant and month.
+
+    Batches are counted on their own: that takes a shuffle of nearly every fact, which should not carry the sums.
+    """
+    key = ["plant_id", "year", "month"]
+    months = lookup(facts, dates, ["date_id"]).groupBy(*key)
+    totals = months.agg(F.count("*").alias("facts"), *sums(*MEASURES))
+    batches = months.agg(F.count_distinct("batch_id").alias("batches"))
+    return lookup(totals.join(batches, key), plants, ["plant_id"]).selectExpr(
+        *key,
         "plant_name",
         "facts",
         "batches",

@@ -5,7 +5,8 @@ WITH weighted AS (
     WHERE units_produced > 0
 )
 SELECT plant_id, count(*) AS facts,
-    sum(carbon_emissions_kg_co2e) / nullif(sum(u * s * (1 - 0.12 * t) * coalesce(emission_mult, 1)), 0) AS base_emissions,
+    sum(carbon_emissions_kg_co2e) / nullif(sum(u * s * (1 - 0.12 * t) * coalesce(emission_mult, 1)), 0)
+        AS base_emissions,
     sum(waste_kg) / nullif(sum(u * (1 - 0.10 * t) * coalesce(waste_mult, 1)), 0) AS base_waste,
     sum(energy_kwh) / sum(u * s) AS base_energy,
     sum(water_liters) / sum(u * s) AS base_water,

@@ -6,5 +6,7 @@ seasons AS (
     SELECT country, resource, season, count(*) AS facts, 1000 * sum(amount)::DOUBLE / sum(units_produced) AS per_1000
     FROM measured GROUP BY ALL
 ),
-years AS (SELECT country, resource, 1000 * sum(amount)::DOUBLE / sum(units_produced) AS overall FROM measured GROUP BY ALL)
+years AS (
+    SELECT country, resource, 1000 * sum(amount)::DOUBLE / sum(units_produced) AS overall FROM measured GROUP BY ALL
+)
 SELECT seasons.*, per_1000 / overall AS season_index FROM seasons JOIN years USING (country, resource)

@@ -10,5 +10,7 @@ weeks AS (
 )
 SELECT weeks.*, centre,
     centre - 3 * deviation / sqrt(facts) AS lower_limit, centre + 3 * deviation / sqrt(facts) AS upper_limit,
-    CASE WHEN mean_quality < lower_limit THEN 'low' WHEN mean_quality > upper_limit THEN 'high' ELSE 'none' END AS signal
+    CASE WHEN mean_quality < lower_limit THEN 'low'
+         WHEN mean_quality > upper_limit THEN 'high'
+         ELSE 'none' END AS signal
 FROM weeks JOIN plants USING (plant_id)

@@ -27,6 +27,7 @@ IS_RECORD = "status IS NULL"
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"\r\n]*+)'
 # Text up to the next line end outside quotes. An unclosed quote takes the rest of the file with it.
 _RECORD = r'(?!\z)((?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?+)*+)(?:\r?\n|\z)'
+_BAD_ENCODING = "'bad UTF-8'"
 _BROKEN_QUOTING = "'broken quoting'"
 
 # A landed file carries its id in its own or its folder's name; any other file is known by its path.
@@ -44,7 +45,7 @@ def parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     empty, bad or good), the `reason` if bad and the number of `records` if good. Each record of a good file has a
     null status and its fields in `columns`, by position.
     """
-    entries = judge_files(files, len(columns)).selectExpr(
+    entries = with_verdicts(files, len(columns)).selectExpr(
         "file_id",
         "file_name",
         "struct(status, reason, records) AS verdict",
@@ -53,13 +54,17 @@ def parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _with_fields(entries, columns)
 
 
-def judge_files(files: DataFrame, width: int) -> DataFrame:
+def with_verdicts(files: DataFrame, width: int) -> DataFrame:
     """Add the verdict on each `content`, and its `record_texts`."""
     body = r"if(instr(content, '\n') = 0, '', substr(content, instr(content, '\n') + 1))"
-    status = "CASE WHEN content IS NULL THEN 'missing' WHEN content = '' THEN 'empty' ELSE nvl2(reason, 'bad', 'good') END"
+    first_fault = f"array_min(transform(record_texts, record -> {_fault('record', width)}))"
+    status = """CASE
+        WHEN content IS NULL THEN 'missing'
+        WHEN content = '' THEN 'empty'
+        ELSE nvl2(reason, 'bad', 'good') END"""
     return (
         files.selectExpr("*", f"regexp_extract_all({body}, r'{_RECORD}') AS record_texts")
-        .selectExpr("*", f"array_min(transform(record_texts, record -> {_fault('record', width)})) AS reason")
+        .selectExpr("*", f"if(NOT is_valid_utf8({body}), {_BAD_ENCODING}, {first_fault}) AS reason")
         .selectExpr("*", f"{status} AS status")
         .selectExpr("*", "if(status = 'good', bigint(size(record_texts)), NULL) AS records")
     )
@@ -140,7 +145,8 @@ def _parse_split_files(text: DataFrame, columns: Sequence[str]) -> DataFrame:
     alone = lines.where("NOT (starts_quoted OR ends_quoted)").selectExpr("file_id", "file_name", "line AS record")
     records = alone.unionByName(materialize(rejoined.drop("stretch")))
 
-    faults = records.selectExpr("*", f"if(record IS NULL, NULL, {_fault('record', len(columns))}) AS fault")
+    fault = f"if(is_valid_utf8(record), {_fault('record', len(columns))}, {_BAD_ENCODING})"
+    faults = records.selectExpr("*", f"if(record IS NULL, NULL, {fault}) AS fault")
     verdict = (
         "struct(nvl2(min(fault), 'bad', 'good') AS status, min(fault) AS reason,"
         " nvl2(min(fault), NULL, count(record)) AS records)"

@@ -107,6 +107,10 @@ class Load(Release):
         self.before = before
         self.name = name
 
+    def was_published(self) -> bool:
+        """Whether a load of this name is part of the warehouse already."""
+        return self.name in self.before.loads
+
     def added(self, table: Table) -> DataFrame:
         """The rows that this load wrote to a table."""
         return self.added_since(self.before, table)

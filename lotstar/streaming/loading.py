@@ -8,7 +8,7 @@ from lotstar.operators.dedup import rows_to_insert
 from lotstar.operators.name_rules import NameRules
 from lotstar.operators.sizing import spread
 from lotstar.plans.staging import stage_extract, stage_records
-from lotstar.plans.star import insert_facts, insert_members
+from lotstar.plans.star import insert_facts, insert_members, verify_load
 from lotstar.schema import EXTRACT_COLUMNS, FACT_NATURAL_KEY, GRAIN, STAGED_CLEAN, Table
 from lotstar.sources.csv_files import parse_files
 from lotstar.sources.warehouse import Load, Warehouse
@@ -36,16 +36,18 @@ def feed_clean_rows(raw: DataFrame, warehouse: Warehouse, rules: NameRules) -> D
     return publish_each_batch(raw.select(*EXTRACT_COLUMNS), warehouse, "feed_clean_rows", write)
 
 
-def keep_star_current(raw: DataFrame, warehouse: Warehouse, rules: NameRules) -> DataStreamWriter:
+def keep_star_current(raw: DataFrame, warehouse: Warehouse, rules: NameRules, verify: bool = False) -> DataStreamWriter:
     """Insert absent members and facts, and quarantine over-long rows. A batch's tables are published together.
 
     Rows are reduced by the fact's own key, not by the staging grain, so which facts exist does not depend on which
-    rows happen to share a batch.
+    rows happen to share a batch. With `verify`, each batch also waits for the constraint checks of a batch load.
     """
 
     def write(load: Load, arrived: DataFrame) -> None:
         staged = stage_extract(load, arrived, rules, grain=FACT_NATURAL_KEY)
         insert_members(load, staged)
         insert_facts(load, staged)
+        if verify:
+            verify_load(load)
 
     return publish_each_batch(raw.select(*EXTRACT_COLUMNS), warehouse, "keep_star_current", write)

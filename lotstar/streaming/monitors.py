@@ -66,12 +66,12 @@ def monitor_defects(raw: DataFrame, warehouse: Warehouse, alert_share: float = 0
 
     The state is four small rows per day, so it is kept for good and no row is ever too late.
     """
+    counts = (F.expr(f"count_if({test}) AS {name}") for name, test in _DEFECTS.items())
+    alert = f"greatest({', '.join(_DEFECTS)}) > {alert_share}BD * row_count"
     windows = (
         raw.groupBy(F.window("received_at", "24 hours", "6 hours"))
-        .agg(F.count("*").alias("row_count"), *(F.expr(f"count_if({test}) AS {name}") for name, test in _DEFECTS.items()))
-        .selectExpr(
-            "window.start AS window_start", "*", f"greatest({', '.join(_DEFECTS)}) > {alert_share}BD * row_count AS alert"
-        )
+        .agg(F.count("*").alias("row_count"), *counts)
+        .selectExpr("window.start AS window_start", "*", f"{alert} AS alert")
     )
 
     def write(load: Load, current: DataFrame) -> None:

@@ -34,7 +34,7 @@ def publish_each_batch(
 
     def publish(rows: DataFrame, batch_id: int) -> None:
         load = warehouse.begin(f"{own_loads}{batch_id}")
-        if load.name in load.before.loads:
+        if load.was_published():
             # Stateful operators upstream commit their state only if the batch is consumed.
             rows.write.format("noop").mode("append").save()
             return
@@ -57,9 +57,10 @@ def merge_into(load: Load, table: Table, rows: DataFrame, fold: Callable[[DataFr
     affected = load.read(table)
     load.truncate(table)
     if not fits_broadcast(affected) and (files := [unquote(uri) for uri in affected.inputFiles()]):
-        rows = materialize(rows)
-        keys = affected.select(*table.primary_key, "_metadata.file_name")
-        names = tuple(keys.join(rows, list(table.primary_key), "left_semi").selectExpr("collect_set(file_name)").first()[0])
+        rows = materialize(fold(rows))
+        key = list(table.primary_key)
+        matches = affected.select(*key, "_metadata.file_name").join(rows, key, "left_semi")
+        names = tuple(matches.selectExpr("collect_set(file_name)").first()[0])
         load.attach(table, [file for file in files if not file.endswith(names)])
         affected = read_parquet(load.spark, table, [file for file in files if file.endswith(names)])
     load.append(table, fold(affected.unionByName(rows)))

@@ -17,7 +17,10 @@ NUMBERS = [
     *("999999999999.9999995", "9" * 45 + ".5", "0." + "4" * 45, "12.0", "+5", ".5", "5.", "1e3", "1,234.5", "-"),
     *("12\n", "\t40", "１２", "NaN", "--3", "-x"),
 ]
-ODD_TEXT = ["o'brien CO", "MID-vale 5G", "crème BRÛLÉE", "тавроск", 'tin 12"', "a,b\\", "two\r\nlines", "\tTabbed", "🍪 jar"]
+ODD_TEXT = [
+    *("o'brien CO", "MID-vale 5G", "crème BRÛLÉE", "тавроск"),
+    *('tin 12"', "a,b\\", "two\r\nlines", "\tTabbed", "🍪 jar"),
+]
 VARIANTS = {
     "production_date": [
         *(" 2025-03-04 ", "2025-03-05", "2024-02-29", "2025-12-29", "2024-01-01", "0001-01-01", "9999-12-31"),
@@ -30,7 +33,10 @@ VARIANTS = {
     ],
     "shift": ["a", "B", " c ", "s" * 20, "s" * 21],
     "line_number": ["l1", "L2", "L" * 51],
-    "plant_name": ["PLANT NEW ELMSBY", "elmsby " + "x" * 300, "Plant Öde", "plant ode", "Plnat Öde", "Pl Öde", "Q", "zz"],
+    "plant_name": [
+        *("PLANT NEW ELMSBY", "elmsby " + "x" * 300),
+        *("Plant Öde", "plant ode", "Plnat Öde", "Pl Öde", "Q", "zz"),
+    ],
     "city": ["ELMSBY", "Ashford", "Öde", "🍪" * 100, "🍪" * 101],
     "country": ["NORLAND", "n.l", "N.L.", "тавроск", "100% land", "${java:user.name}", "it's\\here"],
     "region": ["the fells", "THE FELLS ", "Vale"],
@@ -115,7 +121,9 @@ def _raw_rows(random, count):
 
 def _resent_rows():
     stored = {"batch_number": "B-1", "production_date": "2024-01-01"}
-    chain = [raw_row(batch_number=f"C-{(link + end) * 7 % 13}", waste_kg=f"{link}") for link in range(9) for end in (0, 1)]
+    chain = [
+        raw_row(batch_number=f"C-{(link + end) * 7 % 13}", waste_kg=f"{link}") for link in range(9) for end in (0, 1)
+    ]
     return [
         raw_row(**stored, waste_kg="1", received_at=datetime(2025, 3, 1)),
         raw_row(**stored, waste_kg="9"),
@@ -131,7 +139,7 @@ def _files(raw):
     faults = ["", plain + ",", plain.split(",", 1)[1], '"' + plain, 'x"' + plain, '"x"' + plain, "x\r" + plain]
     contents = [
         "\n".join([header, *lines[:200]]) + "\n",
-        "\r\n".join(["﻿" + header.upper(), *lines[200:400]]),
+        "\r\n".join(["\ufeff" + header.upper(), *lines[200:400]]),
         "\n".join(['un"read, header', *lines[400:420]]),
         "\n" + plain,
         *(None, None, "", "", "\n", header, header + "\r\n", header + "\r\n", header + "\r\n", header + "\r"),

@@ -30,7 +30,13 @@ CLEANED = {
     "shift": {" b ": "B", "": "A"},
     "sku_code": {"sku001": "SKU001", None: "UNKNOWN_SKU"},
     "plant_name": {"  pLaNt MUNICH 2": "Plant Munich", "vienna or bolzano": "Plant Bolzano", "old mill": "Old Mill"},
-    "country": {"ITALIA": "Italy", " u.s.a ": "USA", "u.s.a.": "U.S.A.", "ÖSTERREICH": "Austria", " ": "Unknown Country"},
+    "country": {
+        "ITALIA": "Italy",
+        " u.s.a ": "USA",
+        "u.s.a.": "U.S.A.",
+        "ÖSTERREICH": "Austria",
+        " ": "Unknown Country",
+    },
     "region": {"SÜDTIROL": "South Tyrol", "Mid West": "Midwest", "upper-east": "Upper-East"},
     "continent": {"Northern Europe": "North America", "EUROPE": "Europe", "asia": "Asia"},
     "units_produced": {

@@ -12,7 +12,7 @@ from tests.support import frame, in_order, session_settings, tuples
 
 FILES = "file_id bigint, file_name string, content string"
 COLUMNS = ("a", "b", "c")
-PIECES = ["x", " ", '"', ",", "\\", "\n", "\r", "\r\n", "\t", "#", "é", "🍪", "\x00", "﻿"]
+PIECES = ["x", " ", '"', ",", "\\", "\n", "\r", "\r\n", "\t", "#", "é", "🍪", "\x00", "\ufeff"]
 
 BAD_FILES = {
     "h\n1,2\n": "not 3 fields",
@@ -66,7 +66,7 @@ def test_values_come_through_exactly_as_written(read, tmp_path):
     unix, windows = [*random_records(1, 300), ("long", "line\n" * 400, None)], random_records(2, 100)
     contents = [
         "\n".join(['odd " header', *map(csv_line, unix)]) + "\n",
-        "\r\n".join(["﻿a,b,c", *map(csv_line, windows)]),
+        "\r\n".join(["\ufeffa,b,c", *map(csv_line, windows)]),
         "only a header",
     ]
     parsed = read(write_files(tmp_path / "in", contents))
@@ -81,6 +81,11 @@ def test_a_bad_file_loads_nothing_and_says_why(read, tmp_path):
     assert verdicts(parsed) == expected | {len(BAD_FILES): ("good", None, 1)}
 
 
+def test_a_file_in_another_encoding_is_refused_rather_than_garbled(read, tmp_path):
+    (tmp_path / "0.csv").write_bytes("h\nSüd,2,3\n".encode("latin-1"))
+    assert verdicts(read(str(tmp_path))) == {0: ("bad", "bad UTF-8", None)}
+
+
 def test_small_and_large_files_load_together(spark, tmp_path):
     large = random_records(3, 50)
     folder = write_files(tmp_path / "in", ["h\n1,2,3", "\n".join(["h", *map(csv_line, large)])])

@@ -56,7 +56,8 @@ def test_heavy_keys_are_all_found_and_closely_counted(spark, folder):
     (rows,) = tables.sql("SELECT count(*) FROM batch_data_raw").fetchall()[0]
     exact = tables.sql("""
         SELECT name, coalesce(upper(trim(text, ' ')), ''), count(*)
-        FROM batch_data_raw UNPIVOT INCLUDE NULLS (text FOR name IN (batch_number, plant_name, sku_code)) GROUP BY ALL""")
+        FROM batch_data_raw UNPIVOT INCLUDE NULLS (text FOR name IN (batch_number, plant_name, sku_code))
+        GROUP BY ALL""")
     counts = {(name, value): count for name, value, count in exact.fetchall()}
     found = tuples(approx_heavy_keys(spark, folder))
     assert {row[:2] for row in found} >= {key for key, count in counts.items() if count >= 0.01 * rows}

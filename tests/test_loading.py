@@ -59,7 +59,8 @@ def test_an_over_long_row_is_quarantined_and_displaces_nothing(spark, warehouse,
     for _ in range(2):
         build_clean_staging(warehouse, raw, rules)
     assert tuples(warehouse.read(STAGING).select("city", "copies")) == [("Elmsby", 1)]
-    assert tuples(warehouse.read(QUARANTINE).select("too_long", "copies")) == [("product_name, category", 2), ("region", 1)]
+    quarantined = warehouse.read(QUARANTINE).select("too_long", "copies")
+    assert tuples(quarantined) == [("product_name, category", 2), ("region", 1)]
 
 
 def test_loading_files_logs_the_bad_ones_and_reports_a_preview(warehouse, tmp_path, caplog):

@@ -39,7 +39,8 @@ def columns(rows, *names):
 
 def test_high_rejects_are_predicted_well_on_the_held_out_year(spark, sample_folder):
     share, held_out = duck(sample_folder).sql("""
-        SELECT avg((25 * units_rejected > units_produced)::INT) FILTER (date_id < 20240000), count_if(date_id > 20240000)
+        SELECT avg((25 * units_rejected > units_produced)::INT) FILTER (date_id < 20240000),
+            count_if(date_id > 20240000)
         FROM dw_fact WHERE units_produced > 0 AND quality_test_score > 0 AND date_id > 20000101""").fetchall()[0]
     probability, high = columns(queries.predict_high_reject_batches(spark, sample_folder), "probability", "high_reject")
     assert len(high) == held_out
@@ -67,9 +68,11 @@ def test_emissions_are_predicted_far_better_than_by_one_rate(spark, sample_folde
     error, naive_error, unscored = tables.sql("""
         WITH facts AS (SELECT *, carbon_emissions_kg_co2e AS kg FROM dw_fact WHERE units_produced > 0),
         rate AS (SELECT sum(kg) / sum(units_produced) FROM facts WHERE kg > 0 AND date_id BETWEEN 20010000 AND 20240000)
-        SELECT avg(abs(predicted - reported)) FILTER (kg > 0), avg(abs(units_produced * (FROM rate) - kg)) FILTER (kg > 0),
+        SELECT avg(abs(predicted - reported)) FILTER (kg > 0),
+            avg(abs(units_produced * (FROM rate) - kg)) FILTER (kg > 0),
             count(*) - count_if(predicted > 0)
-        FROM facts LEFT JOIN scored USING (batch_id, plant_id, product_id, date_id) WHERE date_id > 20240000""").fetchall()[0]
+        FROM facts LEFT JOIN scored USING (batch_id, plant_id, product_id, date_id)
+        WHERE date_id > 20240000""").fetchall()[0]
     assert unscored == 0
     assert error <= 0.4 * naive_error
 
@@ -92,7 +95,8 @@ def test_a_move_to_the_worse_shift_is_attributed_to_the_shift(spark):
             for product in (1, 2)
         ]
 
-    facts = year(20230304, [*range(0, 150, 2), *range(1, 50, 2)]) + year(20240304, [*range(0, 50, 2), *range(1, 150, 2)])
+    facts = year(20230304, [*range(0, 150, 2), *range(1, 50, 2)])
+    facts += year(20240304, [*range(0, 50, 2), *range(1, 150, 2)])
     explained = rejects.explain_reject_changes(tiny_star(spark, facts))
     expected = dict.fromkeys([*rejects.FACTORS, "unexplained"], 0) | {"shift": 0.02}
     assert dict(tuples(explained.select("factor", "contribution"))) == pytest.approx(expected, abs=5e-4)
@@ -179,20 +183,20 @@ def test_there_is_a_cluster_for_each_distinct_point_up_to_five(spark, wastes, si
     facts = frame(spark, FACTS, [fact_row(number, waste_kg=waste) for number, waste in enumerate(wastes)])
     assigned, centres = footprint_profiles(facts)
     assert [size for (size,) in tuples(centres.select("facts"))] == sizes
-    assert [distance for (distance,) in tuples(assigned.select("distance"))] == pytest.approx([0] * len(wastes), abs=1e-9)
+    assert tuples(assigned.select("distance")) == [(pytest.approx(0, abs=1e-9),)] * len(wastes)
 
 
 def test_a_leak_and_a_broken_correlation_are_anomalies_but_a_lost_reading_is_not(spark):
     random = Random(4)
+    typical = {"carbon_emissions_kg_co2e": 60, "energy_kwh": 200, "waste_kg": 4, "water_liters": 900}
 
     def ordinary(number):
         plant, load = 1 + number % 2, random.gauss(1, 0.1)
-        usual = {"carbon_emissions_kg_co2e": 60 * load * plant, "energy_kwh": 200 * load, "waste_kg": 4, "water_liters": 900}
+        usual = typical | {"carbon_emissions_kg_co2e": 60 * load * plant, "energy_kwh": 200 * load}
         readings = {name: round(value * random.gauss(1, 0.01), 3) for name, value in usual.items()}
         score, rejected = round(random.gauss(88, 2), 2), random.randrange(15, 25)
         return fact_row(number, plant_id=plant, quality_test_score=score, units_rejected=rejected, **readings)
 
-    typical = {"carbon_emissions_kg_co2e": 60, "energy_kwh": 200, "waste_kg": 4, "water_liters": 900}
     planted = [
         fact_row(-1, **typical | {"water_liters": 2000}),
         fact_row(-2, **typical | {"carbon_emissions_kg_co2e": 69, "energy_kwh": 175}),

@@ -73,7 +73,7 @@ def test_verbatim_copies_of_a_hot_key_are_spread_over_the_tasks(spark, no_broadc
 
 
 def test_rows_are_numbered_densely_in_code_point_order(spark, many_tasks):
-    words = [f"{prefix}{number}" for prefix in ("B-", "b-", "Ö", "￿", "🍪") for number in range(200)] + [""]
+    words = [f"{prefix}{number}" for prefix in ("B-", "b-", "Ö", "\uffff", "🍪") for number in range(200)] + [""]
     numbered = number_rows(frame(spark, "word string", [(word,) for word in words]), ["word"], "place")
     assert tuples(numbered) == [(word, place) for place, word in enumerate(sorted(words), 1)]
 

@@ -19,6 +19,7 @@ from tests.rows import csv_line, raw_row
 from tests.support import arrow_table, frame, tuples
 
 START = datetime(2025, 3, 5)
+HOUR = timedelta(hours=1)
 NUMBERS = Table("numbers", {"id": "bigint"})
 
 
@@ -62,7 +63,7 @@ def test_a_written_row_stays_when_its_repeat_comes_years_later(warehouse, rules,
 
 def test_the_star_stays_consistent_across_batches(warehouse, rules, deliver):
     def job(rows):
-        return loading.keep_star_current(rows, warehouse, rules)
+        return loading.keep_star_current(rows, warehouse, rules, verify=True)
 
     deliver(job, raw_row(), raw_row(city="Ashford"), raw_row(shift="s" * 21, batch_number="B-9"))
     deliver(job, raw_row(units_produced="1"), raw_row(batch_number="B-2", sku_code="FG-2"))
@@ -71,7 +72,7 @@ def test_the_star_stays_consistent_across_batches(warehouse, rules, deliver):
     assert tuples(warehouse.read(QUARANTINE).select("batch_number", "too_long")) == [("B-9", "shift")]
 
 
-def test_an_earlier_report_read_later_replaces_the_counted_one_even_after_a_crash(warehouse, rules, deliver, monkeypatch):
+def test_an_earlier_report_replaces_the_counted_one_even_across_a_crash(warehouse, rules, deliver, monkeypatch):
     def job(rows):
         return totals.maintain_daily_totals(rows, warehouse, rules)
 
@@ -95,7 +96,7 @@ def test_a_row_read_out_of_order_splits_an_outage(spark, warehouse, rules, deliv
         rows = (raw_row(received_at=START + timedelta(hours=hour)) for hour in hours)
         deliver(lambda stream: monitors.detect_outages(stream, warehouse, rules, plants), *rows)
         found = tuples(warehouse.read(monitors.OUTAGES))
-        return [((since - START) / timedelta(hours=1), (until - START) / timedelta(hours=1), n) for _, since, until, n in found]
+        return [((since - START) / HOUR, (until - START) / HOUR, backlog) for _, since, until, backlog in found]
 
     assert outages_after(0, 200, 201) == [(0, 200, 1)]
     assert outages_after(48, 97, 97, 200) == [(48, 97, 2), (97, 200, 2)]
@@ -108,7 +109,8 @@ def test_alerts_stay_one_per_key_and_untouched_files_are_not_rewritten(spark, wa
     def job(rows):
         return monitors.alert_on_low_scores(rows, warehouse, limits)
 
-    deliver(job, raw_row(batch_number="B-1", quality_test_score="50", received_at=START), raw_row(quality_test_score="70"))
+    on_the_limit = raw_row(quality_test_score="70")
+    deliver(job, raw_row(batch_number="B-1", quality_test_score="50", received_at=START), on_the_limit)
     first_files = set(warehouse.read(monitors.QUALITY_ALERTS).inputFiles())
     deliver(job, raw_row(batch_number="B-2", quality_test_score="60", received_at=START))
     deliver(job, raw_row(batch_number="B-2", quality_test_score="55,5", received_at=START + timedelta(9)))
@@ -121,9 +123,12 @@ def test_alerts_stay_one_per_key_and_untouched_files_are_not_rewritten(spark, wa
 def test_a_replay_passes_every_row_once_and_small_pieces_are_compacted(spark, warehouse):
     starts = []
 
+    def write(load, rows):
+        load.append(NUMBERS, rows)
+
     def job(stream):
         starts.append(warehouse.current().loads)
-        return publish_each_batch(stream, warehouse, "copy", lambda load, rows: load.append(NUMBERS, rows), compact_every=4)
+        return publish_each_batch(stream, warehouse, "copy", write, compact_every=4)
 
     replay(spark.range(1000), job, batches=5)
     assert starts == [[], ["copy batch 0"]]
