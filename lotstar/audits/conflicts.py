@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from lotstar.functions.text import capitalized, literal
 from lotstar.operators.cleansing import clean_extract
 from lotstar.operators.dedup import first_by
+from lotstar.operators.dimensions import offered_rows
 from lotstar.operators.joins import lookup
 from lotstar.operators.name_rules import NameRules
 from lotstar.operators.numbering import number_within
-from lotstar.operators.reshape import stack
-from lotstar.schema import BATCHES, FACT_NATURAL_KEY, GRAIN, MEASURES, PLANTS, PRODUCTS, TEXT_COLUMNS
+from lotstar.operators.reshape import named, stack, union_all
+from lotstar.schema import BATCHES, FACT_NATURAL_KEY, GRAIN, MEASURES, PLANTS, PRODUCTS, Table
 from lotstar.sources.scratch import materialize
 
 
@@ -30,21 +31,18 @@ def conflicting_versions(raw: DataFrame, rules: NameRules) -> DataFrame:
 
 def dimension_conflicts(raw: DataFrame, rules: NameRules) -> DataFrame:
     """Natural keys that arrive with several values of an attribute, with the most frequent of them."""
-    entries = {
-        attribute: {
-            "dimension": literal(name),
-            "member": dimension.natural_key[0],
-            **{column: column if column in dimension.natural_key else "''" for column in ("city", "country")},
-            "value": attribute,
-        }
-        for name, dimension in {"product": PRODUCTS, "plant": PLANTS, "batch": BATCHES}.items()
-        for attribute in dimension.attributes
-    }
+
+    def values(name: str, dimension: Table) -> DataFrame:
+        member = {"dimension": literal(name), "member": dimension.natural_key[0]}
+        place = {column: column if column in dimension.natural_key else "''" for column in ("city", "country")}
+        entries = {attribute: {"value": attribute} for attribute in dimension.attributes}
+        return stack(offered_rows(raw, dimension, rules), [*named(member | place), "copies"], "attribute", entries)
+
     key = ["dimension", "member", "city", "country", "attribute"]
     return (
-        stack(clean_extract(raw.select(*TEXT_COLUMNS), rules), [], "attribute", entries)
+        union_all([values("product", PRODUCTS), values("plant", PLANTS), values("batch", BATCHES)])
         .groupBy(*key, "value")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum("copies").alias("row_count"))
         .groupBy(*key)
         .agg(
             F.count("*").alias("value_count"),

@@ -69,6 +69,11 @@ def export(warehouse: Warehouse, options: Namespace) -> None:
     print(warehouse.current().artifacts["extract_csv"])
 
 
+def register(warehouse: Warehouse, options: Namespace) -> None:
+    """Point views in a catalog namespace at the published tables."""
+    warehouse.current().register(options.namespace)
+
+
 def stream(warehouse: Warehouse, options: Namespace) -> None:
     """Run a streaming job on what arrives in a folder: CSV files for the job `files`, else Parquet extracts."""
     spark = warehouse.spark
@@ -137,6 +142,7 @@ def _parser() -> ArgumentParser:
     command(backlog, source=True, rules=True)
     command(backfill, source=True)
     command(export)
+    command(register).add_argument("namespace")
     streaming = command(stream, source=True, rules=True)
     streaming.add_argument("job", choices=STREAM_JOBS)
     streaming.add_argument("--star", help="where alerts and outages find the star (default: in the warehouse)")

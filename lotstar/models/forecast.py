@@ -9,6 +9,8 @@ from lotstar.functions.numbers import clamp
 from lotstar.reports.facts import dated
 from lotstar.sources.scratch import materialize
 
+# Older years say little about the next one, and may be no more than a mistyped date.
+_HISTORY_YEARS = 3
 # With this many facts in a calendar month, a plant's own pattern counts as much as the company's.
 _OWN_PATTERN_FACTS = 400
 # Yearly growth beyond these bounds is taken for a break in the data, not a trend.
@@ -28,7 +30,7 @@ def forecast_energy(facts: DataFrame, dates: DataFrame, year: int | None = None)
     )
     if year is None:
         year = months.selectExpr("nvl(max(year), 0)").first()[0]
-    grid = _every_month(months.where(f"year <= {year}"), year)
+    grid = _every_month(months, year)
     growth = _yearly_growth(grid.where("is_history"))
 
     plant, season = "OVER (PARTITION BY plant_id)", "OVER (PARTITION BY month)"
@@ -50,16 +52,21 @@ def forecast_energy(facts: DataFrame, dates: DataFrame, year: int | None = None)
 
 
 def _every_month(months: DataFrame, year: int) -> DataFrame:
-    """For each plant with history, all months of its years up to `year`. History begins with its first facts."""
+    """All recent months, up to the end of `year`, of each plant that has earlier facts.
+
+    A plant's history runs from its first recent facts to the start of `year`; idle months in between count as 0.
+    """
+    first_year = year - _HISTORY_YEARS
+    opened = "count(facts) OVER (PARTITION BY plant_id ORDER BY year, month) > 0"
     return (
-        months.groupBy("plant_id")
-        .agg(F.expr("min(struct(year, month)) AS opened"))
-        .where(f"opened.year < {year}")
-        .selectExpr("*", f"explode(sequence(opened.year, {year})) AS year")
+        months.where(f"year < {year}")
+        .select("plant_id")
+        .distinct()
+        .selectExpr("*", f"explode(sequence({first_year}, {year})) AS year")
         .selectExpr("*", "explode(sequence(1, 12)) AS month")
         .join(months, ["plant_id", "year", "month"], "left")
+        .selectExpr("*", f"{opened} AND year < {year} AS is_history")
         .fillna(0, ["facts", "kwh"])
-        .selectExpr("* EXCEPT (opened)", f"struct(year, month) >= opened AND year < {year} AS is_history")
     )
 
 

@@ -15,12 +15,15 @@ def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), co
 
     Rows are compared by the `order` columns and then by all others, ascending with nulls first, so the survivor
     does not depend on how the input is ordered or split. This is an aggregate, not a window: each task reduces its
-    own copies before the shuffle, however many a key has. `count_as` names a column for their number.
+    own copies before the shuffle, however many a key has. `count_as` names a column for their number; if the rows
+    have that column already, each counts for what it says.
     """
-    others = [column for column in dict.fromkeys([*order, *rows.columns]) if column not in keys]
-    kept = rows.groupBy(*keys).agg(F.expr(f"min(struct({', '.join(others)})) AS _first"), F.expr("count(*) AS _rows"))
-    columns = [column if column in keys else f"_first.{column} AS {column}" for column in rows.columns]
-    return kept.selectExpr(*columns, *([f"_rows AS {count_as}"] if count_as else []))
+    columns = [column for column in rows.columns if column != count_as]
+    others = [column for column in dict.fromkeys([*order, *columns]) if column not in keys]
+    count = f"sum({count_as})" if count_as in rows.columns else "count(*)"
+    kept = rows.groupBy(*keys).agg(F.expr(f"min(struct({', '.join(others)})) AS _first"), F.expr(f"{count} AS _rows"))
+    unpacked = [column if column in keys else f"_first.{column} AS {column}" for column in columns]
+    return kept.selectExpr(*unpacked, *([f"_rows AS {count_as}"] if count_as else []))
 
 
 def rows_to_insert(offered: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:

@@ -8,13 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotstar.functions.dates import calendar_attributes
+from lotstar.operators.cleansing import clean_extract
 from lotstar.operators.dedup import first_by, rows_to_insert
 from lotstar.operators.joins import absent_from, lookup_all
+from lotstar.operators.name_rules import NameRules
 from lotstar.operators.numbering import assign_ids
 from lotstar.operators.reshape import named
 from lotstar.schema import BATCHES, DATES, FACT_KEY, MEASURES, PLANTS, PRODUCTS, SURROGATE_IDS, Table
 
 
+def source_columns(dimension: Table) -> tuple[str, ...]:
+    """The extract columns that a dimension is made from."""
+    return ("production_date",) if dimension is DATES else (*dimension.natural_key, *dimension.attributes)
+
+
+def offered_rows(raw: DataFrame, dimension: Table, rules: NameRules | None) -> DataFrame:
+    """A dimension's cleaned source columns, with the number of raw rows that each row stands for as `copies`.
+
+    Dates, plants and products repeat endlessly, so they are counted first and each spelling is cleaned once.
+    """
+    columns = source_columns(dimension)
+    if dimension is BATCHES:
+        return clean_extract(raw.selectExpr(*columns, "1L AS copies"))
+    return clean_extract(raw.groupBy(*columns).agg(F.count("*").alias("copies")), rules)
+
+
 def new_members(staged: DataFrame, dimension: Table, stored: DataFrame) -> DataFrame:
     """One member, with a fresh id, for each natural key of the staged rows that is not stored."""
     if dimension is DATES:

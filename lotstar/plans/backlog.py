@@ -32,7 +32,7 @@ def load_backlog(
     anywhere, leads to the same facts once the job is run again on the same backlog. Returns whether it finished.
     """
     finished = finished_quarters(warehouse.current())
-    waiting = [quarter for quarter in _quarters(raw) if quarter not in finished]
+    waiting = [quarter for quarter in quarters_of(raw) if quarter not in finished]
     _stage_quarters(warehouse, waiting, raw, rules)
     for quarter in waiting:
         members = warehouse.begin(f"{_MEMBERS_OF}{quarter}")
@@ -64,7 +64,8 @@ def backlog_facts(release: Release) -> DataFrame:
     return union_all([none, *by_quarter])
 
 
-def _quarters(raw: DataFrame) -> list[date]:
+def quarters_of(raw: DataFrame) -> list[date]:
+    """The first days of the quarters in which rows were received, in order."""
     return raw.selectExpr(f"sort_array(collect_set({_QUARTER}))").first()[0]
 
 

@@ -88,10 +88,11 @@ def load_warehouse_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_stopped_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the extract by quarter, stop between a quarter's members and its facts, and resume to the end."""
+    """Load the extract by quarter, stop between the middle quarter's members and its facts, and resume."""
     raw, rules = read_extract(spark, folder)
     warehouse = scratch_warehouse(spark)
-    backlog.load_backlog(warehouse, raw, rules, should_stop=lambda quarter: True)
+    quarters = backlog.quarters_of(raw)
+    backlog.load_backlog(warehouse, raw, rules, should_stop=lambda quarter: quarter == quarters[len(quarters) // 2])
     backlog.load_backlog(warehouse, raw, rules)
     release = warehouse.current()
     return _described(backlog.backlog_facts(release), release).select(*FACT_NATURAL_KEY, *MEASURES, "load_quarter")

@@ -49,10 +49,11 @@ def survivors(cleaned: DataFrame, staging: Table) -> DataFrame:
     One pass finds both. An over-long row is grouped with its own copies only, so it neither displaces a row that
     fits nor gets lost.
     """
+    whole_row = ", ".join(column for column in cleaned.columns if column != "copies")
     flagged = cleaned.selectExpr(
         "*",
         f"{labels_where(constraints.too_long(staging))} AS too_long",
-        f"if({IS_TOO_LONG}, sha2(to_json(struct({', '.join(cleaned.columns)})), 256), NULL) AS _own_group",
+        f"if({IS_TOO_LONG}, sha2(to_json(struct({whole_row})), 256), NULL) AS _own_group",
     )
     order = [column for column in SURVIVOR_ORDER if column in staging.columns]
     return first_by(flagged, [*staging.primary_key, "_own_group"], order, count_as="copies").drop("_own_group")

@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotstar.operators import constraints
-from lotstar.operators.cleansing import clean_extract
-from lotstar.operators.dimensions import new_facts, new_members, with_members
+from lotstar.operators.dimensions import new_facts, new_members, offered_rows, source_columns, with_members
 from lotstar.operators.name_rules import NameRules
 from lotstar.plans.staging import stage_extract, stage_records, stage_rows, staging_table
 from lotstar.schema import (
     BATCHES,
-    DATES,
     DIMENSIONS,
     EXTRACT_COLUMNS,
     FACT_NATURAL_KEY,
@@ -81,7 +79,7 @@ def refresh_from_csv(warehouse: Warehouse, folder: str, rules: NameRules, *, str
 
 def offered_variants(dimension: Table) -> Table:
     """The staging table of a dimension that is loaded on its own: each distinct row offered for it."""
-    columns = ("production_date",) if dimension is DATES else (*dimension.natural_key, *dimension.attributes)
+    columns = source_columns(dimension)
     return staging_table(f"stg_{dimension.name}", columns, grain=columns)
 
 
@@ -89,7 +87,7 @@ def load_dimension(warehouse: Warehouse, dimension: Table, raw: DataFrame, rules
     """Extend one dimension from an extract. Only its own columns are read, cleaned and checked for length."""
     staging = offered_variants(dimension)
     load = warehouse.begin()
-    staged = stage_rows(load, clean_extract(raw.select(*staging.primary_key), rules), staging)
+    staged = stage_rows(load, offered_rows(raw, dimension, rules), staging)
     insert_members(load, staged, [dimension])
     load.publish()
     return load

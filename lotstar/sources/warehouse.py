@@ -23,10 +23,7 @@ class ConcurrentLoadError(RuntimeError):
 
 def read_parquet(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
     """Read paths with the table's declared schema. No paths give an empty table."""
-    if paths:
-        return spark.read.schema(table.ddl).parquet(*paths)
-    columns = ", ".join(f"cast(NULL AS {sql_type}) AS {column}" for column, sql_type in table.types.items())
-    return spark.sql(f"SELECT {columns} LIMIT 0")
+    return spark.read.schema(table.ddl).parquet(*paths) if paths else spark.sql(_no_rows(table))
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
@@ -90,10 +87,18 @@ class Release:
         return read_parquet(self.spark, table, [path for path in self.paths(table) if path not in known])
 
     def create_views(self) -> None:
-        """Make every table available to `spark.sql` under its name."""
+        """Make every table available to this session's SQL under its name."""
         for table in self.tables():
             self.read(table).createOrReplaceTempView(table.name)
 
+    def register(self, namespace: str) -> None:
+        """Point lasting views in a catalog namespace at this release, for tools that find tables by name."""
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
+        for table in self.tables():
+            scans = [f"SELECT {', '.join(table.columns)} FROM parquet.`{path}`" for path in self.paths(table)]
+            rows = " UNION ALL ".join(scans) or _no_rows(table)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{table.name} AS {rows}")
+
     def _parts(self, table: Table) -> dict[str, str]:
         return self._tables[table.name]["parts"] if self.has(table) else {}
 
@@ -178,5 +183,10 @@ class Load(Release):
         self._tables[table.name] = {"columns": dict(table.columns), "parts": parts}
 
 
+def _no_rows(table: Table) -> str:
+    columns = (f"cast(NULL AS {sql_type}) AS {column}" for column, sql_type in table.types.items())
+    return f"SELECT {', '.join(columns)} LIMIT 0"
+
+
 def _release_file(number: int | str) -> str:
     return f"_releases/{number}.json"

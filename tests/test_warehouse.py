@@ -36,6 +36,17 @@ def test_replacing_a_table_does_not_disturb_a_reader_of_the_old_one(spark, wareh
     assert tuples(spark.sql("SELECT * FROM notes")) == [(2, "new")]
 
 
+def test_catalog_views_follow_the_release_that_was_last_registered(spark, warehouse):
+    for note_id in (1, 2):
+        load = warehouse.begin()
+        load.append(NOTES, frame(spark, NOTES, [(note_id, "a")]))
+        load.truncate(ODD_NOTES)
+        load.publish()
+        warehouse.current().register("snacks")
+    assert tuples(spark.table("snacks.notes")) == [(1, "a"), (2, "a")]
+    assert tuples(spark.table("snacks.odd_notes")) == []
+
+
 def test_the_second_of_two_overlapping_loads_is_refused(warehouse):
     first, second = warehouse.begin("first"), warehouse.begin("second")
     first.publish()
