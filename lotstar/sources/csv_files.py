@@ -84,7 +84,7 @@ def read_folder(
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files that arrive below a folder, as a stream of `file_id`, `file_name` and `content`."""
+    """The files that arrive below a folder, as a stream of `file_id`, `file_name` and whole `content`."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     arriving = reader.text(folder, wholetext=True, recursiveFileLookup=True)
     return arriving.selectExpr(*_FILE_IDENTITY, "value AS content")

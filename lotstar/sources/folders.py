@@ -26,6 +26,11 @@ class Folder:
         """The number of entries that match a glob pattern."""
         return len(self._files.globStatus(self._child(pattern)) or ())
 
+    def last(self, pattern: str) -> str | None:
+        """The name of the matching entry that sorts last."""
+        matches = self._files.globStatus(self._child(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -40,9 +40,10 @@ class Warehouse:
 
     def current(self) -> Release:
         """The tables as last published."""
-        number = self.folder.count(_release_file("*"))
-        if number == 0:
-            return Release(self, number, tables={}, artifacts={}, loads=[])
+        newest = self.folder.last("_releases/*.json")
+        if newest is None:
+            return Release(self, 0, tables={}, artifacts={}, loads=[])
+        number = int(newest.removesuffix(".json"))
         return Release(self, number, **json.loads(self.folder.read_text(_release_file(number))))
 
     def read(self, table: Table) -> DataFrame:
@@ -57,7 +58,7 @@ class Release:
     """A warehouse at one moment.
 
     Besides its tables it has `artifacts`, the folders of exports and fitted models by name, and `loads`, the names
-    of the loads that led here.
+    of the loads that led here. Each table has its `columns` and its `parts`: paths, with the load that wrote each.
     """
 
     def __init__(self, warehouse: Warehouse, number: int, tables: dict, artifacts: dict[str, str], loads: list[str]):
@@ -122,7 +123,8 @@ class Load(Release):
 
     def kept(self, table: Table) -> DataFrame:
         """The rows of a table that earlier loads wrote."""
-        return read_parquet(self.spark, table, [path for path, load in self._parts(table).items() if load != self.name])
+        earlier = set(self.before.paths(table))
+        return read_parquet(self.spark, table, [path for path in self.paths(table) if path in earlier])
 
     def drop_all(self) -> None:
         """Start from nothing: forget every table, artifact and earlier load."""
@@ -188,5 +190,5 @@ def _no_rows(table: Table) -> str:
     return f"SELECT {', '.join(columns)} LIMIT 0"
 
 
-def _release_file(number: int | str) -> str:
-    return f"_releases/{number}.json"
+def _release_file(number: int) -> str:
+    return f"_releases/{number:012d}.json"

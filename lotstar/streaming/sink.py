@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lotstar.operators.sizing import estimated_bytes, fits_broadcast
 from lotstar.schema import Table
-from lotstar.sources.scratch import materialize
 from lotstar.sources.warehouse import Load, Warehouse, read_parquet
 
 # After this many batches a job rewrites the small pieces that it has appended as larger ones.
@@ -57,9 +56,8 @@ def merge_into(load: Load, table: Table, rows: DataFrame, fold: Callable[[DataFr
     affected = load.read(table)
     load.truncate(table)
     if not fits_broadcast(affected) and (files := [unquote(uri) for uri in affected.inputFiles()]):
-        rows = materialize(fold(rows))
         key = list(table.primary_key)
-        matches = affected.select(*key, "_metadata.file_name").join(rows, key, "left_semi")
+        matches = affected.select(*key, "_metadata.file_name").join(rows.select(*key).distinct(), key)
         names = tuple(matches.selectExpr("collect_set(file_name)").first()[0])
         load.attach(table, [file for file in files if not file.endswith(names)])
         affected = read_parquet(load.spark, table, [file for file in files if file.endswith(names)])

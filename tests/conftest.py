@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,11 +12,14 @@ from tests.support import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"},
-    )
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -47,6 +51,22 @@ def rules(spark):
     return NameRules(standard_rules(spark))
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Start an action for each selected case of a test that is parametrized by `name`, several at a time.
+
+    On small tables a query mostly waits for planning, so running them one by one would leave most cores idle.
+    """
+    pool = ThreadPoolExecutor(4)
+
+    def start(test, action):
+        names = [item.callspec.params["name"] for item in request.session.items if item.obj is test]
+        return {name: pool.submit(action, name) for name in names}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "ware house"))

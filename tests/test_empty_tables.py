@@ -6,15 +6,21 @@ from lotstar.catalog import QUERIES
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
-# These report on every column, with or without rows.
-COLUMN_REPORTS = {"profile_raw_extract": 21, "check_text_lengths": 13, "check_column_constraints": 11}
+# These report on every column or constraint, with or without rows.
+FIXED_SIZES = {
+    "profile_raw_extract": 21,
+    "check_text_lengths": 13,
+    "check_column_constraints": 11,
+    "check_star_constraints": 61,
+}
 
 
 @pytest.fixture(scope="module")
-def empty_folder(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_tables(), ()))
+def results(spark, tmp_path_factory, run_ahead):
+    folder = write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_tables(), ()))
+    return run_ahead(test_empty_tables_give_an_empty_result, lambda name: QUERIES[name](spark, folder).collect())
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_folder, name):
-    assert len(QUERIES[name](spark, empty_folder).collect()) == COLUMN_REPORTS.get(name, 0)
+def test_empty_tables_give_an_empty_result(results, name):
+    assert len(results[name].result()) == FIXED_SIZES.get(name, 0)

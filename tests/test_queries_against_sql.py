@@ -16,11 +16,24 @@ def assert_matches_sql(spark, name, folder):
     assert_same_rows(tuples(QUERIES[name](spark, folder).select(expected.columns)), expected_rows)
 
 
+@pytest.fixture(scope="module")
+def sample_checks(spark, sample_folder, run_ahead):
+    return run_ahead(test_on_sample_tables, lambda name: assert_matches_sql(spark, name, sample_folder))
+
+
+@pytest.fixture(scope="module")
+def awkward_checks(spark, awkward_folder, run_ahead):
+    """Nothing may be broadcast, so the joins are those of a full-size warehouse."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return run_ahead(test_on_awkward_tables, lambda name: assert_matches_sql(session, name, awkward_folder))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_folder, name):
-    assert_matches_sql(spark, name, sample_folder)
+def test_on_sample_tables(sample_checks, name):
+    sample_checks[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_with_the_joins_of_a_large_warehouse(spark, awkward_folder, no_broadcast, name):
-    assert_matches_sql(spark, name, awkward_folder)
+def test_on_awkward_tables(awkward_checks, name):
+    awkward_checks[name].result()

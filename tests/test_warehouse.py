@@ -5,7 +5,7 @@ import pytest
 from lotstar.schema import Table
 from lotstar.sources.scratch import scratch_folder
 from lotstar.sources.tables import copy_tables, publish_table, read_table
-from lotstar.sources.warehouse import ConcurrentLoadError
+from lotstar.sources.warehouse import ConcurrentLoadError, Warehouse
 from tests.support import frame, tuples, write_tables
 
 NOTES = Table("notes", {"note_id": "bigint", "note": "varchar(5)"})
@@ -55,6 +55,17 @@ def test_the_second_of_two_overlapping_loads_is_refused(warehouse):
     assert warehouse.current().loads == ["first"]
 
 
+def test_the_newest_release_is_found_without_the_older_ones(spark, warehouse, tmp_path):
+    for number in range(1, 12):
+        warehouse.begin(f"load {number}").publish()
+    kept = tmp_path / "pruned" / "_releases"
+    kept.mkdir(parents=True)
+    for release in sorted(tmp_path.glob("ware house/_releases/*.json"))[-3:]:
+        (kept / release.name).write_text(release.read_text())
+    current = Warehouse(spark, str(kept.parent)).current()
+    assert (current.number, current.loads[-1]) == (11, "load 11")
+
+
 def test_rows_go_to_the_first_table_that_takes_them(spark, warehouse):
     rows = frame(spark, NOTES, [(1, "a"), (2, "b"), (None, "c")])
     even, rest = warehouse.begin().route(rows, {NOTES: "note_id % 2 = 0", ODD_NOTES: "true"})
