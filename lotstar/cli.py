@@ -82,22 +82,21 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
     raw = spark.readStream.schema(RAW_EXTRACT.ddl).parquet(options.source)
     match options.job:
         case "files":
-            writer = loading.ingest_files(watch_folder(spark, options.source), warehouse)
+            job = loading.ingest_files(watch_folder(spark, options.source), warehouse)
         case "clean":
-            writer = loading.feed_clean_rows(raw, warehouse, rules)
+            job = loading.feed_clean_rows(raw, warehouse, rules)
         case "star":
-            writer = loading.keep_star_current(raw, warehouse, rules)
+            job = loading.keep_star_current(raw, warehouse, rules)
         case "totals":
-            writer = totals.maintain_daily_totals(raw, warehouse, rules)
+            job = totals.maintain_daily_totals(raw, warehouse, rules)
         case "defects":
-            writer = monitors.monitor_defects(raw, warehouse)
+            job = monitors.monitor_defects(raw, warehouse)
         case "alerts":
             limits = materialize(monitors.score_limits(*read_tables(spark, history, FACTS, PRODUCTS)))
-            writer = monitors.alert_on_low_scores(raw, warehouse, limits)
+            job = monitors.alert_on_low_scores(raw, warehouse, limits)
         case "outages":
-            writer = monitors.detect_outages(raw, warehouse, rules, read_table(spark, history, PLANTS))
-    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+            job = monitors.detect_outages(raw, warehouse, rules, read_table(spark, history, PLANTS))
+    job.start(options.every).awaitTermination()
 
 
 def query(warehouse: Warehouse, options: Namespace) -> None:

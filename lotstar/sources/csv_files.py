@@ -116,13 +116,17 @@ def _is_well_quoted(record: str) -> str:
 
 def _with_fields(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Split each `record` into columns; an entry without a record keeps its file's `verdict` instead."""
-    fields = f"""if(contains(record, '"'), regexp_extract_all(record || ',', r'({_FIELD}),'), split(record, ','))"""
     value = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), if(f = '', NULL, f))"""
-    return entries.selectExpr("*", f"transform({fields}, f -> {value}) AS fields").selectExpr(
+    unquoted = f"transform(regexp_extract_all(record || ',', r'({_FIELD}),'), f -> {value})"
+    split = entries.selectExpr(
+        "*", """contains(record, '"') AS has_quotes""", f"if(has_quotes, {unquoted}, split(record, ',')) AS fields"
+    )
+    fields = {column: f"get(fields, {position})" for position, column in enumerate(columns)}
+    return split.selectExpr(
         "file_id",
         "file_name",
         *(f"if(record IS NULL, verdict.{name}, NULL) AS {name}" for name in ("status", "reason", "records")),
-        *(f"get(fields, {position}) AS {column}" for position, column in enumerate(columns)),
+        *(f"if(has_quotes OR {field} != '', {field}, NULL) AS {column}" for column, field in fields.items()),
     )
 
 

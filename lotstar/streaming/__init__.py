@@ -1,6 +1,6 @@
 """Jobs that keep warehouse tables current from a stream.
 
-Each job returns a `DataStreamWriter` for the caller to give a trigger and start. Rows arrive months late and must
-still count, so no job has a watermark. What a job must remember of the past is therefore kept in its own Parquet
-tables rather than in a state store that could never be trimmed.
+Each function returns a `StreamingJob` for the caller to start. Rows arrive months late and must still count, so no
+job has a watermark. Memory that grows with the data is therefore kept in Parquet tables, not in a state store that
+could never be trimmed.
 """

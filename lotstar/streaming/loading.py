@@ -1,7 +1,6 @@
 """Staging and star loading, as data arrives."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from lotstar.operators.cleansing import clean_extract
 from lotstar.operators.dedup import rows_to_insert
@@ -12,31 +11,31 @@ from lotstar.plans.star import insert_facts, insert_members, verify_load
 from lotstar.schema import EXTRACT_COLUMNS, FACT_NATURAL_KEY, GRAIN, STAGED_CLEAN, Table
 from lotstar.sources.csv_files import parse_files
 from lotstar.sources.warehouse import Load, Warehouse
-from lotstar.streaming.sink import publish_each_batch
+from lotstar.streaming.sink import StreamingJob
 
 # Unlike the staging table of a batch load, this one only ever grows and has no length limits.
 CLEAN_FEED = Table("stg_clean_feed", STAGED_CLEAN.types, primary_key=GRAIN)
 
 
-def ingest_files(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def ingest_files(files: DataFrame, warehouse: Warehouse) -> StreamingJob:
     """Append the records of each good file to raw staging, and log every file with its verdict."""
 
     def write(load: Load, arrived: DataFrame) -> None:
         stage_records(load, parse_files(spread(arrived), EXTRACT_COLUMNS))
 
-    return publish_each_batch(files.select("file_id", "file_name", "content"), warehouse, "ingest_files", write)
+    return StreamingJob("ingest_files", files.select("file_id", "file_name", "content"), warehouse, write)
 
 
-def feed_clean_rows(raw: DataFrame, warehouse: Warehouse, rules: NameRules) -> DataStreamWriter:
+def feed_clean_rows(raw: DataFrame, warehouse: Warehouse, rules: NameRules) -> StreamingJob:
     """Append one clean row per grain. The table is its own memory, so a repeat is recognised however late."""
 
     def write(load: Load, arrived: DataFrame) -> None:
         load.append(CLEAN_FEED, rows_to_insert(clean_extract(arrived, rules), load.read(CLEAN_FEED), GRAIN))
 
-    return publish_each_batch(raw.select(*EXTRACT_COLUMNS), warehouse, "feed_clean_rows", write)
+    return StreamingJob("feed_clean_rows", raw.select(*EXTRACT_COLUMNS), warehouse, write)
 
 
-def keep_star_current(raw: DataFrame, warehouse: Warehouse, rules: NameRules, verify: bool = False) -> DataStreamWriter:
+def keep_star_current(raw: DataFrame, warehouse: Warehouse, rules: NameRules, verify: bool = False) -> StreamingJob:
     """Insert absent members and facts, and quarantine over-long rows. A batch's tables are published together.
 
     Rows are reduced by the fact's own key, not by the staging grain, so which facts exist does not depend on which
@@ -50,4 +49,4 @@ def keep_star_current(raw: DataFrame, warehouse: Warehouse, rules: NameRules, ve
         if verify:
             verify_load(load)
 
-    return publish_each_batch(raw.select(*EXTRACT_COLUMNS), warehouse, "keep_star_current", write)
+    return StreamingJob("keep_star_current", raw.select(*EXTRACT_COLUMNS), warehouse, write)

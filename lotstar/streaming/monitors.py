@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from lotstar.functions.text import is_blank
 from lotstar.operators.cleansing import MAX_SCORE, TEXT_STYLES, clean_extract, parsed
@@ -13,7 +12,7 @@ from lotstar.operators.name_rules import NameRules
 from lotstar.reports.facts import SCORED
 from lotstar.schema import KEY_COLUMNS, MEASURES, Table
 from lotstar.sources.warehouse import Load, Warehouse
-from lotstar.streaming.sink import merge_into, publish_each_batch
+from lotstar.streaming.sink import StreamingJob, merge_into
 
 # The extract columns that each monitor reads.
 DEFECT_INPUT = ("production_date", *KEY_COLUMNS, *MEASURES, "received_at")
@@ -61,10 +60,11 @@ OUTAGES = Table(
 )
 
 
-def monitor_defects(raw: DataFrame, warehouse: Warehouse, alert_share: float = 0.1) -> DataStreamWriter:
+def monitor_defects(raw: DataFrame, warehouse: Warehouse, alert_share: float = 0.1) -> StreamingJob:
     """Count defects in 24-hour windows that start every 6 hours, and flag those with too many of one kind.
 
-    The state is four small rows per day, so it is kept for good and no row is ever too late.
+    Rows are counted before the shuffle, and the state is four small rows per day. So it is kept for good, no row is
+    ever too late, and it needs only a couple of state stores however many partitions the session shuffles into.
     """
     counts = (F.expr(f"count_if({test}) AS {name}") for name, test in _DEFECTS.items())
     alert = f"greatest({', '.join(_DEFECTS)}) > {alert_share}BD * row_count"
@@ -77,7 +77,8 @@ def monitor_defects(raw: DataFrame, warehouse: Warehouse, alert_share: float = 0
     def write(load: Load, current: DataFrame) -> None:
         load.replace(DEFECT_WINDOWS, current)
 
-    return publish_each_batch(windows, warehouse, "monitor_defects", write).outputMode("complete")
+    few_state_stores = {"spark.sql.shuffle.partitions": "2"}
+    return StreamingJob("monitor_defects", windows, warehouse, write, output_mode="complete", settings=few_state_stores)
 
 
 def score_limits(facts: DataFrame, products: DataFrame, sigmas: float = 3) -> DataFrame:
@@ -93,7 +94,7 @@ def score_limits(facts: DataFrame, products: DataFrame, sigmas: float = 3) -> Da
     )
 
 
-def alert_on_low_scores(raw: DataFrame, warehouse: Warehouse, limits: DataFrame) -> DataStreamWriter:
+def alert_on_low_scores(raw: DataFrame, warehouse: Warehouse, limits: DataFrame) -> StreamingJob:
     """Keep one alert for each batch and product that has reported a score below its product's limit."""
 
     def one_per_key(alerts: DataFrame) -> DataFrame:
@@ -110,12 +111,12 @@ def alert_on_low_scores(raw: DataFrame, warehouse: Warehouse, limits: DataFrame)
         f"{parsed('quality_test_score')} AS lowest_score",
         "received_at AS first_received",
     ).where(f"lowest_score > 0 AND lowest_score <= {MAX_SCORE}")
-    return publish_each_batch(scores, warehouse, "alert_on_low_scores", write)
+    return StreamingJob("alert_on_low_scores", scores, warehouse, write)
 
 
 def detect_outages(
     raw: DataFrame, warehouse: Warehouse, rules: NameRules, plants: DataFrame, hours: int = 48
-) -> DataStreamWriter:
+) -> StreamingJob:
     """Keep the list of silences longer than `hours` between two deliveries of a known plant.
 
     No such silence fits inside a period of that length, so each period is remembered by its first and last delivery
@@ -126,7 +127,7 @@ def detect_outages(
     def write(load: Load, arrived: DataFrame) -> None:
         deliveries = lookup(clean_extract(arrived, rules), known, ["plant_name"], "left_semi").selectExpr(
             "plant_name",
-            f"timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01', received_at) div {hours} AS period",
+            f"(received_at - TIMESTAMP_NTZ '0001-01-01') div INTERVAL {hours} HOURS AS period",
             "received_at AS first_at",
             "1L AS first_rows",
             "received_at AS last_at",
@@ -139,7 +140,7 @@ def detect_outages(
         )
         load.replace(OUTAGES, silences.where(f"resumed_at > silent_from + INTERVAL {hours} HOURS"))
 
-    return publish_each_batch(raw.select(*OUTAGE_INPUT), warehouse, "detect_outages", write)
+    return StreamingJob("detect_outages", raw.select(*OUTAGE_INPUT), warehouse, write)
 
 
 def _one_per_period(deliveries: DataFrame) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from lotstar.operators.sizing import spread
 from lotstar.sources.folders import Folder
 from lotstar.sources.scratch import scratch_folder
+from lotstar.streaming.sink import StreamingJob
 
 
-def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], batches: int = 3) -> None:
+def replay(rows: DataFrame, job: Callable[[DataFrame], StreamingJob], batches: int = 3) -> None:
     """Stream all `rows` through a job in about `batches` batches, stopping after the first and restarting.
 
     Rows are dealt out by a hash, so they arrive out of time order, as late deliveries do.
@@ -28,8 +28,4 @@ def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], batche
         for wave in arriving:
             folder.move(f"waiting/wave={wave}", f"inbox/{wave}")
         reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-        query = job(reader.parquet(folder / "inbox", recursiveFileLookup=True)).trigger(availableNow=True).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        job(reader.parquet(folder / "inbox", recursiveFileLookup=True)).catch_up()

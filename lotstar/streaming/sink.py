@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from lotstar.operators.sizing import estimated_bytes, fits_broadcast
 from lotstar.schema import Table
+from lotstar.session import session_settings
 from lotstar.sources.warehouse import Load, Warehouse, read_parquet
 
 # After this many batches a job rewrites the small pieces that it has appended as larger ones.
@@ -17,36 +19,52 @@ BATCHES_PER_COMPACTION = 64
 _SMALL_PIECE_BYTES = 128 * 2**20
 
 
-def publish_each_batch(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    job: str,
-    write: Callable[[Load, DataFrame], object],
-    compact_every: int = BATCHES_PER_COMPACTION,
-) -> DataStreamWriter:
-    """Run `write` on each micro-batch as one load, named after the job and the batch.
+@dataclass(frozen=True)
+class StreamingJob:
+    """Runs `write` on each micro-batch of a stream as one load, named after the job and the batch.
 
     Spark repeats the last batch if it stopped before noting that batch as done. The name is published with the
     data, so such a repeat is recognised. Progress lies in the warehouse's folder and so cannot part from the data.
+    `settings` override the session's for this job alone.
     """
-    own_loads = f"{job} batch "
 
-    def publish(rows: DataFrame, batch_id: int) -> None:
-        load = warehouse.begin(f"{own_loads}{batch_id}")
+    name: str
+    stream: DataFrame
+    warehouse: Warehouse
+    write: Callable[[Load, DataFrame], None]
+    output_mode: str = "append"
+    settings: Mapping[str, str] = field(default_factory=dict)
+    compact_every: int = BATCHES_PER_COMPACTION
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Resume where the job last stopped. It ends once it has caught up, unless it has an interval to run at."""
+        writer = (
+            self.stream.writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", self.warehouse.folder / f"_progress/{self.name}")
+            .foreachBatch(self._publish)
+        )
+        with session_settings(self.stream.sparkSession, self.settings):
+            return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+    def catch_up(self) -> None:
+        """Process everything that has arrived, then stop."""
+        self.start().awaitTermination()
+
+    def _publish(self, rows: DataFrame, batch_id: int) -> None:
+        own_loads = f"{self.name} batch "
+        load = self.warehouse.begin(f"{own_loads}{batch_id}")
         if load.was_published():
             # Stateful operators upstream commit their state only if the batch is consumed.
             rows.write.format("noop").mode("append").save()
             return
-        write(load, rows)
-        if (batch_id + 1) % compact_every == 0:
+        self.write(load, rows)
+        if (batch_id + 1) % self.compact_every == 0:
             for table in load.tables():
                 _compact(load, table, own_loads)
+        # Only the latest batch can be repeated, so earlier names need not be remembered.
         load.loads = [name for name in load.loads if name == load.name or not name.startswith(own_loads)]
         load.publish()
 
-    progress = warehouse.folder / f"_progress/{job}"
-    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(publish)
-
 
 def merge_into(load: Load, table: Table, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Merge rows into a table and return the table. `fold` must reduce stored and new rows to one per primary key.

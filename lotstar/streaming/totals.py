@@ -1,7 +1,6 @@
 """Live daily totals per plant, which late rows update and re-sent rows do not inflate."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from lotstar.operators.cleansing import clean_extract
 from lotstar.operators.dedup import first_by
@@ -10,7 +9,7 @@ from lotstar.operators.name_rules import NameRules
 from lotstar.operators.reshape import sums
 from lotstar.schema import GRAIN, MEASURE_TYPES, MEASURES, RESOURCES, STAGED_CLEAN, Table
 from lotstar.sources.warehouse import Load, Warehouse
-from lotstar.streaming.sink import merge_into, publish_each_batch
+from lotstar.streaming.sink import StreamingJob, merge_into
 
 INPUT_COLUMNS = (*GRAIN, *MEASURES, "received_at")
 
@@ -34,7 +33,7 @@ LEDGER = Table(
 )
 
 
-def maintain_daily_totals(raw: DataFrame, warehouse: Warehouse, rules: NameRules) -> DataStreamWriter:
+def maintain_daily_totals(raw: DataFrame, warehouse: Warehouse, rules: NameRules) -> StreamingJob:
     """Keep totals in which each grain counts once, by its earliest report.
 
     When an earlier report is read after a later one, it takes that one's place and only the difference is booked.
@@ -45,7 +44,7 @@ def maintain_daily_totals(raw: DataFrame, warehouse: Warehouse, rules: NameRules
         booked = load.append(LEDGER, _bookings(reports, load.read(LEDGER)))
         merge_into(load, DAILY_TOTALS, _add_up(booked), _add_up)
 
-    return publish_each_batch(raw.select(*INPUT_COLUMNS), warehouse, "maintain_daily_totals", write)
+    return StreamingJob("maintain_daily_totals", raw.select(*INPUT_COLUMNS), warehouse, write)
 
 
 def _bookings(reports: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 
 from lotstar.operators.name_rules import NameRules, standard_rules
-from lotstar.session import build_session
+from lotstar.session import build_session, session_settings
 from lotstar.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

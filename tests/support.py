@@ -1,6 +1,5 @@
 """Building small tables and comparing results."""
 
-from contextlib import contextmanager
 from math import isclose
 from pathlib import Path
 
@@ -64,18 +63,6 @@ def duck(folder):
     return connection
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def _same_value(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -13,9 +13,10 @@ from lotstar.operators.cleansing import CASE_BLIND_BATCHES, clean_extract
 from lotstar.operators.name_rules import NameRules
 from lotstar.operators.reshape import rewrite
 from lotstar.schema import EXTRACT_COLUMNS, NAME_RULES, RAW_EXTRACT, STAGED_CLEAN
+from lotstar.session import session_settings
 from lotstar.sources.tables import read_extract, read_tables
 from tests.rows import date_row, raw_row
-from tests.support import frame, records, session_settings, tuples
+from tests.support import frame, records, tuples
 
 UNKNOWN = date(2000, 1, 1)
 

@@ -6,9 +6,10 @@ import pytest
 
 from lotstar.plans.export import publish_csv
 from lotstar.schema import RAW_EXTRACT
+from lotstar.session import session_settings
 from lotstar.sources import csv_files, landing
 from tests.rows import csv_line
-from tests.support import frame, in_order, session_settings, tuples
+from tests.support import frame, in_order, tuples
 
 FILES = "file_id bigint, file_name string, content string"
 COLUMNS = ("a", "b", "c")

@@ -16,8 +16,9 @@ from lotstar.operators.gaps import missing_ranges
 from lotstar.operators.joins import lookup, narrow
 from lotstar.operators.numbering import assign_ids, number_rows, number_within
 from lotstar.operators.ranks import exact_quantiles, stratified_sample
+from lotstar.session import session_settings
 from lotstar.sources.scratch import materialize
-from tests.support import assert_same_rows, frame, session_settings, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 
 @pytest.fixture

@@ -6,8 +6,9 @@ from decimal import Decimal
 from lotstar.reports import control_charts, efficiency, quality
 from lotstar.reports.queries import worst_batches_per_plant
 from lotstar.schema import DATES, FACTS, PRODUCTS
+from lotstar.session import session_settings
 from tests.rows import date_id, date_row, fact_row
-from tests.support import frame, session_settings, tuples
+from tests.support import frame, tuples
 
 DAYS = [date(2024, 1, 1) + timedelta(3 * step) for step in range(10)]
 

@@ -1,5 +1,6 @@
 """Streaming jobs fed one delivery at a time, restarted between deliveries."""
 
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -14,7 +15,7 @@ from lotstar.sources.csv_files import watch_folder
 from lotstar.sources.warehouse import Load
 from lotstar.streaming import loading, monitors, totals
 from lotstar.streaming.replay import replay
-from lotstar.streaming.sink import publish_each_batch
+from lotstar.streaming.sink import StreamingJob
 from tests.rows import csv_line, raw_row
 from tests.support import arrow_table, frame, tuples
 
@@ -23,8 +24,17 @@ HOUR = timedelta(hours=1)
 NUMBERS = Table("numbers", {"id": "bigint"})
 
 
-def run(writer):
-    writer.trigger(availableNow=True).start().awaitTermination()
+@contextmanager
+def crash_after_publishing():
+    """Fail a job at the worst moment: its batch is published, but Spark has not noted it as done."""
+
+    def publish_then_crash(load, publish=Load.publish):
+        publish(load)
+        raise RuntimeError("power cut")
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
+        patched.setattr(Load, "publish", publish_then_crash)
+        yield
 
 
 @pytest.fixture
@@ -36,7 +46,7 @@ def deliver(spark, tmp_path):
     def deliver_to(job, *rows):
         if rows:
             pq.write_table(arrow_table(RAW_EXTRACT, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-        run(job(spark.readStream.schema(RAW_EXTRACT.ddl).parquet(str(inbox))))
+        job(spark.readStream.schema(RAW_EXTRACT.ddl).parquet(str(inbox))).catch_up()
 
     return deliver_to
 
@@ -47,7 +57,7 @@ def test_files_dropped_in_a_folder_load_once_each(spark, warehouse, tmp_path):
     good = "header\n" + csv_line(raw_row()[column] for column in EXTRACT_COLUMNS)
     for name, content in {"first.csv": good, "bad.csv": good + ",", "resent.csv": good}.items():
         (inbox / name).write_text(content)
-        run(loading.ingest_files(watch_folder(spark, str(inbox)), warehouse))
+        loading.ingest_files(watch_folder(spark, str(inbox)), warehouse).catch_up()
     assert warehouse.read(STAGED_RAW).select("file_id").distinct().count() == warehouse.read(STAGED_RAW).count() == 2
     assert tuples(warehouse.read(FILE_LOG).select("status")) == [("bad",), ("good",), ("good",)]
 
@@ -72,23 +82,34 @@ def test_the_star_stays_consistent_across_batches(warehouse, rules, deliver):
     assert tuples(warehouse.read(QUARANTINE).select("batch_number", "too_long")) == [("B-9", "shift")]
 
 
-def test_an_earlier_report_replaces_the_counted_one_even_across_a_crash(warehouse, rules, deliver, monkeypatch):
+def test_an_earlier_report_replaces_the_counted_one_even_across_a_crash(warehouse, rules, deliver):
     def job(rows):
         return totals.maintain_daily_totals(rows, warehouse, rules)
 
-    def publish_then_crash(load, publish=Load.publish):
-        publish(load)
-        raise RuntimeError("power cut")
-
     deliver(job, raw_row(units_produced="900", received_at=START), raw_row(production_date="?"))
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
-        patched.setattr(Load, "publish", publish_then_crash)
+    with crash_after_publishing():
         deliver(job, raw_row(units_produced="950", received_at=START - timedelta(1)), raw_row(shift="B"))
     deliver(job, raw_row(units_produced="1", received_at=START - timedelta(hours=1)))
     kept = warehouse.read(totals.DAILY_TOTALS).select("production_date", "reports", "units_produced")
     assert tuples(kept) == [(date(2000, 1, 1), 1, 1000), (date(2025, 3, 4), 2, 1950)]
 
 
+def test_windows_count_a_repeated_batch_once_and_alert_only_above_a_tenth(spark, warehouse, deliver):
+    def job(rows):
+        return monitors.monitor_defects(rows, warehouse)
+
+    def windows():
+        return tuples(warehouse.read(monitors.DEFECT_WINDOWS))
+
+    negative = raw_row(waste_kg=" -1x", received_at=START)
+    with crash_after_publishing():
+        deliver(job, *[raw_row(received_at=START)] * 9, negative)
+    assert windows() == [(START - hours * HOUR, 10, 0, 0, 1, False) for hours in (18, 12, 6, 0)]
+    deliver(job, negative)
+    assert windows() == [(START - hours * HOUR, 11, 0, 0, 2, True) for hours in (18, 12, 6, 0)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_row_read_out_of_order_splits_an_outage(spark, warehouse, rules, deliver):
     plants = frame(spark, "plant_name string", [("Plant Elmsby",), ("Plant Elmsby",)])
 
@@ -128,7 +149,7 @@ def test_a_replay_passes_every_row_once_and_small_pieces_are_compacted(spark, wa
 
     def job(stream):
         starts.append(warehouse.current().loads)
-        return publish_each_batch(stream, warehouse, "copy", write, compact_every=4)
+        return StreamingJob("copy", stream, warehouse, write, compact_every=4)
 
     replay(spark.range(1000), job, batches=5)
     assert starts == [[], ["copy batch 0"]]
