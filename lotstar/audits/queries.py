@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotstar.audits import batch_numbers, conflicts, extract, files, keys, names, reconciliation
+from lotstar.audits import batch_numbers, completeness, conflicts, extract, files, keys, names, reconciliation
 from lotstar.operators.constraints import constraint_report
 from lotstar.schema import BATCHES, EXTRACT_FILES, FACT_BACKFILL, FACTS, NAME_RULES, PLANTS, PRODUCTS, RAW_EXTRACT
 from lotstar.sources.tables import read_dimensions, read_extract, read_star, read_table, read_tables
@@ -43,6 +43,16 @@ def report_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return extract.late_arrivals(read_table(spark, folder, RAW_EXTRACT))
 
 
+def report_delivery_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Show which plants deliver faulty rows, month by month, so that faults can be fixed at the source."""
+    return completeness.delivery_quality(*read_extract(spark, folder))
+
+
+def report_placeholder_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how much stored production and emissions belong to an unknown batch, plant, product or date."""
+    return completeness.placeholder_shares(read_star(spark, folder))
+
+
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Find the key values that dominate the extract, which means skew or a placeholder."""
     return extract.heavy_keys(read_table(spark, folder, RAW_EXTRACT))

@@ -6,12 +6,13 @@ from lotstar.catalog import QUERIES
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
-# These report on every column or constraint, with or without rows.
+# These report on every column, constraint or dimension, with or without rows.
 FIXED_SIZES = {
     "profile_raw_extract": 21,
     "check_text_lengths": 13,
     "check_column_constraints": 11,
     "check_star_constraints": 61,
+    "report_placeholder_facts": 4,
 }
 
 
