@@ -9,6 +9,7 @@ from lotstar.operators.components import connected_components, links_through
 from lotstar.operators.gaps import missing_ranges
 from lotstar.operators.joins import lookup
 from lotstar.operators.name_rules import NameRules
+from lotstar.operators.reshape import with_fenced_column
 from lotstar.operators.sizing import spread
 from lotstar.schema import MEASURES
 from lotstar.sources.scratch import materialize
@@ -42,8 +43,8 @@ def date_problems(raw: DataFrame) -> DataFrame:
     return (
         spread(raw.select("batch_number", "production_date"))
         .selectExpr("upper(trim(batch_number)) AS batch_number", f"{parse_date('production_date')} AS production_date")
-        .selectExpr("*", f"explode(array({embedded})) AS embedded")
-        .selectExpr("*", f"{parse_date('embedded')} AS number_date")
+        .selectExpr("*", f"{embedded} AS embedded")
+        .transform(with_fenced_column, "number_date", parse_date("embedded"))
         .where("batch_number != '' AND (number_date = production_date) IS NOT TRUE")
         .groupBy("batch_number", "production_date", F.expr(f"{problem} AS problem"), "number_date")
         .agg(F.count("*").alias("row_count"))

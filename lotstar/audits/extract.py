@@ -124,7 +124,7 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     lags = (
         raw.groupBy("production_date", F.expr("date(received_at) AS received_on"))
         .agg(F.count("*").alias("row_count"))
-        .selectExpr(f"explode(array_compact(array({parse_date('production_date')}))) AS made_on", "*")
+        .selectExpr("*", f"{parse_date('production_date')} AS made_on")
         .groupBy(F.expr("trunc(made_on, 'month') AS month"), F.expr("datediff(received_on, made_on) AS lag"))
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -137,6 +137,7 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
             "sum(row_count) OVER (PARTITION BY month ORDER BY lag) AS arrived",
             "sum(row_count) OVER (PARTITION BY month) AS total",
         )
+        .where("lag IS NOT NULL")
         .groupBy("month")
         .agg(
             F.sum("row_count").alias("row_count"),

@@ -7,13 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotstar.operators.cleansing import clean_extract
+from lotstar.operators.cleansing import clean_extract, cleaned_text
 from lotstar.operators.constraints import too_long
 from lotstar.operators.dedup import first_by
 from lotstar.operators.dimensions import with_ids, with_members
 from lotstar.operators.joins import lookup
 from lotstar.operators.name_rules import NameRules
-from lotstar.operators.reshape import stack, sums
+from lotstar.operators.reshape import rewrite, stack, sums
 from lotstar.schema import BATCHES, DIMENSIONS, FACT_KEY, FACTS, GRAIN, MEASURES, STAGED_CLEAN, TEXT_COLUMNS, Table
 from lotstar.sources.scratch import materialize
 
@@ -61,8 +61,9 @@ def resent_differences(raw: DataFrame, rules: NameRules, star: Mapping[Table, Da
     Few rows of an extract belong to a stored batch, and few stored batches are re-sent. Both sides are cut down
     to those before they meet.
     """
-    cleaned = clean_extract(raw.select(*_NATURAL_KEYS, *MEASURES, "received_at"), rules).drop("date_id")
-    resent = lookup(cleaned, star[BATCHES].select("batch_number"), ["batch_number"], "left_semi")
+    numbered = rewrite(raw.select(*_NATURAL_KEYS, *MEASURES, "received_at"), ["batch_number"], cleaned_text)
+    of_stored_batches = lookup(numbered, star[BATCHES].select("batch_number"), ["batch_number"], "left_semi")
+    resent = clean_extract(of_stored_batches, rules).drop("date_id")
     by_age = resent.selectExpr("*", "TIMESTAMP_NTZ '1970-01-01' - received_at AS age")
     latest = materialize(first_by(by_age, _NATURAL_KEYS, ["age"]))
 

@@ -19,7 +19,8 @@ class Draws:
 
     def fraction(self, purpose: str) -> str:
         """Uniform in [0, 1), from the top 53 bits of the hash."""
-        hashed = f"xxhash64({', '.join(self.key)}, {literal(f'{self.seed}:{purpose}')})"
+        stream = f"xxhash64({self.seed}L, {literal(purpose)})"
+        hashed = f"xxhash64({', '.join(self.key)}, {stream})"
         return f"(shiftrightunsigned({hashed}, 11) / {2**53}D)"
 
     def happens(self, purpose: str, rate: float) -> str:

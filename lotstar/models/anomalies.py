@@ -17,7 +17,7 @@ from lotstar.functions.text import literal
 from lotstar.operators.cleansing import MAX_SCORE
 from lotstar.operators.joins import lookup
 from lotstar.operators.numbering import number_rows
-from lotstar.operators.reshape import named, rewrite
+from lotstar.operators.reshape import named, rewrite, with_fenced_column
 from lotstar.reports.facts import PRODUCED, REJECT_RATE, SCORED
 from lotstar.schema import FACT_KEY, RESOURCE_LABELS
 from lotstar.sources.scratch import materialize
@@ -119,11 +119,8 @@ def _with_distance(departures: DataFrame, covariance: np.ndarray) -> DataFrame:
     forms = departures.sparkSession.createDataFrame(pa.table({"pattern": patterns, "weights": weights}))
     pattern = " + ".join(f"if({name} IS NULL, 0L, {2**bit})" for bit, name in enumerate(SIGNALS))
     squared = " + ".join(f"weights[{index}] * {product}" for index, product in enumerate(_signal_products()))
-    return (
-        departures.selectExpr("*", f"{pattern} AS pattern")
-        .join(F.broadcast(forms), "pattern")
-        .selectExpr(*departures.columns, f"sqrt(greatest({squared}, 0)) AS distance")
-    )
+    weighted = departures.selectExpr("*", f"{pattern} AS pattern").join(F.broadcast(forms), "pattern")
+    return with_fenced_column(weighted, "distance", f"sqrt(greatest({squared}, 0))").drop("pattern", "weights")
 
 
 def _quadratic_weights(covariance: np.ndarray, pattern: int) -> list[float]:

@@ -94,12 +94,17 @@ def clean_extract(
         elif column in MEASURES:
             repaired[column] = clamped(column)
         elif column in styles:
-            repaired[column] = _styled(column, styles[column], has_rules=column in ruled)
+            repaired[column] = _styled(column, styles[column], f"standard_{column}" if column in ruled else "NULL")
         else:
             repaired[column] = column
     return rows.selectExpr(*named(repaired))
 
 
+def cleaned_text(column: str) -> str:
+    """The clean value of one raw text column that no name rule applies to."""
+    return _styled(f"trim({column})", TEXT_STYLES[column])
+
+
 def parsed(column: str) -> str:
     """The typed value of the raw date or a raw measure; null if it cannot be read."""
     return parse_date(column) if column == "production_date" else parse_number(column, MEASURE_TYPES[column])
@@ -124,6 +129,5 @@ def _parsed_or_fail(column: str) -> str:
     return f"if({is_impossible(column)}, raise_error('Impossible {column}: ' || trim({column})), {parsed(column)})"
 
 
-def _styled(column: str, style: TextStyle, has_rules: bool) -> str:
-    standard = f"standard_{column}" if has_rules else "NULL"
-    return f"coalesce({standard}, if({column} = '', NULL, {style.case(column)}), {literal(style.default)})"
+def _styled(text: str, style: TextStyle, standard_name: str = "NULL") -> str:
+    return f"coalesce({standard_name}, if({text} = '', NULL, {style.case(text)}), {literal(style.default)})"

@@ -56,8 +56,8 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
 def narrow(table: DataFrame, rows: DataFrame, keys: Sequence[str], skip_above: int = _SKIP_ABOVE_BYTES) -> DataFrame:
     """Drop, without a shuffle, the part of a large table that a few `rows` cannot match; else leave it whole.
 
-    A table of over `skip_above` bytes is also filtered on ranges of the first key. Loads write their files in the
-    order of that key, so Parquet's statistics let the scan skip most of the history.
+    A table of over `skip_above` bytes is also filtered on ranges of the first key. Each load's files cover few dates
+    and batch numbers, in sorted runs, so Parquet's statistics let the scan skip much of the history.
     """
     wanted = rows.select(*keys)
     if fits_broadcast(table) or not fits_broadcast(wanted):

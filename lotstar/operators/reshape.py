@@ -28,6 +28,15 @@ def rewrite(rows: DataFrame, columns: Sequence[str], expression_for: Callable[[s
     return rows.selectExpr(*(f"{expression_for(name)} AS {name}" if name in columns else name for name in rows.columns))
 
 
+def with_fenced_column(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a costly column that will be filtered on.
+
+    The optimizer would push such a filter down and write out the whole calculation at every mention of the column.
+    It does not push a filter through `explode`.
+    """
+    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+
+
 def stack(rows: DataFrame, keep: Sequence[str], label: str, entries: Mapping[str, Fields]) -> DataFrame:
     """Turn each row into one row per entry: the entry's name in `label`, and its fields."""
     return rows.selectExpr(*keep, f"inline({_entries_array(label, entries)})")

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A star load generates more classes than the default cache holds, and each micro-batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM interprets, and never compiles, a method longer than this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -75,9 +75,12 @@ def read_folder(
 ) -> DataFrame:
     """Parse every non-empty, uncompressed UTF-8 file below a folder, with the result of `parse_files`."""
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    total_bytes = estimated_bytes(listed)
+    # Spark would start a task for every few dozen tiny files, and each task would write a tiny table file.
+    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // WHOLE_FILE_BYTES)
     small = listed.where(f"length <= {whole_file_bytes}").selectExpr(*_FILE_IDENTITY, "string(content) AS content")
-    parsed = parse_files(small, columns)
-    if estimated_bytes(listed) <= whole_file_bytes or listed.where(f"length > {whole_file_bytes}").isEmpty():
+    parsed = parse_files(small.coalesce(tasks), columns)
+    if total_bytes <= whole_file_bytes or listed.where(f"length > {whole_file_bytes}").coalesce(tasks).count() == 0:
         return parsed
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     return parsed.unionByName(_parse_split_files(lines.where(f"_metadata.file_size > {whole_file_bytes}"), columns))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotstar.functions.text import is_blank
-from lotstar.operators.cleansing import MAX_SCORE, TEXT_STYLES, clean_extract, parsed
+from lotstar.operators.cleansing import MAX_SCORE, TEXT_STYLES, clean_extract, cleaned_text, parsed
 from lotstar.operators.joins import lookup
 from lotstar.operators.name_rules import NameRules
 from lotstar.reports.facts import SCORED
@@ -106,7 +106,7 @@ def alert_on_low_scores(raw: DataFrame, warehouse: Warehouse, limits: DataFrame)
         merge_into(load, QUALITY_ALERTS, alerts, one_per_key)
 
     scores = raw.selectExpr(
-        f"if({is_blank('batch_number')}, '{TEXT_STYLES['batch_number'].default}', trim(batch_number)) AS batch_number",
+        f"{cleaned_text('batch_number')} AS batch_number",
         "upper(trim(sku_code)) AS sku_code",
         f"{parsed('quality_test_score')} AS lowest_score",
         "received_at AS first_received",
