@@ -36,8 +36,7 @@ def footprint_profiles(facts: DataFrame, clusters: int = 5, seed: int = 42) -> t
     anchors = _starting_centres(points, clusters, seed)
     found = _summarize(points, anchors, anchors)
     while found:
-        repaired = _without_empty_clusters(anchors, found, clusters)
-        if repaired != anchors:
+        if len(found) < clusters and (repaired := _with_one_more_cluster(points, anchors)) != anchors:
             anchors, found = repaired, _summarize(points, repaired, repaired)
             continue
         means = [cluster.mean for cluster in found]
@@ -90,19 +89,20 @@ def _starting_centres(points: DataFrame, clusters: int, seed: int) -> Centres:
 
 def _summarize(points: DataFrame, anchors: Centres, previous: Centres) -> list[Row]:
     """One pass: the points nearest to each anchor, and how many of them were not so under the `previous` anchors."""
-    point = f"array({', '.join(AXES)})"
     clusters = points.groupBy(F.expr(f"{_nearest(anchors)} AS cluster")).agg(
         F.count("*").alias("facts"),
         F.expr(f"array({', '.join(f'avg({axis})' for axis in AXES)}) AS mean"),
         F.expr(f"count_if({_nearest(anchors)} != {_nearest(previous)}) AS moved"),
-        F.expr(f"array_distinct(array(min({point}), max({point}))) AS extremes"),
     )
     return sorted(clusters.collect())
 
 
-def _without_empty_clusters(anchors: Centres, found: list[Row], clusters: int) -> Centres:
-    """Drop anchors that attract nothing and, while clusters are wanting, split one at two of its own points."""
-    divisible = next((cluster for cluster in found if len(cluster.extremes) > 1 and len(found) < clusters), None)
+def _with_one_more_cluster(points: DataFrame, anchors: Centres) -> Centres:
+    """Drop the anchors that attract nothing, and split a cluster at two of its own points if any has two."""
+    point = f"array({', '.join(AXES)})"
+    extremes = F.expr(f"array_distinct(array(min({point}), max({point}))) AS extremes")
+    found = sorted(points.groupBy(F.expr(f"{_nearest(anchors)} AS cluster")).agg(extremes).collect())
+    divisible = next((cluster for cluster in found if len(cluster.extremes) > 1), None)
     kept = [anchors[cluster.cluster] for cluster in found if cluster is not divisible]
     return kept + divisible.extremes if divisible else kept
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,17 @@ from lotstar.sources.scratch import materialize
 _TOLERANCE = 1e-11
 _REMEMBERED_STEPS = 50
 # An extrapolated step changes no factor by more than e to this power.
-_LONGEST_LEAP = 5.0
+_LONGEST_LEAP = 1.0
+# Likelihoods that differ relatively by less than this count as equal.
+_ROUNDING = 1e-13
+
+
+class _Attempt(NamedTuple):
+    """Log plant factors, what each falls short by, and the Poisson log-likelihood, which the solution maximises."""
+
+    point: np.ndarray
+    correction: np.ndarray
+    likelihood: float
 
 
 def plant_product_effects(facts: DataFrame) -> DataFrame:
@@ -43,32 +55,33 @@ def plant_product_effects(facts: DataFrame) -> DataFrame:
             .selectExpr("*", "units_produced * plant_factor * product_factor AS fitted_kwh")
         )
 
-    def correction(log_factors: np.ndarray) -> np.ndarray:
-        shortfall = F.expr("ln(double(sum(energy_kwh)) / sum(fitted_kwh))")
-        per_plant = fitted(log_factors).groupBy("plant_id").agg(shortfall).collect()
-        return np.array([value for _, value in sorted(per_plant)])
+    def attempt(log_factors: np.ndarray) -> _Attempt:
+        per_plant = fitted(log_factors).groupBy("plant_id")
+        totals = per_plant.agg(
+            F.expr("ln(double(sum(energy_kwh)) / sum(fitted_kwh)) AS shortfall"),
+            F.expr("sum(energy_kwh * ln(fitted_kwh)) AS likelihood"),
+        )
+        plants = sorted(totals.collect())
+        shortfalls = np.array([plant.shortfall for plant in plants])
+        return _Attempt(log_factors, shortfalls, sum(plant.likelihood for plant in plants))
 
-    solution = _settle(correction, np.zeros(len(plant_ids)))
+    solution = _settle(attempt, np.zeros(len(plant_ids)))
     return fitted(solution).select(*pairs.columns, "fitted_kwh", "plant_factor", "product_factor")
 
 
-def _settle(correction: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -> np.ndarray:
-    """Apply `correction` until it vanishes, with Anderson acceleration.
+def _settle(attempt: Callable[[np.ndarray], _Attempt], start: np.ndarray) -> np.ndarray:
+    """Correct the factors until nothing is left to correct, with Anderson acceleration.
 
-    Plain steps always converge, but take thousands of jobs when plants share few products. So each step leaps to
-    where the earlier ones point, and falls back on the plain step if that leap makes matters worse.
+    Plain corrections always converge, but take thousands of jobs when plants share few products. So each step
+    leaps to where the recent ones point, and falls back on the plain correction if that leap fits worse.
     """
-    step = correction(point)
-    points, steps = [point], [step]
-    while np.abs(step).max(initial=0) > _TOLERANCE:
-        moves = np.array(points[-_REMEMBERED_STEPS:]) - point
-        changes = np.array(steps[-_REMEMBERED_STEPS:]) - step
-        mix = np.linalg.lstsq(changes.T, step)[0]
-        leap = np.clip(-mix @ (moves + changes), -_LONGEST_LEAP, _LONGEST_LEAP)
-        for candidate in (point + step + leap, point + step):
-            points.append(candidate)
-            steps.append(correction(candidate))
-            if np.ptp(steps[-1]) < np.ptp(step):
-                break
-        point, step = points[-1], steps[-1]
-    return point
+    recent = deque([attempt(start)], _REMEMBERED_STEPS)
+    while np.abs((last := recent[-1]).correction).max(initial=0) > _TOLERANCE:
+        moves = np.array([earlier.point for earlier in recent]) - last.point
+        changes = np.array([earlier.correction for earlier in recent]) - last.correction
+        leap = -np.linalg.lstsq(changes.T, last.correction)[0] @ (moves + changes)
+        plain = last.point + last.correction
+        recent.append(attempt(plain + leap / max(1, np.abs(leap).max() / _LONGEST_LEAP)))
+        if recent[-1].likelihood < last.likelihood - _ROUNDING * abs(last.likelihood):
+            recent.append(attempt(plain))
+    return last.point
