@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lotstar.functions.dates import UNKNOWN_DATE
 from lotstar.functions.numbers import ratio
-from lotstar.functions.text import is_blank, literal
-from lotstar.operators.cleansing import TEXT_STYLES, TYPED_COLUMNS, clamped, clean_extract, parsed
+from lotstar.functions.text import literal
+from lotstar.operators.cleansing import LACKS_KEY, TEXT_STYLES, TYPED_COLUMNS, clamped, clean_extract, parsed
 from lotstar.operators.joins import lookup_all
 from lotstar.operators.name_rules import NameRules
 from lotstar.operators.reshape import aggregate_each, rewrite, sums, union_all
@@ -21,7 +21,7 @@ from lotstar.sources.scratch import materialize
 # Conditions on a row whose date and measures are parsed, but not yet defaulted or clamped.
 _FAULTS = {
     "bad_date_rows": "production_date IS NULL",
-    "missing_key_rows": " OR ".join(map(is_blank, KEY_COLUMNS)),
+    "missing_key_rows": LACKS_KEY,
     "repaired_measure_rows": " OR ".join(f"{measure} IS DISTINCT FROM {clamped(measure)}" for measure in MEASURES),
 }
 

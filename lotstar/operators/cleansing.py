@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 
 from lotstar.functions.dates import UNKNOWN_DATE, date_key, is_iso_shaped, parse_date
 from lotstar.functions.numbers import clamp, is_number, parse_number
-from lotstar.functions.text import capitalized, literal, spelling
+from lotstar.functions.text import capitalized, is_blank, literal, spelling
 from lotstar.operators.name_rules import RULED_COLUMNS, NameRules
 from lotstar.operators.reshape import named
 from lotstar.operators.sizing import spread
-from lotstar.schema import MEASURE_TYPES, MEASURES
+from lotstar.schema import KEY_COLUMNS, MEASURE_TYPES, MEASURES
 
 MAX_SCORE = 100
 TYPED_COLUMNS = ("production_date", *MEASURES)
+# A raw row does not say what was made where.
+LACKS_KEY = " OR ".join(map(is_blank, KEY_COLUMNS))
 
 
 @dataclass(frozen=True)

@@ -157,14 +157,11 @@ class Load(Release):
 
     def route(self, rows: DataFrame, conditions: dict[Table, str]) -> list[DataFrame]:
         """Append each row to the first table whose condition it meets, computing `rows` only once."""
-        path = self._new_path(next(iter(conditions)).name)
-        cases = " ".join(f"WHEN {condition} THEN {index}" for index, condition in enumerate(conditions.values()))
-        rows.selectExpr("*", f"CASE {cases} END AS route").write.partitionBy("route").parquet(path)
-        written = Folder(self.spark, path)
-        return [
-            self.attach(table, [written / f"route={index}"] if written.has(f"route={index}") else [])
-            for index, table in enumerate(conditions)
-        ]
+        written = Folder(self.spark, self._new_path("staging"))
+        cases = " ".join(f"WHEN {condition} THEN '{table.name}'" for table, condition in conditions.items())
+        rows.selectExpr("*", f"CASE {cases} END AS target").write.partitionBy("target").parquet(written.path)
+        subfolders = {table: f"target={table.name}" for table in conditions}
+        return [self.attach(table, [written / name] if written.has(name) else []) for table, name in subfolders.items()]
 
     def new_artifact(self, name: str) -> str:
         """A path for the caller to write to, which on publishing replaces the artifact of that name."""

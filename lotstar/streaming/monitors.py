@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotstar.functions.text import is_blank
-from lotstar.operators.cleansing import MAX_SCORE, TEXT_STYLES, clean_extract, cleaned_text, parsed
+from lotstar.operators.cleansing import LACKS_KEY, MAX_SCORE, TEXT_STYLES, clean_extract, cleaned_text, parsed
 from lotstar.operators.joins import lookup
 from lotstar.operators.name_rules import NameRules
 from lotstar.reports.facts import SCORED
@@ -21,7 +20,7 @@ OUTAGE_INPUT = ("plant_name", "received_at")
 
 _DEFECTS = {
     "bad_date_rows": f"{parsed('production_date')} IS NULL",
-    "missing_key_rows": " OR ".join(map(is_blank, KEY_COLUMNS)),
+    "missing_key_rows": LACKS_KEY,
     "negative_rows": " OR ".join(f"left(trim({measure}), 2) BETWEEN '-0' AND '-9'" for measure in MEASURES),
 }
 

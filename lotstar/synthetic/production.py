@@ -55,11 +55,12 @@ def production_grid(
     if last_day < first_day:
         raise ValueError(f"The period ends on {last_day}, before it begins on {first_day}.")
     ranked = number_rows(pairs, ["plant_id", "product_id"], "_pair")
-    slot = f"(_day * {ranked.count()}L + _pair - 1) * {len(shifts)} + _shift + 1"
+    pair_count = ranked.count()
+    slot = f"(_day * {pair_count}L + _pair - 1) * {len(shifts)} + _shift + 1"
     batch_number = f"concat_ws('-', 'B', {zero_padded(date_key('production_date'), 8)}, {zero_padded('slot', 7)})"
     return (
         with_plant_factors(ranked, plant_rules)
-        .repartition(shuffle_partitions(pairs.sparkSession), "_pair")
+        .repartition(min(pair_count, shuffle_partitions(pairs.sparkSession)) or 1)
         .selectExpr("*", f"posexplode(sequence(DATE '{first_day}', DATE '{last_day}')) AS (_day, production_date)")
         .selectExpr("*", f"posexplode({_text_array(sorted(shifts))}) AS (_shift, shift)")
         .selectExpr("* EXCEPT (_day, _pair, _shift)", f"{slot} AS slot", f"{batch_number} AS batch_number")
