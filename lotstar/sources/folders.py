@@ -26,6 +26,10 @@ class Folder:
         """The number of entries that match a glob pattern."""
         return len(self._files.globStatus(self._child(pattern)) or ())
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob pattern, in order."""
+        return [match.getPath().getName() for match in self._files.globStatus(self._child(pattern)) or ()]
+
     def last(self, pattern: str) -> str | None:
         """The name of the matching entry that sorts last."""
         matches = self._files.globStatus(self._child(pattern))
@@ -39,11 +43,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that readers see complete or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._child(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
@@ -55,12 +62,18 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._child(name), target):
             raise FileExistsError(self / new_name)
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._child(name))
-        self._files.deleteOnExit(self._child(name))
-        return self / name
-
     def _child(self, name: str):
         return self._to_path(self / name)
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder that is removed when the application ends, if it is not discarded before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._to_path(self.path))
+        self._files.deleteOnExit(self._to_path(self.path))
+
+    def discard(self) -> None:
+        self._files.cancelDeleteOnExit(self._to_path(self.path))
+        self._files.delete(self._to_path(self.path), True)

@@ -3,24 +3,45 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotstar.sources.folders import Folder
+from lotstar.sources.folders import TemporaryFolder
 
+_made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder below `spark.checkpoint.dir` that lasts as long as the application."""
-    return Folder(spark, _shared_folder(spark)).create_temporary(f"lotstar-{purpose}")
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that a block makes as soon as it ends, except those made as `lasting`."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.discard()
 
-def materialize(rows: DataFrame) -> DataFrame:
+
+def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
+    """A new folder below `spark.checkpoint.dir` that lasts as long as the enclosing scope, or else the application."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), f"lotstar-{purpose}")
+    if not lasting and (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder.path
+
+
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Write `rows` once and read them back.
 
     This cuts the lineage as a checkpoint does, and later steps also get column pruning and a true size to plan with.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    path = f"{scratch_folder(spark, 'step', lasting)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
