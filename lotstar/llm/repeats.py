@@ -33,6 +33,8 @@ from lotstar.session import shuffle_partitions
 from lotstar.sources.scratch import scratch_scope
 
 _REPORT = np.dtype([("signature", "i4"), ("doc_id", "i8"), ("fragments", "i4"), ("shared", "?")])
+_ANSWER = np.dtype([("signature", "i4"), ("doc_id", "i8")])
+_CROWDED = np.dtype([("signature", "i4")])
 # How much a task gathers before it settles its own copies and sends the rest.
 _BLOCK_BYTES = 16 * 2**20
 # An anchor is crowded if it has over an eighth of its bucket's fragments, so a bucket has at most seven such anchors.
@@ -81,9 +83,9 @@ def _repeated_spans(texts: DataFrame, fragmenter: Fragmenter, bucket_bytes: int)
     buckets = max(shuffle_partitions(spark), -(-corpus_bytes // bucket_bytes))
 
     reports = map_batches(texts.drop("variant"), partial(_report_anchors, fragmenter, buckets), PARCELS)
-    answers = write_step(map_batches(deliver(reports, buckets), _answer_reports, "doc_id long, signatures array<int>"))
-    crowded = [value for row in answers.where("doc_id IS NULL").collect() for value in row.signatures]
-    shared = answers.repartition("doc_id").groupBy("doc_id").agg(F.flatten(F.collect_list("signatures")).alias("shared"))
+    answers = map_batches(deliver(reports, buckets), partial(_answer_reports, buckets), PARCELS)
+    shared = write_step(map_batches(deliver(answers, buckets), _gather_answers, "doc_id long, shared array<int>"))
+    crowded = [value for row in shared.where("doc_id IS NULL").collect() for value in row.shared]
 
     send = partial(_send_fragments, fragmenter, buckets, spark.sparkContext.broadcast(np.array(crowded, np.int32)))
     fragments = map_batches(texts.join(shared, "doc_id"), send, PARCELS)
@@ -129,8 +131,8 @@ def _report_anchors(fragmenter: Fragmenter, buckets: int, batches: Batches) -> B
         yield pack(reports[sent], _bucket(routes[sent], buckets))
 
 
-def _answer_reports(batches: Batches) -> Batches:
-    """Each document's shared signatures, and in a row without a document the crowded ones."""
+def _answer_reports(buckets: int, batches: Batches) -> Batches:
+    """Send each shared signature towards its document, and pass on the crowded ones."""
     reports = unpack(list(batches), _REPORT)
     if not len(reports):
         return
@@ -138,16 +140,23 @@ def _answer_reports(batches: Batches) -> Batches:
     offsets = run_offsets(reports["signature"][order])
     fragments = np.add.reduceat(reports["fragments"][order], offsets[:-1], dtype=np.int64)
     crowded = order[offsets[:-1][fragments > max(_FEWEST_CROWDED, _CROWDED_SHARE * fragments.sum())]]
-    if len(crowded):
-        signatures = list_array(reports["signature"][crowded], np.array([0, len(crowded)]))
-        yield pa.record_batch({"doc_id": pa.nulls(1, pa.int64()), "signatures": signatures})
+    yield pack(reports["signature"][crowded].view(_CROWDED), reports["signature"][crowded] % buckets)
     sizes = np.diff(offsets)
     reports["shared"][order[np.repeat(sizes > 1, sizes)]] = True
-    shared = reports[reports["shared"]]
-    shared = shared[np.argsort(shared["doc_id"])]
-    offsets = run_offsets(shared["doc_id"])
-    signatures = list_array(shared["signature"], offsets)
-    yield pa.record_batch({"doc_id": shared["doc_id"][offsets[:-1]], "signatures": signatures})
+    answers = reports[list(_ANSWER.names)][reports["shared"]].astype(_ANSWER)
+    yield pack(answers, _bucket(mix(answers["doc_id"].view(np.uint64)), buckets))
+
+
+def _gather_answers(batches: Batches) -> Batches:
+    """One row of shared signatures per document, and in a row without a document the crowded ones."""
+    parcels = list(batches)
+    answers, crowded = unpack(parcels, _ANSWER), unpack(parcels, _CROWDED)["signature"]
+    answers = answers[np.argsort(answers["doc_id"])]
+    offsets = run_offsets(answers["doc_id"])
+    shared = list_array(answers["signature"], offsets)
+    yield pa.record_batch({"doc_id": answers["doc_id"][offsets[:-1]], "shared": shared})
+    if len(crowded):
+        yield pa.record_batch({"doc_id": pa.nulls(1, pa.int64()), "shared": pa.array([crowded], shared.type)})
 
 
 def _send_fragments(fragmenter: Fragmenter, buckets: int, crowded: Broadcast, batches: Batches) -> Batches:
