@@ -42,6 +42,7 @@ GRANTS = (
     "Distributed under the terms of the {}.",
     "Content is available under {}.",
     "Published under the {}.",
+    "Under the {}.",
     "License: {}",
     "SPDX-License-Identifier: {}",
 )

@@ -54,7 +54,7 @@ def train_license_model(docs: DataFrame, background_documents: int = 1_000) -> L
     spark = docs.sparkSession
     templates = _local_table(spark, _templates()).selectExpr("family", f"array_remove({_WORDS}, '') AS words")
     grams = templates.selectExpr(f"explode({_grams(1, _LONGEST_GRAM)}) AS gram").collect()
-    vocabulary = sorted({gram for (gram,) in grams if any(map(_is_cue, gram.split()))})
+    vocabulary = sorted({gram for (gram,) in grams if " " in gram or _is_cue(gram)})
     with scratch_scope():
         examples = write_step(_examples(docs, background_documents))
         vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
@@ -74,7 +74,7 @@ def find_notices(docs: DataFrame, model: LicenseModel, min_overlap: float = 0.7)
     template's word pairs that the paragraph holds, and whether that has `confirmed` it by reaching `min_overlap`.
     """
     paragraphs = _paragraphs(keyed(spread(docs))).selectExpr(*_PARAGRAPH, f"explode(array({_WORDS})) AS words")
-    # Every feature holds a cue word, so a paragraph without one has an empty dot product and is unknown.
+    # A paragraph that shares nothing but function words and numbers with the licence texts is unknown unscored.
     cued = paragraphs.where(F.exists("words", lambda word: word.isin(model.cue_words)))
     cued = cued.selectExpr(*_PARAGRAPH, f"{_grams(1, _LONGEST_GRAM)} AS grams")
     scored = _with_margins(cued, _PARAGRAPH, model.weights, model.intercepts)
