@@ -15,6 +15,8 @@ import pyarrow as pa
 
 from lotstar.llm.arrays import binary_array, bounded_slices, flat_bytes, flat_lists, list_array
 
+type Tokenize = Callable[[list[str]], pa.Array]
+
 _PORTION_BYTES = 8 * 2**20
 _MEMORY_BYTES = 32 * 2**20
 
@@ -27,20 +29,21 @@ def read_vocabulary(name: str, folder: str | None = None) -> bytes:
 class ChunkEncoder:
     """Encodes texts by chunk, and remembers the chunks that it saw first in up to `memory_bytes`.
 
-    `cuts[a, b]` says whether a text may be cut between the bytes a and b. `tokenize` gives a list of ids per chunk.
+    `cuts[a, b]` says whether a text may be cut between the bytes a and b.
     """
 
-    def __init__(self, cuts: np.ndarray, tokenize: Callable[[list[str]], pa.Array], memory_bytes: int = _MEMORY_BYTES):
-        self._cuts, self._tokenize, self._memory_bytes = cuts.ravel(), tokenize, memory_bytes
+    def __init__(self, cuts: np.ndarray, memory_bytes: int = _MEMORY_BYTES):
+        self._cuts, self._memory_bytes = cuts.ravel(), memory_bytes
         self._chunks, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
 
-    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
-        """The ids of each null-free text, for a few texts at a time."""
+    def encode(self, texts: pa.Array, tokenize: Tokenize) -> Iterator[pa.Array]:
+        """The ids of each null-free text, for a few texts at a time. `tokenize` gives a list of ids per new chunk."""
         data, offsets = flat_bytes(texts)
         for first, stop in bounded_slices(offsets, _PORTION_BYTES):
-            yield self._encode(data[offsets[first] : offsets[stop]], offsets[first : stop + 1] - offsets[first])
+            yield self._encode(data[offsets[first] : offsets[stop]], offsets[first : stop + 1] - offsets[first], tokenize)
+            pa.default_memory_pool().release_unused()
 
-    def _encode(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    def _encode(self, data: np.ndarray, offsets: np.ndarray, tokenize: Tokenize) -> pa.Array:
         is_border = np.ones(len(data) + 1, bool)
         is_border[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_border[offsets] = True
@@ -48,7 +51,7 @@ class ChunkEncoder:
         # Known chunks come first and so keep their numbers; the dictionary continues with the new ones.
         numbered = pa.concat_arrays([self._chunks, binary_array(data, borders)]).dictionary_encode()
         known = len(self._chunks)
-        ids = pa.concat_arrays([self._ids, self._tokenize(numbered.dictionary[known:].cast(pa.string()).to_pylist())])
+        ids = pa.concat_arrays([self._ids, tokenize(numbered.dictionary[known:].cast(pa.string()).to_pylist())])
         if self._chunks.nbytes + self._ids.nbytes < self._memory_bytes:
             self._chunks, self._ids = numbered.dictionary, ids
         values, chunk_offsets = flat_lists(ids.take(numbered.indices[known:]))

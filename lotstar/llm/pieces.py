@@ -8,21 +8,23 @@ one whole text, encoded and decoded, are checked against the sentencepiece libra
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cached_property, partial
 from heapq import heapify, heappop, heappush
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from lotstar.llm.arrays import binary_array, flat_bytes, flat_lists
 from lotstar.llm.chunks import ChunkEncoder
 from lotstar.llm.documents import keyed, with_results
-from lotstar.llm.steps import map_column
+from lotstar.llm.steps import Batches, map_batches, map_column
 from lotstar.operators.sizing import spread
 
 _SPACE_MARK = "▁"
@@ -70,12 +72,12 @@ class PieceModel:
                 ids.extend(self._byte_ids[byte] for byte in symbol.encode())
         return ids
 
-    def encode(self, spaced_texts: pa.Array) -> pa.Array:
-        """The ids of texts that are empty or start with the dummy space."""
-        ids = pa.concat_arrays([pa.array([], _IDS), *self._encoder.encode(spaced_texts)])
-        sample = [text[1:] for text in spaced_texts[:1].to_pylist()]
-        _check(ids[:1].to_pylist() == self._library.encode(sample, num_threads=1), "encodes a text")
-        return ids
+    def encode(self, spaced_texts: pa.Array) -> Iterator[pa.Array]:
+        """The ids of texts that are empty or start with the dummy space, for a few texts at a time."""
+        for ids in self._encoder.encode(spaced_texts, self._merge_checked):
+            _check(ids[0].as_py() == self._library.encode(spaced_texts[0].as_py()[1:]), "encodes a text")
+            spaced_texts = spaced_texts[len(ids) :]
+            yield ids
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -102,7 +104,7 @@ class PieceModel:
         cuts[:, 0x80:0xC0] = False
         for pair in {pair for piece in self._piece_ids for pair in pairwise(piece.encode())}:
             cuts[pair] = False
-        return ChunkEncoder(cuts, self._merge_checked)
+        return ChunkEncoder(cuts)
 
     def _merge_checked(self, chunks: list[str]) -> pa.Array:
         """The library is given the chunks as lines, since no piece holds a line feed."""
@@ -139,15 +141,20 @@ class PieceModel:
         return pa.array(texts, pa.string())
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Every row with `ids`, its whole text as the sentencepiece library encodes it, without begin or end ids.
+def encode_pieces(docs: DataFrame, model: PieceModel, and_decode: bool = False) -> DataFrame:
+    """Every row with `ids` in the place of `text`: what the sentencepiece library makes of it, without begin or end ids.
+
+    `and_decode` adds what `decode_pieces` would, without sending the ids to a second Python worker.
 
-    A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. Rows are encoded one by one and not
-    shuffled, so repeated rows and null ids need no care. An input column named `ids` is replaced.
+    A null or empty text has no ids, a long one is encoded whole, and bytes that are not UTF-8 count as U+FFFD. Rows are
+    encoded one by one, so repeated rows and null ids need no care. Input columns named like the results are replaced.
     """
-    spaced = F.expr(f"if(text = '', '', ' ' || replace(make_valid_utf8(text), '{_SPACE_MARK}', ' '))")
-    encode = map_column(docs.sparkSession, _on_executors(docs, model, PieceModel.encode), "array<int>")
-    return with_results(keyed(spread(docs)), ids=encode(spaced))
+    spaced = F.expr(f"if(text = '', '', ' ' || replace(make_valid_utf8(text), '{_SPACE_MARK}', ' ')) AS spaced")
+    rows = keyed(spread(docs)).select(F.col("row").dropFields("text").alias("row"), spaced)
+    results = {"ids": ArrayType(IntegerType())} | ({"decoded": StringType()} if and_decode else {})
+    schema = StructType([rows.schema["row"], *starmap(StructField, results.items())])
+    encode = partial(_encode_batches, docs.sparkSession.sparkContext.broadcast(model), and_decode)
+    return with_results(map_batches(rows, encode, schema), **{name: F.col(name) for name in results})
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -156,18 +163,24 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     A null list is empty and null ids are skipped; an id outside the vocabulary is an error. Each byte piece that is not
     part of a character gives U+FFFD. An input column named `decoded` is replaced.
     """
-    decode = map_column(rows.sparkSession, _on_executors(rows, model, PieceModel.decode), "string")
+    spark = rows.sparkSession
+    decode = map_column(spark, partial(_decode_column, spark.sparkContext.broadcast(model)), "string")
     ids = "if(array_contains(ids, -1) IS NULL, coalesce(array_compact(ids), array()), ids) AS ids"
     return with_results(rows.selectExpr(ids, "struct(*) AS row"), decoded=decode("ids"))
 
 
-def _on_executors(rows: DataFrame, model: PieceModel, method):
+def _encode_batches(model: Broadcast, and_decode: bool, batches: Batches) -> Batches:
     """A worker keeps a broadcast value between tasks, and with it the chunks that it has merged."""
-    return partial(_call, method, rows.sparkSession.sparkContext.broadcast(model))
+    for batch in batches:
+        rows = batch["row"]
+        for ids in model.value.encode(batch["spaced"]):
+            decoded = {"decoded": model.value.decode(ids)} if and_decode else {}
+            yield pa.record_batch({"row": rows[: len(ids)], "ids": ids, **decoded})
+            rows = rows[len(ids) :]
 
 
-def _call(method, model: Broadcast, values: pa.Array) -> pa.Array:
-    return method(model.value, values)
+def _decode_column(model: Broadcast, ids: pa.Array) -> pa.Array:
+    return model.value.decode(ids)
 
 
 def _as_text(data: bytes) -> str:

@@ -71,8 +71,7 @@ def group_near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def encode_and_decode_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with the 32,000-piece vocabulary and decode it again; return digests of both."""
     model = PieceModel(read_vocabulary("piece_bpe_32k.model"))
-    encoded = encode_pieces(read_corpus_table(spark, folder).select("doc_id", "text"), model)
-    return decode_pieces(encoded.drop("text"), model).selectExpr(
+    return encode_pieces(read_corpus_table(spark, folder).select("doc_id", "text"), model, and_decode=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256",

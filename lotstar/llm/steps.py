@@ -27,7 +27,7 @@ _BATCH_BYTES = 4 * 2**20
 _shipping = threading.Lock()
 
 
-def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """`mapInArrow` with a function of this package, which executors need not have installed."""
     _ship_package(rows.sparkSession)
     return rows.mapInArrow(lambda batches: task(batches), schema)

@@ -32,7 +32,7 @@ class TextTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The ids of each null-free text, for a few texts at a time."""
-        return self._encoder.encode(texts)
+        return self._encoder.encode(texts, self._tokenize)
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -51,7 +51,7 @@ class TextTokenizer:
         for token in self._library.get_added_tokens_decoder().values():
             for pair in pairwise(token.content.encode()):
                 cuts[pair] = False
-        return ChunkEncoder(cuts, self._tokenize)
+        return ChunkEncoder(cuts)
 
     def _words(self, text: str) -> list[str]:
         splitter = self._library.pre_tokenizer

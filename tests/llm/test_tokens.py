@@ -40,9 +40,10 @@ def test_documents_are_encoded_and_decoded_as_the_library_does(spark, pieces):
     random = Random(1)
     rows = [*enumerate("".join(random.choices(TRICKY, k=random.randrange(30))) for _ in range(2000)), *odd_rows(random)]
     rows.append((-9, "ab" * 40_000))
-    coded = decode_pieces(encode_pieces(documents(spark, rows), model), model)
+    docs = documents(spark, rows)
     expected = [(doc_id, ids := library.encode(text or ""), library.decode(ids), "r") for doc_id, text in rows]
-    assert tuples(coded.select("doc_id", "ids", "decoded", "row")) == in_order(expected)
+    for coded in (decode_pieces(encode_pieces(docs, model), model), encode_pieces(docs, model, and_decode=True)):
+        assert tuples(coded.select("doc_id", "ids", "decoded", "row")) == in_order(expected)
     assert encode_pieces(documents(spark, []), model).collect() == []
 
 
@@ -61,7 +62,7 @@ def test_null_ids_are_skipped(spark, pieces):
 def test_a_disagreement_with_the_library_fails_the_batch(monkeypatch):
     monkeypatch.setattr(PieceModel, "merge", lambda model, chunk: [272])
     with pytest.raises(ValueError, match="encodes a word differently"):
-        PieceModel(read_vocabulary("piece_bpe_32k.model")).encode(pa.array([" the", " the cat"]))
+        list(PieceModel(read_vocabulary("piece_bpe_32k.model")).encode(pa.array([" the", " the cat"])))
 
 
 @repeatable
@@ -79,9 +80,9 @@ def test_a_full_memory_keeps_its_first_chunks_and_still_encodes_others():
         asked.extend(chunks)
         return pa.array([[ord(chunk)] for chunk in chunks], pa.list_(pa.int32()))
 
-    encoder = ChunkEncoder(np.ones((256, 256), bool), tokenize, memory_bytes=20)
+    encoder = ChunkEncoder(np.ones((256, 256), bool), memory_bytes=20)
     for text in ("abab", "bcc", "ca"):
-        assert next(encoder.encode(pa.array([text]))).to_pylist() == [list(text.encode())]
+        assert next(encoder.encode(pa.array([text]), tokenize)).to_pylist() == [list(text.encode())]
     assert asked == ["a", "b", "c", "c"]
 
 
