@@ -50,5 +50,7 @@ def labels_where(conditions: dict[str, str]) -> str:
 
 
 def _capitalized_runs(text: str, word_characters: str) -> str:
-    runs = f"regexp_extract_all(lower({text}), r'[{word_characters}]*+[^{word_characters}]*+', 0)"
-    return f"array_join(transform({runs}, run -> overlay(run, upper(left(run, 1)), 1, 1)), '')"
+    """Runs are found before any recasing. `İ` is lowered to a plain `i`, since a combining dot would end its run."""
+    runs = f"regexp_extract_all({text}, r'[{word_characters}]*+[^{word_characters}]*+', 0)"
+    recased = "upper(left(run, 1)) || substr(lower(replace(run, 'İ', 'I')), 2)"
+    return f"array_join(transform({runs}, run -> {recased}), '')"

@@ -11,7 +11,7 @@ SELECT column_name, text, max_allowed,
                AND (match_kind = 'equals' AND lower(text) = pattern
                     OR match_kind = 'contains' AND contains(lower(text), pattern))),
             array_to_string(list_transform(
-                regexp_extract_all(lower(text), '[\p{L}\p{N}]+|[^\p{L}\p{N}]+'),
-                lambda run: upper(run[1]) || run[2:]), ''))
+                regexp_extract_all(text, '[\p{L}\p{N}]+|[^\p{L}\p{N}]+'),
+                lambda run: upper(run[1]) || lower(run[2:])), ''))
     END AS clean
 FROM (SELECT DISTINCT column_name, text FROM texts) AS seen JOIN $text_columns USING (column_name)

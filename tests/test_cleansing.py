@@ -127,11 +127,14 @@ def test_results_do_not_depend_on_ansi_mode_or_time_zone(spark, awkward_folder):
                 "o'brien CO": "O'Brien Co",
                 "SKU001a b2c": "Sku001a B2c",
                 "3rd ünder": "3rd Ünder",
+                "İzmir": "İzmir",
+                "DİYARBAKIR": "Diyarbakir",
+                "ΩΣ ΕΔΩ": "Ως Εδω",
                 "Tin\n": "Tin\n",
                 "a_b\tc": "A_B\tC",
             },
         ),
-        (title_cased, {"sku001a b": "Sku001A B", "": ""}),
+        (title_cased, {"sku001a b": "Sku001A B", "İZMİR": "İzmir", "": ""}),
         (alternating_case, {"harbour": "HaRbOuR", "  AB\nc🍪d": "  Ab\nc🍪d", "": ""}),
     ],
 )
