@@ -1,14 +1,15 @@
-"""Finding batches whose score, rejects and resource use, taken together, are unlike their plant's and product's."""
+"""Finding batches whose score, rejects and resource use, taken together, are unlike their plant's and product's.
+
+Each pair of plant and product has its own means, spreads and correlations of these signals. Where it has few facts, they
+lean on its product's, and those on the company's. They stay in a table that is joined to the facts.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
-from itertools import combinations_with_replacement
+from itertools import combinations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,47 +30,45 @@ SIGNALS = {
     **{label: f"ln({per_unit(resource)})" for resource, label in RESOURCE_LABELS.items()},
 }
 
-# One normal batch in 10,000 lies farther out than this (the root of a chi-square quantile for six signals).
-ALARM_DISTANCE = 5.28
-# An effect seen in this many facts is believed by half.
-_PRIOR_FACTS = 5
-# Keeps a signal that never varies from making the covariance singular.
+# One normal batch in 10,000 lies farther out than this: roots of chi-square quantiles, for one to six signals present.
+ALARM_DISTANCES = (3.89, 4.29, 4.59, 4.85, 5.07, 5.28)
+# The numbers of facts at which a mean, a spread and a correlation are believed by half.
+_MEAN_FACTS = 5
+_SPREAD_FACTS = 20
+_CORRELATION_FACTS = 100
+# Readings beyond this many deviations are left out of the second fit, which loses this share of a normal variance.
+_TRIM_DEVIATIONS = 3
+_TRIMMED_VARIANCE = 0.027
+# Keeps signals that never vary, or only together, from being divided by zero.
 _MIN_VARIANCE = 1e-9
 
 _PAIR = ("plant_id", "product_id")
-_SIGNAL_PAIRS = list(combinations_with_replacement(range(len(SIGNALS)), 2))
-
+_SIGNAL_PAIRS = list(combinations(SIGNALS, 2))
 
-@dataclass(frozen=True)
-class NormalBehaviour:
-    """The `norms` of the signals for each plant and product, and the `covariance` of departures from them."""
 
-    norms: DataFrame
-    covariance: np.ndarray
+def learn_normal_behaviour(facts: DataFrame) -> DataFrame:
+    """For each plant and product, the `normal_` level and `spread_` of each signal and the `correlation_` of each two.
 
-
-def learn_normal_behaviour(facts: DataFrame) -> NormalBehaviour:
-    """Learn the norms, then the covariance twice: the second time without the outliers that inflated the first."""
-    norms = materialize(_norms(_signals(facts)))
-    departures = _departures(facts, norms)
-    ordinary = _with_distance(departures, _covariance(departures)).where(f"distance <= {ALARM_DISTANCE}")
-    return NormalBehaviour(norms, _covariance(ordinary))
+    They are fitted twice: the second time without the outlying readings that distorted the first.
+    """
+    signals = _signals(facts)
+    compared = lookup(signals, _fit(signals, lost_variance=0), _PAIR)
+    is_ordinary = f"abs({{0}} - normal_{{0}}) <= {_TRIM_DEVIATIONS} * spread_{{0}}".format
+    ordinary = compared.selectExpr(*_PAIR, *(f"if({is_ordinary(name)}, {name}, NULL) AS {name}" for name in SIGNALS))
+    return _fit(ordinary, _TRIMMED_VARIANCE)
 
 
-def rank_anomalies(facts: DataFrame, normal: NormalBehaviour, alarm_distance: float = ALARM_DISTANCE) -> DataFrame:
-    """All facts whose Mahalanobis `distance` from their norm is alarming, ranked from the farthest.
+def rank_anomalies(facts: DataFrame, normal: DataFrame, alarm_distances: Sequence[float] = ALARM_DISTANCES) -> DataFrame:
+    """All facts whose Mahalanobis `distance` is alarming for the number of signals they have, ranked from the farthest.
 
     `main_signal` departs the most, by `main_deviations` standard deviations. A pair without a norm is not judged.
     """
-    standardized = (
-        f"named_struct('size', abs({name}) / {scale}D, 'name', {literal(name)}, 'signed', {name} / {scale}D)"
-        for name, scale in zip(SIGNALS, np.sqrt(np.diag(normal.covariance)).tolist())
-    )
-    alarming = materialize(
-        _with_distance(_departures(facts, normal.norms), normal.covariance)
-        .where(f"distance > {alarm_distance}")
-        .selectExpr(*FACT_KEY, "-distance AS nearness", f"greatest({', '.join(standardized)}) AS main")
-    )
+    deviations = rewrite(lookup(_signals(facts), normal, _PAIR), SIGNALS, "({0} - normal_{0}) / spread_{0}".format)
+    main = ", ".join(f"named_struct('size', abs({name}), 'name', {literal(name)}, 'signed', {name})" for name in SIGNALS)
+    present = " + ".join(f"int({name} IS NOT NULL)" for name in SIGNALS)
+    alarm = f"get(array({', '.join(f'{distance}D' for distance in alarm_distances)}), {present} - 1)"
+    measured = _with_distance(deviations.selectExpr("*", f"greatest({main}) AS main", f"{alarm} AS alarm"))
+    alarming = materialize(measured.where("distance > alarm").selectExpr(*FACT_KEY, "-distance AS nearness", "main"))
     return number_rows(alarming, ["nearness", *FACT_KEY], "anomaly_rank").selectExpr(
         "anomaly_rank", *FACT_KEY, "-nearness AS distance", "main.name AS main_signal", "main.signed AS main_deviations"
     )
@@ -79,6 +78,50 @@ def _signals(facts: DataFrame) -> DataFrame:
     return facts.where(PRODUCED).selectExpr(*FACT_KEY, *named(SIGNALS))
 
 
+def _fit(signals: DataFrame, lost_variance: float) -> DataFrame:
+    """The second moments around each pair's norms, shrunk towards their sums over its product and over the company."""
+    norms = materialize(_norms(signals))
+    departures = rewrite(lookup(signals, norms, _PAIR), SIGNALS, "{0} - normal_{0}".format)
+    moments = {"facts": "count(*)"}
+    moments |= {f"count_{name}": f"count({name})" for name in SIGNALS}
+    moments |= {f"{one}_{other}": f"nvl(sum({one} * {other}), 0)" for one, other in (*zip(SIGNALS, SIGNALS), *_SIGNAL_PAIRS)}
+    pairs = materialize(departures.groupBy(*norms.columns).agg(*map(F.expr, named(moments))))
+
+    def summed(over: str = "") -> str:
+        return f"struct({', '.join(f'sum({moment}) {over} AS {moment}' for moment in moments)})"
+
+    levels = pairs.select(
+        *norms.columns,
+        pairs.selectExpr(summed()).scalar().alias("company"),
+        F.expr(f"{summed('OVER (PARTITION BY product_id)')} AS product"),
+        F.struct(*moments).alias("pair"),
+    )
+    spreads = (f"sqrt(exp({_log_variance(name)}) / {1 - lost_variance}D) AS spread_{name}" for name in SIGNALS)
+    correlations = (f"{_correlation(one, other)} AS correlation_{one}_{other}" for one, other in _SIGNAL_PAIRS)
+    return materialize(levels.selectExpr(*norms.columns, *spreads, *correlations))
+
+
+def _log_variance(signal: str) -> str:
+    """Variances are blended as logarithms, or a noisy neighbour would swamp a steady pair however many facts it has."""
+    own = f"ln(greatest(try_divide({{0}}.{signal}_{signal}, {{0}}.count_{signal} - 0.5D), {_MIN_VARIANCE}D))"
+    return _shrunk(own, f"greatest({{0}}.count_{signal} - 1, 0)", _SPREAD_FACTS, own.format("company"))
+
+
+def _correlation(one: str, other: str) -> str:
+    """Lost readings count as no departure, and all entries are blended alike, which keeps the matrix positive definite."""
+    own = f"nvl(try_divide({{0}}.{one}_{other}, sqrt({{0}}.{one}_{one} * {{0}}.{other}_{other})), 0)"
+    company = f"{own.format('company')} * company.facts / (company.facts + {len(SIGNALS)})"
+    return _shrunk(own, "{0}.facts", _CORRELATION_FACTS, company)
+
+
+def _shrunk(estimate: str, facts: str, prior_facts: int, prior: str) -> str:
+    """Move from a prior to the product's estimate and on to the pair's, each as far as its facts can bear."""
+    for level in ("product", "pair"):
+        weight = facts.format(level)
+        prior = f"({prior_facts} * {prior} + {weight} * {estimate.format(level)}) / ({prior_facts} + {weight})"
+    return prior
+
+
 def _norms(signals: DataFrame) -> DataFrame:
     """Start from each product's mean, then add the credible part of what plant, product and pair leave over."""
     norms = signals.groupBy(*_PAIR).agg(
@@ -88,48 +131,28 @@ def _norms(signals: DataFrame) -> DataFrame:
     )
     norms = rewrite(norms, SIGNALS, partial(_with_left_over, ["product_id"], 0))
     for group in (["plant_id"], ["product_id"], _PAIR):
-        norms = rewrite(norms, SIGNALS, partial(_with_left_over, group, _PRIOR_FACTS))
+        norms = rewrite(norms, SIGNALS, partial(_with_left_over, group, _MEAN_FACTS))
     return norms.selectExpr(*_PAIR, *(f"{name} AS normal_{name}" for name in SIGNALS))
 
 
 def _with_left_over(group: Sequence[str], prior_facts: int, signal: str) -> str:
     over = f"OVER (PARTITION BY {', '.join(group)})"
     left_over = f"sum(sum_{signal} - count_{signal} * {signal}) {over}"
-    return f"{signal} + nvl(try_divide({left_over}, sum(count_{signal}) {over} + {prior_facts}), 0)"
-
-
-def _departures(facts: DataFrame, norms: DataFrame) -> DataFrame:
-    compared = lookup(_signals(facts), norms, _PAIR)
-    return compared.selectExpr(*FACT_KEY, *(f"{name} - normal_{name} AS {name}" for name in SIGNALS))
-
-
-def _covariance(departures: DataFrame) -> np.ndarray:
-    """Lost readings count as no departure, which keeps the matrix positive definite."""
-    products = departures.selectExpr(*(f"nvl(avg({product}), 0)" for product in _signal_products())).first()
-    covariance = np.zeros((len(SIGNALS), len(SIGNALS)))
-    for (row, column), value in zip(_SIGNAL_PAIRS, products):
-        covariance[row, column] = covariance[column, row] = value
-    return covariance + _MIN_VARIANCE * np.eye(len(SIGNALS))
-
-
-def _with_distance(departures: DataFrame, covariance: np.ndarray) -> DataFrame:
-    """Measure each fact on the signals that it has, with one inverse covariance per pattern of lost readings."""
-    patterns = range(2 ** len(SIGNALS))
-    weights = [_quadratic_weights(covariance, pattern) for pattern in patterns]
-    forms = departures.sparkSession.createDataFrame(pa.table({"pattern": patterns, "weights": weights}))
-    pattern = " + ".join(f"if({name} IS NULL, 0L, {2**bit})" for bit, name in enumerate(SIGNALS))
-    squared = " + ".join(f"weights[{index}] * {product}" for index, product in enumerate(_signal_products()))
-    weighted = departures.selectExpr("*", f"{pattern} AS pattern").join(F.broadcast(forms), "pattern")
-    return with_fenced_column(weighted, "distance", f"sqrt(greatest({squared}, 0))").drop("pattern", "weights")
-
-
-def _quadratic_weights(covariance: np.ndarray, pattern: int) -> list[float]:
-    present = [bit for bit in range(len(SIGNALS)) if pattern >> bit & 1]
-    inverse = np.zeros_like(covariance)
-    inverse[np.ix_(present, present)] = np.linalg.inv(covariance[np.ix_(present, present)])
-    return [inverse[row, column] * (1 if row == column else 2) for row, column in _SIGNAL_PAIRS]
-
-
-def _signal_products() -> list[str]:
-    names = list(SIGNALS)
-    return [f"nvl({names[row]} * {names[column]}, 0)" for row, column in _SIGNAL_PAIRS]
+    return f"{signal} + try_divide(nvl({left_over}, 0), sum(count_{signal}) {over} + {prior_facts})"
+
+
+def _with_distance(deviations: DataFrame) -> DataFrame:
+    """Take the signals in turn: each adds what those before it did not predict. A lost one adds and predicts nothing."""
+    rows = deviations.withColumns({"squared": F.lit(0.0)} | {f"variance_{name}": F.lit(1.0) for name in SIGNALS})
+    later = list(SIGNALS)
+    while later:
+        known = later.pop(0)
+        weight, shared = f"nvl2({known}, 1 / greatest(variance_{known}, {_MIN_VARIANCE}D), 0)", f"correlation_{known}_"
+        changes = {"squared": f"squared + nvl({known} * {known}, 0) * {weight}"}
+        for name in later:
+            changes[name] = f"{name} - {shared}{name} * nvl({known}, 0) * {weight}"
+            changes[f"variance_{name}"] = f"variance_{name} - {shared}{name} * {shared}{name} * {weight}"
+        for one, other in combinations(later, 2):
+            changes[f"correlation_{one}_{other}"] = f"correlation_{one}_{other} - {shared}{one} * {shared}{other} * {weight}"
+        rows = rewrite(rows, changes, changes.get)
+    return with_fenced_column(rows, "distance", "sqrt(squared)")

@@ -27,18 +27,21 @@ _DESIGN = Design(
 def fit_emissions_model(history: DataFrame) -> PipelineModel:
     """A multiplicative model of emissions per unit: plant, product, batch size, season and a steady trend.
 
-    It is fitted on logarithms, where a few spikes cannot pull it far, and only on facts with a reading. An unseen
-    product gets its product line's rate. Without any reading it predicts 0.
+    It is fitted on logarithms, where a few spikes cannot pull it far, and only on facts with a reading. That yields a
+    geometric mean, so a smearing factor scales the predictions until they add up to the readings that they were learned
+    from. An unseen product gets its product line's rate. Without any reading it predicts 0.
     """
 
     def estimator(facts: float) -> LinearRegression:
         return LinearRegression(regParam=ridge_penalty(0.2, facts), standardization=False)
 
-    model = fit(history.where("carbon_emissions_kg_co2e > 0"), _DESIGN, estimator)
+    readings = history.where("carbon_emissions_kg_co2e > 0")
+    model = fit(readings, _DESIGN, estimator)
     if model is None:
         return PipelineModel([select_stage({"predicted": "0D"})])
-    in_kilograms = select_stage({"predicted": f"least(units_produced * exp(prediction), {_MOST_KG}D)"})
-    return PipelineModel([*model.stages, in_kilograms])
+    typical = f"least(units_produced * exp(prediction), {_MOST_KG}D)"
+    smearing = model.transform(readings).selectExpr(f"double(sum(carbon_emissions_kg_co2e)) / sum({typical})").first()[0]
+    return PipelineModel([*model.stages, select_stage({"predicted": f"{typical} * {smearing}D"})])
 
 
 def predict_emissions(model: PipelineModel, facts: DataFrame) -> DataFrame:

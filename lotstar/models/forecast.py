@@ -5,20 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotstar.functions.numbers import clamp
 from lotstar.reports.facts import dated
 from lotstar.sources.scratch import materialize
 
-# Older years say little about the next one, and may be no more than a mistyped date.
-_HISTORY_YEARS = 3
+# Every year of history counts, each for this share of the year after it.
+_YEARLY_DECAY = 0.8
 # With this many facts in a calendar month, a plant's own pattern counts as much as the company's.
 _OWN_PATTERN_FACTS = 400
-# Yearly growth beyond these bounds is taken for a break in the data, not a trend.
-_GROWTH_BOUNDS = (0.5, 2.0)
 
 
 def forecast_energy(facts: DataFrame, dates: DataFrame, year: int | None = None) -> DataFrame:
-    """Forecast the months of `year` from earlier years alone, beside the actual use and that of a year before.
+    """Forecast the months of `year` from all earlier years, beside the actual use and that of a year before.
 
     By default `year` is the latest with facts, which makes this a test. A forecast is the plant's level times the
     company's seasonal pattern and growth, blended with the plant's own pattern as far as its facts can bear that.
@@ -33,45 +30,54 @@ def forecast_energy(facts: DataFrame, dates: DataFrame, year: int | None = None)
     grid = _every_month(months, year)
     growth = _yearly_growth(grid.where("is_history"))
 
+    # A level is a sum of `used` over a sum of `expected`, the share of that level which growth leaves to a past year.
+    # The decay is such that both fade with age, so that not even a date mistyped by centuries can overflow them.
+    decay = _YEARLY_DECAY * min(growth, 1)
+    used = f"if(is_history, greatest(double(kwh), 0) * pow({decay}D, {year} - year), 0) AS used"
+    expected = f"if(is_history, pow({decay / growth}D, {year} - year), 0) AS expected"
     plant, season = "OVER (PARTITION BY plant_id)", "OVER (PARTITION BY month)"
     history_facts = "sum(if(is_history, facts, 0))"
     trust = f"{history_facts} / ({history_facts} + {_OWN_PATTERN_FACTS})"
+    own = "nvl(try_divide(sum(used), sum(expected)), 0)"
     return (
-        grid.selectExpr("*", f"if(is_history, greatest(double(kwh), 0) * pow({growth}D, {year} - year), NULL) AS grown")
-        .selectExpr("*", f"if(is_history, avg(grown) {plant}, NULL) AS flat")
-        .selectExpr("*", f"nvl(try_divide(sum(grown) {season}, sum(flat) {season}), 1) AS pattern")
-        .selectExpr("*", f"pattern * try_divide(sum(grown) {plant}, sum(if(is_history, pattern, 0)) {plant}) AS pooled")
+        grid.selectExpr("*", used, expected)
+        .selectExpr("*", f"expected * try_divide(sum(used) {plant}, sum(expected) {plant}) AS flat")
+        .selectExpr("*", f"nvl(try_divide(sum(used) {season}, sum(flat) {season}), 1) AS pattern")
+        .selectExpr("*", f"pattern * try_divide(sum(used) {plant}, sum(expected * pattern) {plant}) AS pooled")
         .groupBy("plant_id", "month")
         .agg(
             F.max("year").alias("year"),
             F.expr(f"max(kwh) FILTER (WHERE year = {year}) AS actual_kwh"),
             F.expr(f"max(kwh) FILTER (WHERE year = {year - 1}) AS last_year_kwh"),
-            F.expr(f"{trust} * nvl(avg(grown), 0) + (1 - {trust}) * nvl(max(pooled), 0) AS forecast_kwh"),
+            F.expr(f"{trust} * {own} + (1 - {trust}) * nvl(max(pooled), 0) AS forecast_kwh"),
         )
     )
 
 
 def _every_month(months: DataFrame, year: int) -> DataFrame:
-    """All recent months, up to the end of `year`, of each plant that has earlier facts.
+    """For each plant with earlier facts, all months of its years with facts and of those from then up to `year`.
 
-    A plant's history runs from its first recent facts to the start of `year`; idle months in between count as 0.
+    Idle months count as 0, except where a plant opens, or reopens after a whole year without facts.
     """
-    first_year = year - _HISTORY_YEARS
-    opened = "count(facts) OVER (PARTITION BY plant_id ORDER BY year, month) > 0"
+    latest = "max(year) OVER (PARTITION BY plant_id)"
+    opened = "count(facts) OVER (PARTITION BY plant_id ORDER BY year * 12 + month RANGE 12 PRECEDING) > 0"
+    closed = "count(if(year < {}, facts, NULL)) OVER (PARTITION BY plant_id ORDER BY year DESC, month DESC) = 0"
     return (
         months.where(f"year < {year}")
-        .select("plant_id")
+        .select("plant_id", "year")
         .distinct()
-        .selectExpr("*", f"explode(sequence({first_year}, {year})) AS year")
+        .selectExpr("plant_id", "year AS first_year", f"if(year = {latest}, {year}, year) AS last_year")
+        .selectExpr("plant_id", "explode(sequence(first_year, last_year)) AS year")
         .selectExpr("*", "explode(sequence(1, 12)) AS month")
         .join(months, ["plant_id", "year", "month"], "left")
-        .selectExpr("*", f"{opened} AND year < {year} AS is_history")
+        .selectExpr("*", f"({opened} OR {closed.format(year)}) AND year < {year} AS is_history")
         .fillna(0, ["facts", "kwh"])
     )
 
 
 def _yearly_growth(history: DataFrame) -> float:
-    """Like for like: only months in which the plant was already open a year earlier count."""
-    paired = history.selectExpr("kwh", "lag(kwh) OVER (PARTITION BY plant_id, month ORDER BY year) AS before")
-    growth = "nvl(try_divide(double(sum(kwh)), double(sum(before))), 1)"
-    return paired.where("before IS NOT NULL").selectExpr(clamp(growth, *_GROWTH_BOUNDS)).first()[0]
+    """The median over plants and years, which no outlier can pull, of growth against the same months a year before."""
+    before = "sum(kwh) OVER (PARTITION BY plant_id, month ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    paired = history.selectExpr("plant_id", "year", "kwh", f"{before} AS before").where("before IS NOT NULL")
+    years = paired.groupBy("plant_id", "year").agg(F.sum("kwh").alias("kwh"), F.sum("before").alias("before"))
+    return years.where("kwh > 0 AND before > 0").selectExpr("exp(nvl(median(ln(kwh) - ln(before)), 0))").first()[0]

@@ -65,28 +65,49 @@ def explain_reject_changes(facts: DataFrame) -> DataFrame:
     """Split each plant's change in reject rate since its previous year among the `FACTORS`.
 
     An additive model learns, over all plants, what each product, shift, line, season and score adds to the reject
-    rate. A factor's contribution is the change in the plant's unit-weighted mean of those effects. What is left is
-    reported as `unexplained`, so the contributions of a plant and year add up to its change.
+    rate. A factor's contribution is the change in the plant's unit-weighted mean of those effects, and `unexplained`
+    the change in the mean of what they leave over in each batch. `standard_error` is how much a contribution would vary
+    by the mere chance of which batches were made: one within about two standard errors is no evidence of a cause.
     """
     model = fit(facts, _REJECT_RATE_DESIGN, _additive_model)
     effects = _effects(model) if model else dict.fromkeys(_REJECT_RATE_DESIGN.categories, "0D")
     indexed = PipelineModel(model.stages[:2]).transform(facts) if model else facts
-    years = indexed.groupBy("plant_id", "year").agg(
-        F.expr("sum(units_rejected) / sum(units_produced) AS reject_rate"),
-        *(F.expr(f"sum({effects[f'x_{name}']} * units_produced) / sum(units_produced) AS {name}") for name in FACTORS),
+    batches = indexed.selectExpr(
+        "plant_id",
+        "year",
+        "double(units_produced) AS units",
+        f"{REJECT_RATE} AS reject_rate",
+        *(f"{effects[f'x_{name}']} AS {name}" for name in FACTORS),
+    ).selectExpr("*", f"{' - '.join(['reject_rate', *FACTORS])} AS unexplained")
+
+    parts = [*FACTORS, "unexplained"]
+    years = batches.groupBy("plant_id", "year").agg(
+        *(F.expr(f"{_weighted_mean(name)} AS {name}") for name in ("reject_rate", *parts)),
+        *(F.expr(f"{_variance_of_mean(name)} AS {name}_variance") for name in parts),
     )
-    previous = "OVER (PARTITION BY plant_id ORDER BY year)"
+    previous = "lag({}) OVER (PARTITION BY plant_id ORDER BY year)".format
     changes = years.selectExpr(
         "plant_id",
         "year",
-        f"lag(year) {previous} AS prior_year",
+        f"{previous('year')} AS prior_year",
         "reject_rate",
-        f"reject_rate - lag(reject_rate) {previous} AS rate_change",
-        *(f"{name} - lag({name}) {previous} AS {name}" for name in FACTORS),
+        f"reject_rate - {previous('reject_rate')} AS rate_change",
+        *(f"{name} - {previous(name)} AS {name}_change" for name in parts),
+        *(f"sqrt({name}_variance + {previous(f'{name}_variance')}) AS {name}_error" for name in parts),
     ).where("prior_year IS NOT NULL")
-    parts = {name: {"contribution": name} for name in FACTORS}
-    parts["unexplained"] = {"contribution": " - ".join(["rate_change", *FACTORS])}
-    return stack(changes, ["plant_id", "year", "prior_year", "reject_rate", "rate_change"], "factor", parts)
+    entries = {name: {"contribution": f"{name}_change", "standard_error": f"{name}_error"} for name in parts}
+    return stack(changes, ["plant_id", "year", "prior_year", "reject_rate", "rate_change"], "factor", entries)
+
+
+def _weighted_mean(value: str) -> str:
+    return f"sum({value} * units) / sum(units)"
+
+
+def _variance_of_mean(value: str) -> str:
+    """The sampling variance of the weighted mean, which a single batch leaves unknown."""
+    mean = f"({_weighted_mean(value)})"
+    spread = f"sum(pow({value} * units, 2)) - 2 * {mean} * sum({value} * units * units) + pow({mean}, 2) * sum(units * units)"
+    return f"greatest({spread}, 0) / pow(sum(units), 2) * try_divide(count(*), count(*) - 1)"
 
 
 def _additive_model(units: float) -> LinearRegression:

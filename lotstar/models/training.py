@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 from lotstar.operators.dimensions import with_members
 from lotstar.operators.reshape import named
 from lotstar.reports.facts import known_days
-from lotstar.schema import BATCHES, DATES, FACTS, PLANTS, PRODUCTS, Table
+from lotstar.schema import BATCHES, DATES, FACT_KEY, FACTS, PLANTS, PRODUCTS, Table
 from lotstar.sources.scratch import materialize
 from lotstar.sources.warehouse import Warehouse
 
+_MODEL_INPUTS = (
+    *("units_produced", "units_rejected", "quality_test_score", "carbon_emissions_kg_co2e"),
+    *("shift", "line_number", "product_line", "full_date", "year", "month", "season"),
+)
+
 
 @dataclass(frozen=True)
 class Design:
@@ -34,14 +39,17 @@ class Design:
 
 
 def described_facts(star: Mapping[Table, DataFrame], condition: str) -> DataFrame:
-    """The facts that meet a condition and have a known date, with the attributes of all four members."""
+    """The facts that meet a condition and have a known date, with what models need of them and their four members.
+
+    The join is written once, since finding the latest year, training and scoring each read it.
+    """
     members = {
         BATCHES: star[BATCHES].drop("batch_number"),
         DATES: known_days(star[DATES]),
         PLANTS: star[PLANTS],
         PRODUCTS: star[PRODUCTS],
     }
-    return with_members(star[FACTS].where(condition), members)
+    return materialize(with_members(star[FACTS].where(condition), members).select(*FACT_KEY, *_MODEL_INPUTS))
 
 
 def split_off_latest_year(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

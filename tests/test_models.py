@@ -17,7 +17,7 @@ from lotstar.models.training import described_facts, load_model, save_model, spl
 from lotstar.reports.facts import PRODUCED
 from lotstar.schema import BATCHES, DATES, FACT_KEY, FACTS, PLANTS, PRODUCTS, RESOURCES
 from lotstar.sources.tables import read_table, read_tables
-from tests.rows import date_row, fact_row
+from tests.rows import date_id, date_row, fact_row
 from tests.support import assert_same_rows, duck, frame, records, tuples
 
 
@@ -77,7 +77,7 @@ def test_emissions_are_predicted_far_better_than_by_one_rate(spark, sample_folde
     assert error <= 0.4 * naive_error
 
 
-@pytest.mark.parametrize("past_kg, expected", [([], 0), ([0], 0), ([50], 100), ([40, 62.5], 100)])
+@pytest.mark.parametrize("past_kg, expected", [([], 0), ([0], 0), ([50], 100), ([40, 62.5], 102.5)])
 def test_a_saved_emissions_model_scores_unseen_plants_and_products(spark, warehouse, past_kg, expected):
     past = [fact_row(number, date_id=20230304, carbon_emissions_kg_co2e=kg) for number, kg in enumerate(past_kg)]
     unseen = fact_row(9, plant_id=2, product_id=2, units_produced=2000)
@@ -88,9 +88,9 @@ def test_a_saved_emissions_model_scores_unseen_plants_and_products(spark, wareho
 
 
 def test_a_move_to_the_worse_shift_is_attributed_to_the_shift(spark):
-    def year(date_id, batches):
+    def year(day, batches):
         return [
-            fact_row(number, date_id=date_id, product_id=product, units_rejected=10 + 40 * (number % 2))
+            fact_row(number, date_id=day, product_id=product, units_rejected=10 + 40 * (number % 2))
             for number in batches
             for product in (1, 2)
         ]
@@ -110,6 +110,39 @@ def test_contributions_add_up_to_each_change_and_explain_most_of_it(spark, large
     assert np.abs(unexplained).sum() < 0.5 * np.abs(change).sum()
 
 
+def test_what_stays_unexplained_in_a_small_warehouse_is_within_its_standard_error(spark, sample_folder):
+    rest = queries.explain_reject_drivers(spark, sample_folder).where("factor = 'unexplained' AND standard_error > 0")
+    contribution, error = columns(rest, "contribution", "standard_error")
+    assert len(error) > 50
+    assert 0.7 < np.sqrt(np.mean((contribution / error) ** 2)) < 1.4
+
+
+def monthly_forecasts(spark, kwh_by_plant_and_year):
+    """The mean monthly forecast for 2024 of plants that used so much in every month of some years."""
+    days = {(year, month): date(year, month, 1) for _, year in kwh_by_plant_and_year for month in range(1, 13)}
+    facts = [
+        fact_row(1, plant_id=plant, date_id=date_id(days[year, month]), energy_kwh=kwh)
+        for (plant, year), kwh in kwh_by_plant_and_year.items()
+        for month in range(1, 13)
+    ]
+    forecast = forecast_energy(frame(spark, FACTS, facts), frame(spark, DATES, map(date_row, days.values())), year=2024)
+    return dict(tuples(forecast.groupBy("plant_id").avg("forecast_kwh")))
+
+
+def test_facts_of_any_age_move_the_forecast_but_a_mistyped_century_does_not(spark):
+    closed = {(1, year): 500 for year in (2018, 2019, 2020)}
+    steady = {(plant, year): 100 for plant in (2, 3, 4) for year in range(2019, 2024)}
+    forecasts = monthly_forecasts(spark, closed | steady | {(3, 2018): 400, (4, 202): 900})
+    assert 50 < forecasts[1] < 500
+    assert forecasts[3] > 110
+    assert (forecasts[2], forecasts[4]) == pytest.approx((100, 100))
+
+
+def test_steep_growth_is_followed_and_one_wild_plant_does_not_pull_it(spark):
+    tripling = {(plant, year): 3 ** (year - 2020) for plant in (1, 2, 3) for year in (2022, 2023)}
+    assert monthly_forecasts(spark, tripling | {(4, 2022): 1, (4, 2023): 10**9})[1] == pytest.approx(81)
+
+
 def test_the_forecast_beats_last_year_and_uses_history_only(spark, sample_folder):
     forecast = queries.forecast_plant_energy(spark, sample_folder)
     actual, last_year, predicted = columns(forecast, "actual_kwh", "last_year_kwh", "forecast_kwh")
@@ -209,6 +242,24 @@ def test_a_leak_and_a_broken_correlation_are_anomalies_but_a_lost_reading_is_not
     assert found[0][2] == "water"
 
 
+@pytest.mark.parametrize("noisy_batches", [60, 3000])
+def test_a_steady_and_a_noisy_product_are_each_judged_by_their_own_spread(spark, noisy_batches):
+    random = Random(5)
+
+    def batch(number, product, noise, leak=1):
+        readings = {name: round(100 * random.lognormvariate(0, noise), 3) for name in RESOURCES}
+        readings["water_liters"] *= leak
+        score, rejected = round(random.gauss(88, 2), 2), random.randrange(15, 25)
+        return fact_row(number, product_id=product, quality_test_score=score, units_rejected=rejected, **readings)
+
+    steady = [*(batch(number, 1, 0.01) for number in range(2000)), batch(-1, 1, 0.01, leak=2)]
+    facts = frame(spark, FACTS, [*steady, *(batch(number, 2, 0.3) for number in range(noisy_batches))])
+    ranked = anomalies.rank_anomalies(facts, anomalies.learn_normal_behaviour(facts))
+    leak, *false_alarms = tuples(ranked.select("anomaly_rank", "product_id", "batch_id", "main_signal"))
+    assert leak == (1, 1, -1, "water")
+    assert len(false_alarms) <= 3
+
+
 @pytest.mark.parametrize(
     "query, result",
     [
