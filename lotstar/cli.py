@@ -14,25 +14,26 @@ from lotstar.operators.name_rules import NameRules, standard_rules
 from lotstar.plans import star
 from lotstar.plans.backfill import append_backfill
 from lotstar.plans.backlog import load_backlog
+from lotstar.plans.deliveries import load_deliveries
 from lotstar.plans.export import export_star, publish_csv
+from lotstar.plans.merge import mart_table, merge_star
 from lotstar.schema import FACT_BACKFILL, FACTS, NAME_RULES, PLANTS, PRODUCTS, RAW_EXTRACT, STAR
 from lotstar.session import build_session
-from lotstar.sources.csv_files import watch_folder
+from lotstar.sources.compaction import compact_warehouse
 from lotstar.sources.scratch import materialize
 from lotstar.sources.tables import copy_tables, publish_table, read_star, read_table, read_tables
 from lotstar.sources.warehouse import Load, Warehouse, read_parquet
 from lotstar.streaming import loading, monitors, totals
-from lotstar.synthetic import demo
 from lotstar.synthetic.defects import DEFAULT_SEED
+from lotstar.synthetic.planned import planned_extract
 
 STREAM_JOBS = ("files", "clean", "star", "totals", "defects", "alerts", "outages")
 
 
 def generate(warehouse: Warehouse, options: Namespace) -> None:
-    """Write a demo company's dirty CSV extract, and print its folder."""
-    extract = demo.demo_extract(warehouse.spark, options.first_day, options.last_day, seed=options.seed)
-    publish_csv(warehouse, "demo_csv", extract)
-    print(warehouse.current().artifacts["demo_csv"])
+    """Write a dirty CSV extract for the plants, products and rules in a folder of tables, and print its folder."""
+    extract = planned_extract(warehouse.spark, options.source, options.first_day, options.last_day, options.seed)
+    print(publish_csv(warehouse, "planned_extract_csv", extract, options.to))
 
 
 def refresh(warehouse: Warehouse, options: Namespace) -> None:
@@ -52,6 +53,23 @@ def load(warehouse: Warehouse, options: Namespace) -> None:
     _print_added(star.load_extract(warehouse, raw, _rules(warehouse.spark, options), strict=options.strict))
 
 
+def deliver(warehouse: Warehouse, options: Namespace) -> None:
+    """Insert the absent members and facts of new CSV files, and of those that a stream has staged."""
+    rules = _rules(warehouse.spark, options)
+    _print_added(load_deliveries(warehouse, options.source, rules, strict=options.strict))
+
+
+def merge(warehouse: Warehouse, options: Namespace) -> None:
+    """Merge the five `mart_` tables of a folder, another star with ids of its own, by natural key."""
+    mart = read_tables(warehouse.spark, options.source, *map(mart_table, STAR))
+    _print_added(merge_star(warehouse, dict(zip(STAR, mart))))
+
+
+def compact(warehouse: Warehouse, options: Namespace) -> None:
+    """Merge the small pieces that loads have left, and store an adopted star by month."""
+    _print_added(compact_warehouse(warehouse))
+
+
 def backlog(warehouse: Warehouse, options: Namespace) -> None:
     """Load a Parquet extract quarter by quarter, resuming where an earlier run stopped."""
     raw = read_parquet(warehouse.spark, RAW_EXTRACT, [options.source])
@@ -65,8 +83,7 @@ def backfill(warehouse: Warehouse, options: Namespace) -> None:
 
 def export(warehouse: Warehouse, options: Namespace) -> None:
     """Write the star as a CSV extract, and print its folder."""
-    export_star(warehouse, read_star(warehouse.spark, options.warehouse), "extract_csv")
-    print(warehouse.current().artifacts["extract_csv"])
+    print(export_star(warehouse, read_star(warehouse.spark, options.warehouse), options.to))
 
 
 def register(warehouse: Warehouse, options: Namespace) -> None:
@@ -82,7 +99,7 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
     raw = spark.readStream.schema(RAW_EXTRACT.ddl).parquet(options.source)
     match options.job:
         case "files":
-            job = loading.ingest_files(watch_folder(spark, options.source), warehouse)
+            job = loading.ingest_folder(options.source, warehouse)
         case "clean":
             job = loading.feed_clean_rows(raw, warehouse, rules)
         case "star":
@@ -101,13 +118,13 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
 
 def query(warehouse: Warehouse, options: Namespace) -> None:
     """Run a named query on a warehouse or on a folder of `<table>.parquet` files."""
-    _deliver(QUERIES[options.name](warehouse.spark, options.warehouse), options.name, options)
+    _present(QUERIES[options.name](warehouse.spark, options.warehouse), options.name, options)
 
 
 def sql(warehouse: Warehouse, options: Namespace) -> None:
     """Run a Spark SQL statement over the published tables."""
     warehouse.current().create_views()
-    _deliver(warehouse.spark.sql(options.statement), "sql_result", options)
+    _present(warehouse.spark.sql(options.statement), "sql_result", options)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -131,16 +148,20 @@ def _parser() -> ArgumentParser:
             options.add_argument("--rules", help="a Parquet table of name rules (default: the standard rules)")
         return options
 
-    generating = command(generate)
-    generating.add_argument("--first-day", type=date.fromisoformat, default=demo.FIRST_DAY)
-    generating.add_argument("--last-day", type=date.fromisoformat, default=demo.LAST_DAY)
+    generating, delivering = command(generate, source=True), command(deliver, rules=True)
+    generating.add_argument("--first-day", type=date.fromisoformat, required=True)
+    generating.add_argument("--last-day", type=date.fromisoformat, required=True)
     generating.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    for cleaning in (command(refresh, source=True, rules=True), command(load, source=True, rules=True)):
+    for exporting in (generating, command(export)):
+        exporting.add_argument("--to", help="a new folder to write to (default: one inside the warehouse)")
+    delivering.add_argument("source", nargs="?", help="a folder of CSV files (default: only what is staged)")
+    for cleaning in (command(refresh, source=True, rules=True), command(load, source=True, rules=True), delivering):
         cleaning.add_argument("--strict", action="store_true", help="fail on impossible dates and oversized numbers")
     command(adopt, source=True)
     command(backlog, source=True, rules=True)
     command(backfill, source=True)
-    command(export)
+    command(merge, source=True)
+    command(compact)
     command(register).add_argument("namespace")
     streaming = command(stream, source=True, rules=True)
     streaming.add_argument("job", choices=STREAM_JOBS)
@@ -163,7 +184,7 @@ def _print_added(finished: Load) -> None:
         print(f"{table.name}: {finished.added(table).count()} rows written")
 
 
-def _deliver(result: DataFrame, name: str, options: Namespace) -> None:
+def _present(result: DataFrame, name: str, options: Namespace) -> None:
     if options.into:
         publish_table(Warehouse(result.sparkSession, options.into), name, result)
     else:

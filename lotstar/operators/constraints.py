@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from lotstar.operators.reshape import sums, union_all
 from lotstar.schema import Table
 
 type Parents = Mapping[Table, DataFrame]
+type Rivals = Callable[[tuple[str, ...]], DataFrame | None]
 
 
 class ConstraintViolation(ValueError):
@@ -21,8 +22,8 @@ class ConstraintViolation(ValueError):
 
 
 def too_long(table: Table) -> dict[str, str]:
-    """For each text column with a limit, the condition that its value has more characters than that."""
-    return {column: f"length({column}) > {limit}" for column, limit in table.max_lengths.items()}
+    """For each text column with a limit, the condition that its value is longer. As in SQL, trailing spaces are free."""
+    return {column: f"length(rtrim({column})) > {limit}" for column, limit in table.max_lengths.items()}
 
 
 def column_checks(rows: DataFrame, table: Table) -> dict[str, str]:
@@ -45,7 +46,7 @@ def with_broken_constraints(rows: DataFrame, table: Table, parents: Parents) ->
     for parent, members in parents.items():
         column = parent.id_column
         known_ids.append((members.selectExpr(column, f"true AS _known_{column}"), [column]))
-        checks[_foreign_key(parent)] = f"{column} IS NOT NULL AND _known_{column} IS NULL"
+        checks[foreign_key_name(parent)] = f"{column} IS NOT NULL AND _known_{column} IS NULL"
     looked_up = lookup_all(rows, known_ids, "left")
     return looked_up.selectExpr(*rows.columns, f"{labels_where(checks)} AS broken_constraints")
 
@@ -64,8 +65,11 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], stored: DataFrame | None
     return counted.where("_repeated").select(*key)
 
 
-def violations(rows: DataFrame, table: Table, parents: Parents, stored: DataFrame | None = None) -> DataFrame:
-    """One row of `table_name` and `constraint` for each violation that `rows` bring to a table holding `stored`."""
+def violations(rows: DataFrame, table: Table, parents: Parents, stored: Rivals = lambda key: None) -> DataFrame:
+    """One row of `table_name` and `constraint` for each violation that `rows` bring to a table.
+
+    `stored` gives for each unique key the stored rows that could share a value of it with `rows`.
+    """
 
     def labelled(found: DataFrame, constraint: str) -> DataFrame:
         return found.selectExpr(f"{literal(constraint)} AS constraint")
@@ -73,10 +77,10 @@ def violations(rows: DataFrame, table: Table, parents: Parents, stored: DataFram
     checks = column_checks(rows, table)
     failing = rows.where(" OR ".join(checks.values()))
     found = [failing.selectExpr(f"explode(split({labels_where(checks)}, ', ')) AS constraint")]
-    found += [labelled(repeated_keys(rows, key, stored), name) for name, key in _unique_keys(table).items()]
+    found += [labelled(repeated_keys(rows, key, stored(key)), name) for name, key in _unique_keys(table).items()]
     for parent in table.parents:
         column = parent.id_column
-        found.append(labelled(orphans(rows.select(column), parents[parent], column), _foreign_key(parent)))
+        found.append(labelled(orphans(rows.select(column), parents[parent], column), foreign_key_name(parent)))
     return union_all(found).selectExpr(f"{literal(table.name)} AS table_name", "constraint")
 
 
@@ -84,7 +88,7 @@ def constraint_report(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Every constraint of the given tables, which must include their parents, with its number of `violations`."""
 
     def declared(table: Table, rows: DataFrame) -> DataFrame:
-        names = [*column_checks(rows, table), *_unique_keys(table), *map(_foreign_key, table.parents)]
+        names = [*column_checks(rows, table), *_unique_keys(table), *map(foreign_key_name, table.parents)]
         each_name = f"explode(array({', '.join(map(literal, names))})) AS constraint"
         return rows.sparkSession.sql(f"SELECT {literal(table.name)} AS table_name, {each_name}, 0 AS violations")
 
@@ -106,5 +110,5 @@ def _unique_keys(table: Table) -> dict[str, tuple[str, ...]]:
     return {f"{kind}({', '.join(key)})": key for kind, key in keys.items() if key}
 
 
-def _foreign_key(parent: Table) -> str:
+def foreign_key_name(parent: Table) -> str:
     return f"foreign_key({parent.id_column})"

@@ -14,7 +14,7 @@ from lotstar.operators.joins import absent_from, lookup_all
 from lotstar.operators.name_rules import NameRules
 from lotstar.operators.numbering import assign_ids
 from lotstar.operators.reshape import named
-from lotstar.schema import BATCHES, DATES, FACT_KEY, MEASURES, PLANTS, PRODUCTS, SURROGATE_IDS, Table
+from lotstar.schema import BATCHES, DATES, FACT_KEY, MEASURES, PLANTS, PRODUCTS, Table
 
 
 def source_columns(dimension: Table) -> tuple[str, ...]:
@@ -33,14 +33,19 @@ def offered_rows(raw: DataFrame, dimension: Table, rules: NameRules | None) -> D
     return clean_extract(raw.groupBy(*columns).agg(F.count("*").alias("copies")), rules)
 
 
-def new_members(staged: DataFrame, dimension: Table, stored: DataFrame) -> DataFrame:
-    """One member, with a fresh id, for each natural key of the staged rows that is not stored."""
+def new_members(
+    staged: DataFrame, dimension: Table, stored: DataFrame, highest_id: int, priority: Sequence[str] = ()
+) -> DataFrame:
+    """One member, with an id above `highest_id`, for each natural key of the staged rows that is not stored.
+
+    Its attributes come from the rows that are first in the `priority` columns.
+    """
     if dimension is DATES:
         days = staged.select("production_date").distinct()
         return absent_from(days.selectExpr(*named(calendar_attributes("production_date"))), stored, DATES.primary_key)
     key = dimension.natural_key
-    absent = absent_from(_offered_members(staged, dimension), stored, key)
-    return assign_ids(absent, key, stored, dimension.id_column)
+    absent = absent_from(_offered_members(staged, dimension, priority), stored, key)
+    return assign_ids(absent, key, highest_id, dimension.id_column)
 
 
 def with_ids(rows: DataFrame, dimensions: Mapping[Table, DataFrame], how: str = "inner") -> DataFrame:
@@ -57,19 +62,20 @@ def with_members(facts: DataFrame, dimensions: Mapping[Table, DataFrame]) -> Dat
     return lookup_all(facts, [(members, dimension.primary_key) for dimension, members in dimensions.items()])
 
 
-def new_facts(staged: DataFrame, dimensions: Mapping[Table, DataFrame], stored: DataFrame) -> DataFrame:
-    """One fact for each batch, plant, product and date that is not stored, from the row with the smallest measures.
+def new_facts(
+    staged: DataFrame, dimensions: Mapping[Table, DataFrame], stored: DataFrame, priority: Sequence[str] = ()
+) -> DataFrame:
+    """One fact for each batch, plant, product and date that is not stored: the first by `priority`, then by measures.
 
     The small dimensions come first, so that rows have shed their text by the time the batch lookup shuffles them.
     The lookups are outer joins: a missing member must fail the not-null check rather than lose a fact.
-    With the date leading the key, facts come out in date order, and later scans can skip by date.
     """
     keyed = with_ids(staged, {table: dimensions[table] for table in (PLANTS, PRODUCTS, BATCHES)}, "left")
-    offered = keyed.selectExpr(*(f"bigint({column}) AS {column}" for column in FACT_KEY), *MEASURES)
-    return rows_to_insert(offered, stored, ("date_id", *SURROGATE_IDS))
+    offered = keyed.selectExpr(*(f"bigint({column}) AS {column}" for column in FACT_KEY), *priority, *MEASURES)
+    return rows_to_insert(offered, stored, FACT_KEY)
 
 
-def _offered_members(staged: DataFrame, dimension: Table) -> DataFrame:
+def _offered_members(staged: DataFrame, dimension: Table, priority: Sequence[str]) -> DataFrame:
     """One set of attributes per natural key.
 
     Plants and products take the set that most rows report, so a stray typo does not name a member for good.
@@ -78,6 +84,6 @@ def _offered_members(staged: DataFrame, dimension: Table) -> DataFrame:
     key = dimension.natural_key
     columns = [*key, *dimension.attributes]
     if dimension is BATCHES:
-        return first_by(staged.select(*columns), key)
-    variants = staged.groupBy(*columns).agg(F.expr("-sum(copies) AS _rarity"))
-    return first_by(variants, key, ["_rarity"]).drop("_rarity")
+        return first_by(staged.select(*priority, *columns), key).select(*columns)
+    variants = staged.groupBy(*priority, *columns).agg(F.expr("-sum(copies) AS _rarity"))
+    return first_by(variants, key, [*priority, "_rarity"]).select(*columns)

@@ -1,19 +1,17 @@
 """Joins that choose their strategy from the sizes of both sides.
 
-A small table is broadcast. A large table is first cut down to the keys that a small input asks for, so a daily load
-does not shuffle years of history. When both are large, the input's hot keys are spread over all tasks.
+A small table is broadcast. A large table is first cut down to the keys that a small input asks for. When both are
+large, the input's hot keys are spread over all tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotstar.operators.sizing import estimated_bytes, fits_broadcast
+from lotstar.operators.sizing import fits_broadcast
 from lotstar.session import shuffle_partitions
 
 # A key is hot if it fills this share of the rows, so there are at most 1,000 hot keys.
@@ -21,9 +19,6 @@ HOT_SHARE = 0.001
 # Hot keys are found in a sample. Missing one costs time, never rows.
 _SAMPLE_SHARE = 0.02
 _FEWEST_SIGHTINGS = 3
-# Below this size, scanning a table is quicker than working out which parts of it to skip.
-_SKIP_ABOVE_BYTES = 2**30
-_MAX_RANGES = 100
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -53,28 +48,15 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(narrow(stored.select(*keys), rows, keys), list(keys), "left_anti")
 
 
-def narrow(table: DataFrame, rows: DataFrame, keys: Sequence[str], skip_above: int = _SKIP_ABOVE_BYTES) -> DataFrame:
-    """Drop, without a shuffle, the part of a large table that a few `rows` cannot match; else leave it whole.
+def narrow(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without shuffling it, the part of a large table that a few `rows` cannot match; else leave it whole.
 
-    A table of over `skip_above` bytes is also filtered on ranges of the first key. Each load's files cover few dates
-    and batch numbers, in sorted runs, so Parquet's statistics let the scan skip much of the history.
+    Sizes are those of compressed files, where copies take no room, so the keys are made distinct before they are sent.
     """
     wanted = rows.select(*keys)
     if fits_broadcast(table) or not fits_broadcast(wanted):
         return table
-    if estimated_bytes(table) > skip_above:
-        table = table.where(_within_ranges_of(wanted, keys[0]))
-    return table.join(F.broadcast(wanted), list(keys), "left_semi")
-
-
-def _within_ranges_of(rows: DataFrame, column: str) -> Column:
-    """A condition that every value of the column meets: one range for each month or so of dates or batch numbers."""
-    head = {"string": 8, "date": 7}.get(dict(rows.dtypes)[column], 6)
-    groups = rows.groupBy(F.expr(f"left(string({column}), {head})")).agg(F.min(column), F.max(column))
-    ranges = groups.take(_MAX_RANGES + 1)
-    if len(ranges) > _MAX_RANGES:
-        return F.lit(True)
-    return reduce(or_, (F.col(column).between(low, high) for _, low, high in ranges), F.lit(False))
+    return table.join(F.broadcast(wanted.distinct()), list(keys), "left_semi")
 
 
 def _key_hash(table: DataFrame, keys: Sequence[str]) -> str:

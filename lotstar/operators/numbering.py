@@ -42,18 +42,14 @@ def number_within(rows: DataFrame, groups: Sequence[str], order: Sequence[str],
     return lookup(numbered, starts, groups).selectExpr(*rows.columns, f"_position - _start + 1 AS {name}")
 
 
-def assign_ids(members: DataFrame, key: Sequence[str], stored: DataFrame, id_column: str) -> DataFrame:
-    """Give new members, one row per `key`, unique positive ids above all stored ones.
+def assign_ids(members: DataFrame, key: Sequence[str], highest: int, id_column: str) -> DataFrame:
+    """Give new members, one row per `key`, unique ids above the `highest` so far.
 
     Members are hashed into lanes that count side by side: of n lanes, lane k hands out k, k + n, k + 2n and so on.
     That takes one pass, repeats exactly on a retry, and leaves gaps only where one lane ends before another.
     """
     lanes = _LANES_PER_TASK * shuffle_partitions(members.sparkSession)
     columns = ", ".join(key)
-    highest = stored.selectExpr(f"greatest(max({id_column}), 0)").scalar()
     turn = f"row_number() OVER (PARTITION BY _lane ORDER BY {columns}) - 1L"
-    return (
-        members.selectExpr("*", f"pmod(xxhash64({columns}), {lanes}) + 1 AS _lane")
-        .selectExpr(*members.columns, f"({turn}) * {lanes} + _lane AS {id_column}")
-        .withColumn(id_column, F.col(id_column) + highest)
-    )
+    in_lanes = members.selectExpr("*", f"pmod(xxhash64({columns}), {lanes}) + 1 AS _lane")
+    return in_lanes.selectExpr(*members.columns, f"{highest}L + ({turn}) * {lanes} + _lane AS {id_column}")

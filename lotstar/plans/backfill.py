@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lotstar.operators.constraints import with_broken_constraints
+from lotstar.operators.constraints import orphans, with_broken_constraints
 from lotstar.operators.dedup import rows_to_insert
-from lotstar.schema import FACT_BACKFILL, FACT_KEY, FACTS, Table
+from lotstar.operators.joins import lookup
+from lotstar.schema import BATCHES, DATES, FACT_BACKFILL, FACT_KEY, FACTS, PLANTS, PRODUCTS, Table
+from lotstar.sources.months import CATCH_ALL, months_of
+from lotstar.sources.scratch import materialize, scratch_scope
 from lotstar.sources.warehouse import Load, Warehouse, conform
 
 VALID_BACKFILL = Table("stg_backfill", FACT_BACKFILL.columns)
@@ -20,10 +23,25 @@ def append_backfill(warehouse: Warehouse, offered: DataFrame) -> Load:
     with the constraints that it breaks. Implausible measures are valid: the table declares no ranges.
     """
     load = warehouse.begin()
-    parents = {parent: load.read(parent) for parent in FACTS.parents}
-    checked = with_broken_constraints(conform(offered, FACT_BACKFILL), FACTS, parents)
-    load.truncate(VALID_BACKFILL)
-    valid, _ = load.route(checked, {VALID_BACKFILL: "broken_constraints = ''", BACKFILL_QUARANTINE: "true"})
-    load.append(FACTS, rows_to_insert(conform(valid, FACTS), load.read(FACTS), FACT_KEY))
+    offered = conform(offered, FACT_BACKFILL)
+    with scratch_scope():
+        parents = {parent: load.read(parent) for parent in (PLANTS, PRODUCTS, DATES)}
+        checked = with_broken_constraints(offered, FACTS, {BATCHES: _batches_for(load, offered), **parents})
+        load.truncate(VALID_BACKFILL)
+        valid, _ = load.route(checked, {VALID_BACKFILL: "broken_constraints = ''", BACKFILL_QUARANTINE: "true"})
+    load.touch(valid, FACTS)
+    load.append(FACTS, rows_to_insert(conform(valid, FACTS), load.touched(FACTS), FACT_KEY))
     load.publish()
     return load
+
+
+def _batches_for(load: Load, offered: DataFrame) -> DataFrame:
+    """Batch ids that include all stored ones among those offered.
+
+    A batch is nearly always numbered in the month of its facts, so other months are searched only for what is left.
+    """
+    likely = load.read(BATCHES, months=months_of(offered, FACTS)[FACTS] | {CATCH_ALL}).select("batch_id")
+    left = materialize(orphans(offered.select("batch_id").distinct(), likely, "batch_id"))
+    if left.isEmpty():
+        return likely
+    return likely.union(lookup(load.read(BATCHES).select("batch_id"), left, ["batch_id"], "left_semi"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from lotstar.operators.cleansing import clean_extract
 from lotstar.operators.name_rules import NameRules
 from lotstar.operators.reshape import union_all
 from lotstar.plans.staging import IS_TOO_LONG, QUARANTINE, STAGING, survivors
-from lotstar.plans.star import insert_facts, insert_members, verify_star
-from lotstar.schema import EXTRACT_COLUMNS, FACTS, GRAIN, Table
+from lotstar.plans.star import insert_facts, insert_members, verify_load
+from lotstar.schema import DIMENSIONS, EXTRACT_COLUMNS, FACTS, GRAIN, Table
 from lotstar.sources.warehouse import Release, Warehouse
 
 _QUARTER = "trunc(date(received_at), 'quarter')"
@@ -22,41 +23,57 @@ _MEMBERS_OF = "backlog members of "
 _FACTS_OF = "backlog facts of "
 
 
+class _Quarter(NamedTuple):
+    """The rows received in a calendar quarter. Their `checksum` does not depend on their order."""
+
+    first_day: date
+    checksum: int
+
+    def __str__(self) -> str:
+        return f"{self.first_day} {self.checksum:016x}"
+
+    @property
+    def staging(self) -> Table:
+        return replace(STAGING, name=f"{STAGING.name}_{self.first_day:%Y_%m}_{self.checksum:016x}")
+
+
 def load_backlog(
     warehouse: Warehouse, raw: DataFrame, rules: NameRules, should_stop: Callable[[date], bool] = lambda quarter: False
 ) -> bool:
-    """Load the calendar quarters of `received_at` in order, skipping those that the warehouse has finished.
+    """Load the calendar quarters of `received_at` in order, skipping those that were finished with these very rows.
 
-    All quarters are staged first, each on its own. Then each publishes its members and, as a second load, its facts.
-    `should_stop` is asked in between, for a caller whose maintenance window may close. Stopping there, or crashing
-    anywhere, leads to the same facts once the job is run again on the same backlog. Returns whether it finished.
+    All quarters are staged first, each on its own. Then each checks and publishes its members and, as a second load,
+    its facts. `should_stop` is asked in between, for a caller whose maintenance window may close. Stopping there, or
+    crashing anywhere, leads to the same facts once the job is run again. Returns whether it finished.
     """
-    finished = finished_quarters(warehouse.current())
-    waiting = [quarter for quarter in quarters_of(raw) if quarter not in finished]
+    done = set(warehouse.current().loads)
+    waiting = [quarter for quarter in _quarters(raw) if f"{_FACTS_OF}{quarter}" not in done]
     _stage_quarters(warehouse, waiting, raw, rules)
     for quarter in waiting:
         members = warehouse.begin(f"{_MEMBERS_OF}{quarter}")
-        staged = members.read(_staging_of(quarter))
+        staged = members.read(quarter.staging)
         if not members.was_published():
             insert_members(members, staged)
+            verify_load(members, DIMENSIONS)
             members.publish()
-        if should_stop(quarter):
+        if should_stop(quarter.first_day):
             return False
         facts = warehouse.begin(f"{_FACTS_OF}{quarter}")
         insert_facts(facts, staged)
+        verify_load(facts, [FACTS])
         facts.publish()
-    verify_star(warehouse.current())
     return True
 
 
 def finished_quarters(release: Release) -> list[date]:
-    """The first days of the quarters whose facts are published."""
-    return [date.fromisoformat(name.removeprefix(_FACTS_OF)) for name in release.loads if name.startswith(_FACTS_OF)]
+    """The first days of the quarters for which facts are published, in order."""
+    names = (name.removeprefix(_FACTS_OF) for name in release.loads if name.startswith(_FACTS_OF))
+    return sorted({date.fromisoformat(name.split()[0]) for name in names})
 
 
 def backlog_facts(release: Release) -> DataFrame:
-    """The facts that the backlog inserted, each with the `load_quarter` that did so."""
-    none = release.read(FACTS).limit(0).withColumn("load_quarter", F.lit(None).cast("date"))
+    """The facts that the backlog inserted, each with the `load_quarter` that did so, until they are compacted."""
+    none = release.read(FACTS, months=()).withColumn("load_quarter", F.lit(None).cast("date"))
     by_quarter = (
         release.read(FACTS, added_by=f"{_FACTS_OF}{quarter}").withColumn("load_quarter", F.lit(quarter))
         for quarter in finished_quarters(release)
@@ -69,17 +86,22 @@ def quarters_of(raw: DataFrame) -> list[date]:
     return raw.selectExpr(f"sort_array(collect_set({_QUARTER}))").first()[0]
 
 
-def _staging_of(quarter: date) -> Table:
-    return replace(STAGING, name=f"{STAGING.name}_{quarter:%Y_%m}")
+def _quarters(raw: DataFrame) -> list[_Quarter]:
+    """A hash skips nulls, so a null is hashed as the blank that cleaning takes it for."""
+    row_hash = f"xxhash64({', '.join(f'nvl({column}, space(0))' for column in EXTRACT_COLUMNS)})"
+    checksums = raw.groupBy(F.expr(_QUARTER)).agg(F.expr(f"sum(cast({row_hash} AS decimal(28, 0)))")).collect()
+    if any(first_day is None for first_day, _ in checksums):
+        raise ValueError("A backlog is loaded in the order of received_at, which some of its rows lack.")
+    return sorted(_Quarter(first_day, int(total) % 2**64) for first_day, total in checksums)
 
 
-def _stage_quarters(warehouse: Warehouse, quarters: list[date], raw: DataFrame, rules: NameRules) -> None:
+def _stage_quarters(warehouse: Warehouse, quarters: list[_Quarter], raw: DataFrame, rules: NameRules) -> None:
     """Give each quarter that lacks one its staging table, in one pass over the backlog however long it is."""
     load = warehouse.begin()
     routes = {
-        _staging_of(quarter): f"load_quarter = DATE '{quarter}'"
+        quarter.staging: f"load_quarter = DATE '{quarter.first_day}'"
         for quarter in quarters
-        if not load.has(_staging_of(quarter))
+        if not load.has(quarter.staging)
     }
     if routes:
         unstaged = raw.selectExpr(*EXTRACT_COLUMNS, f"{_QUARTER} AS load_quarter").where(" OR ".join(routes.values()))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lotstar.functions.numbers import fixed_point
 from lotstar.operators.dimensions import with_members
@@ -38,18 +38,24 @@ def as_text(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return rows.selectExpr(*keep, "string(production_date) AS production_date", *TEXT_COLUMNS, *measures)
 
 
-def publish_csv(warehouse: Warehouse, name: str, extract: DataFrame) -> DataFrame:
-    """Write text rows as the warehouse's CSV export of that name, replacing an earlier one, and read them back."""
+def publish_csv(warehouse: Warehouse, name: str, extract: DataFrame, target: str | None = None) -> str:
+    """Write text rows as the warehouse's CSV export of that name, in the place of an earlier one; return its folder.
+
+    That is `target` if one is given, which must not exist yet: no job deletes what it finds at a caller's path.
+    """
     load = warehouse.begin()
-    folder = load.new_artifact(name)
-    csv_files.write_csv(extract.select(*EXTRACT_COLUMNS), folder)
-    parsed = csv_files.read_folder(warehouse.spark, folder, EXTRACT_COLUMNS)
-    records = parsed.where(csv_files.IS_RECORD).select(*EXTRACT_COLUMNS)
-    report_rows(folder, records)
+    folder = load.new_artifact(name, target)
+    count = csv_files.write_csv(extract.select(*EXTRACT_COLUMNS), folder)
+    report_rows(folder, count, csv_files.glance(warehouse.spark, folder, EXTRACT_COLUMNS))
     load.publish()
-    return records
+    return folder
+
+
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of an export, exactly as a load would read them."""
+    return csv_files.read_folder(spark, folder, EXTRACT_COLUMNS).where(csv_files.IS_RECORD).select(*EXTRACT_COLUMNS)
 
 
-def export_star(warehouse: Warehouse, star: Mapping[Table, DataFrame], name: str = "extract_csv") -> DataFrame:
-    """Export one CSV record per fact, and return the records as read back from the files."""
-    return publish_csv(warehouse, name, as_text(flatten_star(star)))
+def export_star(warehouse: Warehouse, star: Mapping[Table, DataFrame], target: str | None = None) -> str:
+    """Export one CSV record per fact as the artifact `extract_csv`, and return its folder."""
+    return publish_csv(warehouse, "extract_csv", as_text(flatten_star(star)), target)

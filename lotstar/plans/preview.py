@@ -9,7 +9,7 @@ PREVIEW_ROWS = 3
 log = logging.getLogger(__name__)
 
 
-def report_rows(what: str, rows: DataFrame) -> None:
-    """Log the number of rows and the first three."""
-    preview = "".join(f"\n  {tuple(row)}" for row in rows.take(PREVIEW_ROWS))
-    log.info("%s: %d rows%s", what, rows.count(), preview)
+def report_rows(what: str, count: int, rows: DataFrame) -> None:
+    """Log the number of rows and the first three, which are read only if the log is kept."""
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s: %d rows%s", what, count, "".join(f"\n  {tuple(row)}" for row in rows.take(PREVIEW_ROWS)))

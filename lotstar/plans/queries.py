@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from lotstar.operators.cleansing import clean_extract
 from lotstar.operators.dedup import first_by
+from lotstar.operators.joins import lookup
 from lotstar.operators.name_rules import NameRules
 from lotstar.operators.numbering import number_rows
 from lotstar.operators.reshape import union_all
-from lotstar.plans import backfill, backlog, export, staging, star
+from lotstar.plans import backfill, backlog, deliveries, export, merge, staging, star
+from lotstar.plans.product_history import product_history
 from lotstar.schema import (
     BATCHES,
     DATES,
@@ -24,6 +26,7 @@ from lotstar.schema import (
     FACT_KEY,
     FACT_NATURAL_KEY,
     FACTS,
+    FILE_LOG,
     GRAIN,
     MEASURES,
     NAME_RULES,
@@ -36,7 +39,15 @@ from lotstar.schema import (
 )
 from lotstar.sources.landing import land_files
 from lotstar.sources.scratch import scratch_folder
-from lotstar.sources.tables import copy_tables, read_extract, read_star, read_table, read_tables, scratch_warehouse
+from lotstar.sources.tables import (
+    copy_tables,
+    publish_table,
+    read_extract,
+    read_star,
+    read_table,
+    read_tables,
+    scratch_warehouse,
+)
 from lotstar.sources.warehouse import Load, Release
 
 
@@ -57,10 +68,8 @@ def stage_clean_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage the extract and return the rows set aside for their length, with the columns to repair."""
-    load = scratch_warehouse(spark).begin()
-    staging.stage_extract(load, *read_extract(spark, folder))
-    return load.read(staging.QUARANTINE)
+    """List the rows that staging sets aside for their length, with the columns to repair."""
+    return staging.over_long_rows(*read_extract(spark, folder))
 
 
 def dedup_first_received(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,6 +96,31 @@ def load_warehouse_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return star.describe_inserted_facts(load.before, load)
 
 
+def load_csv_into_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry the delivered CSV files into a copy of the stored star; return the inserted facts, each with its file."""
+    warehouse = copy_tables(folder, scratch_warehouse(spark), *STAR)
+    rules = NameRules(read_table(spark, folder, NAME_RULES))
+    load = deliveries.load_deliveries(warehouse, _land_deliveries(spark, folder), rules)
+    inserted = star.describe_inserted_facts(load.before, load, deliveries.TRACED_FACTS).drop("received_at")
+    names = load.read(FILE_LOG).select("file_id", "file_name")
+    return lookup(inserted, names, ["file_id"]).select(*inserted.columns, "file_name")
+
+
+def merge_mart_into_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the unchecked mart into a copy of the stored star; return the inserted facts with the rows offered for each."""
+    mart = dict(zip(STAR, read_tables(spark, folder, *map(merge.mart_table, STAR))))
+    load = merge.merge_star(copy_tables(folder, scratch_warehouse(spark), *STAR), mart)
+    inserted = star.describe_inserted_facts(load.before, load, date_type="bigint")
+    offered = merge.rekeyed(load.read(merge.MAPPED_FACTS))
+    return _with_counts(inserted, offered, FACT_KEY, "offered_rows").select(*inserted.columns, "offered_rows")
+
+
+def build_product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the dated versions of every product, as the extract reports its name and packaging day by day."""
+    history = product_history(*read_tables(spark, folder, RAW_EXTRACT, PRODUCTS))
+    return publish_table(scratch_warehouse(spark), "dw_product_history", history)
+
+
 def resume_stopped_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the extract by quarter, stop between the middle quarter's members and its facts, and resume."""
     raw, rules = read_extract(spark, folder)
@@ -95,6 +129,7 @@ def resume_stopped_load(spark: SparkSession, folder: str) -> DataFrame:
     backlog.load_backlog(warehouse, raw, rules, should_stop=lambda quarter: quarter == quarters[len(quarters) // 2])
     backlog.load_backlog(warehouse, raw, rules)
     release = warehouse.current()
+    star.verify_star(release)
     return _described(backlog.backlog_facts(release), release).select(*FACT_NATURAL_KEY, *MEASURES, "load_quarter")
 
 
@@ -107,7 +142,7 @@ def append_fact_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_extract_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the star as a flat CSV extract; return the records as read back."""
-    return export.export_star(scratch_warehouse(spark), read_star(spark, folder))
+    return export.read_export(spark, export.export_star(scratch_warehouse(spark), read_star(spark, folder)))
 
 
 def load_date_dim(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +175,7 @@ def number_batches_dense(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _land_deliveries(spark: SparkSession, folder: str) -> str:
-    landing = f"{scratch_folder(spark, 'landing')}/files"
+    landing = f"{scratch_folder(spark, 'landing')}/deliveries"
     land_files(read_table(spark, folder, EXTRACT_FILES), landing)
     return landing
 

@@ -11,11 +11,14 @@ from lotstar.functions.text import labels_where
 from lotstar.operators import constraints
 from lotstar.operators.cleansing import clean_extract
 from lotstar.operators.dedup import first_by
+from lotstar.operators.joins import lookup
 from lotstar.operators.name_rules import NameRules
+from lotstar.operators.reshape import with_fenced_column
 from lotstar.plans.preview import report_rows
-from lotstar.schema import EXTRACT_COLUMNS, FILE_LOG, GRAIN, MEASURES, STAGED_CLEAN, STAGED_RAW, Table
+from lotstar.schema import EXTRACT_COLUMNS, FILE_LOG, GRAIN, LOADED_FILES, MEASURES, STAGED_CLEAN, STAGED_RAW, Table
 from lotstar.sources import csv_files
-from lotstar.sources.warehouse import Load, Warehouse
+from lotstar.sources.landing import read_deliveries
+from lotstar.sources.warehouse import Load, Warehouse, conform
 
 # Among the rows of one grain: first settle the plant, then take the smallest measures.
 SURVIVOR_ORDER = ("city", "country", *MEASURES)
@@ -43,6 +46,11 @@ def stage_records(load: Load, parsed: DataFrame) -> DataFrame:
     return records
 
 
+def not_logged(load: Load, rows: DataFrame) -> DataFrame:
+    """The rows whose `file_id` the file log does not know yet."""
+    return lookup(rows, load.read(FILE_LOG).select("file_id"), ["file_id"], "left_anti")
+
+
 def survivors(cleaned: DataFrame, staging: Table) -> DataFrame:
     """One clean row per key of the staging table, and the over-long rows with their `too_long` columns.
 
@@ -59,6 +67,13 @@ def survivors(cleaned: DataFrame, staging: Table) -> DataFrame:
     return first_by(flagged, [*staging.primary_key, "_own_group"], order, count_as="copies").drop("_own_group")
 
 
+def over_long_rows(raw: DataFrame, rules: NameRules) -> DataFrame:
+    """What staging would quarantine. Rows that fit are dropped before anything is shuffled."""
+    cleaned = clean_extract(raw.select(*EXTRACT_COLUMNS), rules)
+    flagged = with_fenced_column(cleaned, "_is_too_long", " OR ".join(constraints.too_long(STAGING).values()))
+    return conform(survivors(flagged.where("_is_too_long").drop("_is_too_long"), STAGING), QUARANTINE)
+
+
 def stage_rows(load: Load, cleaned: DataFrame, staging: Table = STAGING) -> DataFrame:
     """Replace a staging table by one clean row per key, and add over-long rows to its quarantine."""
     load.truncate(staging)
@@ -77,10 +92,10 @@ def stage_extract(
 def load_csv_folder(warehouse: Warehouse, folder: str) -> DataFrame:
     """Replace raw staging by the records of a folder's good CSV files. The file log says why others were refused."""
     load = warehouse.begin()
-    load.truncate(STAGED_RAW, FILE_LOG)
-    records = stage_records(load, csv_files.read_folder(warehouse.spark, folder, EXTRACT_COLUMNS))
+    load.truncate(STAGED_RAW, FILE_LOG, LOADED_FILES)
+    records = stage_records(load, read_deliveries(warehouse.spark, folder, EXTRACT_COLUMNS))
     load.publish()
-    report_rows(STAGED_RAW.name, records)
+    report_rows(STAGED_RAW.name, records.count(), records)
     return records
 
 

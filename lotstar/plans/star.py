@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,31 +25,62 @@ from lotstar.schema import (
     Table,
 )
 from lotstar.session import map_concurrently
-from lotstar.sources import csv_files
+from lotstar.sources.landing import read_deliveries
 from lotstar.sources.warehouse import Load, Release, Warehouse
 
 
-def insert_members(load: Load, staged: DataFrame, dimensions: Sequence[Table] = DIMENSIONS) -> None:
-    """Add the members that the staged rows need and the dimensions lack."""
+def insert_members(
+    load: Load, staged: DataFrame, dimensions: Sequence[Table] = DIMENSIONS, priority: Sequence[str] = ()
+) -> None:
+    """Add the members that the staged rows need and the dimensions lack. Rows first in `priority` describe them."""
 
     def insert(dimension: Table) -> None:
-        load.append(dimension, new_members(staged, dimension, load.read(dimension)))
+        load.touch(staged, dimension)
+        highest = load.highest_id(dimension) if dimension.has_surrogate_key else 0
+        load.append(dimension, new_members(staged, dimension, load.touched(dimension), highest, priority))
 
     map_concurrently(load.spark, insert, dimensions)
 
 
-def insert_facts(load: Load, staged: DataFrame) -> None:
-    """Add the facts of the staged rows that are not stored. Their members must have been inserted."""
-    dimensions = {dimension: load.read(dimension) for dimension in (PLANTS, PRODUCTS, BATCHES)}
-    load.append(FACTS, new_facts(staged, dimensions, load.read(FACTS)))
+def insert_facts(load: Load, staged: DataFrame, traced: Table = FACTS) -> None:
+    """Add the facts of the staged rows that are not stored. Their members must have been inserted.
+
+    A `traced` table has further columns that tell where a row came from. They decide which row wins, and are written
+    into the same files, which both tables then list.
+    """
+    load.touch(staged, BATCHES, FACTS)
+    dimensions = {dimension: load.touched(dimension) for dimension in (PLANTS, PRODUCTS, BATCHES)}
+    origin = [column for column in traced.columns if column not in FACTS.columns]
+    load.append(traced, new_facts(staged, dimensions, load.touched(FACTS), origin))
+    if traced is not FACTS:
+        load.attach(FACTS, load.paths(traced, added_by=load.name))
 
 
 def verify_load(load: Load, tables: Sequence[Table] = STAR) -> None:
-    """Raise `ConstraintViolation` if the rows that a load added break a constraint, alone or with stored rows."""
+    """Raise `ConstraintViolation` if the rows that a load added break a constraint, alone or with stored rows.
+
+    Only the months that the load touches are read, unless it looks as if something were wrong.
+    """
 
     def verify(table: Table) -> None:
-        parents = {parent: load.read(parent) for parent in table.parents}
-        constraints.enforce(constraints.violations(load.added(table), table, parents, load.kept(table)))
+        added = load.added(table)
+
+        def rivals(key: tuple[str, ...]) -> DataFrame | None:
+            if table.month_from is None or table.month_from in key:
+                return load.kept(table)
+            if load.generation == load.number or not load.before.has(table):
+                return None
+            reused_ids = added.where(F.col(table.id_column) <= load.before.highest_id(table))
+            return load.before.read(table) if reused_ids.count() else None
+
+        def check(read: Callable[[Table], DataFrame]) -> None:
+            parents = {parent: read(parent) for parent in table.parents}
+            constraints.enforce(constraints.violations(added, table, parents, rivals))
+
+        try:
+            check(load.touched)
+        except constraints.ConstraintViolation:
+            check(load.read)
 
     map_concurrently(load.spark, verify, tables)
 
@@ -73,7 +104,7 @@ def refresh_from_csv(warehouse: Warehouse, folder: str, rules: NameRules, *, str
     """Rebuild staging and the star from a folder of CSV files. No table of an earlier run survives."""
     load = warehouse.begin()
     load.drop_all()
-    raw = stage_records(load, csv_files.read_folder(warehouse.spark, folder, EXTRACT_COLUMNS))
+    raw = stage_records(load, read_deliveries(warehouse.spark, folder, EXTRACT_COLUMNS))
     return _load_and_publish(load, raw, rules, strict)
 
 
@@ -89,13 +120,14 @@ def load_dimension(warehouse: Warehouse, dimension: Table, raw: DataFrame, rules
     load = warehouse.begin()
     staged = stage_rows(load, offered_rows(raw, dimension, rules), staging)
     insert_members(load, staged, [dimension])
+    verify_load(load, [dimension])
     load.publish()
     return load
 
 
-def describe_facts(facts: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
-    """Loaded facts with the columns of their members, and `date_id` in the type that staging has it in."""
-    return with_members(facts, dimensions).withColumn("date_id", F.expr("int(date_id)"))
+def describe_facts(facts: DataFrame, dimensions: Mapping[Table, DataFrame], date_type: str = "int") -> DataFrame:
+    """Loaded facts with the columns of their members, and `date_id` by default in the type that staging has it in."""
+    return with_members(facts, dimensions).withColumn("date_id", F.col("date_id").cast(date_type))
 
 
 def flag_added(before: Release, after: Release, table: Table, flag: str = "inserted") -> DataFrame:
@@ -104,12 +136,12 @@ def flag_added(before: Release, after: Release, table: Table, flag: str = "inser
     return before.read(table).selectExpr("*", f"false AS {flag}").union(added.selectExpr("*", "true"))
 
 
-def describe_inserted_facts(before: Release, after: Release) -> DataFrame:
+def describe_inserted_facts(before: Release, after: Release, facts: Table = FACTS, date_type: str = "int") -> DataFrame:
     """The facts inserted between two releases, with their natural keys and which of their members are new too."""
     flags = {BATCHES: "new_batch", PLANTS: "new_plant", PRODUCTS: "new_product"}
     members = {dimension: flag_added(before, after, dimension, flag) for dimension, flag in flags.items()}
-    inserted = describe_facts(after.added_since(before, FACTS), members)
-    return inserted.select(*FACT_NATURAL_KEY, *SURROGATE_IDS, *flags.values(), *MEASURES)
+    inserted = describe_facts(after.added_since(before, facts), members, date_type)
+    return inserted.select(*FACT_NATURAL_KEY, *SURROGATE_IDS, *flags.values(), *facts.attributes)
 
 
 def _load_and_publish(load: Load, raw: DataFrame, rules: NameRules, strict: bool) -> Load:

@@ -18,6 +18,7 @@ class Table:
     Parquet enforces no keys or lengths, so they are declared here and `operators.constraints` checks them.
     `parents` are the tables whose primary keys this table holds as foreign keys.
     A `smart_key` is a primary key computed from the natural key rather than handed out.
+    A table that grows is stored by the month in its key column `month_from` (see `sources.months`).
     """
 
     name: str
@@ -26,6 +27,7 @@ class Table:
     natural_key: tuple[str, ...] = ()
     parents: tuple[Table, ...] = ()
     smart_key: bool = False
+    month_from: str | None = None
 
     @classmethod
     def like(cls, name: str, rows: DataFrame) -> Table:
@@ -53,6 +55,10 @@ class Table:
         (column,) = self.primary_key
         return column
 
+    @property
+    def has_surrogate_key(self) -> bool:
+        return bool(self.natural_key) and not self.smart_key
+
     @property
     def attributes(self) -> tuple[str, ...]:
         """The columns that are part of no key."""
@@ -132,11 +138,18 @@ BATCHES = Table(
     {"batch_id": "bigint", **_text(["batch_number", "shift", "line_number"])},
     primary_key=("batch_id",),
     natural_key=("batch_number",),
+    month_from="batch_number",
 )
 DIMENSIONS = (BATCHES, PLANTS, PRODUCTS, DATES)
 FACT_KEY = tuple(dimension.id_column for dimension in DIMENSIONS)
 SURROGATE_IDS = tuple(dimension.id_column for dimension in DIMENSIONS if not dimension.smart_key)
-FACTS = Table("dw_fact", {**dict.fromkeys(FACT_KEY, "bigint"), **MEASURE_TYPES}, FACT_KEY, parents=DIMENSIONS)
+FACTS = Table(
+    "dw_fact",
+    {**dict.fromkeys(FACT_KEY, "bigint"), **MEASURE_TYPES},
+    primary_key=FACT_KEY,
+    parents=DIMENSIONS,
+    month_from="date_id",
+)
 STAR = (*DIMENSIONS, FACTS)
 
 # What arrives.
@@ -171,11 +184,11 @@ PLANT_RULES = Table(
 # Staging.
 
 STAGED_RAW = Table("stg_raw", {"file_id": "bigint", **_ALL_TEXT})
+_DELIVERY = {"file_id": "bigint", "file_name": "string", "received_at": "timestamp_ntz"}
 FILE_LOG = Table(
-    "stg_files",
-    {"file_id": "bigint", "file_name": "string", "status": "string", "reason": "string", "records": "bigint"},
-    primary_key=("file_id",),
+    "stg_files", {**_DELIVERY, "status": "string", "reason": "string", "records": "bigint"}, primary_key=("file_id",)
 )
+LOADED_FILES = Table("stg_files_loaded", {"file_id": "bigint", "received_at": "timestamp_ntz"}, primary_key=("file_id",))
 STAGED_CLEAN = Table(
     "stg_clean", {"production_date": "date", "date_id": "int", **TEXT_TYPES, **MEASURE_TYPES}, primary_key=GRAIN
 )

@@ -9,18 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotstar.operators.joins import lookup
 from lotstar.operators.reshape import union_all
 from lotstar.operators.sizing import estimated_bytes
+from lotstar.sources.folders import Folder
 from lotstar.sources.scratch import materialize
 
 # Files up to this size are parsed whole, without a shuffle. Larger ones are split between tasks.
 WHOLE_FILE_BYTES = 32 * 2**20
-# Written files hold at most this many records, which keeps an extract's files below that size.
-RECORDS_PER_FILE = 100_000
+# What a delivered file is known by.
+IDENTITY = ("file_id", "file_name", "received_at")
 # Tells records from verdicts in the result of `parse_files`.
 IS_RECORD = "status IS NULL"
 
@@ -29,25 +31,28 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"\r\n]*+)'
 _RECORD = r'(?!\z)((?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?+)*+)(?:\r?\n|\z)'
 _BAD_ENCODING = "'bad UTF-8'"
 _BROKEN_QUOTING = "'broken quoting'"
+# Of several faults of a file, the first in the alphabet is reported. This one precedes all others.
+_COMPRESSED = "'a compressed file'"
 
-# A landed file carries its id in its own or its folder's name; any other file is known by its path.
+# Spark unpacks files with these endings only when it reads them by line, so they are refused whatever their size.
+_IS_COMPRESSED = r"_metadata.file_name RLIKE r'(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z'"
+# A file that is delivered anew under the same name is another file.
 _FILE_IDENTITY = (
-    r"coalesce(try_cast(regexp_extract(_metadata.file_path, r'/file_id=(-?\d+)[./][^/]*\z') AS bigint),"
-    " xxhash64(_metadata.file_path)) AS file_id",
+    "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS file_id",
     "_metadata.file_path AS file_name",
+    "cast(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
 )
 
 
 def parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Parse rows of `file_id`, `file_name` and `content`, skipping each header unread.
+    """Parse rows of the `IDENTITY` columns and `content`, skipping each header unread.
 
     The result has two kinds of rows, so that one pass serves both. Each file has a verdict: its `status` (missing,
     empty, bad or good), the `reason` if bad and the number of `records` if good. Each record of a good file has a
     null status and its fields in `columns`, by position.
     """
     entries = with_verdicts(files, len(columns)).selectExpr(
-        "file_id",
-        "file_name",
+        *IDENTITY,
         "struct(status, reason, records) AS verdict",
         "explode(array(string(NULL)) || if(status = 'good', record_texts, array())) AS record",
     )
@@ -56,53 +61,94 @@ def parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def with_verdicts(files: DataFrame, width: int) -> DataFrame:
     """Add the verdict on each `content`, and its `record_texts`."""
-    body = r"if(instr(content, '\n') = 0, '', substr(content, instr(content, '\n') + 1))"
-    first_fault = f"array_min(transform(record_texts, record -> {_fault('record', width)}))"
+    body = r"string(substring(binary(content), octet_length(substring_index(content, '\n', 1)) + 2))"
+    first_fault = f"""CASE
+        WHEN {_is_gzip("content")} THEN {_COMPRESSED}
+        WHEN NOT is_valid_utf8({body}) THEN {_BAD_ENCODING}
+        ELSE array_min(transform(record_texts, record -> {_fault("record", width)})) END"""
     status = """CASE
         WHEN content IS NULL THEN 'missing'
         WHEN content = '' THEN 'empty'
         ELSE nvl2(reason, 'bad', 'good') END"""
     return (
         files.selectExpr("*", f"regexp_extract_all({body}, r'{_RECORD}') AS record_texts")
-        .selectExpr("*", f"if(NOT is_valid_utf8({body}), {_BAD_ENCODING}, {first_fault}) AS reason")
+        .selectExpr("*", f"{first_fault} AS reason")
         .selectExpr("*", f"{status} AS status")
         .selectExpr("*", "if(status = 'good', bigint(size(record_texts)), NULL) AS records")
     )
 
 
 def read_folder(
-    spark: SparkSession, folder: str, columns: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    columns: Sequence[str],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    only: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Parse every non-empty, uncompressed UTF-8 file below a folder, with the result of `parse_files`."""
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    total_bytes = estimated_bytes(listed)
+    """Give every file below a folder its verdict and parse the good ones, with the result of `parse_files`.
+
+    A verdict does not depend on whether the file is parsed whole or split. With `only`, no other paths are opened.
+    """
+    everything = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    is_chosen = F.lit(True) if only is None else F.col("_metadata.file_path").isin(list(only))
+    is_plain = is_chosen & ~F.expr(_IS_COMPRESSED)
+    is_large = F.expr(f"_metadata.file_size > {whole_file_bytes}")
+    total_bytes = estimated_bytes(everything)
     # Spark would start a task for every few dozen tiny files, and each task would write a tiny table file.
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // WHOLE_FILE_BYTES)
-    small = listed.where(f"length <= {whole_file_bytes}").selectExpr(*_FILE_IDENTITY, "string(content) AS content")
-    parsed = parse_files(small.coalesce(tasks), columns)
-    if total_bytes <= whole_file_bytes or listed.where(f"length > {whole_file_bytes}").coalesce(tasks).count() == 0:
-        return parsed
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return parsed.unionByName(_parse_split_files(lines.where(f"_metadata.file_size > {whole_file_bytes}"), columns))
+
+    small = everything.where(is_plain & ~is_large).selectExpr(*_FILE_IDENTITY, "string(content) AS content")
+    parts = [parse_files(small.coalesce(tasks), columns), _unopened_files(everything, folder).coalesce(tasks)]
+    if total_bytes > whole_file_bytes and everything.where(is_plain & is_large).coalesce(tasks).count():
+        lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        parts.append(_parse_split_files(lines.where(is_plain & is_large), columns))
+    return union_all(parts)
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files that arrive below a folder, as a stream of `file_id`, `file_name` and whole `content`."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    arriving = reader.text(folder, wholetext=True, recursiveFileLookup=True)
-    return arriving.selectExpr(*_FILE_IDENTITY, "value AS content")
+    """The `path` of each file that arrives below a folder, as a stream. No file is opened."""
+    fields = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(fields).option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("recursiveFileLookup", True).load(folder).selectExpr("_metadata.file_path AS path")
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write a new folder of CSV files, each with a header.
+def write_csv(rows: DataFrame, folder: str) -> int:
+    """Write a new folder of CSV files, each with a header, and return the number of records.
 
     By default Spark would trim the values and escape quotes with a backslash. Here padding survives, a null is an
     empty field and the empty string is a quoted one.
     """
-    writer = rows.write.option("maxRecordsPerFile", RECORDS_PER_FILE)
-    writer.csv(
+    written = Observation()
+    rows.observe(written, F.count("*").alias("records")).write.csv(
         folder, header=True, escape='"', lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+    return written.get.get("records", 0)
+
+
+def glance(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """Written files through Spark's lenient reader, which can stop after a few records. For previews only."""
+    fields = ", ".join(f"{column} string" for column in columns)
+    return spark.read.csv(folder, fields, header=True, escape='"', multiLine=True)
+
+
+def _unopened_files(listed: DataFrame, folder: str) -> DataFrame:
+    """Verdicts on the files that are compressed, or that no scan returns because they are empty or have a hidden name."""
+    spark = listed.sparkSession
+
+    def named(paths: list[str], status: str, reason: str) -> DataFrame:
+        names = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+        names = names.selectExpr("regexp_replace(path, '^file:///', 'file:/') AS file_name")
+        return names.selectExpr("xxhash64(file_name) AS file_id", "*", f"'{status}' AS status", f"{reason} AS reason")
+
+    scanned = listed.selectExpr("_metadata.file_path AS file_name")
+    empty = named(listed.inputFiles(), "empty", "string(NULL)").join(scanned, "file_name", "left_anti")
+    hidden = named(Folder(spark, folder).hidden_files(), "bad", "'a name that hides it from Spark'")
+    compressed = listed.where(_IS_COMPRESSED).selectExpr(*_FILE_IDENTITY, "'bad' AS status", f"{_COMPRESSED} AS reason")
+    return union_all([compressed, empty, hidden])
+
+
+def _is_gzip(text: str) -> str:
+    return f"startswith(binary({text}), X'1F8B')"
 
 
 def _fault(record: str, width: int) -> str:
@@ -126,8 +172,7 @@ def _with_fields(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     fields = {column: f"get(fields, {position})" for position, column in enumerate(columns)}
     return split.selectExpr(
-        "file_id",
-        "file_name",
+        *IDENTITY,
         *(f"if(record IS NULL, verdict.{name}, NULL) AS {name}" for name in ("status", "reason", "records")),
         *(f"if(has_quotes OR {field} != '', {field}, NULL) AS {column}" for column, field in fields.items()),
     )
@@ -143,25 +188,26 @@ def _parse_split_files(text: DataFrame, columns: Sequence[str]) -> DataFrame:
     shared = lines.where("starts_quoted OR ends_quoted")
     closed_line = """(if(starts_quoted, '"', '') || line || if(ends_quoted, '"', ''))"""
     well_quoted = f"every({_is_well_quoted(closed_line)}) AND count_if(starts_quoted) = count_if(ends_quoted)"
-    misquoted = materialize(shared.groupBy("file_id").agg(F.expr(f"{well_quoted} AS ok")).where("NOT ok").drop("ok"))
+    file_fault = f"CASE WHEN NOT every(is_valid_utf8(line)) THEN {_BAD_ENCODING} WHEN NOT ({well_quoted}) THEN {_BROKEN_QUOTING} END"
+    misquoted = materialize(shared.groupBy("file_id").agg(F.expr(f"{file_fault} AS fault")).where("fault IS NOT NULL"))
     rejoined = (
-        lookup(shared, misquoted, ["file_id"], "left_anti")
-        .groupBy("file_id", "file_name", "stretch")
+        lookup(shared, misquoted.drop("fault"), ["file_id"], "left_anti")
+        .groupBy(*IDENTITY, "stretch")
         .agg(F.expr(r"array_join(sort_array(collect_list(struct(block, place, line))).line, '\n') AS record"))
     )
-    alone = lines.where("NOT (starts_quoted OR ends_quoted)").selectExpr("file_id", "file_name", "line AS record")
-    records = alone.unionByName(materialize(rejoined.drop("stretch")))
+    alone = lines.where("NOT (starts_quoted OR ends_quoted)").selectExpr(*IDENTITY, "line AS record", "is_gzip")
+    records = union_all([alone, materialize(rejoined.drop("stretch"))])
 
     fault = f"if(is_valid_utf8(record), {_fault('record', len(columns))}, {_BAD_ENCODING})"
-    faults = records.selectExpr("*", f"if(record IS NULL, NULL, {fault}) AS fault")
+    faults = records.selectExpr("*", f"CASE WHEN is_gzip THEN {_COMPRESSED} WHEN record IS NOT NULL THEN {fault} END AS fault")
     verdict = (
         "struct(nvl2(min(fault), 'bad', 'good') AS status, min(fault) AS reason,"
         " nvl2(min(fault), NULL, count(record)) AS records)"
     )
     verdicts = materialize(
-        union_all([faults, misquoted.selectExpr("file_id", f"{_BROKEN_QUOTING} AS fault")])
+        union_all([faults, misquoted])
         .groupBy("file_id")
-        .agg(F.expr("min(file_name) AS file_name"), F.expr(f"{verdict} AS verdict"))
+        .agg(*(F.min(column).alias(column) for column in IDENTITY[1:]), F.expr(f"{verdict} AS verdict"))
     )
     bad_files = verdicts.where("verdict.status = 'bad'").select("file_id")
     good_records = lookup(records.where("record IS NOT NULL"), bad_files, ["file_id"], "left_anti")
@@ -173,28 +219,38 @@ def _lines_with_quote_state(text: DataFrame) -> DataFrame:
 
     A line with an odd number of quotes flips that state. Flips are counted within each block, and the blocks'
     totals carry the count through the file. `stretch` numbers the runs of lines from one flip to the next.
+
+    A carriage return belongs to the line end only before a line feed. The last line lacks one if the lines, with a line
+    feed each, are one byte more than the file, apart from the three bytes of a byte-order mark that the reader drops.
     """
-    placed = text.selectExpr(
-        *_FILE_IDENTITY, "_metadata.file_block_start AS block", "monotonically_increasing_id() AS place", "value"
-    )
+    position = ["_metadata.file_size", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS place"]
     in_block = "OVER (PARTITION BY file_id, block ORDER BY place ROWS UNBOUNDED PRECEDING)"
     counted = materialize(
-        placed.selectExpr("*", f"if(block = 0 AND count(*) {in_block} = 1, NULL, value) AS text")
+        text.selectExpr(*_FILE_IDENTITY, *position, "value", "octet_length(value) + 1 AS bytes")
+        .selectExpr("*", f"if(block = 0 AND count(*) {in_block} = 1, NULL, value) AS text")
+        .selectExpr("*", f"text IS NULL AND {_is_gzip('value')} AS is_gzip")
         .selectExpr("* EXCEPT (value)", """nvl(octet_length(text) - octet_length(replace(text, '"')), 0) & 1 AS flip""")
         .selectExpr("*", f"sum(flip) {in_block} - flip AS flips_in_block")
     )
+    in_file = "OVER (PARTITION BY file_id)"
     blocks = (
-        counted.groupBy("file_id", "block")
-        .agg(F.expr("sum(flip) AS flips"))
-        .selectExpr("file_id", "block", "sum(flips) OVER (PARTITION BY file_id ORDER BY block) - flips AS flips_before")
+        counted.groupBy("file_id", "file_size", "block")
+        .agg(F.sum("flip").alias("flips"), F.sum("bytes").alias("bytes"), F.max("place").alias("place"))
+        .selectExpr(
+            "file_id",
+            "block",
+            "sum(flips) OVER (PARTITION BY file_id ORDER BY block) - flips AS flips_before",
+            f"if(block = max(block) {in_file} AND pmod(sum(bytes) {in_file} - file_size, 3) = 1, place, -1) AS unended",
+        )
     )
+    has_return = r"NOT ends_quoted AND place != unended AND endswith(text, '\r')"
     return lookup(counted, materialize(blocks), ["file_id", "block"]).selectExpr(
-        "file_id",
-        "file_name",
+        *IDENTITY,
         "block",
         "place",
+        "is_gzip",
         "(flips_before + flips_in_block) div 2 AS stretch",
         "(flips_before + flips_in_block) & 1 = 1 AS starts_quoted",
         "starts_quoted != (flip = 1) AS ends_quoted",
-        r"if(NOT ends_quoted AND endswith(text, '\r'), left(text, length(text) - 1), text) AS line",
+        f"if({has_return}, string(substring(binary(text), 1, octet_length(text) - 1)), text) AS line",
     )

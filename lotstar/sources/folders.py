@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+_HIDDEN_NAMES = ("[_.]*", "*._COPYING_")
+_MARKERS = ("/_SUCCESS", ".crc")
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system, which need not exist yet."""
@@ -30,6 +34,15 @@ class Folder:
         """The names of the entries that match a glob pattern, in order."""
         return [match.getPath().getName() for match in self._files.globStatus(self._child(pattern)) or ()]
 
+    def hidden_files(self) -> list[str]:
+        """The paths of the files below this folder that Spark's readers pass over, except for the markers of writers."""
+        found, level = set(), ""
+        while self.count(f"{level}*"):
+            for pattern in _HIDDEN_NAMES:
+                found.update(self._files_in(self._files.globStatus(self._child(level + pattern)) or ()))
+            level += "*/"
+        return sorted(path for path in found if not path.endswith(_MARKERS))
+
     def last(self, pattern: str) -> str | None:
         """The name of the matching entry that sorts last."""
         matches = self._files.globStatus(self._child(pattern))
@@ -62,6 +75,13 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._child(name), target):
             raise FileExistsError(self / new_name)
 
+    def _files_in(self, entries) -> Iterator[str]:
+        for entry in entries:
+            path = entry.getPath()
+            if path.getName().startswith("_") and "=" in path.getName():
+                continue
+            yield from self._files_in(self._files.listStatus(path)) if entry.isDirectory() else [path.toUri().toString()]
+
     def _child(self, name: str):
         return self._to_path(self / name)
 

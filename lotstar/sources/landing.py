@@ -1,54 +1,61 @@
-"""Landing deliveries that arrived as rows of a table, so that they can be loaded like any folder of files."""
+"""Landing deliveries that arrived as rows of a table, so that they can be loaded like any folder of files.
+
+A landing folder has two parts, however many the deliveries: the files, and a table of what was delivered as which file.
+"""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from pathlib import Path
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from lotstar.operators.sizing import spread
+from lotstar.operators.joins import lookup
+from lotstar.operators.reshape import union_all
+from lotstar.session import shuffle_partitions
+from lotstar.sources import csv_files
 from lotstar.sources.folders import Folder
 
+_FILES = "files"
+_DELIVERIES = "deliveries.parquet"
+_DELIVERY_COLUMNS = "file_id bigint, file_name string, received_at timestamp_ntz, status string, task int, turn int"
+# Spark names a file after the task that wrote it and the number of files which that task wrote before.
+_PLACE_IN_NAME = (r"int(regexp_extract(file_name, r'/part-(\d+)-[^/]*\z'))", r"int(regexp_extract(file_name, r'c(\d+)\.txt\z'))")
 
-def land_files(files: DataFrame, folder: str) -> None:
-    """Have the executors write each non-empty `content` below a new folder, under a name that holds its `file_id`."""
-    contents = files.where("content != ''").select("file_id", "content")
-    target = Folder(files.sparkSession, folder).path
-    if target.startswith("file:"):
-        write_to_mount(contents, target.removeprefix("file:"))
-    else:
-        write_through_spark(contents, target)
-
-
-def write_to_mount(contents: DataFrame, folder: str) -> None:
-    """On a mounted file system Hadoop starts several processes per file, so tasks write the files themselves.
-
-    A file appears under its name only when complete, and a retried task just writes the same files again.
-    """
-    Path(folder).mkdir(parents=True)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-                draft = Path(folder, f"_draft-{uuid.uuid4().hex}")
-                draft.write_bytes(content.as_buffer())
-                draft.replace(draft.with_name(f"file_id={file_id}.csv"))
-            yield batch.select(["file_id"])
-
-    contents.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
-
-
-def write_through_spark(contents: DataFrame, folder: str) -> None:
-    """Write with Spark's text writer, which reaches any file system, into one subfolder per file.
+def land_files(files: DataFrame, folder: str) -> None:
+    """Have the executors write each non-empty `content` as a file below a new folder, on any file system.
 
-    It ends every file with a line feed, so a final one is taken off first. A final bare carriage return is doubled,
-    or it would become part of that line end.
+    Spark's text writer ends every file with a line feed, so a final one is taken off first. A final bare carriage
+    return is doubled, or it would become part of that line end.
     """
+    target = Folder(files.sparkSession, folder)
     content = (
         r"CASE right(content, 1) WHEN '\n' THEN left(content, length(content) - 1)"
-        r" WHEN '\r' THEN content || '\r' ELSE content END"
+        r" WHEN '\r' THEN content || '\r' ELSE content END AS content"
     )
-    spread(contents).selectExpr("file_id", content).write.partitionBy("file_id").text(folder)
+
+    def dealt(*columns: str) -> DataFrame:
+        """The same deliveries go to each task, in the same order, whatever their columns."""
+        rows = files.where("content != ''").selectExpr(*csv_files.IDENTITY, "xxhash64(content) AS content_hash", *columns)
+        tasks = rows.repartition(shuffle_partitions(files.sparkSession), "file_id")
+        return tasks.sortWithinPartitions(*csv_files.IDENTITY, "content_hash").drop("content_hash")
+
+    dealt(content).select("content").write.option("maxRecordsPerFile", 1).text(target / _FILES, compression="none")
+    turn = f"int(monotonically_increasing_id() % {2**33}) AS turn"
+    landed = dealt().selectExpr("*", "spark_partition_id() AS task", turn)
+    status = "nvl2(content, 'empty', 'missing') AS status"
+    without_content = files.where("nvl(content, '') = ''").selectExpr(*csv_files.IDENTITY, status)
+    union_all([landed, without_content]).write.parquet(target / _DELIVERIES)
+
+
+def read_deliveries(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """`csv_files.read_folder` for any folder. The files of a landing folder keep the identity that they came with."""
+    source = Folder(spark, folder)
+    if not source.has(_DELIVERIES):
+        return csv_files.read_folder(spark, folder, columns)
+    deliveries = spark.read.schema(_DELIVERY_COLUMNS).parquet(source / _DELIVERIES)
+    task, turn = _PLACE_IN_NAME
+    parsed = csv_files.read_folder(spark, source / _FILES, columns).where("status IS DISTINCT FROM 'empty'")
+    parsed = parsed.selectExpr(f"* EXCEPT ({', '.join(csv_files.IDENTITY)})", f"{task} AS task", f"{turn} AS turn")
+    named = lookup(parsed, deliveries.drop("status"), ["task", "turn"], "left")
+    return union_all([named, deliveries.where("status IS NOT NULL")]).select(*csv_files.IDENTITY, *parsed.columns[:-2])

@@ -8,13 +8,16 @@ and replacing a table deletes nothing that a running report may still be reading
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotstar.schema import Table
 from lotstar.sources.folders import Folder
+from lotstar.sources.months import MONTH, in_months, month_of_path, month_of_row, months_of
 
 
 class ConcurrentLoadError(RuntimeError):
@@ -37,13 +40,16 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._newest_seen = 0
 
     def current(self) -> Release:
-        """The tables as last published."""
-        newest = self.folder.last("_releases/*.json")
-        if newest is None:
+        """The tables as last published. Releases are listed once; after that it is enough to look for the next."""
+        number = self._newest_seen or int((self.folder.last("_releases/*.json") or "0").removesuffix(".json"))
+        while self.folder.has(_release_file(number + 1)):
+            number += 1
+        self._newest_seen = number
+        if number == 0:
             return Release(self, 0, tables={}, artifacts={}, loads=[])
-        number = int(newest.removesuffix(".json"))
         return Release(self, number, **json.loads(self.folder.read_text(_release_file(number))))
 
     def read(self, table: Table) -> DataFrame:
@@ -59,28 +65,42 @@ class Release:
 
     Besides its tables it has `artifacts`, the folders of exports and fitted models by name, and `loads`, the names
     of the loads that led here. Each table has its `columns` and its `parts`: paths, with the load that wrote each.
+    `generation` is the number of the last release that started from nothing.
     """
 
-    def __init__(self, warehouse: Warehouse, number: int, tables: dict, artifacts: dict[str, str], loads: list[str]):
+    def __init__(
+        self, warehouse: Warehouse, number: int, tables: dict, artifacts: dict, loads: list[str], generation: int = 0
+    ):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.number = number
         self.artifacts = artifacts
         self.loads = loads
+        self.generation = generation
         self._tables = tables
 
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
     def tables(self) -> list[Table]:
-        return [Table(name, entry["columns"]) for name, entry in self._tables.items()]
+        return [Table(name, kept["columns"], month_from=kept.get("month_from")) for name, kept in self._tables.items()]
 
     def paths(self, table: Table, added_by: str = "") -> list[str]:
         return [path for path, load in self._parts(table).items() if load.startswith(added_by)]
 
-    def read(self, table: Table, added_by: str = "") -> DataFrame:
-        """A table's rows, or those written by loads whose names start so. A table never written is empty."""
-        return read_parquet(self.spark, table, self.paths(table, added_by))
+    def read(self, table: Table, added_by: str = "", months: Collection[int] | None = None) -> DataFrame:
+        """A table's rows, or those written by loads whose names start so, or those of some months.
+
+        A table never written is empty.
+        """
+        return self._read(table, self.paths(table, added_by), months)
+
+    def highest_id(self, dimension: Table) -> int:
+        """No member has a higher id. Loads carry it forward, so only data attached from elsewhere is searched for it."""
+        entry = self._tables.get(dimension.name, {"highest_id": 0})
+        if "highest_id" not in entry:
+            entry["highest_id"] = _highest_id(self.read(dimension), dimension)
+        return entry["highest_id"]
 
     def added_since(self, earlier: Release, table: Table) -> DataFrame:
         """The rows written to a table after an earlier release."""
@@ -96,22 +116,30 @@ class Release:
         """Point lasting views in a catalog namespace at this release, for tools that find tables by name."""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
         for table in self.tables():
-            scans = [f"SELECT {', '.join(table.columns)} FROM parquet.`{path}`" for path in self.paths(table)]
+            scans = [f"SELECT {', '.join(table.columns)} FROM parquet.`{paths}`" for paths in _globs(self.paths(table))]
             rows = " UNION ALL ".join(scans) or _no_rows(table)
             self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{table.name} AS {rows}")
 
     def _parts(self, table: Table) -> dict[str, str]:
         return self._tables[table.name]["parts"] if self.has(table) else {}
 
+    def _read(self, table: Table, paths: Sequence[str], months: Collection[int] | None) -> DataFrame:
+        if months is None:
+            return read_parquet(self.spark, table, paths)
+        rows = read_parquet(self.spark, table, [path for path in paths if month_of_path(path) in months])
+        mixed = [path for path in paths if month_of_path(path) is None]
+        return rows.union(in_months(read_parquet(self.spark, table, mixed), table, months)) if mixed else rows
+
 
 class Load(Release):
     """The next release, in the making. It reads its own changes; nobody else does until it is published."""
 
     def __init__(self, before: Release, name: str):
-        tables, artifacts = dict(before._tables), dict(before.artifacts)
-        super().__init__(before.warehouse, before.number + 1, tables, artifacts, [*before.loads, name])
+        tables, artifacts, loads = dict(before._tables), dict(before.artifacts), [*before.loads, name]
+        super().__init__(before.warehouse, before.number + 1, tables, artifacts, loads, before.generation)
         self.before = before
         self.name = name
+        self._touched: dict[Table, set[int]] = {}
 
     def was_published(self) -> bool:
         """Whether a load of this name is part of the warehouse already."""
@@ -121,25 +149,36 @@ class Load(Release):
         """The rows that this load wrote to a table."""
         return self.added_since(self.before, table)
 
+    def touch(self, rows: DataFrame, *tables: Table) -> None:
+        """Say which rows this load brings to some tables. Only the first call for a table counts."""
+        if unknown := [table for table in tables if table.month_from and table not in self._touched]:
+            self._touched.update(months_of(rows, *unknown))
+
+    def touched(self, table: Table) -> DataFrame:
+        """The rows of a table in the months that this load touches; all of them if that is not known."""
+        return self.read(table, months=self._touched.get(table))
+
     def kept(self, table: Table) -> DataFrame:
-        """The rows of a table that earlier loads wrote."""
+        """The rows that earlier loads wrote to a table, in the months to which this one has added."""
         earlier = set(self.before.paths(table))
-        return read_parquet(self.spark, table, [path for path in self.paths(table) if path in earlier])
+        months = {month_of_path(path) for path in self.paths(table) if path not in earlier}
+        paths = [path for path in self.paths(table) if path in earlier]
+        return self._read(table, paths, months if table.month_from and None not in months else None)
 
     def drop_all(self) -> None:
-        """Start from nothing: forget every table, artifact and earlier load."""
+        """Start from nothing: forget every table, artifact and earlier load, and how far each stream had come."""
         self._tables.clear()
         self.artifacts.clear()
         self.loads = [self.name]
+        self.generation = self.number
 
     def truncate(self, *tables: Table) -> None:
         for table in tables:
             self._set_parts(table, {})
 
-    def attach(self, table: Table, paths: Sequence[str]) -> DataFrame:
+    def attach(self, table: Table, paths: Sequence[str]) -> None:
         """Add existing Parquet data to a table where it lies. It is never changed, so nothing need be copied."""
         self._set_parts(table, {**self._parts(table), **dict.fromkeys(paths, self.name)})
-        return read_parquet(self.spark, table, paths)
 
     def detach(self, table: Table, paths: Sequence[str]) -> None:
         """Take data out of a table. Its files stay, for readers of earlier releases."""
@@ -147,9 +186,20 @@ class Load(Release):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, matching columns by name, and return them as written."""
-        path = self._new_path(table.name)
-        conform(rows, table).write.parquet(path)
-        return self.attach(table, [path])
+        rows, written = conform(rows, table), Folder(self.spark, self._new_path(table.name))
+        highest = self.highest_id(table) if table.has_surrogate_key else None
+        if table.month_from:
+            by_month = rows.selectExpr("*", f"{month_of_row(table)} AS {MONTH}").hint("rebalance", MONTH)
+            by_month.write.partitionBy(MONTH).parquet(written.path)
+            paths = [written / name for name in written.names(f"{MONTH}=*")]
+        else:
+            rows.write.parquet(written.path)
+            paths = [written.path]
+        self.attach(table, paths)
+        added = read_parquet(self.spark, table, paths)
+        if highest is not None:
+            self._tables[table.name]["highest_id"] = max(highest, _highest_id(added, table))
+        return added
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         self.truncate(table)
@@ -160,16 +210,19 @@ class Load(Release):
         written = Folder(self.spark, self._new_path("staging"))
         cases = " ".join(f"WHEN {condition} THEN '{table.name}'" for table, condition in conditions.items())
         rows.selectExpr("*", f"CASE {cases} END AS target").write.partitionBy("target").parquet(written.path)
-        subfolders = {table: f"target={table.name}" for table in conditions}
-        return [self.attach(table, [written / name] if written.has(name) else []) for table, name in subfolders.items()]
+        paths = {table: [written / name for name in written.names(f"target={table.name}")] for table in conditions}
+        for table in conditions:
+            self.attach(table, paths[table])
+        return [read_parquet(self.spark, table, paths[table]) for table in conditions]
 
-    def new_artifact(self, name: str) -> str:
+    def new_artifact(self, name: str, path: str | None = None) -> str:
         """A path for the caller to write to, which on publishing replaces the artifact of that name."""
-        self.artifacts[name] = self._new_path(name)
+        self.artifacts[name] = Folder(self.spark, path).path if path else self._new_path(name)
         return self.artifacts[name]
 
     def publish(self) -> None:
-        content = json.dumps({"tables": self._tables, "artifacts": self.artifacts, "loads": self.loads}, indent=1)
+        state = {"tables": self._tables, "artifacts": self.artifacts, "loads": self.loads, "generation": self.generation}
+        content = json.dumps(state, indent=1)
         try:
             self.warehouse.folder.create_text(_release_file(self.number), content)
         except FileExistsError as error:
@@ -179,7 +232,20 @@ class Load(Release):
         return self.warehouse.folder / f"{name}/{self.number:06d}-{uuid.uuid4().hex}"
 
     def _set_parts(self, table: Table, parts: dict[str, str]) -> None:
-        self._tables[table.name] = {"columns": dict(table.columns), "parts": parts}
+        self._tables[table.name] = {"columns": dict(table.columns), "month_from": table.month_from, "parts": parts}
+
+
+def _highest_id(members: DataFrame, dimension: Table) -> int:
+    return members.selectExpr(f"greatest(max({dimension.id_column}), 0)").first()[0]
+
+
+def _globs(paths: Sequence[str]) -> list[str]:
+    """One pattern for the paths of each file system, so that a view is one scan however many loads wrote its table."""
+    split = sorted(re.fullmatch(r"(\w+:(?://[^/]*)?/)(.*)", path).groups() for path in paths)
+    return [
+        root + "{" + ",".join(re.sub(r"[][\\{},*?]", r"\\\g<0>", rest) for _, rest in group) + "}"
+        for root, group in groupby(split, lambda path: path[0])
+    ]
 
 
 def _no_rows(table: Table) -> str:

@@ -3,50 +3,64 @@
 from pyspark.sql import DataFrame
 
 from lotstar.operators.cleansing import clean_extract
-from lotstar.operators.dedup import rows_to_insert
+from lotstar.operators.dedup import first_by, rows_to_insert
+from lotstar.operators.dimensions import offered_rows
 from lotstar.operators.name_rules import NameRules
-from lotstar.operators.sizing import spread
-from lotstar.plans.staging import stage_extract, stage_records
+from lotstar.plans.staging import not_logged, stage_extract, stage_records
 from lotstar.plans.star import insert_facts, insert_members, verify_load
-from lotstar.schema import EXTRACT_COLUMNS, FACT_NATURAL_KEY, GRAIN, STAGED_CLEAN, Table
-from lotstar.sources.csv_files import parse_files
+from lotstar.schema import DATES, EXTRACT_COLUMNS, FACT_NATURAL_KEY, GRAIN, STAGED_CLEAN, Table
+from lotstar.sources.csv_files import IDENTITY, WHOLE_FILE_BYTES, parse_files, read_folder, watch_folder
 from lotstar.sources.warehouse import Load, Warehouse
 from lotstar.streaming.sink import StreamingJob
 
 # Unlike the staging table of a batch load, this one only ever grows and has no length limits.
-CLEAN_FEED = Table("stg_clean_feed", STAGED_CLEAN.types, primary_key=GRAIN)
+CLEAN_FEED = Table("stg_clean_feed", STAGED_CLEAN.types, primary_key=GRAIN, month_from="production_date")
 
 
 def ingest_files(files: DataFrame, warehouse: Warehouse) -> StreamingJob:
-    """Append the records of each good file to raw staging, and log every file with its verdict."""
+    """Append the records of each good delivery to raw staging, and log every one with its verdict.
+
+    A `file_id` counts the first time that it arrives, and never again.
+    """
+
+    def write(load: Load, arrived: DataFrame) -> None:
+        new_files = not_logged(load, first_by(arrived, ["file_id"], ["received_at"]))
+        stage_records(load, parse_files(new_files, EXTRACT_COLUMNS))
+
+    return StreamingJob("ingest_files", files.select(*IDENTITY, "content"), warehouse, write)
+
+
+def ingest_folder(folder: str, warehouse: Warehouse, whole_file_bytes: int = WHOLE_FILE_BYTES) -> StreamingJob:
+    """`ingest_files` for files that arrive below a folder. Only their paths are streamed, so large ones can be split."""
 
     def write(load: Load, arrived: DataFrame) -> None:
-        stage_records(load, parse_files(spread(arrived), EXTRACT_COLUMNS))
+        paths = [row.path for row in arrived.collect()]
+        stage_records(load, not_logged(load, read_folder(load.spark, folder, EXTRACT_COLUMNS, whole_file_bytes, paths)))
 
-    return StreamingJob("ingest_files", files.select("file_id", "file_name", "content"), warehouse, write)
+    return StreamingJob("ingest_folder", watch_folder(warehouse.spark, folder), warehouse, write)
 
 
 def feed_clean_rows(raw: DataFrame, warehouse: Warehouse, rules: NameRules) -> StreamingJob:
     """Append one clean row per grain. The table is its own memory, so a repeat is recognised however late."""
 
     def write(load: Load, arrived: DataFrame) -> None:
-        load.append(CLEAN_FEED, rows_to_insert(clean_extract(arrived, rules), load.read(CLEAN_FEED), GRAIN))
+        load.touch(offered_rows(arrived, DATES, rules), CLEAN_FEED)
+        load.append(CLEAN_FEED, rows_to_insert(clean_extract(arrived, rules), load.touched(CLEAN_FEED), GRAIN))
 
     return StreamingJob("feed_clean_rows", raw.select(*EXTRACT_COLUMNS), warehouse, write)
 
 
-def keep_star_current(raw: DataFrame, warehouse: Warehouse, rules: NameRules, verify: bool = False) -> StreamingJob:
-    """Insert absent members and facts, and quarantine over-long rows. A batch's tables are published together.
+def keep_star_current(raw: DataFrame, warehouse: Warehouse, rules: NameRules) -> StreamingJob:
+    """Insert absent members and facts, and quarantine over-long rows. A batch's tables are checked, then published.
 
     Rows are reduced by the fact's own key, not by the staging grain, so which facts exist does not depend on which
-    rows happen to share a batch. With `verify`, each batch also waits for the constraint checks of a batch load.
+    rows happen to share a batch.
     """
 
     def write(load: Load, arrived: DataFrame) -> None:
         staged = stage_extract(load, arrived, rules, grain=FACT_NATURAL_KEY)
         insert_members(load, staged)
         insert_facts(load, staged)
-        if verify:
-            verify_load(load)
+        verify_load(load)
 
     return StreamingJob("keep_star_current", raw.select(*EXTRACT_COLUMNS), warehouse, write)

@@ -39,6 +39,7 @@ QUALITY_ALERTS = Table(
         "first_received": "timestamp_ntz",
     },
     primary_key=("batch_number", "sku_code"),
+    month_from="batch_number",
 )
 # A plant's first and last delivery in each period, and the number of rows in the first.
 DELIVERY_PERIODS = Table(
@@ -131,7 +132,8 @@ def detect_outages(
             "1L AS first_rows",
             "received_at AS last_at",
         )
-        silences = merge_into(load, DELIVERY_PERIODS, deliveries, _one_per_period).selectExpr(
+        merge_into(load, DELIVERY_PERIODS, deliveries, _one_per_period)
+        silences = load.read(DELIVERY_PERIODS).selectExpr(
             "plant_name",
             "lag(last_at) OVER (PARTITION BY plant_name ORDER BY period) AS silent_from",
             "first_at AS resumed_at",

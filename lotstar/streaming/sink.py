@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from urllib.parse import unquote
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lotstar.operators.sizing import estimated_bytes, fits_broadcast
 from lotstar.schema import Table
 from lotstar.session import session_settings
+from lotstar.sources.compaction import compact_table
+from lotstar.sources.months import month_of_path, months_of
+from lotstar.sources.scratch import materialize, scratch_scope
 from lotstar.sources.warehouse import Load, Warehouse, read_parquet
 
 # After this many batches a job rewrites the small pieces that it has appended as larger ones.
 BATCHES_PER_COMPACTION = 64
-_SMALL_PIECE_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -24,8 +25,8 @@ class StreamingJob:
     """Runs `write` on each micro-batch of a stream as one load, named after the job and the batch.
 
     Spark repeats the last batch if it stopped before noting that batch as done. The name is published with the
-    data, so such a repeat is recognised. Progress lies in the warehouse's folder and so cannot part from the data.
-    `settings` override the session's for this job alone.
+    data, so such a repeat is recognised. Progress lies in the warehouse's folder and belongs to one generation of it,
+    so after a full refresh the job reads its stream from the start again. `settings` override the session's for this job alone.
     """
 
     name: str
@@ -38,10 +39,12 @@ class StreamingJob:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume where the job last stopped. It ends once it has caught up, unless it has an interval to run at."""
+        generation = self.warehouse.current().generation
+        progress = f"_progress/{self.name}" + (f"-{generation}" if generation else "")
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.warehouse.folder / f"_progress/{self.name}")
-            .foreachBatch(self._publish)
+            .option("checkpointLocation", self.warehouse.folder / progress)
+            .foreachBatch(partial(self._publish, generation))
         )
         with session_settings(self.stream.sparkSession, self.settings):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
@@ -50,44 +53,34 @@ class StreamingJob:
         """Process everything that has arrived, then stop."""
         self.start().awaitTermination()
 
-    def _publish(self, rows: DataFrame, batch_id: int) -> None:
+    def _publish(self, generation: int, rows: DataFrame, batch_id: int) -> None:
         own_loads = f"{self.name} batch "
         load = self.warehouse.begin(f"{own_loads}{batch_id}")
+        if load.generation != generation:
+            raise RuntimeError(f"The warehouse was refreshed while {self.name} was running. Start it again.")
         if load.was_published():
             # Stateful operators upstream commit their state only if the batch is consumed.
             rows.write.format("noop").mode("append").save()
             return
-        self.write(load, rows)
+        with scratch_scope():
+            self.write(load, rows)
         if (batch_id + 1) % self.compact_every == 0:
             for table in load.tables():
-                _compact(load, table, own_loads)
+                compact_table(load, table, own_loads)
         # Only the latest batch can be repeated, so earlier names need not be remembered.
         load.loads = [name for name in load.loads if name == load.name or not name.startswith(own_loads)]
         load.publish()
 
 
-def merge_into(load: Load, table: Table, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge rows into a table and return the table. `fold` must reduce stored and new rows to one per primary key.
+def merge_into(load: Load, table: Table, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge rows into a table. `fold` must reduce stored and new rows to one per primary key.
 
-    Of a large table, only the files that hold one of the new rows' keys are rewritten.
+    Of a table that is stored by month, only the months of the new rows are read and rewritten.
     """
-    affected = load.read(table)
-    load.truncate(table)
-    if not fits_broadcast(affected) and (files := [unquote(uri) for uri in affected.inputFiles()]):
-        key = list(table.primary_key)
-        matches = affected.select(*key, "_metadata.file_name").join(rows.select(*key).distinct(), key)
-        names = tuple(matches.selectExpr("collect_set(file_name)").first()[0])
-        load.attach(table, [file for file in files if not file.endswith(names)])
-        affected = read_parquet(load.spark, table, [file for file in files if file.endswith(names)])
-    load.append(table, fold(affected.unionByName(rows)))
-    return load.read(table)
-
-
-def _compact(load: Load, table: Table, added_by: str) -> None:
-    def size(path: str) -> int:
-        return estimated_bytes(read_parquet(load.spark, table, [path]))
-
-    small = [path for path in load.paths(table, added_by) if size(path) < _SMALL_PIECE_BYTES]
-    if len(small) > 1:
-        load.detach(table, small)
-        load.append(table, read_parquet(load.spark, table, small).hint("rebalance"))
+    affected = load.paths(table)
+    if table.month_from:
+        rows = materialize(fold(rows))
+        months = {None, *months_of(rows, table)[table]}
+        affected = [path for path in affected if month_of_path(path) in months]
+    load.detach(table, affected)
+    load.append(table, fold(read_parquet(load.spark, table, affected).unionByName(rows)))

@@ -8,6 +8,7 @@ from lotstar.operators.joins import narrow
 from lotstar.operators.name_rules import NameRules
 from lotstar.operators.reshape import sums
 from lotstar.schema import GRAIN, MEASURE_TYPES, MEASURES, RESOURCES, STAGED_CLEAN, Table
+from lotstar.sources.scratch import materialize
 from lotstar.sources.warehouse import Load, Warehouse
 from lotstar.streaming.sink import StreamingJob, merge_into
 
@@ -20,6 +21,7 @@ DAILY_TOTALS = Table(
     "daily_plant_totals",
     {"plant_name": "string", "production_date": "date", "reports": "bigint", **_SUMMED},
     primary_key=("plant_name", "production_date"),
+    month_from="production_date",
 )
 # Every report that has counted for its grain at some time, with the amounts by which it changed the totals.
 LEDGER = Table(
@@ -30,6 +32,7 @@ LEDGER = Table(
         "reports": "bigint",
         **{column: MEASURE_TYPES[column] for column in _SUMMED},
     },
+    month_from="production_date",
 )
 
 
@@ -41,7 +44,9 @@ def maintain_daily_totals(raw: DataFrame, warehouse: Warehouse, rules: NameRules
 
     def write(load: Load, arrived: DataFrame) -> None:
         reports = clean_extract(arrived, rules).selectExpr(*GRAIN, f"struct({', '.join(_REPORT)}) AS report")
-        booked = load.append(LEDGER, _bookings(reports, load.read(LEDGER)))
+        earliest = materialize(first_by(reports, GRAIN))
+        load.touch(earliest, LEDGER)
+        booked = load.append(LEDGER, _bookings(earliest, load.touched(LEDGER)))
         merge_into(load, DAILY_TOTALS, _add_up(booked), _add_up)
 
     return StreamingJob("maintain_daily_totals", raw.select(*INPUT_COLUMNS), warehouse, write)
@@ -51,8 +56,7 @@ def _bookings(reports: DataFrame, ledger: DataFrame) -> DataFrame:
     counting = first_by(narrow(ledger.selectExpr(*GRAIN, "report AS counted"), reports, GRAIN), GRAIN)
     differences = (f"report.{column} - nvl(counted.{column}, 0) AS {column}" for column in _SUMMED)
     return (
-        first_by(reports, GRAIN)
-        .join(counting, list(GRAIN), "left")
+        reports.join(counting, list(GRAIN), "left")
         .where("counted IS NULL OR report < counted")
         .selectExpr(*GRAIN, "report", "if(counted IS NULL, 1, 0) AS reports", *differences)
     )

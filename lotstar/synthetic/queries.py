@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lotstar.operators.planning import NEUTRAL_FACTORS
-from lotstar.plans.export import flatten_star, publish_csv
-from lotstar.schema import FACT_KEY, FACTS, NAME_RULES, PLANT_RULES, PLANTS, PRODUCTS
+from lotstar.plans.export import flatten_star, publish_csv, read_export
+from lotstar.schema import FACT_KEY, NAME_RULES
 from lotstar.sources.scratch import materialize
-from lotstar.sources.tables import read_star, read_table, read_tables, scratch_warehouse
+from lotstar.sources.tables import read_star, read_table, scratch_warehouse
 from lotstar.synthetic.defects import inject_defects, repeat_copies
-from lotstar.synthetic.production import assortment, draw_results, production_grid
+from lotstar.synthetic.planned import planned_extract, planned_grid
 
 FIRST_DAY = date(2025, 1, 1)
 LAST_DAY = date(2025, 1, 14)
@@ -22,7 +22,7 @@ def build_production_grid(
     spark: SparkSession, folder: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """Lay out a period's production slots by day, plant, product and shift, with running batch numbers."""
-    return _grid(spark, folder, first_day, last_day).select(
+    return planned_grid(spark, folder, first_day, last_day).select(
         "production_date", "plant_id", "product_id", "shift", "batch_number", "sku_code", *NEUTRAL_FACTORS
     )
 
@@ -31,9 +31,8 @@ def generate_planned_extract(
     spark: SparkSession, folder: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """Write the dirty CSV extract that a future period might deliver, to rehearse its load; return its records."""
-    results = draw_results(_grid(spark, folder, first_day, last_day), first_day, last_day)
-    dirty = inject_defects(results, ["slot"], read_table(spark, folder, NAME_RULES))
-    return publish_csv(scratch_warehouse(spark), "planned_extract_csv", repeat_copies(dirty))
+    extract = planned_extract(spark, folder, first_day, last_day)
+    return read_export(spark, publish_csv(scratch_warehouse(spark), "planned_extract_csv", extract))
 
 
 def build_dirty_test_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,8 +41,3 @@ def build_dirty_test_extract(spark: SparkSession, folder: str) -> DataFrame:
     dirty = materialize(inject_defects(flatten_star(read_star(spark, folder)), FACT_KEY, rules))
     publish_csv(scratch_warehouse(spark), "dirty_extract_csv", repeat_copies(dirty))
     return dirty
-
-
-def _grid(spark: SparkSession, folder: str, first_day: date, last_day: date) -> DataFrame:
-    facts, plants, products, plant_rules = read_tables(spark, folder, FACTS, PLANTS, PRODUCTS, PLANT_RULES)
-    return production_grid(assortment(facts, plants, products), plant_rules, first_day, last_day)

@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from random import Random
 
 from lotstar import schema
+from lotstar.plans.merge import mart_table
 from lotstar.schema import EXTRACT_COLUMNS, FACT_KEY, MEASURES, RESOURCES
 from tests.rows import csv_line, date_id, date_row, fact_row, raw_row
 
@@ -105,6 +106,7 @@ def awkward_tables(seed=7):
         + [(number, f"B-{number}", random.choice("ABC"), random.choice(["L1", "L2"])) for number in range(1, 60)],
         schema.FACTS: facts,
         schema.FACT_BACKFILL: _backfill(random, facts),
+        **{mart_table(table): rows for table, rows in _mart(random, facts).items()},
     }
 
 
@@ -195,3 +197,26 @@ def _backfill(random, facts):
         renumbered = {"batch_id": random.choice([row["batch_id"], 2])}
         rows.append(fact_row(**(row | renumbered | {column: random.choice(extremes[column]) for column in changed})))
     return [*rows, *rows[:20], dict.fromkeys(extremes), dict.fromkeys(extremes)]
+
+
+def _mart(random, facts):
+    """A second star whose ids are the warehouse's plus 100, with every way in which a member can be invalid."""
+
+    def renumbered(rows):
+        return [(member_id + 100, *rest) for member_id, *rest in rows]
+
+    def offered(row):
+        ids = {column: row[column] + 100 for column in schema.SURROGATE_IDS}
+        column = random.choice([*schema.SURROGATE_IDS, *MEASURES[:2]])
+        return row | ids | random.choice([{}, {column: random.choice([None, 200, 200, 201, 202, 203, 999])}])
+
+    padded = [(200, "B-1", "s" * 20 + "  ", "L1"), (201, "b-1", "A", "L1"), (202, "B-1 ", "🍪" * 20, "L1")]
+    contested = [(107, "B-7", "A", None), (203, "B-X", "s" * 21, "L1"), (None, "B-Y", "A", "L1"), (None, "B-Z", "A", "L1")]
+    rows = [offered(row) for row in random.choices(facts, k=400)]
+    return {
+        schema.BATCHES: [*renumbered((number, f"B-{number}", "A", "L1") for number in range(60)), *padded, *contested],
+        schema.PLANTS: [*renumbered(PLANTS * 2), (200, *PLANTS[0][1:]), (201, "New", "City", "Land", "Vale", "Boreas")],
+        schema.PRODUCTS: [*renumbered(PRODUCTS), *((number, "FG-NEW", f"Name {number}", "a", "b", "c") for number in (200, 201))],
+        schema.DATES: [date_row(day) for day in (*DAYS[1:], DAYS[3], date(2099, 12, 31))],
+        schema.FACTS: [*rows, *rows[:50]],
+    }

@@ -2,6 +2,7 @@ import pytest
 
 from lotstar.cli import STREAM_JOBS, main
 from lotstar.schema import FACTS, RAW_EXTRACT
+from tests.company import COMPANY
 from tests.rows import raw_row
 from tests.support import write_tables
 
@@ -15,11 +16,14 @@ def run(warehouse, capsys):
     return run_command
 
 
-def test_from_a_generated_extract_to_a_published_report(run, warehouse):
-    extract = run("generate", "--first-day", "2024-01-30", "--last-day", "2024-02-01")
-    assert "dw_fact: 192 rows written" in run("refresh", extract, "--strict")
+def test_from_a_generated_extract_to_a_published_report(run, warehouse, tmp_path):
+    tables = write_tables(tmp_path, COMPANY)
+    extract = run("generate", tables, "--first-day", "2024-01-30", "--last-day", "2024-01-31")
+    assert "dw_fact: 96 rows written" in run("refresh", extract, "--strict")
+    run("generate", tables, "--first-day", "2024-02-01", "--last-day", "2024-02-01", "--to", str(tmp_path / "more"))
+    assert "dw_fact: 48 rows written" in run("deliver", str(tmp_path / "more"))
     run("query", "plant_month_scorecard", "--into", warehouse.folder.path)
-    assert "8 of 192" in run("sql", "SELECT count(*) || ' of ' || sum(facts) FROM plant_month_scorecard")
+    assert "6 of 144" in run("sql", "SELECT count(*) || ' of ' || sum(facts) FROM plant_month_scorecard")
     assert run("export") == warehouse.current().artifacts["extract_csv"]
 
 

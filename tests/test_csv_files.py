@@ -1,17 +1,20 @@
 """Strict CSV reading and lossless writing. The broken files are made up for the tests."""
 
+import gzip
+from datetime import datetime
 from random import Random
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from lotstar.plans.export import publish_csv
-from lotstar.schema import RAW_EXTRACT
+from lotstar.plans.export import publish_csv, read_export
+from lotstar.schema import EXTRACT_FILES, RAW_EXTRACT
 from lotstar.session import session_settings
 from lotstar.sources import csv_files, landing
-from tests.rows import csv_line
+from tests.rows import csv_line, raw_row
 from tests.support import frame, in_order, tuples
 
-FILES = "file_id bigint, file_name string, content string"
+ARRIVAL = datetime(2026, 1, 2)
 COLUMNS = ("a", "b", "c")
 PIECES = ["x", " ", '"', ",", "\\", "\n", "\r", "\r\n", "\t", "#", "é", "🍪", "\x00", "\ufeff"]
 
@@ -27,6 +30,8 @@ BAD_FILES = {
     'h\n1, "2",3\n': "broken quoting",
     'h\n1,2,3\n4,5,"6\n7,8,9\n': "broken quoting",
     "h\n1,2\r,3\n": "broken quoting",
+    "h\n1,2,3\n4,5,6\r": "broken quoting",
+    "﻿h\n4,5,6\r": "broken quoting",
 }
 
 
@@ -42,7 +47,7 @@ def random_records(seed, count, nulls=True):
 def write_files(folder, contents):
     folder.mkdir()
     for number, content in enumerate(contents):
-        (folder / f"{number}.csv").write_bytes(content.encode())
+        (folder / f"{number}.csv").write_bytes(content.encode() if isinstance(content, str) else content)
     return str(folder)
 
 
@@ -87,6 +92,40 @@ def test_a_file_in_another_encoding_is_refused_rather_than_garbled(read, tmp_pat
     assert verdicts(read(str(tmp_path))) == {0: ("bad", "bad UTF-8", None)}
 
 
+def test_every_file_gets_a_verdict_even_if_no_scan_would_return_it(read, tmp_path):
+    packed = gzip.compress(b"h\n" + b"1,2,3\n" * 3000, mtime=0)
+    files = {"a b.csv": b"", "_late.csv": b"h\n1,2,3", ".held/x.csv": b"h", "_SUCCESS": b"", "full.csv.gz": packed}
+    for name, content in (files | {"tiny.csv": gzip.compress(b"h", mtime=0), "_day=1/a b%.csv": b"h\n1,2,3"}).items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    parsed = read(str(tmp_path))
+    assert tuples(parsed.where("status IS NOT NULL").selectExpr("split_part(file_name, '/', -1)", "status", "reason")) == [
+        ("_late.csv", "bad", "a name that hides it from Spark"),
+        ("a%20b%25.csv", "good", None),
+        ("a%20b.csv", "empty", None),
+        ("full.csv.gz", "bad", "a compressed file"),
+        ("tiny.csv", "bad", "a compressed file"),
+        ("x.csv", "bad", "a name that hides it from Spark"),
+    ]
+    assert loaded_records(parsed) == [("1", "2", "3")]
+
+
+def test_randomly_damaged_files_get_the_same_verdict_whole_and_split(spark, tmp_path):
+    random = Random(6)
+
+    def damaged(seed):
+        line_end = random.choice(["\n", "\r\n"])
+        content = (line_end.join(["h", *map(csv_line, random_records(seed, 12))]) + line_end).encode()
+        place = random.choice([len(content) - 1, random.randrange(len(content))])
+        junk = random.choice([b"", b"", b'"', b"\r", b"\n", b",", b"\xc3", b"\xff"])
+        return content[:place] + junk + content[place + random.choice([0, 1, 1, 1000]) :]
+
+    folder = write_files(tmp_path / "in", map(damaged, range(120)))
+    whole = tuples(csv_files.read_folder(spark, folder, COLUMNS))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "0"}):
+        assert tuples(csv_files.read_folder(spark, folder, COLUMNS, whole_file_bytes=0)) == whole
+
+
 def test_small_and_large_files_load_together(spark, tmp_path):
     large = random_records(3, 50)
     folder = write_files(tmp_path / "in", ["h\n1,2,3", "\n".join(["h", *map(csv_line, large)])])
@@ -96,18 +135,18 @@ def test_small_and_large_files_load_together(spark, tmp_path):
 
 def test_a_very_long_field_is_read_whole(spark):
     record = ('a""b' * 100_000, "x" * 300_000, None)
-    files = frame(spark, FILES, [(1, "f", "h\n" + csv_line(record))])
+    files = frame(spark, EXTRACT_FILES, [(1, "f", ARRIVAL, "h\n" + csv_line(record))])
     assert loaded_records(csv_files.parse_files(files, COLUMNS)) == [record]
 
 
-@pytest.mark.parametrize("land", [landing.write_to_mount, landing.write_through_spark])
-def test_landed_files_parse_like_their_contents(spark, tmp_path, land):
-    contents = [*BAD_FILES, "h\n1,2,é", "h\r\n1,2,3\r\n", "h\n1,2,3\r", "\n"]
-    files = frame(spark, FILES, [(-number, "f", content) for number, content in enumerate(contents)])
-    land(files, str(tmp_path / "landed"))
-    landed = csv_files.read_folder(spark, str(tmp_path / "landed"), COLUMNS)
-    direct = csv_files.parse_files(files, COLUMNS)
-    assert tuples(landed.drop("file_name")) == tuples(direct.drop("file_name"))
+def test_landed_files_parse_like_their_contents_and_keep_their_names(spark, tmp_path):
+    contents = [*BAD_FILES, "h\n1,2,é", "h\r\n1,2,3\r\n", "h\n1,2,3\r", "\n", "", None]
+    deliveries = [(-number, f"plant/{number % 5}.csv", ARRIVAL, content) for number, content in enumerate(contents)]
+    files = frame(spark, EXTRACT_FILES, deliveries)
+    landing.land_files(files, str(tmp_path / "landed"))
+    landed = landing.read_deliveries(spark, str(tmp_path / "landed"), COLUMNS)
+    assert tuples(landed) == tuples(csv_files.parse_files(files, COLUMNS))
+    assert len(list(tmp_path.glob("landed/**/"))) == 3
 
 
 def test_written_files_are_strict_csv_and_keep_nulls_apart_from_empty_strings(spark, tmp_path):
@@ -119,4 +158,15 @@ def test_written_files_are_strict_csv_and_keep_nulls_apart_from_empty_strings(sp
 
 def test_an_exported_extract_is_read_back_unchanged(spark, warehouse):
     rows = [record * 7 for record in random_records(5, 500, nulls=False)]
-    assert tuples(publish_csv(warehouse, "trial", frame(spark, RAW_EXTRACT, rows))) == in_order(rows)
+    assert tuples(read_export(spark, publish_csv(warehouse, "trial", frame(spark, RAW_EXTRACT, rows)))) == in_order(rows)
+
+
+def test_an_export_goes_where_the_caller_says_and_is_counted_while_written(spark, warehouse, tmp_path, caplog, monkeypatch):
+    extract, target = frame(spark, RAW_EXTRACT, [raw_row()] * 5), str(tmp_path / "for finance")
+    monkeypatch.delattr(csv_files, "read_folder")
+    with caplog.at_level("INFO", "lotstar"):
+        assert publish_csv(warehouse, "trial", extract, target) == f"file:{target}"
+    assert "for finance: 5 rows" in caplog.text
+    assert caplog.text.count("Oat Thins") == 3
+    with pytest.raises(AnalysisException, match="already exists"):
+        publish_csv(warehouse, "trial", extract, target)

@@ -1,11 +1,15 @@
 """A day without deliveries, or a warehouse before its first load, is no reason for any job to fail."""
 
+from pathlib import Path
+
 import pytest
 
 from lotstar.catalog import QUERIES
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# The columns and types that the consumers of each query rely on.
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
 # These report on every column, constraint or dimension, with or without rows.
 FIXED_SIZES = {
     "profile_raw_extract": 21,
@@ -19,9 +23,14 @@ FIXED_SIZES = {
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory, run_ahead):
     folder = write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_tables(), ()))
-    return run_ahead(test_empty_tables_give_an_empty_result, lambda name: QUERIES[name](spark, folder).collect())
+
+    def run(name):
+        result = QUERIES[name](spark, folder)
+        return len(result.collect()), ", ".join(map(" ".join, result.dtypes))
+
+    return run_ahead(test_empty_tables_give_an_empty_result_with_the_usual_columns, run)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(results, name):
-    assert len(results[name].result()) == FIXED_SIZES.get(name, 0)
+def test_empty_tables_give_an_empty_result_with_the_usual_columns(results, name):
+    assert results[name].result() == (FIXED_SIZES.get(name, 0), COLUMNS[name])

@@ -1,13 +1,15 @@
 """What the loading jobs promise beyond their rows: reruns, restarts, quarantine and refusing a bad load."""
 
+import os
 from datetime import date, datetime
 
 import pytest
 
 from lotstar.operators.constraints import ConstraintViolation, constraint_report
-from lotstar.plans import backlog, star
+from lotstar.plans import backlog, merge, star
 from lotstar.plans.backfill import BACKFILL_QUARANTINE, append_backfill
-from lotstar.plans.export import export_star
+from lotstar.plans.deliveries import TRACED_FACTS, load_deliveries
+from lotstar.plans.export import export_star, read_export
 from lotstar.plans.staging import QUARANTINE, STAGING, build_clean_staging, load_csv_folder, quarantine_of
 from lotstar.schema import (
     BATCHES,
@@ -24,6 +26,8 @@ from lotstar.schema import (
 )
 from lotstar.sources.tables import copy_tables, publish_table, read_star
 from lotstar.sources.warehouse import Warehouse
+from lotstar.streaming.loading import ingest_folder, keep_star_current
+from lotstar.streaming.replay import replay
 from tests.rows import csv_line, date_row, fact_row, raw_row
 from tests.support import frame, tuples, write_tables
 
@@ -172,11 +176,11 @@ def test_a_refresh_keeps_nothing_of_earlier_runs_and_repeats_exactly(spark, stor
 def test_an_export_replaces_the_last_one_and_loads_back(spark, stored, rules, tmp_path):
     stored_star = read_star(spark, stored.folder.path)
     export_star(stored, stored_star | {FACTS: frame(spark, FACTS, [fact_row(1), fact_row(2)])})
-    exported = tuples(export_star(stored, stored_star | {FACTS: frame(spark, FACTS, [fact_row(2)])}))
+    exported = tuples(read_export(spark, export_star(stored, stored_star | {FACTS: frame(spark, FACTS, [fact_row(2)])})))
     reloaded = Warehouse(spark, str(tmp_path / "reloaded"))
     star.refresh_from_csv(reloaded, stored.current().artifacts["extract_csv"], rules)
     assert len(exported) == 1
-    assert tuples(export_star(reloaded, read_star(spark, reloaded.folder.path))) == exported
+    assert tuples(read_export(spark, export_star(reloaded, read_star(spark, reloaded.folder.path)))) == exported
 
 
 def test_a_stopped_backlog_resumes_with_its_ids_and_skips_finished_quarters(spark, warehouse, rules):
@@ -220,3 +224,60 @@ def test_backfill_quarantines_invalid_rows_and_inserts_the_rest_once(spark, stor
     after = contents(stored)
     append_backfill(stored, offered)
     assert contents(stored) == after
+
+
+def test_a_grown_backlog_inserts_the_new_rows_of_a_finished_quarter(spark, warehouse, rules):
+    for rows in ([raw_row()], [raw_row(), raw_row(batch_number="B-2")]):
+        assert backlog.load_backlog(warehouse, frame(spark, RAW_EXTRACT, rows), rules)
+        assert warehouse.read(FACTS).count() == len(rows)
+
+
+def test_delivered_and_streamed_files_reach_the_star_once_and_the_earlier_file_wins(stored, rules, tmp_path):
+    ingest_folder(csv_folder(tmp_path / "watched", streamed=[raw_row(batch_number="B-8")]), stored).catch_up()
+    stored_fact = raw_row(batch_number="B-1", production_date="2024-03-04")
+    folder = csv_folder(tmp_path / "in", early=[raw_row(), stored_fact], late=[raw_row(units_produced="1")], bad=["x"])
+    os.utime(tmp_path / "in" / "early.csv", (1_700_000_000, 1_700_000_000))
+    load_deliveries(stored, folder, rules)
+    traced = stored.read(TRACED_FACTS).join(stored.read(FILE_LOG), "file_id")
+    assert tuples(traced.selectExpr("split_part(file_name, '/', -1)", "units_produced")) == [
+        ("early.csv", 1000),
+        ("streamed.csv", 1000),
+    ]
+    after = contents(stored)
+    assert len(after[FACTS.name]) == 3
+    load_deliveries(stored, folder, rules)
+    assert contents(stored) == after
+    assert stored.read(FILE_LOG).count() == 4
+
+
+def test_a_merged_star_is_rekeyed_once_and_its_invalid_rows_are_set_aside(spark, stored):
+    batches = [(1, "B-2", "A", "L1"), (2, "B-3", "A", "L1"), (2, "B-4", "A", "L1"), (5, "B-5", "A", "L1")]
+    facts = [fact_row(1), fact_row(2), fact_row(5), fact_row(5, waste_kg=None)]
+    mart = {table: frame(spark, table, rows) for table, rows in (STORED_STAR | {BATCHES: batches, FACTS: facts}).items()}
+    load = merge.merge_star(stored, mart)
+    (_, known_id), (_, new_id) = tuples(load.read(merge.id_map(BATCHES)))
+    assert known_id == 2 < new_id
+    assert tuples(load.added(FACTS).select("batch_id")) == [(known_id,), (new_id,)]
+    reasons = [tuples(load.read(merge.mart_quarantine(table)).select("broken_constraints")) for table in (BATCHES, FACTS)]
+    assert reasons == [[("primary_key(batch_id)",)] * 2, [("foreign_key(batch_id)",), ("not_null(waste_kg)",)]]
+    after = contents(stored)
+    merge.merge_star(stored, mart)
+    assert contents(stored) == after
+
+
+@pytest.mark.parametrize("job", ["dimension", "backlog", "stream"])
+def test_a_planted_violation_stops_every_kind_of_load_before_it_is_visible(spark, stored, rules, monkeypatch, job):
+    def with_stored_ids(staged, dimension, *rest, new_members=star.new_members):
+        members = new_members(staged, dimension, *rest)
+        return members.withColumn("batch_id", members.batch_id * 0 + 1) if dimension is BATCHES else members
+
+    before, raw = contents(stored), frame(spark, RAW_EXTRACT, [raw_row()])
+    jobs = {
+        "dimension": lambda: star.load_dimension(stored, BATCHES, raw),
+        "backlog": lambda: backlog.load_backlog(stored, raw, rules),
+        "stream": lambda: replay(raw, lambda rows: keep_star_current(rows, stored, rules)),
+    }
+    monkeypatch.setattr(star, "new_members", with_stored_ids)
+    with pytest.raises(Exception, match=r"primary_key\(batch_id\)"):
+        jobs[job]()
+    assert contents(stored) == before

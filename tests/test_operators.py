@@ -16,6 +16,7 @@ from lotstar.operators.gaps import missing_ranges
 from lotstar.operators.joins import lookup, narrow
 from lotstar.operators.numbering import assign_ids, number_rows, number_within
 from lotstar.operators.ranks import exact_quantiles, stratified_sample
+from lotstar.schema import Table
 from lotstar.session import session_settings
 from lotstar.sources.scratch import materialize
 from tests.support import assert_same_rows, frame, tuples
@@ -51,18 +52,11 @@ def test_every_join_strategy_gives_the_plain_join(spark, how, threshold):
         assert tuples(lookup(rows, table, ["key"], how)) == tuples(rows.join(table, "key", how))
 
 
-@pytest.mark.parametrize(
-    "key",
-    ["day", "bigint(date_format(day, 'yyyyMMdd'))", "date_format(day, \"'B'-yyyyMMdd-0001\")", "md5(string(day))"],
-)
-def test_skipping_by_key_ranges_loses_no_match(spark, key):
-    days = spark.range(40_000).selectExpr("id", "DATE '2000-01-01' + int(id) AS day").selectExpr("id", f"{key} AS key")
-    table, rows = materialize(days), materialize(days.where("id = 0 OR id BETWEEN 9000 AND 9200"))
+def test_a_large_table_is_narrowed_to_the_distinct_keys_of_a_small_input(spark):
+    table = materialize(spark.range(40_000).selectExpr("id", "md5(string(id)) AS key"))
+    rows = materialize(spark.range(100_000).selectExpr("md5(string(id % 2)) AS key"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
-        narrowed = narrow(table, rows, ["key"], skip_above=0)
-        assert tuples(narrowed.select("id", "key")) == tuples(rows)
-        scans_by_range = "GreaterThanOrEqual(key" in narrowed._jdf.queryExecution().executedPlan().toString()
-    assert scans_by_range == ("md5" not in key)
+        assert tuples(narrow(table, rows, ["key"]).select("id")) == [(0,), (1,)]
 
 
 def test_verbatim_copies_of_a_hot_key_are_spread_over_the_tasks(spark, no_broadcast, many_tasks):
@@ -86,13 +80,16 @@ def test_a_hot_group_is_numbered_across_ranges(spark, many_tasks):
 
 
 @pytest.mark.parametrize("stored_ids, floor", [([], 0), ([-9], 0), ([3, 700], 700)])
-def test_new_ids_are_unique_positive_above_the_stored_and_repeatable(spark, stored_ids, floor):
-    stored = frame(spark, "member_id bigint", [(value,) for value in stored_ids])
+def test_new_ids_are_unique_positive_above_the_stored_and_repeatable(spark, warehouse, stored_ids, floor):
+    dimension = Table("members", {"member_id": "bigint", "code": "string"}, ("member_id",), ("code",))
+    load = warehouse.begin()
+    load.append(dimension, frame(spark, dimension, [(value, "x") for value in stored_ids]))
+    highest = load.highest_id(dimension)
     members = spark.range(500).selectExpr("string(id) AS code")
-    ids = dict(tuples(assign_ids(members, ["code"], stored, "member_id")))
+    ids = dict(tuples(assign_ids(members, ["code"], highest, "member_id")))
     assert len(set(ids.values())) == 500
     assert min(ids.values()) > floor
-    assert dict(tuples(assign_ids(members.repartition(3), ["code"], stored, "member_id"))) == ids
+    assert dict(tuples(assign_ids(members.repartition(3), ["code"], highest, "member_id"))) == ids
 
 
 def test_missing_ranges_are_found_within_and_between_blocks(spark):

@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,8 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from lotstar.plans.staging import QUARANTINE
 from lotstar.plans.star import verify_star
-from lotstar.schema import EXTRACT_COLUMNS, FACTS, FILE_LOG, RAW_EXTRACT, STAGED_RAW, Table
-from lotstar.sources.csv_files import watch_folder
+from lotstar.schema import EXTRACT_COLUMNS, EXTRACT_FILES, FACTS, FILE_LOG, RAW_EXTRACT, STAGED_RAW, Table
+from lotstar.sources.scratch import scratch_folder
 from lotstar.sources.warehouse import Load
 from lotstar.streaming import loading, monitors, totals
 from lotstar.streaming.replay import replay
@@ -21,6 +22,7 @@ from tests.support import arrow_table, frame, tuples
 
 START = datetime(2025, 3, 5)
 HOUR = timedelta(hours=1)
+GOOD_FILE = "header\n" + csv_line(raw_row()[column] for column in EXTRACT_COLUMNS)
 NUMBERS = Table("numbers", {"id": "bigint"})
 
 
@@ -51,15 +53,49 @@ def deliver(spark, tmp_path):
     return deliver_to
 
 
-def test_files_dropped_in_a_folder_load_once_each(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [10, 10_000])
+def test_files_dropped_in_a_folder_load_once_each_whole_or_split(warehouse, tmp_path, whole_file_bytes):
     inbox = tmp_path / "files"
     inbox.mkdir()
-    good = "header\n" + csv_line(raw_row()[column] for column in EXTRACT_COLUMNS)
-    for name, content in {"first.csv": good, "bad.csv": good + ",", "resent.csv": good}.items():
-        (inbox / name).write_text(content)
-        loading.ingest_files(watch_folder(spark, str(inbox)), warehouse).catch_up()
+    for files in ({"first one.csv": GOOD_FILE, "bad.csv": GOOD_FILE + ",", "_late.csv": GOOD_FILE}, {"resent.csv": GOOD_FILE, "void.csv": ""}):
+        for name, content in files.items():
+            (inbox / name).write_text(content)
+        loading.ingest_folder(str(inbox), warehouse, whole_file_bytes).catch_up()
     assert warehouse.read(STAGED_RAW).select("file_id").distinct().count() == warehouse.read(STAGED_RAW).count() == 2
-    assert tuples(warehouse.read(FILE_LOG).select("status")) == [("bad",), ("good",), ("good",)]
+    assert [status for (status,) in tuples(warehouse.read(FILE_LOG).select("status"))] == "bad bad empty good good".split()
+
+
+def test_a_file_id_sent_in_several_batches_loads_once(spark, warehouse):
+    files = frame(spark, EXTRACT_FILES, [(7, f"try {number}", START, GOOD_FILE) for number in range(12)])
+    replay(files, lambda arriving: loading.ingest_files(arriving, warehouse))
+    assert warehouse.current().number > 1
+    assert warehouse.read(STAGED_RAW).count() == warehouse.read(FILE_LOG).count() == 1
+
+
+def test_a_stream_restores_its_table_after_a_refresh(warehouse, rules, deliver):
+    def job(rows):
+        return loading.feed_clean_rows(rows, warehouse, rules)
+
+    deliver(job, raw_row(), raw_row(shift="B"))
+    refresh = warehouse.begin()
+    refresh.drop_all()
+    refresh.publish()
+    deliver(job)
+    assert warehouse.read(loading.CLEAN_FEED).count() == 2
+
+
+def test_a_batch_frees_its_scratch_and_lists_no_releases(spark, warehouse, monkeypatch):
+    made = []
+    warehouse.begin().publish()
+    warehouse.current()
+    monkeypatch.setattr(warehouse.folder, "last", None)
+
+    def write(load, rows):
+        made.append(Path(scratch_folder(load.spark, "batch").removeprefix("file:")))
+        assert [folder.exists() for folder in made] == [False] * (len(made) - 1) + [True]
+
+    replay(spark.range(100), lambda stream: StreamingJob("scribble", stream, warehouse, write))
+    assert len(made) == 3
 
 
 def test_a_written_row_stays_when_its_repeat_comes_years_later(warehouse, rules, deliver):
@@ -73,7 +109,7 @@ def test_a_written_row_stays_when_its_repeat_comes_years_later(warehouse, rules,
 
 def test_the_star_stays_consistent_across_batches(warehouse, rules, deliver):
     def job(rows):
-        return loading.keep_star_current(rows, warehouse, rules, verify=True)
+        return loading.keep_star_current(rows, warehouse, rules)
 
     deliver(job, raw_row(), raw_row(city="Ashford"), raw_row(shift="s" * 21, batch_number="B-9"))
     deliver(job, raw_row(units_produced="1"), raw_row(batch_number="B-2", sku_code="FG-2"))
@@ -124,20 +160,20 @@ def test_a_row_read_out_of_order_splits_an_outage(spark, warehouse, rules, deliv
     assert outages_after(60, 145, 193) == []
 
 
-def test_alerts_stay_one_per_key_and_untouched_files_are_not_rewritten(spark, warehouse, deliver, no_broadcast):
+def test_alerts_stay_one_per_key_and_untouched_months_are_not_rewritten(spark, warehouse, deliver, no_broadcast):
     limits = frame(spark, "sku_code string, lower_limit double", [("FG-1", 70.0)])
 
     def job(rows):
         return monitors.alert_on_low_scores(rows, warehouse, limits)
 
     on_the_limit = raw_row(quality_test_score="70")
-    deliver(job, raw_row(batch_number="B-1", quality_test_score="50", received_at=START), on_the_limit)
+    deliver(job, raw_row(batch_number="B-202502", quality_test_score="50", received_at=START), on_the_limit)
     first_files = set(warehouse.read(monitors.QUALITY_ALERTS).inputFiles())
-    deliver(job, raw_row(batch_number="B-2", quality_test_score="60", received_at=START))
-    deliver(job, raw_row(batch_number="B-2", quality_test_score="55,5", received_at=START + timedelta(9)))
+    deliver(job, raw_row(batch_number="B-202503", quality_test_score="60", received_at=START))
+    deliver(job, raw_row(batch_number="B-202503", quality_test_score="55,5", received_at=START + timedelta(9)))
     alerts = warehouse.read(monitors.QUALITY_ALERTS)
     kept = alerts.select("batch_number", "lowest_score", "first_received")
-    assert tuples(kept) == [("B-1", 50, START), ("B-2", Decimal("55.5"), START)]
+    assert tuples(kept) == [("B-202502", 50, START), ("B-202503", Decimal("55.5"), START)]
     assert first_files < set(alerts.inputFiles())
 
 

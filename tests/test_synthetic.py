@@ -1,12 +1,14 @@
 """The test-data jobs: defect rates, repeatability, and a generated extract loading back to what it was made from."""
 
 from collections import Counter
+from datetime import date
 from math import sqrt
 
 import pytest
 
-from lotstar.plans.export import as_text, flatten_star, publish_csv
-from lotstar.plans.star import refresh_from_csv
+from lotstar.operators.name_rules import NameRules
+from lotstar.plans.export import as_text, flatten_star
+from lotstar.plans.star import load_extract
 from lotstar.reports.efficiency import adjusted_performance
 from lotstar.schema import (
     BATCHES,
@@ -23,9 +25,9 @@ from lotstar.schema import (
 )
 from lotstar.sources.tables import read_star, read_table
 from lotstar.synthetic.defects import DefectRates, inject_defects
-from lotstar.synthetic.demo import PRODUCT_RANGE, SITE_FACTORS, SITES, demo_extract
 from lotstar.synthetic.queries import build_dirty_test_extract, build_production_grid, generate_planned_extract
-from tests.support import frame, records, tuples
+from tests.company import COMPANY
+from tests.support import records, tuples, write_tables
 
 
 def assert_rate(count, trials, rate):
@@ -96,16 +98,17 @@ def test_a_planned_extract_has_every_slot_of_the_grid(spark, small_folder):
     assert tuples(numbers) == tuples(build_production_grid(spark, small_folder).select("batch_number"))
 
 
-def test_three_generated_years_load_back_without_a_trace_of_their_defects(spark, warehouse, rules):
-    extract = publish_csv(warehouse, "trial", demo_extract(spark))
-    slots = 1096 * 4 * 8 * 2
+def test_three_generated_years_load_back_without_a_trace_of_their_defects(spark, warehouse, tmp_path):
+    folder = write_tables(tmp_path, COMPANY)
+    extract = generate_planned_extract(spark, folder, date(2023, 1, 1), date(2025, 12, 31))
+    slots = 1096 * 3 * 8 * 2
     assert_rate(extract.count() - slots, slots, 0.01)
 
-    refresh_from_csv(warehouse, warehouse.current().artifacts["trial"], rules, strict=True)
+    load_extract(warehouse, extract, NameRules(read_table(spark, folder, NAME_RULES)), strict=True)
     star = read_star(spark, warehouse.folder.path)
-    assert [star[table].count() for table in STAR] == [slots, 4, 8, 1096, slots]
-    assert tuples(star[PLANTS].drop("plant_id")) == sorted(site[1:] for site in SITES)
-    assert tuples(star[PRODUCTS].drop("product_id")) == [product[1:] for product in PRODUCT_RANGE]
+    assert [star[table].count() for table in STAR] == [slots, 3, 8, 1096, slots]
+    for dimension in (PLANTS, PRODUCTS):
+        assert tuples(star[dimension].drop(dimension.id_column)) == sorted(member[1:] for member in COMPANY[dimension])
     seasons = dict(tuples(star[DATES].groupBy("season").count()))
     assert seasons == {"Winter": 271, "Spring": 276, "Summer": 276, "Autumn": 273}
     assert_rate(star[BATCHES].where("batch_number LIKE 'b%'").count(), slots, 0.18 / 4)
@@ -114,6 +117,6 @@ def test_three_generated_years_load_back_without_a_trace_of_their_defects(spark,
     assert star[FACTS].where(plausible).count() == slots
 
     # With the plan taken out again, every plant is back at the middle of the ranges, less the 1% that was spoiled.
-    factors = frame(spark, PLANT_RULES, SITE_FACTORS)
+    factors = read_table(spark, folder, PLANT_RULES)
     for _, _, *bases in tuples(adjusted_performance(star[FACTS], star[DATES], star[PLANTS], factors)):
         assert bases == pytest.approx([70 * 0.99, 7.1 * 0.99, 200 * 0.99, 3400 * 0.99, 84.1], rel=0.02)
