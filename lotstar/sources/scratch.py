@@ -11,27 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotstar.sources.folders import TemporaryFolder
 
-_made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
+# The folders made in each open scope, outermost first.
+_scopes: ContextVar[tuple[list[TemporaryFolder], ...]] = ContextVar("scratch_scopes", default=())
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free the scratch folders that a block makes as soon as it ends, except those made as `lasting`."""
+    """Free the scratch folders that a block makes when it ends. Those made as `lasting` go to the next scope out."""
     made: list[TemporaryFolder] = []
-    token = _made_in_scope.set(made)
+    token = _scopes.set((*_scopes.get(), made))
     try:
         yield
     finally:
-        _made_in_scope.reset(token)
+        _scopes.reset(token)
         for folder in made:
             folder.discard()
 
 
 def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
-    """A new folder below `spark.checkpoint.dir` that lasts as long as the enclosing scope, or else the application."""
+    """A new folder below `spark.checkpoint.dir` that lasts as long as its scope, or without one the application."""
     folder = TemporaryFolder(spark, _shared_folder(spark), f"lotstar-{purpose}")
-    if not lasting and (made := _made_in_scope.get()) is not None:
-        made.append(folder)
+    if scopes := _scopes.get()[: -1 if lasting else None]:
+        scopes[-1].append(folder)
     return folder.path
 
 
