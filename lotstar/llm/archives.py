@@ -56,7 +56,8 @@ def convert_arc(
         revisits = lookup(responses, write_step(originals.where("copies > 1")), payload)
         revisits = revisits.where("record_id != original.record_id").groupBy("file_name")
         revisits = write_step(revisits.agg(F.expr("collect_list(struct(offset, original.*)) AS revisits")))
-        members = map_rows(files.join(revisits, "file_name", "left"), partial(_convert, compression_level), "member binary")
+        convert = partial(_convert, compression_level)
+        members = map_rows(files.join(revisits, "file_name", "left"), convert, "member binary")
         write_members(members, target, ".warc.gz")
     return listing
 

@@ -40,7 +40,8 @@ class ChunkEncoder:
         """The ids of each null-free text, for a few texts at a time. `tokenize` gives a list of ids per new chunk."""
         data, offsets = flat_bytes(texts)
         for first, stop in bounded_slices(offsets, _PORTION_BYTES):
-            yield self._encode(data[offsets[first] : offsets[stop]], offsets[first : stop + 1] - offsets[first], tokenize)
+            borders = offsets[first : stop + 1]
+            yield self._encode(data[borders[0] : borders[-1]], borders - borders[0], tokenize)
             pa.default_memory_pool().release_unused()
 
     def _encode(self, data: np.ndarray, offsets: np.ndarray, tokenize: Tokenize) -> pa.Array:

@@ -134,7 +134,7 @@ class Forest:
         return _BITS - np.frexp(differing)[1]
 
     def _newly_met(self, keys: np.ndarray, active: np.ndarray, depth: int, met: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The queries and rows that share `depth` bits in an active tree and have not `met` yet, which they now have."""
+        """The queries and rows that share `depth` bits in an active tree and had not `met`, which is updated."""
         query, tree = np.nonzero(active)
         lowest = keys[query, tree] >> _BITS - depth << _BITS - depth
         starts = np.searchsorted(self._keys, lowest)

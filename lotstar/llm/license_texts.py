@@ -5,7 +5,12 @@ NAMES = {
     "agpl": ("GNU Affero General Public License", "GNU Affero General Public License, version 3", "AGPL-3.0", "AGPLv3"),
     "apache": ("Apache License", "Apache License, Version 2.0", "Apache 2.0 License", "Apache-2.0"),
     "bsd": ("BSD License", "BSD 3-Clause License", "Simplified BSD License", "BSD-2-Clause", "BSD-3-Clause"),
-    "cc-by": ("Creative Commons Attribution 4.0 International License", "Creative Commons Attribution License", "CC BY 4.0", "CC BY 3.0"),
+    "cc-by": (
+        "Creative Commons Attribution 4.0 International License",
+        "Creative Commons Attribution License",
+        "CC BY 4.0",
+        "CC BY 3.0",
+    ),
     "cc-by-nc": (
         "Creative Commons Attribution-NonCommercial 4.0 International License",
         "Creative Commons Attribution-NonCommercial-ShareAlike License",
@@ -14,7 +19,11 @@ NAMES = {
         "CC BY-NC-SA 3.0",
         "CC BY-NC-ND 4.0",
     ),
-    "cc-by-nd": ("Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0", "CC BY-ND 3.0"),
+    "cc-by-nd": (
+        "Creative Commons Attribution-NoDerivatives 4.0 International License",
+        "CC BY-ND 4.0",
+        "CC BY-ND 3.0",
+    ),
     "cc-by-sa": ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0", "CC BY-SA 3.0"),
     "gpl": (
         "GNU General Public License",
@@ -27,7 +36,12 @@ NAMES = {
         "GPLv3",
     ),
     "isc": ("ISC License", "ISC"),
-    "lgpl": ("GNU Lesser General Public License", "GNU Lesser General Public License, version 3", "LGPL-2.1", "LGPL-3.0"),
+    "lgpl": (
+        "GNU Lesser General Public License",
+        "GNU Lesser General Public License, version 3",
+        "LGPL-2.1",
+        "LGPL-3.0",
+    ),
     "mit": ("MIT License", "Expat License", "MIT"),
     "mpl": ("Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL-2.0"),
     "public-domain": ("Creative Commons Zero License", "CC0 1.0 Universal", "CC0-1.0", "Unlicense"),
@@ -92,7 +106,13 @@ PASSAGES = {
 
 # Sentences that name a licence without granting it, and names of licences outside these families.
 MENTIONS = ("We compared the {} with other terms.", "What does {} mean?", "A short history of the {} follows.")
-OTHER_NAMES = ("Artistic License 2.0", "Eclipse Public License, version 2", "Open Font License", "zlib License", "EUPL-1.2")
+OTHER_NAMES = (
+    "Artistic License 2.0",
+    "Eclipse Public License, version 2",
+    "Open Font License",
+    "zlib License",
+    "EUPL-1.2",
+)
 # Ordinary sentences that share words with notices.
 LOOKALIKES = (
     "The general public may not use this form without permission.",
@@ -105,5 +125,6 @@ LOOKALIKES = (
 
 # Words that say nothing of a licence unless they stand beside another word.
 FUNCTION_WORDS = (
-    "a all and any are as be been by can has in into is it may no not of or that the this to under v via with without you"
+    "a all and any are as be been by can has in into is it may no not of or that the this to under v via with "
+    "without you"
 ).split()

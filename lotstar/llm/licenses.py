@@ -8,6 +8,7 @@ family is confirmed if the paragraph holds most word pairs of one of that family
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -39,7 +40,7 @@ _TRAINING_TASKS = 4
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """`weights` has an array over `CLASSES` for each `gram`. Both tables are no larger than the built-in texts allow."""
+    """`weights` has an array over `CLASSES` for each `gram`. The built-in texts bound the size of both tables."""
 
     weights: DataFrame
     intercepts: list[float]
@@ -114,7 +115,8 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_overlap: float = 0.7
 
 
 def _templates() -> list[tuple[str, str]]:
-    notices = [(family, grant.format(name)) for family, names in texts.NAMES.items() for name in names for grant in texts.GRANTS]
+    named = [(family, name) for family, names in texts.NAMES.items() for name in names]
+    notices = [(family, grant.format(name)) for family, name in named for grant in texts.GRANTS]
     return notices + [(family, passage) for family, passages in texts.PASSAGES.items() for passage in passages]
 
 
@@ -132,7 +134,7 @@ def _local_table(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
 
 
 def _examples(docs: DataFrame, background_documents: int) -> DataFrame:
-    """Labelled n-grams. All but the first copy of a built-in text lose some words, and every other one gains a setting."""
+    """Labelled n-grams. Later copies of a long built-in text lose some words, and every other copy gains a setting."""
     sample = keyed(docs).select("text").orderBy(F.xxhash64("text")).limit(background_documents)
     one_paragraph = f"array_min(transform(split(text, '{_PARAGRAPH_BREAK}'), text -> struct(hash(text), text))).text"
     background = sample.selectExpr(f"{one_paragraph} AS text")
@@ -143,12 +145,14 @@ def _examples(docs: DataFrame, background_documents: int) -> DataFrame:
     built_in = _local_table(docs.sparkSession, _templates() + _counterexamples())
     copies = built_in.selectExpr("label", f"{_WORDS} AS words", "explode(sequence(0, copies - 1)) AS copy")
     copies = copies.withColumn("example", F.xxhash64("words", "copy")).selectExpr("*", slot)
-    damaged = f"filter(words, (word, i) -> copy = 0 OR size(words) < 8 OR pmod(hash(example, i), {_DROPPED_WORD_IN}) > 0)"
+    is_kept = f"copy = 0 OR size(words) < 8 OR pmod(hash(example, i), {_DROPPED_WORD_IN}) > 0"
+    damaged = f"filter(words, (word, i) -> {is_kept})"
     set_in = f"concat(coalesce(if(copy % 2 = 1, setting, NULL), array()), {damaged}) AS words"
     examples = copies.join(settings, "slot", "left").selectExpr("example", "label", set_in).union(background.distinct())
     columns = [f"{_grams(1, _LONGEST_GRAM)} AS grams", f"pmod(hash(example), {_HELD_OUT_IN}) = 0 AS held_out"]
     task = F.expr(f"int(pmod(example, {_TRAINING_TASKS}))")
-    return examples.repartitionById(_TRAINING_TASKS, task).sortWithinPartitions("example").selectExpr("example", "label", *columns)
+    dealt = examples.repartitionById(_TRAINING_TASKS, task).sortWithinPartitions("example")
+    return dealt.selectExpr("example", "label", *columns)
 
 
 def _paragraphs(rows: DataFrame) -> DataFrame:
@@ -168,12 +172,15 @@ def _is_cue(word: str) -> bool:
     return word not in texts.FUNCTION_WORDS and not word.isdigit()
 
 
-def _with_margins(rows: DataFrame, keys: tuple[str, ...] | list[str], weights: DataFrame, intercepts: list[float]) -> DataFrame:
-    """The sparse dot products of the `grams` under each key, as `margins` by class, and the `known_grams` in them."""
-    known = rows.select(*keys, F.explode("grams").alias("gram")).join(F.broadcast(weights), "gram", "left_semi")
-    margins = F.array(*(F.sum(F.col("weights")[i]) + intercept for i, intercept in enumerate(intercepts)))
-    weighted = known.distinct().join(F.broadcast(weights), "gram").groupBy(*keys)
-    return weighted.agg(margins.alias("margins"), F.collect_list("gram").alias("known_grams"))
+def _with_margins(rows: DataFrame, keys: Sequence[str], weights: DataFrame, intercepts: list[float]) -> DataFrame:
+    """The sparse dot products of the `grams` under each key, as `margins` by class, and the `known_grams` in them.
+
+    A sum is taken as a mean times the number of distinct grams, so that a repeated row counts once.
+    """
+    known = rows.select(*keys, F.explode("grams").alias("gram")).join(F.broadcast(weights), "gram")
+    grams = F.collect_set("gram")
+    margins = (F.avg(F.col("weights")[i]) * F.size(grams) + intercept for i, intercept in enumerate(intercepts))
+    return known.groupBy(*keys).agg(F.array(*margins).alias("margins"), grams.alias("known_grams"))
 
 
 def _chances(temperature: str, unknown_bias: str) -> str:

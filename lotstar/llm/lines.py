@@ -117,7 +117,8 @@ def _fetch_lines(entries: DataFrame, texts: DataFrame) -> DataFrame:
     places = entries.groupBy(*_PLACE).agg(F.max("probes").alias("met"))
     wanted = places.groupBy(*DOCUMENT_KEY).agg(F.expr("collect_list(struct(line_number, met)) AS wanted"))
     split = texts.join(wanted, list(DOCUMENT_KEY)).selectExpr(*DOCUMENT_KEY, "wanted", r"split(text, '\n') AS lines")
-    picked = "transform(array(lines), all -> transform(wanted, w -> struct(w.line_number, w.met, all[w.line_number])))[0]"
+    each = "transform(wanted, one -> struct(one.line_number, one.met, all[one.line_number]))"
+    picked = f"transform(array(lines), all -> {each})[0]"
     lines = split.selectExpr(*DOCUMENT_KEY, f"inline({picked}) AS (line_number, met, line)").distinct()
     sketch = f"if(met >= {_SKETCH_FROM}, {bigram_parity('line')}, NULL) AS sketch"
     return lines.selectExpr(*_PLACE, "line", "length(line) AS chars", sketch)

@@ -68,9 +68,9 @@ def vector_groups(
 ) -> DataFrame:
     """Link vectors with a cosine of at least `min_cosine`, and with equal values in column `within` if it is given.
 
-    Returns for every row `vec_id`, `n_links`, the number of other rows linked to it, and `component_id`, the smallest id
-    that links lead to. No pair below the threshold is linked. One right at it is missed with chance `miss_rate`, and
-    closer ones far more rarely. Equal vectors are searched once, and large buckets in blocks of `block_rows`.
+    Returns for every row `vec_id`, `n_links`, the number of other rows linked to it, and `component_id`, the smallest
+    id that links lead to. No pair below the threshold is linked. One right at it is missed with chance `miss_rate`,
+    and closer ones far more rarely. Equal vectors are searched once, and large buckets in blocks of `block_rows`.
 
     A row links with nothing if its id or `within` is null, or its vector is null, empty or zero or has a null or
     non-finite component. Vectors of different lengths never link. Repeated rows are copies that link with each other.
@@ -145,7 +145,7 @@ def _close_pairs(tiles: pa.RecordBatch, min_cosine: float) -> tuple[np.ndarray,
 
 
 def _first_meetings(tiles: pa.RecordBatch, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A pair counts only in the first table in which it shares a bucket, so pairs need no shuffle to be counted once."""
+    """A pair counts only in the first table in which it shares a bucket, so no pairs need be shuffled."""
     codes, tables = as_matrix(tiles["codes"]), tiles["table"].to_numpy()
     is_first, undecided = np.zeros(len(one), bool), np.arange(len(one))
     for table, code in enumerate(np.ascontiguousarray(codes.T)):

@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from lotstar.llm.arrays import flat_lists
@@ -52,14 +52,14 @@ def pack_documents(
     """
     if capacity < 1 or max_padding < 0:
         raise ValueError("capacity must be positive and max_padding must not be negative.")
-    texts = keyed(spread(docs)).selectExpr("doc_id", "make_valid_utf8(text) AS text")
+    texts = keyed(spread(docs)).selectExpr("doc_id", "make_valid_utf8(text) AS text", "spark_partition_id() AS worker")
     pack = partial(_pack_partition, docs.sparkSession.sparkContext.broadcast(tokenizer), end_id, capacity, max_padding)
     schema = ", ".join([*(f"{name} long" for name in _NUMBERS), "ids binary"])
     return map_batches(texts.sortWithinPartitions("doc_id", "text"), pack, schema)
 
 
 def piece_lengths(tokens: int, capacity: int, max_padding: float) -> Iterator[int]:
-    """Cut off the largest exact share of a sequence, again and again, until the rest nearly fills a share of its own."""
+    """Keep cutting off the largest exact share of a sequence until the rest nearly fills a share of its own."""
     rest = tokens
     while rest:
         count = capacity // rest
@@ -76,7 +76,7 @@ def harmonic_sequences(pieces: Iterable[Piece], capacity: int) -> Iterator[list[
         open_sequences[count].append(piece)
         if len(open_sequences[count]) == count:
             yield open_sequences.pop(count)
-    left = sorted((piece for sequence in open_sequences.values() for piece in sequence), key=lambda piece: -piece.length)
+    left = sorted(chain.from_iterable(open_sequences.values()), key=lambda piece: -piece.length)
     while left:
         sequence, waiting, room = [], [], capacity
         for piece in left:
@@ -90,14 +90,18 @@ def harmonic_sequences(pieces: Iterable[Piece], capacity: int) -> Iterator[list[
 
 
 def _pack_partition(tokenizer: Broadcast, end_id: int, capacity: int, max_padding: float, batches: Batches) -> Batches:
+    first_batch = next(filter(len, batches), None)
+    if first_batch is None:
+        return
+
     def pieces() -> Iterator[Piece]:
-        for doc_id, ids in _tokenized(tokenizer, end_id, batches):
+        for doc_id, ids in _tokenized(tokenizer, end_id, chain([first_batch], batches)):
             tokens, start = len(ids) // _ID_BYTES, 0
             for length in piece_lengths(tokens, capacity, max_padding):
                 yield Piece(doc_id, start, length, tokens, ids[start * _ID_BYTES : (start + length) * _ID_BYTES])
                 start += length
 
-    sequences = enumerate(harmonic_sequences(pieces(), capacity), TaskContext.get().partitionId() << 32)
+    sequences = enumerate(harmonic_sequences(pieces(), capacity), first_batch["worker"][0].as_py() << 32)
     for some in batched(sequences, _SEQUENCES_AT_ONCE):
         rows = [row for sequence_id, sequence in some for row in _placed(sequence_id, sequence)]
         yield pa.record_batch(list(map(list, zip(*rows))), schema=_SCHEMA)

@@ -51,7 +51,7 @@ def _layout(dtype: np.dtype) -> str:
 
 
 def _planes(records: np.ndarray) -> list[np.ndarray]:
-    """Views of each field's bytes. Those of numbers are transposed, which brings their mostly equal high bytes together."""
+    """Views of each field's bytes. Those of numbers are transposed, to bring their mostly equal high bytes together."""
     matrix = records.view(np.uint8).reshape(len(records), records.itemsize)
     fields = [(kind, matrix[:, start : start + kind.itemsize]) for kind, start in records.dtype.fields.values()]
     return [plane if kind.shape else plane.T for kind, plane in fields]

@@ -142,7 +142,7 @@ class PieceModel:
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, and_decode: bool = False) -> DataFrame:
-    """Every row with `ids` in the place of `text`: what the sentencepiece library makes of it, without begin or end ids.
+    """Every row with `ids` in the place of `text`, as the sentencepiece library encodes it without begin or end ids.
 
     `and_decode` adds what `decode_pieces` would, without sending the ids to a second Python worker.
 

@@ -142,7 +142,8 @@ def train_quality_model(
         )
         for _ in range(passes):
             start = docs.sparkSession.sparkContext.broadcast(state)
-            learned = map_batches(examples, partial(_learn_shards, features, optimizer, start), "shard int, state binary")
+            learn = partial(_learn_shards, features, optimizer, start)
+            learned = map_batches(examples, learn, "shard int, state binary")
             states = [np.frombuffer(row.state, np.float32).reshape(2, -1) for row in sorted(learned.collect())]
             state = np.mean(states or [state], axis=0)
             start.unpersist()

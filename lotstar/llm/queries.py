@@ -10,7 +10,7 @@ from lotstar.llm.licenses import scan_licenses, train_license_model
 from lotstar.llm.lines import dedup_lines
 from lotstar.llm.near_vectors import vector_groups
 from lotstar.llm.packing import pack_documents
-from lotstar.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from lotstar.llm.pieces import PieceModel, encode_pieces
 from lotstar.llm.quality import QualityModel, train_quality_model
 from lotstar.llm.repeats import remove_repeats
 from lotstar.llm.simhash import simhash_groups
@@ -40,7 +40,7 @@ def training_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> Dat
 
 
 def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove every 50-byte string that an earlier document holds; return what each document lost and a digest of the rest."""
+    """Remove every 50-byte string that an earlier document holds; return what each lost and a digest of the rest."""
     return remove_repeats(read_corpus_table(spark, folder).select("doc_id", "text"), min_bytes=50).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
@@ -53,7 +53,8 @@ def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for quality, and mark those whose labels the classifier has not seen."""
     scored = quality_model(spark, folder).score(read_corpus_table(spark, folder).select("doc_id", "text"))
-    return scored.selectExpr("doc_id", f"{_IS_HELD_OUT} AS held_out", "score", f"int(score >= {MIN_QUALITY}D) AS predicted")
+    predicted = f"int(score >= {MIN_QUALITY}D) AS predicted"
+    return scored.selectExpr("doc_id", f"{_IS_HELD_OUT} AS held_out", "score", predicted)
 
 
 def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import io
 import sys
 import threading
 from collections.abc import Callable, Iterator
+from contextvars import Context
 from pathlib import Path
 from zipfile import ZipFile
 
@@ -34,7 +35,7 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: Str
 
 
 def map_rows(rows: DataFrame, function: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
-    """The rows that a function yields for the fields of each large input row, such as a file, in batches of bounded size."""
+    """The rows that a function yields for the fields of each large row, such as a file, in batches of bounded size."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def as_batch(results: list[tuple]) -> pa.RecordBatch:
@@ -56,7 +57,7 @@ def map_rows(rows: DataFrame, function: Callable[..., Iterator[tuple]], schema:
 
 
 def map_column(spark: SparkSession, function: Callable[[pa.Array], pa.Array], result: str) -> Callable[..., Column]:
-    """A function of this package from one Arrow array to another, as a Spark function. Other columns stay in the JVM."""
+    """A function of this package on Arrow arrays as a Spark function, which leaves other columns in the JVM."""
     _ship_package(spark)
 
     def apply(values: pa.Array) -> pa.Array:
@@ -79,6 +80,7 @@ def _ship_package(spark: SparkSession) -> None:
         with ZipFile(content, "w", strict_timestamps=False) as archive:
             for source in _PACKAGE.rglob("*.py"):
                 archive.write(source, source.relative_to(_PACKAGE.parent))
-        folder = Folder(spark, scratch_folder(spark, "code", lasting=True))
+        # Executors may join at any time, so the folder is made outside every scratch scope.
+        folder = Folder(spark, Context().run(scratch_folder, spark, "code"))
         folder.create_file(_ARCHIVE, content.getvalue())
         spark.sparkContext.addPyFile(folder / _ARCHIVE)

@@ -1,7 +1,7 @@
 """Comparing the members of buckets of any size in tasks of bounded size, and grouping those that link.
 
-A large bucket is dealt into blocks, and every two blocks form a tile, so each pair of members meets exactly once. A task
-returns a spanning forest of the links that it finds, never the pairs themselves.
+A large bucket is dealt into blocks, and every two blocks form a tile, so each pair of members meets exactly once.
+A task returns a spanning forest of the links that it finds, never the pairs themselves.
 """
 
 from __future__ import annotations

@@ -18,14 +18,16 @@ TRAP = b"\nhttp://trap.example/ 1.1.1.1 19990101000000 text/html 3\nabc\n\r\n\r\
 def arc_records(version, *captures):
     more = b" 200 - - 0 old.arc" * (version - 1)
     block = (b"filedesc://old.arc", b"19960923142103", b"%d 0 Example\nURL IP-address\n" % version)
-    return [b"%s 192.0.2.1 %s text/html%s %d\n%s\n" % (url, date, more, len(body), body) for url, date, body in (block, *captures)]
+    record = b"%s 192.0.2.1 %s text/html%s %d\n%s\n"
+    return [record % (url, date, more, len(body), body) for url, date, body in (block, *captures)]
 
 
 @pytest.mark.parametrize("version", [1, 2])
 @pytest.mark.parametrize("pack", [b"".join, lambda parts: b"".join(map(gzip.compress, parts))])
 def test_declared_lengths_decide_where_records_end(version, pack):
     parts = arc_records(version, (b"http://a.example/a b", b"199611041421", TRAP), (b"dns:a", b"20000229235959", b""))
-    assert [(record.offset, record.url, record.date, record.content_type, record.content) for record in parse_arc(pack(parts))] == [
+    parsed = parse_arc(pack(parts))
+    assert [(record.offset, record.url, record.date, record.content_type, record.content) for record in parsed] == [
         (len(parts[0]), b"http://a.example/a b", "1996-11-04T14:21:00Z", b"text/html", TRAP),
         (len(parts[0] + parts[1]), b"dns:a", "2000-02-29T23:59:59Z", b"text/html", b""),
     ]
@@ -33,7 +35,8 @@ def test_declared_lengths_decide_where_records_end(version, pack):
 
 def test_damage_is_reported_and_reading_goes_on():
     def outcomes(*parts):
-        return [record.problem if isinstance(record, Damage) else record.content for record in parse_arc(b"".join(parts))]
+        parsed = parse_arc(b"".join(parts))
+        return [record.problem if isinstance(record, Damage) else record.content for record in parsed]
 
     block, good = arc_records(1, (b"http://a.example/", b"19990101000000", b"fine"))
     short, undated = good.replace(b" 4\n", b" 2\n"), good.replace(b"19990101", b"19990230")
@@ -53,7 +56,8 @@ def test_a_member_of_any_size_ends_in_a_zero_byte():
 
 @pytest.fixture
 def legacy(tmp_path):
-    first = arc_records(1, (b"http://b.example/\xfc x", b"20010101000000", HEAD + TRAP), (b"ftp://c.example/", b"20020101000000", TRAP))
+    download = (b"ftp://c.example/", b"20020101000000", TRAP)
+    first = arc_records(1, (b"http://b.example/\xfc x", b"20010101000000", HEAD + TRAP), download)
     empty = (b"http://e.example/", b"20030101000000", HEAD)
     second = arc_records(2, (b"http://a.example/", b"19990101000000", HEAD + TRAP), empty, empty)
     (tmp_path / "arc").mkdir()
@@ -64,7 +68,7 @@ def legacy(tmp_path):
 
 def test_captures_become_warc_records_and_later_copies_revisit_the_earliest(spark, legacy, tmp_path):
     listing = convert_arc(spark, legacy, str(tmp_path / "warc"))
-    assert tuples(listing.where("problem IS NOT NULL").select("file_name", "problem")) == [("first.arc", "not a header line")]
+    assert tuples(listing.select("file_name", "problem").dropna()) == [("first.arc", "not a header line")]
     converted = read_warc(spark, str(tmp_path / "warc"))
     assert tuples(converted.where("url IS NOT NULL").select("url", "date", "record_type", "http_head", "payload")) == [
         ("ftp://c.example/", "2002-01-01T00:00:00Z", "resource", b"", TRAP),

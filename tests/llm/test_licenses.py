@@ -48,7 +48,8 @@ def test_unseen_wordings_get_their_family_and_other_text_is_unknown(corpus, mode
 
 def test_notices_come_with_their_place_and_a_probability_and_need_no_python(corpus, model):
     notices = find_notices(corpus, model)
-    assert tuples(notices.where("confirmed").selectExpr("paragraph", "probability BETWEEN 0.5 AND 1")) == [(1, True)] * len(NOTICES)
+    confirmed = notices.where("confirmed").selectExpr("paragraph", "probability BETWEEN 0.5 AND 1")
+    assert tuples(confirmed) == [(1, True)] * len(NOTICES)
     plan = notices._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "RDD"))
 

@@ -42,7 +42,8 @@ def by_brute_force(rows, max_edits, min_chars):
 def assert_like_brute_force(spark, lines, max_edits, min_chars):
     Random(0).shuffle(lines)
     rows = [(number, "\n".join(lines[number::100])) for number in range(100)]
-    found = dedup_lines(documents(spark, rows), max_edits, min_chars).select("doc_id", "text", "n_lines", "removed_lines")
+    columns = ["doc_id", "text", "n_lines", "removed_lines"]
+    found = dedup_lines(documents(spark, rows), max_edits, min_chars).select(*columns)
     assert tuples(found) == in_order(by_brute_force(rows, max_edits, min_chars))
 
 
@@ -70,7 +71,8 @@ def test_crowds_that_share_segments_are_thinned_or_tiled_without_loss(spark, mon
     header, template = prose(random, 30)[:40], prose(random, 30)[:90]
     logged = [header + prose(random, 9)[:20] for _ in range(150)]
     lines = [*logged, *(edited(random, line, 3) for line in logged), *(edited(random, template, 4) for _ in range(200))]
-    assert_like_brute_force(spark, [*lines, *(f"Page {random.randrange(10**5)} of the archive" for _ in range(150))], 2, 20)
+    lines += [f"Page {random.randrange(10**5)} of the archive" for _ in range(150)]
+    assert_like_brute_force(spark, lines, 2, 20)
 
 
 def test_odd_rows_have_defined_results(spark):

@@ -39,7 +39,8 @@ def test_each_stage_removes_its_planted_case_and_keeps_the_columns(spark, sample
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_a_whole_run_packs_most_documents_and_no_copy(spark, small_folder, tmp_path, is_empty):
     for name in ("documents", "labels"):
-        read_corpus_table(spark, small_folder, name).where(f"NOT {is_empty}").write.parquet(f"{tmp_path}/{name}.parquet")
+        table = read_corpus_table(spark, small_folder, name)
+        table.where(f"NOT {is_empty}").write.parquet(f"{tmp_path}/{name}.parquet")
     docs = read_corpus_table(spark, str(tmp_path))
     packed = docs.join(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "left_semi")
     assert 0.7 * docs.count() <= packed.count() == packed.select("text").distinct().count()

@@ -15,7 +15,8 @@ LABELS = "doc_id bigint, quality int"
 
 
 def test_held_out_junk_is_rejected_and_clean_documents_stay(spark, large_folder):
-    scored = score_quality(spark, large_folder).where("held_out").join(read_corpus_table(spark, large_folder, "labels"), "doc_id")
+    labels = read_corpus_table(spark, large_folder, "labels")
+    scored = score_quality(spark, large_folder).where("held_out").join(labels, "doc_id")
     accepted = dict(tuples(scored.groupBy("quality").avg("predicted")))
     assert accepted[0] < 0.05
     assert accepted[1] > 0.99
@@ -45,7 +46,8 @@ def test_training_ignores_the_split_and_copes_with_odd_rows(spark):
     odd_labels = [(1, 1), (3, None), (None, 0), (-1, 1), (900_001, 1), (900_001, 0), (777, 0)]
     labels = frame(spark, LABELS, [*((number, number % 2) for number in range(100)), *odd_labels])
     model = train_quality_model(docs, labels, max_examples=80)
-    assert np.array_equal(train_quality_model(docs.repartition(7), labels.repartition(2), max_examples=80).weights, model.weights)
+    again = train_quality_model(docs.repartition(7), labels.repartition(2), max_examples=80)
+    assert np.array_equal(again.weights, model.weights)
     scored = model.score(docs)
     assert scored.columns == docs.columns
     scores = tuples(scored.select("doc_id", "score"))

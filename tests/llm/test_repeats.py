@@ -34,7 +34,8 @@ def by_brute_force(rows, min_bytes):
 
 
 def results(rows):
-    return in_order((row["doc_id"], row["kept"], [tuple(span.values()) for span in row["spans"]]) for row in records(rows))
+    cut = records(rows)
+    return in_order((row["doc_id"], row["kept"], [tuple(span.values()) for span in row["spans"]]) for row in cut)
 
 
 @pytest.mark.parametrize("base", [BASE, 1], ids=["sound hash", "hash that collides on every anagram"])

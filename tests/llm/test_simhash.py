@@ -25,7 +25,9 @@ def close_pairs(fingerprints, max_distance):
     return np.argwhere(np.triu(np.bitwise_count(bits[:, None] ^ bits) <= max_distance, 1)).tolist()
 
 
-@pytest.mark.parametrize("text", ["", " \r\n", "One", "a B\vc", "a b c d", "a b c d e", "Ä\xa0b \x1cc d\fe f", "x " * 9])
+@pytest.mark.parametrize(
+    "text", ["", " \r\n", "One", "a B\vc", "a b c d", "a b c d e", "Ä\xa0b \x1cc d\fe f", "x " * 9]
+)
 def test_fingerprints_of_short_and_odd_texts(text):
     assert fingerprint(text.encode()) == plain_fingerprint(text)
 

@@ -108,7 +108,7 @@ def test_every_id_lies_in_exactly_one_piece_of_nearly_full_sequences(spark, toke
     for doc_id, text in rows:
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 1]
         expected.update((doc_id, len(ids), *entry) for entry in enumerate(ids))
-    for piece in records(pack_documents(documents(spark, rows), tokenizer, end_id=1)):
+    for piece in records(pack_documents(documents(spark, rows), tokenizer, end_id=1).coalesce(1)):
         ids = np.frombuffer(piece["ids"], "<u4").tolist()
         assert (piece["offset"], piece["length"]) == (len(sequences[piece["sequence_id"]]), len(ids))
         found.update((piece["doc_id"], piece["doc_tokens"], *entry) for entry in enumerate(ids, piece["start"]))

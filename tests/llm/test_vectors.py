@@ -23,13 +23,15 @@ def test_links_and_groups_are_those_of_all_pairs_within_a_label(spark):
     seeds = random.normal(size=(150, 16))
     near = np.repeat(seeds, 3, axis=0) + random.normal(0, 0.13, (450, 16))
     crowd = seeds[0] + random.normal(0, 0.1, (200, 16))
-    vectors = np.concatenate([seeds, near, crowd, seeds[:20] * 8, np.repeat(seeds[1:2], 100, axis=0)]).astype(np.float32)
+    copies = np.repeat(seeds[1:2], 100, axis=0)
+    vectors = np.concatenate([seeds, near, crowd, seeds[:20] * 8, copies]).astype(np.float32)
     ids, labels = random.permutation(len(vectors)).tolist(), (random.random(len(vectors)) < 0.2).astype(int)
     linked = (all_cosines(vectors) >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(vectors), dtype=bool)
     expected = list(zip(ids, linked.sum(axis=1).tolist(), smallest_reachable(ids, np.argwhere(linked).tolist())))
 
     first = vectors[0].tolist()
-    alone = [*((-number, vector, 0) for number, vector in enumerate(UNUSABLE * 2, 1)), (-50, first, None), (-51, first, None)]
+    alone = [(-number, vector, 0) for number, vector in enumerate(UNUSABLE * 2, 1)]
+    alone += [(-50, first, None), (-51, first, None)]
     rows = [*zip(ids, vectors.tolist(), labels.tolist()), *alone, (None, first, 0), *[(-60, first[:8], 0)] * 2]
     expected += [*((vec_id, 0, vec_id) for vec_id, *_ in alone), (None, 0, None), *[(-60, 1, -60)] * 2]
     assert tuples(vector_groups(embeddings(spark, rows), within="label", block_rows=16)) == in_order(expected)
@@ -48,7 +50,8 @@ def test_recall_against_brute_force_over_several_shards_and_blocks(spark):
     vectors = np.random.default_rng(3).normal(size=(5000, 64)).astype(np.float32)
     table = embeddings(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())])
     settings = ForestSettings(shard_rows=500, block_queries=60)
-    query, rank, found, score = map(np.array, zip(*tuples(nearest_neighbours(table, table.where("vec_id % 50 = 0"), 5, settings))))
+    neighbours = nearest_neighbours(table, table.where("vec_id % 50 = 0"), 5, settings)
+    query, rank, found, score = map(np.array, zip(*tuples(neighbours)))
     cosines = all_cosines(vectors) - 9 * np.eye(5000)
     assert list(rank) == [1, 2, 3, 4, 5] * 100
     assert score == pytest.approx(cosines[query, found], abs=1e-14)
