@@ -7,6 +7,8 @@ empty tables are treated as each stage's operator describes.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +17,22 @@ from lotstar.llm.queries import MIN_QUALITY, quality_model, read_corpus_table, t
 from lotstar.llm.repeats import remove_repeats
 from lotstar.llm.simhash import drop_near_duplicates
 from lotstar.llm.steps import write_step
+from lotstar.operators.reshape import with_fenced_column
+from lotstar.session import build_session
 from lotstar.sources.scratch import scratch_scope
 
+_IS_BLANK = r"(NOT nvl(text, '') RLIKE '\\S')"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, trained on the folder's labels, rejects."""
-    return quality_model(spark, sf_dir).score(_wrapped(docs)).where(F.col("score") >= MIN_QUALITY).select("document.*")
+    scored = quality_model(spark, sf_dir).score(docs.selectExpr("doc_id", "text", "struct(*) AS document"))
+    return scored.where(F.col("score") >= MIN_QUALITY).select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines within two edits of an earlier line, and documents that had no others."""
-    return _rewritten(dedup_lines(_wrapped(docs), max_edits=2))
+    return _unwrapped(dedup_lines(_wrapped(docs), max_edits=2))
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +43,7 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages of 50 bytes or more that an earlier document holds, and documents that had nothing else."""
     cut = remove_repeats(_wrapped(docs), min_bytes=50, whole_characters=True)
-    return _rewritten(cut.withColumn("text", F.expr("if(text IS NULL, NULL, string(kept))")))
+    return _unwrapped(cut.withColumn("text", F.expr("if(text IS NULL, NULL, string(kept))")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,24 +61,37 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents. Each result is written to the shared folder and read by the next stage."""
-    docs = read_corpus_table(spark, sf_dir)
+    """Apply all stages to a folder's documents. Each result is written as Parquet and read by the next stage."""
+    return _run_stages(spark, sf_dir, STAGES)
+
+
+def _run_stages(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
+    """A stage's input and working tables are freed as soon as its result is written."""
+    if not stages:
+        return read_corpus_table(spark, sf_dir)
+    *earlier, (_, last) = stages
     with scratch_scope():
-        for number, (_, stage) in enumerate(STAGES, 1):
-            docs = write_step(stage(spark, docs, sf_dir), lasting=number == len(STAGES))
-    return docs
+        return write_step(last(spark, _run_stages(spark, sf_dir, earlier), sf_dir), lasting=True)
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """The columns that operators read, beside the whole `document`, which their results then cannot overwrite."""
-    return docs.selectExpr("doc_id", "text", "struct(*) AS document")
+    """The columns that operators read, beside the rest of the `document`, which their results then cannot overwrite."""
+    rest = F.struct("*").withField("text", F.lit("")).alias("document")
+    return docs.select("doc_id", "text", rest, F.expr(f"{_IS_BLANK} AS was_blank"))
 
 
-def _rewritten(rows: DataFrame) -> DataFrame:
+def _unwrapped(rows: DataFrame) -> DataFrame:
     """The documents with their new `text`, except those that it has left blank."""
-    # Exploding a single value keeps the optimizer from computing it anew for each use.
-    rows = rows.selectExpr("document", "explode(array(text)) AS text")
+    rows = with_fenced_column(rows.withColumnRenamed("text", "new_text"), "text", "new_text")
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in (fields := rows.schema["document"].dataType).names:
         document = document.withField("n_chars", F.length("text").cast(fields["n_chars"].dataType))
-    return rows.where(r"text RLIKE '\\S' OR text <=> document.text").select(document.alias("document")).select("document.*")
+    return rows.where(f"was_blank OR NOT {_IS_BLANK}").select(document.alias("document")).select("document.*")
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("target", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.target)
