@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotstar.operators.joins import lookup
+
 DOCUMENT_KEY = ("doc_id", "variant")
 
 
@@ -22,6 +24,12 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Join keyed rows to what was found for some of their documents. Each text is shuffled once, inside its `row`."""
+    joined = lookup(rows.select(*DOCUMENT_KEY, "row"), findings, DOCUMENT_KEY, "left")
+    return joined.selectExpr("*", "coalesce(string(row.text), '') AS text")
+
+
 def with_results(rows: DataFrame, **results: Column) -> DataFrame:
     """The caller's columns again, with results added or in the place of columns of the same name."""
     row = F.col("row")

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotstar.llm.documents import DOCUMENT_KEY, keyed, with_results
+from lotstar.llm.documents import DOCUMENT_KEY, keyed, with_findings, with_results
 from lotstar.llm.edit_distance import bigram_parity, within_edits
 from lotstar.llm.steps import write_step
 from lotstar.operators.joins import lookup
@@ -58,7 +58,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> Dat
         near = _near_repeats(firsts.select("first.*", "keys"), texts, max_edits)
         removed = exact.union(near).groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("line_number")).alias("gone"))
         removed = write_step(removed, lasting=True)
-    return _without_lines(lookup(rows, removed, DOCUMENT_KEY, "left"))
+    return _without_lines(with_findings(rows, removed))
 
 
 def _described_lines(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:

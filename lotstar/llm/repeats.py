@@ -22,12 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotstar.llm.arrays import bounded_slices, list_array, offsets_of, run_offsets
-from lotstar.llm.documents import DOCUMENT_KEY, keyed, with_results
+from lotstar.llm.documents import DOCUMENT_KEY, keyed, with_findings, with_results
 from lotstar.llm.fragments import SPAN, Fragmenter, originals, signature
 from lotstar.llm.hashing import mix
 from lotstar.llm.parcels import PARCELS, deliver, pack, unpack
 from lotstar.llm.steps import Batches, map_batches, write_step
-from lotstar.operators.joins import lookup
 from lotstar.operators.sizing import spread
 from lotstar.session import shuffle_partitions
 from lotstar.sources.scratch import scratch_scope
@@ -69,7 +68,7 @@ def remove_repeats(
     texts = rows.where(f"doc_id IS NOT NULL AND length(bytes) >= {min_bytes}").drop("row")
     with scratch_scope():
         found = write_step(_merged(_repeated_spans(texts, Fragmenter(min_bytes), bucket_bytes)), lasting=True)
-    rows = lookup(rows, found, DOCUMENT_KEY, "left").withColumn("spans", F.expr("coalesce(spans, array())"))
+    rows = with_findings(rows, found).selectExpr("row", "binary(text) AS bytes", "coalesce(spans, array()) AS spans")
     if whole_characters:
         starts, stops = _at_character_borders("spans.start", -1), _at_character_borders("spans.stop", 1)
         rows = _merged(rows.selectExpr("row", "bytes", f"{starts} AS starts", f"{stops} AS stops"))
