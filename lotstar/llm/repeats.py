@@ -81,19 +81,24 @@ def _repeated_spans(texts: DataFrame, fragmenter: Fragmenter, bucket_bytes: int)
     corpus_bytes = texts.agg(F.sum(F.length("bytes"))).first()[0] or 0
     buckets = max(shuffle_partitions(spark), -(-corpus_bytes // bucket_bytes))
 
-    reports = map_batches(texts.drop("variant"), partial(_report_anchors, fragmenter, buckets), PARCELS)
+    reports = map_batches(_in_order(texts), partial(_report_anchors, fragmenter, buckets), PARCELS)
     answers = map_batches(deliver(reports, buckets), partial(_answer_reports, buckets), PARCELS)
     shared = write_step(map_batches(deliver(answers, buckets), _gather_answers, "doc_id long, shared array<int>"))
     crowded = [value for row in shared.where("doc_id IS NULL").collect() for value in row.shared]
 
     send = partial(_send_fragments, fragmenter, buckets, spark.sparkContext.broadcast(np.array(crowded, np.int32)))
-    fragments = map_batches(texts.join(shared, "doc_id"), send, PARCELS)
+    fragments = map_batches(_in_order(texts.join(shared, "doc_id")), send, PARCELS)
     schema = "doc_id long, variant int, start int, stop int"
     spans = map_batches(deliver(fragments, buckets), partial(_find_spans, fragmenter), schema)
     ends = [F.sort_array(F.collect_list(end)).alias(f"{end}s") for end in ("start", "stop")]
     return spans.repartition(*DOCUMENT_KEY).groupBy(*DOCUMENT_KEY).agg(*ends)
 
 
+def _in_order(texts: DataFrame) -> DataFrame:
+    """Which bucket a task tells of a copy depends on the order of its texts, so a rerun must see the same order."""
+    return texts.sortWithinPartitions(*DOCUMENT_KEY)
+
+
 def _merged(rows: DataFrame) -> DataFrame:
     return rows.withColumn("spans", F.expr(_MERGED_SPANS)).drop("starts", "stops")
 
