@@ -1,7 +1,7 @@
 """Finding batches whose score, rejects and resource use, taken together, are unlike their plant's and product's.
 
-Each pair of plant and product has its own means, spreads and correlations of these signals. Where it has few facts, they
-lean on its product's, and those on the company's. They stay in a table that is joined to the facts.
+Each pair of plant and product has its own means, spreads and correlations of these signals. Where it has few facts,
+they lean on its product's, and those on the company's. They stay in a table that is joined to the facts.
 """
 
 from __future__ import annotations
@@ -58,15 +58,15 @@ def learn_normal_behaviour(facts: DataFrame) -> DataFrame:
     return _fit(ordinary, _TRIMMED_VARIANCE)
 
 
-def rank_anomalies(facts: DataFrame, normal: DataFrame, alarm_distances: Sequence[float] = ALARM_DISTANCES) -> DataFrame:
+def rank_anomalies(facts: DataFrame, normal: DataFrame, alarms: Sequence[float] = ALARM_DISTANCES) -> DataFrame:
     """All facts whose Mahalanobis `distance` is alarming for the number of signals they have, ranked from the farthest.
 
     `main_signal` departs the most, by `main_deviations` standard deviations. A pair without a norm is not judged.
     """
     deviations = rewrite(lookup(_signals(facts), normal, _PAIR), SIGNALS, "({0} - normal_{0}) / spread_{0}".format)
-    main = ", ".join(f"named_struct('size', abs({name}), 'name', {literal(name)}, 'signed', {name})" for name in SIGNALS)
+    main = ", ".join(f"struct(abs({name}) AS size, {literal(name)} AS name, {name} AS signed)" for name in SIGNALS)
     present = " + ".join(f"int({name} IS NOT NULL)" for name in SIGNALS)
-    alarm = f"get(array({', '.join(f'{distance}D' for distance in alarm_distances)}), {present} - 1)"
+    alarm = f"get(array({', '.join(f'{distance}D' for distance in alarms)}), {present} - 1)"
     measured = _with_distance(deviations.selectExpr("*", f"greatest({main}) AS main", f"{alarm} AS alarm"))
     alarming = materialize(measured.where("distance > alarm").selectExpr(*FACT_KEY, "-distance AS nearness", "main"))
     return number_rows(alarming, ["nearness", *FACT_KEY], "anomaly_rank").selectExpr(
@@ -84,7 +84,8 @@ def _fit(signals: DataFrame, lost_variance: float) -> DataFrame:
     departures = rewrite(lookup(signals, norms, _PAIR), SIGNALS, "{0} - normal_{0}".format)
     moments = {"facts": "count(*)"}
     moments |= {f"count_{name}": f"count({name})" for name in SIGNALS}
-    moments |= {f"{one}_{other}": f"nvl(sum({one} * {other}), 0)" for one, other in (*zip(SIGNALS, SIGNALS), *_SIGNAL_PAIRS)}
+    products = (*zip(SIGNALS, SIGNALS), *_SIGNAL_PAIRS)
+    moments |= {f"{one}_{other}": f"nvl(sum({one} * {other}), 0)" for one, other in products}
     pairs = materialize(departures.groupBy(*norms.columns).agg(*map(F.expr, named(moments))))
 
     def summed(over: str = "") -> str:
@@ -108,7 +109,7 @@ def _log_variance(signal: str) -> str:
 
 
 def _correlation(one: str, other: str) -> str:
-    """Lost readings count as no departure, and all entries are blended alike, which keeps the matrix positive definite."""
+    """Lost readings count as no departure and all entries are blended alike, so the matrix stays positive definite."""
     own = f"nvl(try_divide({{0}}.{one}_{other}, sqrt({{0}}.{one}_{one} * {{0}}.{other}_{other})), 0)"
     company = f"{own.format('company')} * company.facts / (company.facts + {len(SIGNALS)})"
     return _shrunk(own, "{0}.facts", _CORRELATION_FACTS, company)
@@ -142,7 +143,7 @@ def _with_left_over(group: Sequence[str], prior_facts: int, signal: str) -> str:
 
 
 def _with_distance(deviations: DataFrame) -> DataFrame:
-    """Take the signals in turn: each adds what those before it did not predict. A lost one adds and predicts nothing."""
+    """Take the signals in turn: each adds what those before it did not predict. A lost one plays no part."""
     rows = deviations.withColumns({"squared": F.lit(0.0)} | {f"variance_{name}": F.lit(1.0) for name in SIGNALS})
     later = list(SIGNALS)
     while later:
@@ -153,6 +154,7 @@ def _with_distance(deviations: DataFrame) -> DataFrame:
             changes[name] = f"{name} - {shared}{name} * nvl({known}, 0) * {weight}"
             changes[f"variance_{name}"] = f"variance_{name} - {shared}{name} * {shared}{name} * {weight}"
         for one, other in combinations(later, 2):
-            changes[f"correlation_{one}_{other}"] = f"correlation_{one}_{other} - {shared}{one} * {shared}{other} * {weight}"
+            entry = f"correlation_{one}_{other}"
+            changes[entry] = f"{entry} - {shared}{one} * {shared}{other} * {weight}"
         rows = rewrite(rows, changes, changes.get)
     return with_fenced_column(rows, "distance", "sqrt(squared)")

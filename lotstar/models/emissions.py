@@ -40,7 +40,8 @@ def fit_emissions_model(history: DataFrame) -> PipelineModel:
     if model is None:
         return PipelineModel([select_stage({"predicted": "0D"})])
     typical = f"least(units_produced * exp(prediction), {_MOST_KG}D)"
-    smearing = model.transform(readings).selectExpr(f"double(sum(carbon_emissions_kg_co2e)) / sum({typical})").first()[0]
+    shortfall = f"double(sum(carbon_emissions_kg_co2e)) / sum({typical})"
+    smearing = model.transform(readings).selectExpr(shortfall).first()[0]
     return PipelineModel([*model.stages, select_stage({"predicted": f"{typical} * {smearing}D"})])
 
 

@@ -106,7 +106,8 @@ def _weighted_mean(value: str) -> str:
 def _variance_of_mean(value: str) -> str:
     """The sampling variance of the weighted mean, which a single batch leaves unknown."""
     mean = f"({_weighted_mean(value)})"
-    spread = f"sum(pow({value} * units, 2)) - 2 * {mean} * sum({value} * units * units) + pow({mean}, 2) * sum(units * units)"
+    squares, products, weights = (f"sum(pow({value}, {power}) * units * units)" for power in (2, 1, 0))
+    spread = f"{squares} - 2 * {mean} * {products} + pow({mean}, 2) * {weights}"
     return f"greatest({spread}, 0) / pow(sum(units), 2) * try_divide(count(*), count(*) - 1)"
 
 

@@ -22,7 +22,7 @@ class ConstraintViolation(ValueError):
 
 
 def too_long(table: Table) -> dict[str, str]:
-    """For each text column with a limit, the condition that its value is longer. As in SQL, trailing spaces are free."""
+    """For each limited text column, the condition that its value is longer. As in SQL, trailing spaces are free."""
     return {column: f"length(rtrim({column})) > {limit}" for column, limit in table.max_lengths.items()}
 
 

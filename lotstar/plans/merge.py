@@ -44,8 +44,8 @@ def merge_star(warehouse: Warehouse, mart: Mapping[Table, DataFrame]) -> Load:
     """Insert the valid members and facts of another star that the warehouse lacks. Stored rows always win.
 
     A member is invalid if it has a null or over-long text, or shares its id with a differing row; a fact, if it has a
-    null or lacks a valid member. Of several facts under one key, that with the smallest measures is inserted. Nothing is
-    published unless every constraint holds, and a second run inserts nothing.
+    null or lacks a valid member. Of several facts under one key, that with the smallest measures is inserted.
+    Nothing is published unless every constraint holds, and a second run inserts nothing.
     """
     load = warehouse.begin()
     with scratch_scope():
@@ -73,7 +73,8 @@ def _merge_members(load: Load, dimension: Table, offered: DataFrame) -> DataFram
     if dimension is DATES:
         load.append(DATES, absent_from(valid, stored, DATES.primary_key))
         return load.replace(id_map(DATES), valid.selectExpr("date_id AS mart_id", "date_id AS warehouse_id"))
-    load.append(dimension, new_members(valid.withColumn("copies", F.lit(1)), dimension, stored, load.highest_id(dimension)))
+    absent = new_members(valid.withColumn("copies", F.lit(1)), dimension, stored, load.highest_id(dimension))
+    load.append(dimension, absent)
     mapped = with_ids(valid.withColumnRenamed(id_column, "mart_id"), {dimension: load.touched(dimension)})
     return load.replace(id_map(dimension), mapped.withColumnRenamed(id_column, "warehouse_id"))
 

@@ -27,7 +27,8 @@ def product_history(raw: DataFrame, products: DataFrame) -> DataFrame:
     state = f"struct({', '.join(_STATE)})"
     states = _daily_states(raw).unionByName(stored)
     changes = states.selectExpr("*", f"NOT {state} <=> lag({state}) {_BY_DATE} AS is_change").where("is_change")
-    versions = changes.selectExpr("*", f"row_number() {_BY_DATE} AS version", f"lead(valid_from) {_BY_DATE} AS valid_to")
+    numbered = changes.selectExpr("*", f"row_number() {_BY_DATE} AS version")
+    versions = numbered.selectExpr("*", f"lead(valid_from) {_BY_DATE} AS valid_to")
     identified = lookup(versions, products.select("sku_code", "product_id"), ["sku_code"], "left")
     return identified.select("sku_code", "version", "product_id", *_STATE, "valid_from", "valid_to")
 

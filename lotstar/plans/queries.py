@@ -107,7 +107,7 @@ def load_csv_into_star(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_mart_into_star(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the unchecked mart into a copy of the stored star; return the inserted facts with the rows offered for each."""
+    """Merge the unchecked mart into a copy of the stored star; return the inserted facts and the rows offered."""
     mart = dict(zip(STAR, read_tables(spark, folder, *map(merge.mart_table, STAR))))
     load = merge.merge_star(copy_tables(folder, scratch_warehouse(spark), *STAR), mart)
     inserted = star.describe_inserted_facts(load.before, load, date_type="bigint")

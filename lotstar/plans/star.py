@@ -17,7 +17,6 @@ from lotstar.schema import (
     EXTRACT_COLUMNS,
     FACT_NATURAL_KEY,
     FACTS,
-    MEASURES,
     PLANTS,
     PRODUCTS,
     STAR,

@@ -188,7 +188,7 @@ _DELIVERY = {"file_id": "bigint", "file_name": "string", "received_at": "timesta
 FILE_LOG = Table(
     "stg_files", {**_DELIVERY, "status": "string", "reason": "string", "records": "bigint"}, primary_key=("file_id",)
 )
-LOADED_FILES = Table("stg_files_loaded", {"file_id": "bigint", "received_at": "timestamp_ntz"}, primary_key=("file_id",))
+LOADED_FILES = Table("stg_files_loaded", {"file_id": "bigint", "received_at": "timestamp_ntz"}, ("file_id",))
 STAGED_CLEAN = Table(
     "stg_clean", {"production_date": "date", "date_id": "int", **TEXT_TYPES, **MEASURE_TYPES}, primary_key=GRAIN
 )

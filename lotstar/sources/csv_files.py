@@ -98,7 +98,8 @@ def read_folder(
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // WHOLE_FILE_BYTES)
 
     small = everything.where(is_plain & ~is_large).selectExpr(*_FILE_IDENTITY, "string(content) AS content")
-    parts = [parse_files(small.coalesce(tasks), columns), _unopened_files(everything, folder).coalesce(tasks)]
+    unopened = _unopened_files(everything.where(is_chosen), everything.inputFiles() if only is None else only, folder)
+    parts = [parse_files(small.coalesce(tasks), columns), unopened.coalesce(tasks)]
     if total_bytes > whole_file_bytes and everything.where(is_plain & is_large).coalesce(tasks).count():
         lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         parts.append(_parse_split_files(lines.where(is_plain & is_large), columns))
@@ -131,17 +132,17 @@ def glance(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFram
     return spark.read.csv(folder, fields, header=True, escape='"', multiLine=True)
 
 
-def _unopened_files(listed: DataFrame, folder: str) -> DataFrame:
-    """Verdicts on the files that are compressed, or that no scan returns because they are empty or have a hidden name."""
+def _unopened_files(listed: DataFrame, paths: Sequence[str], folder: str) -> DataFrame:
+    """Verdicts on compressed files, and on those that no scan returns because they are empty or have a hidden name."""
     spark = listed.sparkSession
 
-    def named(paths: list[str], status: str, reason: str) -> DataFrame:
-        names = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    def named(files: Sequence[str], status: str, reason: str) -> DataFrame:
+        names = spark.createDataFrame(pa.table({"path": pa.array(files, pa.string())}))
         names = names.selectExpr("regexp_replace(path, '^file:///', 'file:/') AS file_name")
         return names.selectExpr("xxhash64(file_name) AS file_id", "*", f"'{status}' AS status", f"{reason} AS reason")
 
-    scanned = listed.selectExpr("_metadata.file_path AS file_name")
-    empty = named(listed.inputFiles(), "empty", "string(NULL)").join(scanned, "file_name", "left_anti")
+    scanned = listed.selectExpr("_metadata.file_path AS file_name").coalesce(spark.sparkContext.defaultParallelism)
+    empty = named(paths, "empty", "string(NULL)").join(scanned, "file_name", "left_anti")
     hidden = named(Folder(spark, folder).hidden_files(), "bad", "'a name that hides it from Spark'")
     compressed = listed.where(_IS_COMPRESSED).selectExpr(*_FILE_IDENTITY, "'bad' AS status", f"{_COMPRESSED} AS reason")
     return union_all([compressed, empty, hidden])
@@ -188,7 +189,9 @@ def _parse_split_files(text: DataFrame, columns: Sequence[str]) -> DataFrame:
     shared = lines.where("starts_quoted OR ends_quoted")
     closed_line = """(if(starts_quoted, '"', '') || line || if(ends_quoted, '"', ''))"""
     well_quoted = f"every({_is_well_quoted(closed_line)}) AND count_if(starts_quoted) = count_if(ends_quoted)"
-    file_fault = f"CASE WHEN NOT every(is_valid_utf8(line)) THEN {_BAD_ENCODING} WHEN NOT ({well_quoted}) THEN {_BROKEN_QUOTING} END"
+    file_fault = f"""CASE
+        WHEN NOT every(is_valid_utf8(line)) THEN {_BAD_ENCODING}
+        WHEN NOT ({well_quoted}) THEN {_BROKEN_QUOTING} END"""
     misquoted = materialize(shared.groupBy("file_id").agg(F.expr(f"{file_fault} AS fault")).where("fault IS NOT NULL"))
     rejoined = (
         lookup(shared, misquoted.drop("fault"), ["file_id"], "left_anti")
@@ -199,7 +202,8 @@ def _parse_split_files(text: DataFrame, columns: Sequence[str]) -> DataFrame:
     records = union_all([alone, materialize(rejoined.drop("stretch"))])
 
     fault = f"if(is_valid_utf8(record), {_fault('record', len(columns))}, {_BAD_ENCODING})"
-    faults = records.selectExpr("*", f"CASE WHEN is_gzip THEN {_COMPRESSED} WHEN record IS NOT NULL THEN {fault} END AS fault")
+    line_fault = f"CASE WHEN is_gzip THEN {_COMPRESSED} WHEN record IS NOT NULL THEN {fault} END"
+    faults = records.selectExpr("*", f"{line_fault} AS fault")
     verdict = (
         "struct(nvl2(min(fault), 'bad', 'good') AS status, min(fault) AS reason,"
         " nvl2(min(fault), NULL, count(record)) AS records)"

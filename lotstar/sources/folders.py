@@ -35,7 +35,7 @@ class Folder:
         return [match.getPath().getName() for match in self._files.globStatus(self._child(pattern)) or ()]
 
     def hidden_files(self) -> list[str]:
-        """The paths of the files below this folder that Spark's readers pass over, except for the markers of writers."""
+        """The paths of the files below this folder that Spark's readers pass over, except for writers' markers."""
         found, level = set(), ""
         while self.count(f"{level}*"):
             for pattern in _HIDDEN_NAMES:
@@ -75,12 +75,16 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._child(name), target):
             raise FileExistsError(self / new_name)
 
-    def _files_in(self, entries) -> Iterator[str]:
+    def _files_in(self, entries, inside_hidden: bool = False) -> Iterator[str]:
+        """The files in and below entries with hidden names. A name like `_day=1` is a partition's, and not hidden."""
         for entry in entries:
             path = entry.getPath()
-            if path.getName().startswith("_") and "=" in path.getName():
+            if not inside_hidden and path.getName().startswith("_") and "=" in path.getName():
                 continue
-            yield from self._files_in(self._files.listStatus(path)) if entry.isDirectory() else [path.toUri().toString()]
+            if entry.isDirectory():
+                yield from self._files_in(self._files.listStatus(path), inside_hidden=True)
+            else:
+                yield path.toUri().toString()
 
     def _child(self, name: str):
         return self._to_path(self / name)

@@ -19,7 +19,8 @@ _FILES = "files"
 _DELIVERIES = "deliveries.parquet"
 _DELIVERY_COLUMNS = "file_id bigint, file_name string, received_at timestamp_ntz, status string, task int, turn int"
 # Spark names a file after the task that wrote it and the number of files which that task wrote before.
-_PLACE_IN_NAME = (r"int(regexp_extract(file_name, r'/part-(\d+)-[^/]*\z'))", r"int(regexp_extract(file_name, r'c(\d+)\.txt\z'))")
+_TASK_IN_NAME = r"int(regexp_extract(file_name, r'/part-(\d+)-[^/]*\z')) AS task"
+_TURN_IN_NAME = r"int(regexp_extract(file_name, r'c(\d+)\.txt\z')) AS turn"
 
 
 def land_files(files: DataFrame, folder: str) -> None:
@@ -36,7 +37,8 @@ def land_files(files: DataFrame, folder: str) -> None:
 
     def dealt(*columns: str) -> DataFrame:
         """The same deliveries go to each task, in the same order, whatever their columns."""
-        rows = files.where("content != ''").selectExpr(*csv_files.IDENTITY, "xxhash64(content) AS content_hash", *columns)
+        content_hash = "xxhash64(content) AS content_hash"
+        rows = files.where("content != ''").selectExpr(*csv_files.IDENTITY, content_hash, *columns)
         tasks = rows.repartition(shuffle_partitions(files.sparkSession), "file_id")
         return tasks.sortWithinPartitions(*csv_files.IDENTITY, "content_hash").drop("content_hash")
 
@@ -54,8 +56,7 @@ def read_deliveries(spark: SparkSession, folder: str, columns: Sequence[str]) ->
     if not source.has(_DELIVERIES):
         return csv_files.read_folder(spark, folder, columns)
     deliveries = spark.read.schema(_DELIVERY_COLUMNS).parquet(source / _DELIVERIES)
-    task, turn = _PLACE_IN_NAME
     parsed = csv_files.read_folder(spark, source / _FILES, columns).where("status IS DISTINCT FROM 'empty'")
-    parsed = parsed.selectExpr(f"* EXCEPT ({', '.join(csv_files.IDENTITY)})", f"{task} AS task", f"{turn} AS turn")
+    parsed = parsed.selectExpr(f"* EXCEPT ({', '.join(csv_files.IDENTITY)})", _TASK_IN_NAME, _TURN_IN_NAME)
     named = lookup(parsed, deliveries.drop("status"), ["task", "turn"], "left")
     return union_all([named, deliveries.where("status IS NOT NULL")]).select(*csv_files.IDENTITY, *parsed.columns[:-2])

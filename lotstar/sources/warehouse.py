@@ -96,7 +96,7 @@ class Release:
         return self._read(table, self.paths(table, added_by), months)
 
     def highest_id(self, dimension: Table) -> int:
-        """No member has a higher id. Loads carry it forward, so only data attached from elsewhere is searched for it."""
+        """No member has a higher id. Loads carry it forward, so only data attached from elsewhere is searched."""
         entry = self._tables.get(dimension.name, {"highest_id": 0})
         if "highest_id" not in entry:
             entry["highest_id"] = _highest_id(self.read(dimension), dimension)
@@ -221,8 +221,8 @@ class Load(Release):
         return self.artifacts[name]
 
     def publish(self) -> None:
-        state = {"tables": self._tables, "artifacts": self.artifacts, "loads": self.loads, "generation": self.generation}
-        content = json.dumps(state, indent=1)
+        history = {"loads": self.loads, "generation": self.generation}
+        content = json.dumps({"tables": self._tables, "artifacts": self.artifacts, **history}, indent=1)
         try:
             self.warehouse.folder.create_text(_release_file(self.number), content)
         except FileExistsError as error:

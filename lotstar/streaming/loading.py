@@ -31,7 +31,7 @@ def ingest_files(files: DataFrame, warehouse: Warehouse) -> StreamingJob:
 
 
 def ingest_folder(folder: str, warehouse: Warehouse, whole_file_bytes: int = WHOLE_FILE_BYTES) -> StreamingJob:
-    """`ingest_files` for files that arrive below a folder. Only their paths are streamed, so large ones can be split."""
+    """`ingest_files` for files that arrive below a folder. Only their paths are streamed, so large ones are split."""
 
     def write(load: Load, arrived: DataFrame) -> None:
         paths = [row.path for row in arrived.collect()]

@@ -26,7 +26,8 @@ class StreamingJob:
 
     Spark repeats the last batch if it stopped before noting that batch as done. The name is published with the
     data, so such a repeat is recognised. Progress lies in the warehouse's folder and belongs to one generation of it,
-    so after a full refresh the job reads its stream from the start again. `settings` override the session's for this job alone.
+    so after a full refresh the job reads its stream from the start again.
+    `settings` override the session's for this job alone.
     """
 
     name: str

@@ -211,12 +211,13 @@ def _mart(random, facts):
         return row | ids | random.choice([{}, {column: random.choice([None, 200, 200, 201, 202, 203, 999])}])
 
     padded = [(200, "B-1", "s" * 20 + "  ", "L1"), (201, "b-1", "A", "L1"), (202, "B-1 ", "🍪" * 20, "L1")]
-    contested = [(107, "B-7", "A", None), (203, "B-X", "s" * 21, "L1"), (None, "B-Y", "A", "L1"), (None, "B-Z", "A", "L1")]
+    contested = [(107, "B-7", "A", None), (203, "B-X", "s" * 21, "L1"), *((None, name, "A", "L1") for name in "YZ")]
+    variants = [(number, "FG-NEW", f"Name {number}", "a", "b", "c") for number in (200, 201)]
     rows = [offered(row) for row in random.choices(facts, k=400)]
     return {
         schema.BATCHES: [*renumbered((number, f"B-{number}", "A", "L1") for number in range(60)), *padded, *contested],
         schema.PLANTS: [*renumbered(PLANTS * 2), (200, *PLANTS[0][1:]), (201, "New", "City", "Land", "Vale", "Boreas")],
-        schema.PRODUCTS: [*renumbered(PRODUCTS), *((number, "FG-NEW", f"Name {number}", "a", "b", "c") for number in (200, 201))],
+        schema.PRODUCTS: [*renumbered(PRODUCTS), *variants],
         schema.DATES: [date_row(day) for day in (*DAYS[1:], DAYS[3], date(2099, 12, 31))],
         schema.FACTS: [*rows, *rows[:50]],
     }

@@ -99,7 +99,8 @@ def test_every_file_gets_a_verdict_even_if_no_scan_would_return_it(read, tmp_pat
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
     parsed = read(str(tmp_path))
-    assert tuples(parsed.where("status IS NOT NULL").selectExpr("split_part(file_name, '/', -1)", "status", "reason")) == [
+    logged = parsed.where("status IS NOT NULL")
+    assert tuples(logged.selectExpr("split_part(file_name, '/', -1)", "status", "reason")) == [
         ("_late.csv", "bad", "a name that hides it from Spark"),
         ("a%20b%25.csv", "good", None),
         ("a%20b.csv", "empty", None),
@@ -158,10 +159,11 @@ def test_written_files_are_strict_csv_and_keep_nulls_apart_from_empty_strings(sp
 
 def test_an_exported_extract_is_read_back_unchanged(spark, warehouse):
     rows = [record * 7 for record in random_records(5, 500, nulls=False)]
-    assert tuples(read_export(spark, publish_csv(warehouse, "trial", frame(spark, RAW_EXTRACT, rows)))) == in_order(rows)
+    folder = publish_csv(warehouse, "trial", frame(spark, RAW_EXTRACT, rows))
+    assert tuples(read_export(spark, folder)) == in_order(rows)
 
 
-def test_an_export_goes_where_the_caller_says_and_is_counted_while_written(spark, warehouse, tmp_path, caplog, monkeypatch):
+def test_an_export_goes_to_a_named_place_and_is_counted_as_written(spark, warehouse, tmp_path, caplog, monkeypatch):
     extract, target = frame(spark, RAW_EXTRACT, [raw_row()] * 5), str(tmp_path / "for finance")
     monkeypatch.delattr(csv_files, "read_folder")
     with caplog.at_level("INFO", "lotstar"):

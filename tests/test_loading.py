@@ -176,7 +176,8 @@ def test_a_refresh_keeps_nothing_of_earlier_runs_and_repeats_exactly(spark, stor
 def test_an_export_replaces_the_last_one_and_loads_back(spark, stored, rules, tmp_path):
     stored_star = read_star(spark, stored.folder.path)
     export_star(stored, stored_star | {FACTS: frame(spark, FACTS, [fact_row(1), fact_row(2)])})
-    exported = tuples(read_export(spark, export_star(stored, stored_star | {FACTS: frame(spark, FACTS, [fact_row(2)])})))
+    folder = export_star(stored, stored_star | {FACTS: frame(spark, FACTS, [fact_row(2)])})
+    exported = tuples(read_export(spark, folder))
     reloaded = Warehouse(spark, str(tmp_path / "reloaded"))
     star.refresh_from_csv(reloaded, stored.current().artifacts["extract_csv"], rules)
     assert len(exported) == 1
@@ -253,12 +254,14 @@ def test_delivered_and_streamed_files_reach_the_star_once_and_the_earlier_file_w
 def test_a_merged_star_is_rekeyed_once_and_its_invalid_rows_are_set_aside(spark, stored):
     batches = [(1, "B-2", "A", "L1"), (2, "B-3", "A", "L1"), (2, "B-4", "A", "L1"), (5, "B-5", "A", "L1")]
     facts = [fact_row(1), fact_row(2), fact_row(5), fact_row(5, waste_kg=None)]
-    mart = {table: frame(spark, table, rows) for table, rows in (STORED_STAR | {BATCHES: batches, FACTS: facts}).items()}
+    tables = STORED_STAR | {BATCHES: batches, FACTS: facts}
+    mart = {table: frame(spark, table, rows) for table, rows in tables.items()}
     load = merge.merge_star(stored, mart)
     (_, known_id), (_, new_id) = tuples(load.read(merge.id_map(BATCHES)))
     assert known_id == 2 < new_id
     assert tuples(load.added(FACTS).select("batch_id")) == [(known_id,), (new_id,)]
-    reasons = [tuples(load.read(merge.mart_quarantine(table)).select("broken_constraints")) for table in (BATCHES, FACTS)]
+    quarantines = (load.read(merge.mart_quarantine(table)) for table in (BATCHES, FACTS))
+    reasons = [tuples(rows.select("broken_constraints")) for rows in quarantines]
     assert reasons == [[("primary_key(batch_id)",)] * 2, [("foreign_key(batch_id)",), ("not_null(waste_kg)",)]]
     after = contents(stored)
     merge.merge_star(stored, mart)

@@ -66,7 +66,7 @@ def test_a_load_and_its_checks_read_only_the_months_that_it_brings(spark, wareho
 @pytest.mark.parametrize(
     "job, table", [(loading.feed_clean_rows, loading.CLEAN_FEED), (totals.maintain_daily_totals, totals.LEDGER)]
 )
-def test_a_micro_batch_reads_only_the_months_that_it_brings(spark, warehouse, rules, no_broadcast, months_read, job, table):
+def test_a_micro_batch_reads_only_its_own_months(spark, warehouse, rules, no_broadcast, months_read, job, table):
     for rows in (HISTORY, [HISTORY[4], *DELIVERIES["late rows"][0]]):
         months_read.clear()
         streaming, load = job(frame(spark, RAW_EXTRACT, rows), warehouse, rules), warehouse.begin()

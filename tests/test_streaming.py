@@ -57,12 +57,13 @@ def deliver(spark, tmp_path):
 def test_files_dropped_in_a_folder_load_once_each_whole_or_split(warehouse, tmp_path, whole_file_bytes):
     inbox = tmp_path / "files"
     inbox.mkdir()
-    for files in ({"first one.csv": GOOD_FILE, "bad.csv": GOOD_FILE + ",", "_late.csv": GOOD_FILE}, {"resent.csv": GOOD_FILE, "void.csv": ""}):
+    first = {"first one.csv": GOOD_FILE, "bad.csv": GOOD_FILE + ",", "_late.csv": GOOD_FILE}
+    for files in (first, {"resent.csv": GOOD_FILE, "void.csv": ""}):
         for name, content in files.items():
             (inbox / name).write_text(content)
         loading.ingest_folder(str(inbox), warehouse, whole_file_bytes).catch_up()
     assert warehouse.read(STAGED_RAW).select("file_id").distinct().count() == warehouse.read(STAGED_RAW).count() == 2
-    assert [status for (status,) in tuples(warehouse.read(FILE_LOG).select("status"))] == "bad bad empty good good".split()
+    assert tuples(warehouse.read(FILE_LOG).groupBy("status").count()) == [("bad", 2), ("empty", 1), ("good", 2)]
 
 
 def test_a_file_id_sent_in_several_batches_loads_once(spark, warehouse):
