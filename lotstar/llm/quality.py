@@ -77,10 +77,10 @@ class Features:
 class Ftrl:
     """Learning rates `alpha / (beta + root of a feature's squared gradients)`, with L1 and L2 penalties."""
 
-    alpha: float = 1.0
+    alpha: float = 4.0
     beta: float = 0.1
-    l1: float = 0.01
-    l2: float = 0.01
+    l1: float = 0.001
+    l2: float = 0.001
 
     def weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The weights that minimise the regularised loss so far; those pulled less than `l1` are exactly zero."""
