@@ -19,17 +19,16 @@ MONTH = "stored_month"
 CATCH_ALL = 0
 
 _YEAR_AND_MONTH = {
-    "date_id": "date_id DIV 100",
-    "production_date": f"({date_key('production_date')}) DIV 100",
-    "batch_number": "try_cast(regexp_extract(batch_number, '^[Bb]-?([0-9]{6})') AS int)",
+    "date_id": "if(date_id BETWEEN 19700000 AND 20999999 AND date_id DIV 100 % 100 <= 12, date_id DIV 100, NULL)",
+    "production_date": f"if(year(production_date) BETWEEN 1970 AND 2099, {date_key('production_date')} DIV 100, NULL)",
+    "batch_number": "try_cast(regexp_extract(batch_number, '^[Bb]-?((19[7-9]|20[0-9])[0-9](0[1-9]|1[0-2]))') AS int)",
 }
 _IN_PATH = re.compile(rf"/{MONTH}=(\d+)$")
 
 
 def month_of_row(table: Table) -> str:
     """SQL for a row's month as yyyymm."""
-    value = _YEAR_AND_MONTH[table.month_from]
-    return f"int(if({value} BETWEEN 197001 AND 209912 AND ({value}) % 100 BETWEEN 1 AND 12, {value}, {CATCH_ALL}))"
+    return f"int(nvl({_YEAR_AND_MONTH[table.month_from]}, {CATCH_ALL}))"
 
 
 def month_of_path(path: str) -> int | None:
@@ -39,7 +38,7 @@ def month_of_path(path: str) -> int | None:
 
 
 def months_of(rows: DataFrame, *tables: Table) -> dict[Table, set[int]]:
-    """The months of each table that these rows belong to. There are at most 1,561, however many the rows."""
+    """The months of each table that these rows belong to. There are under 2,000, however many the rows."""
     found = rows.selectExpr(*(f"collect_set({month_of_row(table)})" for table in tables)).first()
     return dict(zip(tables, map(set, found)))
 

@@ -139,6 +139,7 @@ class Load(Release):
         super().__init__(before.warehouse, before.number + 1, tables, artifacts, loads, before.generation)
         self.before = before
         self.name = name
+        self._brought: dict[Table, DataFrame] = {}
         self._touched: dict[Table, set[int]] = {}
 
     def was_published(self) -> bool:
@@ -150,9 +151,11 @@ class Load(Release):
         return self.added_since(self.before, table)
 
     def touch(self, rows: DataFrame, *tables: Table) -> None:
-        """Say which rows this load brings to some tables. Only the first call for a table counts."""
-        if unknown := [table for table in tables if table.month_from and table not in self._touched]:
-            self._touched.update(months_of(rows, *unknown))
+        """Say that this load brings these rows to some tables. Saying it again costs nothing."""
+        if new := [table for table in tables if table.month_from and self._brought.get(table) is not rows]:
+            for table, months in months_of(rows, *new).items():
+                self._brought[table] = rows
+                self._touched.setdefault(table, set()).update(months)
 
     def touched(self, table: Table) -> DataFrame:
         """The rows of a table in the months that this load touches; all of them if that is not known."""
