@@ -182,12 +182,11 @@ def _send_fragments(fragmenter: Fragmenter, buckets: int, crowded: Broadcast, ba
 def _shared_fragments(fragmenter: Fragmenter, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
         doc_ids, variants = batch["doc_id"].to_numpy(), batch["variant"].to_numpy()
+        shared = np.sort(batch["shared"].flatten().to_numpy())
         for runs in fragmenter.runs(batch["bytes"]):
-            if len(runs.row):
-                shared = np.sort(batch["shared"][runs.row[0] : runs.row[-1] + 1].flatten().to_numpy())
-                signatures = signature(runs.anchor)
-                chosen = np.flatnonzero(shared.take(np.searchsorted(shared, signatures), mode="clip") == signatures)
-                yield fragmenter.cut(runs, chosen, doc_ids, variants), runs.anchor[chosen]
+            signatures = signature(runs.anchor)
+            chosen = np.flatnonzero(shared.take(np.searchsorted(shared, signatures), mode="clip") == signatures)
+            yield fragmenter.cut(runs, chosen, doc_ids, variants), runs.anchor[chosen]
 
 
 def _find_spans(fragmenter: Fragmenter, batches: Batches) -> Batches:
