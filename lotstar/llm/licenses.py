@@ -8,10 +8,10 @@ family is confirmed if the paragraph holds most word pairs of one of that family
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +53,7 @@ class LicenseModel:
 def train_license_model(docs: DataFrame, background_documents: int = 1_000) -> LicenseModel:
     """Train on the built-in texts and on one paragraph each of at most `background_documents`, chosen by hash."""
     spark = docs.sparkSession
-    templates = _local_table(spark, _templates()).selectExpr("family", f"array_remove({_WORDS}, '') AS words")
+    templates = _labelled_texts(spark, _templates()).selectExpr("family", f"array_remove({_WORDS}, '') AS words")
     grams = templates.selectExpr(f"explode({_grams(1, _LONGEST_GRAM)}) AS gram").collect()
     vocabulary = sorted({gram for (gram,) in grams if " " in gram or _is_cue(gram)})
     with scratch_scope():
@@ -61,8 +61,9 @@ def train_license_model(docs: DataFrame, background_documents: int = 1_000) -> L
         vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
         learner = LogisticRegression(family="multinomial", regParam=2e-4, standardization=False, maxIter=40)
         fitted = learner.fit(vectorizer.transform(examples.where("NOT held_out")))
-        weights = pa.table({"gram": vocabulary, "weights": fitted.coefficientMatrix.toArray().T.tolist()})
-        weights, intercepts = spark.createDataFrame(weights), fitted.interceptVector.toArray().tolist()
+        coefficients = fitted.coefficientMatrix.toArray().T.tolist()
+        weights = _literal_table(spark, zip(vocabulary, coefficients), gram="string", weights="array<double>")
+        intercepts = fitted.interceptVector.toArray().tolist()
         calibration = _calibrate(_with_margins(examples.where("held_out"), ["example", "label"], weights, intercepts))
     pairs = templates.groupBy("family").agg(F.expr(f"collect_list({_grams(2, 2)}) AS templates"))
     return LicenseModel(weights, intercepts, pairs, [gram for gram in vocabulary if " " not in gram], *calibration)
@@ -126,11 +127,19 @@ def _counterexamples() -> list[tuple[str, str]]:
     return [(UNKNOWN, text) for text in (*mentions, *others, *texts.LOOKALIKES, "")]
 
 
-def _local_table(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
+def _labelled_texts(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
     families, wordings = zip(*rows)
     copies = [max(4, _EXAMPLES_PER_FAMILY // families.count(family)) for family in families]
     labels = [CLASSES.index(family) for family in families]
-    return spark.createDataFrame(pa.table({"family": families, "label": labels, "text": wordings, "copies": copies}))
+    types = {"family": "string", "label": "int", "text": "string", "copies": "long"}
+    return _literal_table(spark, zip(families, labels, wordings, copies), **types)
+
+
+def _literal_table(spark: SparkSession, rows: Iterable[tuple], **types: str) -> DataFrame:
+    """A few rows as a table. Unlike `createDataFrame`, this starts no Python worker."""
+    content = json.dumps([dict(zip(types, row)) for row in rows])
+    fields = ", ".join(f"{name}: {sql_type}" for name, sql_type in types.items())
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(content), f"array<struct<{fields}>>")))
 
 
 def _examples(docs: DataFrame, background_documents: int) -> DataFrame:
@@ -142,7 +151,7 @@ def _examples(docs: DataFrame, background_documents: int) -> DataFrame:
     slot = f"pmod(example, {max(background_documents // 4, 1)}) AS slot"
     settings = background.groupBy(F.expr(slot)).agg(F.min("words").alias("setting"))
 
-    built_in = _local_table(docs.sparkSession, _templates() + _counterexamples())
+    built_in = _labelled_texts(docs.sparkSession, _templates() + _counterexamples())
     copies = built_in.selectExpr("label", f"{_WORDS} AS words", "explode(sequence(0, copies - 1)) AS copy")
     copies = copies.withColumn("example", F.xxhash64("words", "copy")).selectExpr("*", slot)
     is_kept = f"copy = 0 OR size(words) < 8 OR pmod(hash(example, i), {_DROPPED_WORD_IN}) > 0"
