@@ -144,9 +144,8 @@ def _literal_table(spark: SparkSession, rows: Iterable[tuple], **types: str) ->
 
 def _examples(docs: DataFrame, background_documents: int) -> DataFrame:
     """Labelled n-grams. Later copies of a long built-in text lose some words, and every other copy gains a setting."""
-    sample = keyed(docs).select("text").orderBy(F.xxhash64("text")).limit(background_documents)
     one_paragraph = f"array_min(transform(split(text, '{_PARAGRAPH_BREAK}'), text -> struct(hash(text), text))).text"
-    background = sample.selectExpr(f"{one_paragraph} AS text")
+    background = _sample(docs, background_documents).selectExpr(f"{one_paragraph} AS text")
     background = write_step(background.selectExpr("xxhash64(text) AS example", "0 AS label", f"{_WORDS} AS words"))
     slot = f"pmod(example, {max(background_documents // 4, 1)}) AS slot"
     settings = background.groupBy(F.expr(slot)).agg(F.min("words").alias("setting"))
@@ -164,6 +163,12 @@ def _examples(docs: DataFrame, background_documents: int) -> DataFrame:
     return dealt.selectExpr("example", "label", *columns)
 
 
+def _sample(docs: DataFrame, size: int) -> DataFrame:
+    """Texts chosen by hash. Tasks first thin their rows to about twice that many in all, so that few are sorted."""
+    drawn = keyed(docs).selectExpr("text", "xxhash64(doc_id, variant) AS draw")
+    return write_step(drawn.where(f"pmod(draw, {max(docs.count(), 1)}) < {2 * size}").orderBy("draw").limit(size))
+
+
 def _paragraphs(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*DOCUMENT_KEY, f"posexplode(split(text, '{_PARAGRAPH_BREAK}')) AS (paragraph, text)")
 
