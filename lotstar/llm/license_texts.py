@@ -125,6 +125,6 @@ LOOKALIKES = (
 
 # Words that say nothing of a licence unless they stand beside another word.
 FUNCTION_WORDS = (
-    "a all and any are as be been by can has in into is it may no not of or that the this to under v via with "
+    "a all and any are as be been by can for has in into is it may no not of or that the this to under v via with "
     "without you"
 ).split()
