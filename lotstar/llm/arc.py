@@ -6,7 +6,6 @@ bytes that follow, and then a line feed.
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 import zlib
@@ -14,6 +13,9 @@ from collections.abc import Iterator
 from datetime import datetime
 from typing import BinaryIO, NamedTuple
 
+# The window setting by which zlib reads and writes gzip members.
+GZIP_FRAMING = 31
+
 # The header fields of each version. Old crawlers left spaces in URLs and content types, so the date anchors the line.
 _COMMON_FIELDS = rb"(?P<url>.+?) (?P<address>\S+) (?P<date>\d{12}(?:\d\d)?) (?P<content_type>.+?)"
 _VERSION_2_FIELDS = rb" (?P<status>\S+) (?P<checksum>\S+) (?P<location>\S+) (?P<offset>\S+) (?P<file_name>\S+)"
@@ -42,10 +44,31 @@ class Damage(NamedTuple):
     problem: str
 
 
+class _GzipMembers(io.RawIOBase):
+    """The content of gzip members in a row. There is one per record, and `gzip` parses their headers in Python."""
+
+    def __init__(self, content: bytes):
+        self._rest, self._inflater = memoryview(content), None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data and (self._rest or self._inflater):
+            inflater, fed = self._inflater or zlib.decompressobj(GZIP_FRAMING), self._rest[: io.DEFAULT_BUFFER_SIZE]
+            data = inflater.decompress(fed, len(buffer))
+            if not (fed or data or inflater.eof):
+                raise EOFError("The last gzip member is cut short.")
+            unread = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+            self._rest, self._inflater = self._rest[len(fed) - len(unread) :], None if inflater.eof else inflater
+        buffer[: len(data)] = data
+        return len(data)
+
+
 def open_archive(content: bytes) -> BinaryIO:
     """The uncompressed bytes of a file that is plain, or gzipped as a whole or record by record."""
-    stream = io.BytesIO(content)
-    return gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream
+    return io.BufferedReader(_GzipMembers(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
 
 
 def read_declared(stream: BinaryIO, length: int) -> bytes:
@@ -88,7 +111,7 @@ def parse_arc(content: bytes) -> Iterator[ArcRecord | Damage]:
                 yield ArcRecord(start, fields["url"], fields["address"], date, fields["content_type"], body)
             if is_lost := problem is not None:
                 yield Damage(start, problem)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+    except (EOFError, zlib.error):
         yield Damage(offset, "broken compression")
 
 

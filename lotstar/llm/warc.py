@@ -10,14 +10,13 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotstar.llm.arc import open_archive, read_declared
+from lotstar.llm.arc import GZIP_FRAMING, open_archive, read_declared
 from lotstar.llm.steps import map_rows
 from lotstar.sources.folders import Folder
 
 HTTP_RESPONSE = "application/http; msgtype=response"
 
 _BLANK_LINE = re.compile(rb"\n\r?\n")
-_GZIP_FRAMING = 31
 _HEADER_COLUMNS = {
     "record_type": "warc-type",
     "record_id": "warc-record-id",
@@ -46,8 +45,8 @@ def gzip_member(data: bytes, level: int) -> bytes:
 
     A member ends with the highest byte of its size, so only one of 16 MiB or more has to be followed by an empty one.
     """
-    member = zlib.compress(data, level, _GZIP_FRAMING)
-    return member if member.endswith(b"\0") else member + zlib.compress(b"", level, _GZIP_FRAMING)
+    member = zlib.compress(data, level, GZIP_FRAMING)
+    return member if member.endswith(b"\0") else member + zlib.compress(b"", level, GZIP_FRAMING)
 
 
 def warc_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
