@@ -10,7 +10,14 @@ from lotstar.plans import backlog, merge, star
 from lotstar.plans.backfill import BACKFILL_QUARANTINE, append_backfill
 from lotstar.plans.deliveries import TRACED_FACTS, load_deliveries
 from lotstar.plans.export import export_star, read_export
-from lotstar.plans.staging import QUARANTINE, STAGING, build_clean_staging, load_csv_folder, quarantine_of
+from lotstar.plans.staging import (
+    QUARANTINE,
+    STAGING,
+    build_clean_staging,
+    load_csv_folder,
+    over_long_rows,
+    quarantine_of,
+)
 from lotstar.schema import (
     BATCHES,
     DATES,
@@ -67,6 +74,13 @@ def test_an_over_long_row_is_quarantined_and_displaces_nothing(spark, warehouse,
     assert tuples(quarantined) == [("product_name, category", 2), ("region", 1)]
 
 
+def test_listing_over_long_rows_drops_all_others_before_the_shuffle(spark, rules):
+    listed = over_long_rows(frame(spark, RAW_EXTRACT, [raw_row(), raw_row(region="r" * 101)]), rules)
+    plan = listed._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") < plan.index("Filter _is_too_long")
+    assert tuples(listed.select("too_long", "copies")) == [("region", 1)]
+
+
 def test_loading_files_logs_the_bad_ones_and_reports_a_preview(warehouse, tmp_path, caplog):
     folder = csv_folder(tmp_path / "in", good=[raw_row()] * 5, bad=[raw_row(), "too,short"])
     with caplog.at_level("INFO", "lotstar"):

@@ -272,3 +272,8 @@ def test_a_steady_and_a_noisy_product_are_each_judged_by_their_own_spread(spark,
 )
 def test_awkward_facts_give_finite_results(spark, awkward_folder, query, result):
     assert np.isfinite(columns(query(spark, awkward_folder), result)).all()
+
+
+def test_training_and_scoring_share_one_join(spark):
+    for rows in split_off_latest_year(tiny_star(spark, [fact_row(1), fact_row(2, date_id=20230304)])):
+        assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
