@@ -25,6 +25,11 @@ type Batches = Iterator[pa.RecordBatch]
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = "lotstar-tasks.zip"
 _BATCH_BYTES = 4 * 2**20
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held both outside the JVM's heap and in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _shipping = threading.Lock()
 
 
@@ -68,7 +73,7 @@ def map_column(spark: SparkSession, function: Callable[[pa.Array], pa.Array], re
 
 def write_step(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Materialize a step and free its shuffle files at once, so that a job needs disk for its largest step only."""
-    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows, lasting)
 
 
