@@ -87,7 +87,8 @@ def read_folder(
 ) -> DataFrame:
     """Give every file below a folder its verdict and parse the good ones, with the result of `parse_files`.
 
-    A verdict does not depend on whether the file is parsed whole or split. With `only`, no other paths are opened.
+    A verdict does not depend on whether the file is parsed whole or split. With `only`, no other paths are opened;
+    files that are never opened still get their verdict, since no stream would report them.
     """
     everything = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     is_chosen = F.lit(True) if only is None else F.col("_metadata.file_path").isin(list(only))
@@ -98,8 +99,7 @@ def read_folder(
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // WHOLE_FILE_BYTES)
 
     small = everything.where(is_plain & ~is_large).selectExpr(*_FILE_IDENTITY, "string(content) AS content")
-    unopened = _unopened_files(everything.where(is_chosen), everything.inputFiles() if only is None else only, folder)
-    parts = [parse_files(small.coalesce(tasks), columns), unopened.coalesce(tasks)]
+    parts = [parse_files(small.coalesce(tasks), columns), _unopened_files(everything, folder).coalesce(tasks)]
     if total_bytes > whole_file_bytes and everything.where(is_plain & is_large).coalesce(tasks).count():
         lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         parts.append(_parse_split_files(lines.where(is_plain & is_large), columns))
@@ -132,7 +132,7 @@ def glance(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFram
     return spark.read.csv(folder, fields, header=True, escape='"', multiLine=True)
 
 
-def _unopened_files(listed: DataFrame, paths: Sequence[str], folder: str) -> DataFrame:
+def _unopened_files(listed: DataFrame, folder: str) -> DataFrame:
     """Verdicts on compressed files, and on those that no scan returns because they are empty or have a hidden name."""
     spark = listed.sparkSession
 
@@ -142,7 +142,7 @@ def _unopened_files(listed: DataFrame, paths: Sequence[str], folder: str) -> Dat
         return names.selectExpr("xxhash64(file_name) AS file_id", "*", f"'{status}' AS status", f"{reason} AS reason")
 
     scanned = listed.selectExpr("_metadata.file_path AS file_name").coalesce(spark.sparkContext.defaultParallelism)
-    empty = named(paths, "empty", "string(NULL)").join(scanned, "file_name", "left_anti")
+    empty = named(listed.inputFiles(), "empty", "string(NULL)").join(scanned, "file_name", "left_anti")
     hidden = named(Folder(spark, folder).hidden_files(), "bad", "'a name that hides it from Spark'")
     compressed = listed.where(_IS_COMPRESSED).selectExpr(*_FILE_IDENTITY, "'bad' AS status", f"{_COMPRESSED} AS reason")
     return union_all([compressed, empty, hidden])
