@@ -21,8 +21,8 @@ def within_edits(one: str, other: str, limit: int) -> str:
     return _let(
         f"abs(size(rows) - size(cols)) <= {limit} AND {_banded_distance(limit)} <= {limit}",
         shorter=f"least(length({one}), length({other}))",
-        head=_common_length("left", one, other, "shorter"),
-        tail=_common_length("right", one, other, "(shorter - head)"),
+        head=common_length("left", one, other, "shorter"),
+        tail=common_length("right", one, other, "(shorter - head)"),
         rows=rows,
         cols=columns,
     )
@@ -34,6 +34,14 @@ def bigram_parity(text: str) -> str:
     return _let(f"aggregate({bits}, 0L, (parity, bit) -> parity ^ bit)", letters=f"split({text}, '')")
 
 
+def common_length(side: str, one: str, other: str, most: str) -> str:
+    """SQL for the length, up to `most`, of the common prefix (`left`) or suffix (`right`), by binary search."""
+    longer = "known + shiftleft(1, bit)"
+    ends = (f"substring({text}, {'1' if side == 'left' else f'-({longer})'}, {longer})" for text in (one, other))
+    step = f"if({longer} <= {most} AND {' = '.join(ends)}, {longer}, known)"
+    return f"aggregate(sequence(int(log2({most} + 1)), 0, -1), 0, (known, bit) -> {step})"
+
+
 def _banded_distance(limit: int) -> str:
     """The distance between the character arrays `rows` and `cols` if it is within `limit`, and else some more.
 
@@ -54,14 +62,6 @@ def _banded_distance(limit: int) -> str:
     return f"aggregate(transform(cols, (letter, j) -> {matches}), {start}, (state, equal) -> {step}).distance"
 
 
-def _common_length(side: str, one: str, other: str, most: str) -> str:
-    """The length of the common prefix (`left`) or suffix (`right`), by binary search."""
-    longer = "known + shiftleft(1, bit)"
-    ends = (f"substring({text}, {'1' if side == 'left' else f'-({longer})'}, {longer})" for text in (one, other))
-    step = f"if({longer} <= {most} AND {' = '.join(ends)}, {longer}, known)"
-    return f"aggregate(sequence(int(log2({most} + 1)), 0, -1), 0, (known, bit) -> {step})"
-
-
 def _let(result: str, **values: str) -> str:
     """Name values, each computed once and known to those after it, for use in `result`."""
     for name, value in reversed(values.items()):

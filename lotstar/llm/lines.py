@@ -5,21 +5,24 @@ near the same place (Li et al., "Pass-Join", 2011). Segments are indexed by line
 the few substrings that could match, and what it meets is verified with a banded bit-parallel edit distance.
 
 Exact copies are reduced to one line first, and texts are fetched only for lines that meet another. A segment shared by
-many different lines is taken out of them and the rest is partitioned again; a crowd that this does not thin is dealt
-over tiles of bounded size. No pairs are emitted: a line stops at the first earlier line that it matches.
+many different lines is taken out of them, with the head and tail that they all have, and the rest is partitioned again.
+A crowd that this does not thin consists of near copies, most of which find an earlier match within one small block.
+Only the others are compared with the whole crowd, in tiles of bounded size. No pairs are emitted: a line stops at the
+first earlier line that it matches.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotstar.llm.documents import DOCUMENT_KEY, keyed, with_findings, with_results
-from lotstar.llm.edit_distance import bigram_parity, within_edits
+from lotstar.llm.edit_distance import bigram_parity, common_length, within_edits
 from lotstar.llm.steps import write_step
 from lotstar.operators.joins import lookup
+from lotstar.operators.reshape import union_all
 from lotstar.operators.sizing import spread
 from lotstar.session import shuffle_partitions
 from lotstar.sources.scratch import scratch_scope
@@ -97,14 +100,12 @@ def _near_repeats(firsts: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     probes = probes.selectExpr(*_PLACE, "key", f"turn <= {edits} AS indexed")
     entries = write_step(lookup(probes, write_step(_meetings(probes)), ["key"]))
     lines = write_step(_fetch_lines(entries, texts))
-    tiles = _tiled(_thinned(entries, lines, edits).join(lines, list(_PLACE)))
-
-    is_match = f"""CASE
-        WHEN earlier.place >= later.place OR abs(earlier.chars - later.chars) > {edits} THEN false
-        WHEN bit_count(earlier.sketch ^ later.sketch) > {4 * edits} THEN false
-        ELSE {within_edits("earlier.line", "later.line", edits)} END"""
-    later, earlier = tiles[0].alias("later"), tiles[1].alias("earlier").hint("merge")
-    return later.join(earlier, F.expr(f"later.tile = earlier.tile AND {is_match}"), "left_semi").select("place.*")
+    probes = _thinned(entries, lines, edits).join(lines, list(_PLACE))
+    probes = write_step(probes.withColumn("place", F.expr(_PLACE_STRUCT)).drop(*_PLACE))
+    segments = probes.where("indexed")
+    if found := _knocked_out(probes.where(f"segments > {TILE_LINES}"), edits):
+        probes, segments = _recounted(probes.join(union_all(found), "place", "left_anti"), segments)
+    return union_all([*found, _matched(*_tiled(probes, segments), edits)]).select("place.*")
 
 
 def _meetings(entries: DataFrame, *also_by: str) -> DataFrame:
@@ -139,7 +140,7 @@ def _thinned(entries: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     crowd = lookup(_partitioned(whole, edits).drop("parent", "cost"), sizes, ["key"])
     settled = []
     while True:
-        finer = write_step(_partitioned(crowd, edits))
+        finer = write_step(_partitioned(_trimmed(crowd), edits))
         meetings = write_step(_meetings(finer, "parent", "cost"))
         costs = meetings.groupBy("parent", "cost").agg(F.expr("sum(double(probes) * segments) AS finer_cost"))
         stuck = write_step(costs.where("2 * finer_cost > cost").selectExpr("parent AS key", "true AS stuck"))
@@ -149,7 +150,20 @@ def _thinned(entries: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
         crowd = entries.where(is_crowded)
         if crowd.isEmpty():
             columns = [*_PLACE, "key", "indexed", "probes", "segments"]
-            return reduce(DataFrame.union, (part.select(*columns) for part in [*settled, entries]))
+            return union_all(part.select(*columns) for part in [*settled, entries])
+
+
+def _trimmed(crowd: DataFrame) -> DataFrame:
+    """Cut the head and tail that all lines of a key share off their `rest`, which leaves the blanks of a form."""
+    extremes = crowd.groupBy("key").agg(
+        F.expr("min(length(rest)) AS shortest"),
+        *(F.expr(f"{pick}(rest) AS {pick}_head") for pick in ("min", "max")),
+        *(F.expr(f"reverse({pick}(reverse(rest))) AS {pick}_tail") for pick in ("min", "max")),
+    )
+    shared = extremes.withColumn("head", F.expr(common_length("left", "min_head", "max_head", "shortest")))
+    shared = shared.withColumn("tail", F.expr(common_length("right", "min_tail", "max_tail", "(shortest - head)")))
+    crowd = lookup(crowd, write_step(shared.select("key", "head", "tail")), ["key"])
+    return crowd.withColumn("rest", F.expr("substring(rest, head + 1, length(rest) - head - tail)"))
 
 
 def _partitioned(entries: DataFrame, edits: int) -> DataFrame:
@@ -160,19 +174,49 @@ def _partitioned(entries: DataFrame, edits: int) -> DataFrame:
     return probes.selectExpr(*_PLACE, "probe.*", *inherited)
 
 
-def _tiled(entries: DataFrame) -> list[DataFrame]:
-    """The probes and the indexed segments, copied such that each two of a key meet in exactly one tile."""
-    entries = write_step(entries.withColumn("place", F.expr(_PLACE_STRUCT)).drop(*_PLACE))
+def _knocked_out(crowd: DataFrame, edits: int) -> list[DataFrame]:
+    """The places of lines that match an earlier one of their own block. The rest is dealt anew while that halves it."""
+    block = f"pmod(xxhash64(key, place), ceil(probes / {TILE_LINES}))"
+    found, before = [], math.inf
+    while 0 < 2 * (left := crowd.count()) <= before:
+        blocks = crowd.withColumn("tile", F.expr(f"xxhash64(key, {block})"))
+        found.append(write_step(_matched(blocks, blocks.where("indexed"), edits).distinct()))
+        (crowd,) = _recounted(crowd.join(found[-1], "place", "left_anti"))
+        crowd, before = crowd.where(f"probes > {TILE_LINES}"), left
+    return found
+
+
+def _recounted(probes: DataFrame, *others: DataFrame) -> list[DataFrame]:
+    """The remaining probes, and other entries whose key has any, with the new number of `probes`."""
+    probes = write_step(probes)
+    counts = write_step(probes.groupBy("key").agg(F.count("*").alias("probes")))
+    return [lookup(entries.drop("probes"), counts, ["key"]) for entries in (probes, *others)]
+
+
+def _tiled(probes: DataFrame, segments: DataFrame) -> list[DataFrame]:
+    """The probes and the indexed segments, copied such that each two of a key meet in exactly one `tile`."""
     blocks = {count: f"ceil({count} / {TILE_LINES})" for count in ("probes", "segments")}
     own = {count: f"pmod(xxhash64(place), {size})" for count, size in blocks.items()}
     every = {count: f"explode(sequence(0L, {size} - 1))" for count, size in blocks.items()}
     sides = (
-        entries.selectExpr("*", f"{own['probes']} AS across", f"{every['segments']} AS down"),
-        entries.where("indexed").selectExpr("*", f"{every['probes']} AS across", f"{own['segments']} AS down"),
+        probes.selectExpr("*", f"{own['probes']} AS across", f"{every['segments']} AS down"),
+        segments.selectExpr("*", f"{every['probes']} AS across", f"{own['segments']} AS down"),
+    )
+    return [side.withColumn("tile", F.xxhash64("key", "across", "down")) for side in sides]
+
+
+def _matched(probes: DataFrame, segments: DataFrame, edits: int) -> DataFrame:
+    """The `place` of each probing line that is within `edits` of an earlier line indexed in its tile."""
+    tasks = shuffle_partitions(probes.sparkSession)
+    later, earlier = (
+        side.select("tile", "place", "line", "chars", "sketch").repartition(tasks, "tile").alias(name)
+        for name, side in (("later", probes), ("earlier", segments))
     )
-    tasks = shuffle_partitions(entries.sparkSession)
-    columns = ["xxhash64(key, across, down) AS tile", "place", "line", "chars", "sketch"]
-    return [side.selectExpr(*columns).repartition(tasks, "tile") for side in sides]
+    is_match = f"""later.tile = earlier.tile AND CASE
+        WHEN earlier.place >= later.place OR abs(earlier.chars - later.chars) > {edits} THEN false
+        WHEN bit_count(earlier.sketch ^ later.sketch) > {4 * edits} THEN false
+        ELSE {within_edits("earlier.line", "later.line", edits)} END"""
+    return later.join(earlier.hint("merge"), F.expr(is_match), "left_semi").select("place")
 
 
 def _without_lines(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from random import Random
 
+from pyspark.sql import DataFrame
+
 from tests.support import frame
 
 # Besides the usual columns, some with names that operators give to results or working columns.
@@ -33,6 +35,18 @@ def embeddings(spark, rows):
     return frame(spark, EMBEDDINGS, [(*row, "n", None) for row in rows]).repartition(3)
 
 
+def counted_inputs(monkeypatch, module, name: str) -> list[int]:
+    """From here on, the number of rows in the DataFrames of each call to a module's function."""
+    counts, function = [], getattr(module, name)
+
+    def counting(*arguments):
+        counts.append(sum(rows.count() for rows in arguments if isinstance(rows, DataFrame)))
+        return function(*arguments)
+
+    monkeypatch.setattr(module, name, counting)
+    return counts
+
+
 def smallest_reachable(ids: list[int], links) -> list[int]:
     """For rows with these ids, linked by position, the smallest id that each can reach."""
     parents = list(range(len(ids)))

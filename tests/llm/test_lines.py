@@ -1,6 +1,7 @@
 """Line de-duplication against comparing every two lines."""
 
 from random import Random
+from string import ascii_letters
 
 import duckdb
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from lotstar.llm import lines as lines_module
 from lotstar.llm.edit_distance import bigram_parity, within_edits
 from lotstar.llm.lines import dedup_lines
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import counted_inputs, documents, odd_rows, prose
 from tests.support import frame, in_order, tuples
 
 
@@ -75,6 +76,17 @@ def test_crowds_that_share_segments_are_thinned_or_tiled_without_loss(spark, mon
     assert_like_brute_force(spark, lines, 2, 20)
 
 
+def test_filled_in_forms_and_near_copies_are_not_compared_each_with_each(spark, monkeypatch):
+    monkeypatch.setattr(lines_module, "TILE_LINES", 32)
+    compared = counted_inputs(monkeypatch, lines_module, "_matched")
+    random = Random(6)
+    forms = [f"Your parcel {random.getrandbits(48):012x} has left our depot and is on its way" for _ in range(600)]
+    near_copies = [f"Seat {row}{seat} is in the upper hall" for row in ascii_letters[:25] for seat in ascii_letters[:24]]
+    lines = [*forms, *(line.replace(line[14:18], f"{line[15:18]}z") for line in forms[:20]), *near_copies]
+    assert_like_brute_force(spark, lines, 2, 20)
+    assert sum(compared) < 10 * len(lines)
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = odd_rows(Random(5))
     long_text, repeated, other = rows[4][1], rows[5][1], rows[7][1]
