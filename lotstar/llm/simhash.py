@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 from lotstar.llm.arrays import expand, pairs_in_runs, run_offsets
 from lotstar.llm.documents import DOCUMENT_KEY, keyed
 from lotstar.llm.steps import Batches, map_batches, map_column, write_step
-from lotstar.llm.tiles import component_ids, in_tiles, smallest_linked, whole_tiles
+from lotstar.llm.tiles import component_ids, connecting_links, smallest_linked, whole_tiles
 from lotstar.operators.joins import lookup
 from lotstar.operators.sizing import spread
 from lotstar.sources.scratch import scratch_scope
@@ -91,9 +91,8 @@ def near_fingerprints(nodes: DataFrame, max_distance: int, routing_bytes: int |
         for number, positions in enumerate(combinations(range(max_distance + routing_bytes), routing_bytes))
     )
     entries = nodes.selectExpr("node", f"inline(array({routes})) AS (bucket, last_position)")
-    crowded = write_step(entries.groupBy("bucket").agg(F.count("*").alias("size")).where(f"size > {_BLOCK_ROWS}"))
-    tiles = in_tiles(lookup(entries, crowded, ["bucket"], "left"), _BLOCK_ROWS)
-    return map_batches(tiles, partial(_link_tiles, max_distance, needed - routing_bytes), "node long, parent long")
+    link = partial(_link_tiles, max_distance, needed - routing_bytes)
+    return connecting_links(entries, _BLOCK_ROWS, lambda tiles: map_batches(tiles, link, "node long, parent long"))
 
 
 def _link_tiles(max_distance: int, needed: int, batches: Batches) -> Batches:

@@ -6,6 +6,8 @@ A task returns a spanning forest of the links that it finds, never the pairs the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,8 +29,40 @@ def in_tiles(members: DataFrame, block_rows: int) -> DataFrame:
     Two rows of a `tile` are to be compared if their `side`s add up to zero.
     """
     blocks = f"ceil(coalesce(size, 1) / {block_rows})"
-    placed = members.selectExpr("*", f"pmod(xxhash64(node), {blocks}) AS own")
-    copies = placed.selectExpr("*", f"explode(sequence(0L, {blocks} - 1)) AS other")
+    return _tiled(members, f"pmod(xxhash64(node), {blocks})", f"sequence(0L, {blocks} - 1)")
+
+
+def connecting_links(members: DataFrame, block_rows: int, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that connect the same nodes as comparing all rows of each `bucket` would. `link` finds those of tiles.
+
+    At first a block meets only itself. Every bucket is dealt differently, so that joins most of a crowd of near copies
+    into one component, the core of its bucket. Further links within a core would change nothing, so only the rows
+    outside it go on to meet all others.
+    """
+    crowded = write_step(members.groupBy("bucket").agg(F.count("*").alias("size")).where(f"size > {block_rows}"))
+    block = f"pmod(xxhash64(bucket, node), ceil(coalesce(size, 1) / {block_rows}))"
+    links = link(_tiled(lookup(members, crowded, ["bucket"], "left"), block, "array(own)"))
+    if crowded.isEmpty():
+        return links
+    components = connected_components(links)
+    crowds = lookup(members, crowded, ["bucket"]).join(components, "node", "left")
+    crowds = write_step(crowds.withColumn("component", F.coalesce("component", "node")))
+    return link(_around_cores(crowds, block_rows)).union(components)
+
+
+def _around_cores(crowds: DataFrame, block_rows: int) -> DataFrame:
+    """Tiles in which all rows of a bucket meet, unless both are of its largest `component`."""
+    parts = crowds.groupBy("bucket", "component").count()
+    cores = write_step(parts.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("core")))
+    inner, outer = f"ceil(core.count / {block_rows})", f"ceil((size - core.count) / {block_rows})"
+    own = f"if(component = core.component, {outer} + pmod(xxhash64(node), {inner}), pmod(xxhash64(node), {outer}))"
+    others = f"sequence(0L, {outer} + if(component = core.component, 0, {inner}) - 1)"
+    return _tiled(lookup(crowds, cores, ["bucket"]).where("size > core.count"), own, others).drop("component", "core")
+
+
+def _tiled(members: DataFrame, own: str, others: str) -> DataFrame:
+    """Copy each row to the tiles that its `own` block forms with an array of `others`."""
+    copies = members.selectExpr("*", f"{own} AS own").selectExpr("*", f"explode({others}) AS other")
     tile = "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile"
     tiled = copies.selectExpr("*", tile, "tinyint(sign(own - other)) AS side").drop("bucket", "size", "own", "other")
     return tiled.repartition(shuffle_partitions(members.sparkSession), "tile").sortWithinPartitions("tile")

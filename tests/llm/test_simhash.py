@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from lotstar.llm import simhash
 from lotstar.llm.simhash import drop_near_duplicates, fingerprint, near_fingerprints, simhash_groups
-from tests.llm.corpus import documents, odd_rows, prose, smallest_reachable
+from tests.llm.corpus import counted_inputs, documents, odd_rows, prose, smallest_reachable
 from tests.support import frame, in_order, tuples
 
 
@@ -48,6 +49,20 @@ def test_the_index_connects_exactly_what_all_pairs_would(spark, max_distance, ro
     assert found == smallest_reachable(nodes, close_pairs(nodes, max_distance))
 
 
+def test_a_crowd_of_near_copies_meets_only_the_outsiders_of_its_buckets(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "_BLOCK_ROWS", 32)
+    compared = counted_inputs(monkeypatch, simhash, "map_batches")
+    crowd = range(2**11)
+    # Each of the first is within four bits of a single member of the crowd, and the last is close to none.
+    outsiders = [0b1111 << 16 | 5, 0b1111 << 28 | 2000, 0b1111 << 56 | 777, 0b11111 << 40]
+    nodes = sorted([*crowd, *outsiders])
+    links = near_fingerprints(frame(spark, "node bigint", [(node,) for node in nodes]), 4)
+    found = smallest_reachable(nodes, np.searchsorted(nodes, np.array(tuples(links), np.int64)).tolist())
+    assert found == [node if node == outsiders[-1] else 0 for node in nodes]
+    entries, around_cores = compared
+    assert around_cores < 1.2 * entries
+
+
 @pytest.fixture(scope="module")
 def rows():
     random = Random(1)
