@@ -2,7 +2,7 @@
 
 Unit vectors with a high cosine are close together, so Gaussian projections cut into intervals mostly put them in the
 same bucket (Datar et al., "Locality-Sensitive Hashing Scheme Based on p-Stable Distributions", 2004). Only bucket
-numbers are shuffled for all tables; a vector follows only to the buckets in which it has company.
+numbers are shuffled for all tables; a vector follows only to the buckets in which it has new company.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from lotstar.llm.arrays import as_matrix, list_array, run_offsets
+from lotstar.llm.arrays import flat_lists, list_array, run_offsets
 from lotstar.llm.hashing import hash_rows
 from lotstar.llm.steps import Batches, map_batches, write_step
 from lotstar.llm.tiles import component_ids, in_tiles, smallest_linked, whole_tiles
@@ -97,14 +98,27 @@ def vector_groups(
 
 def _search(nodes: DataFrame, hashing: StableHashing, min_cosine: float, block_rows: int) -> DataFrame:
     """Rows of a `node`, a `parent` that it is connected to, and `partners` that add up to the rows it links with."""
-    hashed = map_batches(nodes.select("node", "embedding"), partial(_hash, hashing), "node long, codes array<long>")
-    vectors = write_step(nodes.drop("first_id").join(hashed, "node"))
+    vectors = nodes.drop("first_id")
+    with_codes = StructType([*vectors.schema, StructField("codes", ArrayType(LongType()))])
+    vectors = write_step(map_batches(vectors, partial(_hash, hashing), with_codes))
     entries = vectors.selectExpr("node", "scope", "posexplode(codes) AS (table, code)")
-    entries = entries.selectExpr("node", "table", "xxhash64(scope, table, code) AS bucket")
+    members = _in_new_company(entries.selectExpr("node", "table", "xxhash64(scope, table, code) AS bucket"))
+    members = members.join(vectors, "node").withColumn("earlier_codes", F.expr("slice(codes, 1, table)"))
+    tiles = in_tiles(members.drop("scope", "codes", "table"), block_rows)
+    return map_batches(tiles, partial(_link_tiles, min_cosine), "node long, parent long, partners long")
+
+
+def _in_new_company(entries: DataFrame) -> DataFrame:
+    """The entries, with its `size`, of each bucket that has several members and not the same as an earlier table's.
+
+    Near copies meet in most tables, but a pair counts only in the first.
+    """
     sizes = write_step(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    members = lookup(entries, sizes, ["bucket"]).join(vectors.drop("scope"), "node")
-    link = partial(_link_tiles, min_cosine)
-    return map_batches(in_tiles(members, block_rows), link, "node long, parent long, partners long")
+    members = write_step(lookup(entries, sizes, ["bucket"]))
+    company = F.expr("struct(count(*) AS size, min(node) AS lowest, bit_xor(xxhash64(node)) AS digest) AS company")
+    firsts = members.groupBy("bucket", "table").agg(company).groupBy("company")
+    firsts = write_step(firsts.agg(F.min_by("bucket", "table").alias("bucket")).select("bucket"))
+    return lookup(members, firsts, ["bucket"], "left_semi")
 
 
 def _hash(hashing: StableHashing, batches: Batches) -> Batches:
@@ -114,7 +128,7 @@ def _hash(hashing: StableHashing, batches: Batches) -> Batches:
                 vectors, norms = directions(rows["embedding"])
                 codes = hashing.buckets(vectors / norms[:, None])
                 offsets = np.arange(len(rows) + 1) * hashing.tables
-                yield pa.record_batch({"node": rows["node"], "codes": list_array(codes.ravel(), offsets)})
+                yield rows.append_column("codes", list_array(codes.ravel(), offsets))
 
 
 def _link_tiles(min_cosine: float, batches: Batches) -> Batches:
@@ -146,12 +160,14 @@ def _close_pairs(tiles: pa.RecordBatch, min_cosine: float) -> tuple[np.ndarray,
 
 def _first_meetings(tiles: pa.RecordBatch, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A pair counts only in the first table in which it shares a bucket, so no pairs need be shuffled."""
-    codes, tables = as_matrix(tiles["codes"]), tiles["table"].to_numpy()
-    is_first, undecided = np.zeros(len(one), bool), np.arange(len(one))
-    for table, code in enumerate(np.ascontiguousarray(codes.T)):
-        meets = code[one[undecided]] == code[other[undecided]]
-        is_first[undecided[meets]] = tables[one[undecided[meets]]] == table
-        undecided = undecided[~meets]
+    codes, offsets = flat_lists(tiles["earlier_codes"])
+    tables = np.minimum(np.diff(offsets)[one], np.diff(offsets)[other])
+    is_first, undecided = np.ones(len(one), bool), np.arange(len(one))
+    for table in range(tables.max(initial=0)):
+        undecided = undecided[tables[undecided] > table]
+        has_met = codes[offsets[one[undecided]] + table] == codes[offsets[other[undecided]] + table]
+        is_first[undecided[has_met]] = False
+        undecided = undecided[~has_met]
     return one[is_first], other[is_first]
 
 

@@ -4,9 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lotstar.llm import near_vectors
 from lotstar.llm.forest import Forest, ForestSettings, nearest_neighbours
 from lotstar.llm.near_vectors import StableHashing, vector_groups
-from tests.llm.corpus import embeddings, smallest_reachable
+from tests.llm.corpus import counted_inputs, embeddings, smallest_reachable
 from tests.support import in_order, tuples
 
 UNUSABLE = [None, [], [0.0] * 16, [1.0] * 15 + [None], [1.0] * 15 + [np.nan], [1.0] * 15 + [-np.inf]]
@@ -37,6 +38,16 @@ def test_links_and_groups_are_those_of_all_pairs_within_a_label(spark):
     assert tuples(vector_groups(embeddings(spark, rows), within="label", block_rows=16)) == in_order(expected)
 
 
+def test_near_copies_are_sent_to_one_bucket_however_many_they_share(spark, monkeypatch):
+    sent = counted_inputs(monkeypatch, near_vectors, "in_tiles")
+    random = np.random.default_rng(5)
+    vectors = np.repeat(random.normal(size=(200, 64)), 2, axis=0) + random.normal(0, 0.05, (400, 64))
+    rows = [(number, vector, number // 2) for number, vector in enumerate(vectors.tolist())]
+    groups = vector_groups(embeddings(spark, rows), within="label")
+    assert tuples(groups) == [(number, 1, number - number % 2) for number in range(400)]
+    assert sent == [400]
+
+
 @pytest.mark.parametrize("vectors", [1_000, 10**9])
 def test_pairs_right_at_the_threshold_are_missed_as_rarely_as_planned(vectors):
     hashing = StableHashing.plan(vectors, 0.98, miss_rate=0.02)
