@@ -116,10 +116,10 @@ def _additive_model(units: float) -> LinearRegression:
 
 
 def _effects(model: PipelineModel) -> dict[str, str]:
-    """For each category, SQL for the coefficient of a row's level."""
+    """For each category, SQL for the coefficient of a row's level. The tail of light levels is the baseline."""
     indexer = next(stage for stage in model.stages if isinstance(stage, StringIndexerModel))
     coefficients = iter(model.stages[-1].coefficients.toArray().tolist())
     return {
-        name: f"array({', '.join(f'{next(coefficients)}D' for _ in levels)})[int({index})]"
+        name: f"array({', '.join(f'{next(coefficients)}D' for _ in levels)}, 0D)[int({index})]"
         for name, index, levels in zip(indexer.getInputCols(), indexer.getOutputCols(), indexer.labelsArray)
     }

@@ -6,12 +6,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotstar.operators.dimensions import with_members
-from lotstar.operators.reshape import named
+from lotstar.operators.reshape import named, stack, sums
 from lotstar.reports.facts import known_days
 from lotstar.schema import BATCHES, DATES, FACT_KEY, FACTS, PLANTS, PRODUCTS, Table
 from lotstar.sources.scratch import materialize
@@ -29,6 +29,9 @@ class Design:
 
     Facts that agree in all `categories` and `bands` are averaged into one weighted training row, so the training
     set stops growing once every combination has occurred. `bands` keep apart what the `numbers` must tell apart.
+
+    The `max_levels` heaviest levels of each category get a coefficient of their own, and a longer tail, such as trial
+    products, shares one. So a model's size is bounded, yet it learns from every fact and scores every fact.
     """
 
     label: str
@@ -36,6 +39,7 @@ class Design:
     numbers: Mapping[str, str] = field(default_factory=dict)
     bands: Sequence[str] = ()
     weight: str = "1"
+    max_levels: int = 1_000
 
 
 def described_facts(star: Mapping[Table, DataFrame], condition: str) -> DataFrame:
@@ -61,7 +65,7 @@ def split_off_latest_year(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def fit(rows: DataFrame, design: Design, estimator_for: Callable[[float], Estimator]) -> PipelineModel | None:
     """Fit a pipeline that scores described facts; None if there are no rows.
 
-    `estimator_for` gets the total weight, to scale its penalty by. A category never seen in training has no effect.
+    `estimator_for` gets the total weight, to scale its penalty by. A level never seen counts as one of the tail.
     """
     features = select_stage({**design.categories, **design.numbers})
     averaged = {"label": design.label, **{name: name for name in design.numbers}}
@@ -82,9 +86,7 @@ def fit(rows: DataFrame, design: Design, estimator_for: Callable[[float], Estima
     indexes = [f"{name}_index" for name in design.categories]
     vectors = [f"{name}_vector" for name in design.categories]
     stages = [
-        StringIndexer(
-            inputCols=list(design.categories), outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"
-        ),
+        _level_indexer(cells, design, indexes),
         OneHotEncoder(inputCols=indexes, outputCols=vectors),
         VectorAssembler(inputCols=[*vectors, *design.numbers], outputCol="features"),
         estimator_for(total_weight).setWeightCol("weight"),
@@ -95,6 +97,17 @@ def fit(rows: DataFrame, design: Design, estimator_for: Callable[[float], Estima
     return PipelineModel([features, *fitted])
 
 
+def _level_indexer(cells: DataFrame, design: Design, indexes: list[str]) -> StringIndexerModel:
+    """Number the heaviest levels of each category. All others share the number after them."""
+    names = list(design.categories)
+    levels = stack(cells, ["weight"], "category", {name: {"level": f"string({name})"} for name in names})
+    rank = "row_number() OVER (PARTITION BY category ORDER BY weight DESC, level) AS rank"
+    ranked = levels.groupBy("category", "level").agg(*sums("weight")).selectExpr("*", rank)
+    heaviest = ranked.where(f"rank <= {design.max_levels}")
+    indexer = StringIndexer(inputCols=names, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc")
+    return indexer.fit(heaviest.selectExpr(*(f"if(category = '{name}', level, NULL) AS {name}" for name in names)))
+
+
 def select_stage(columns: Mapping[str, str]) -> SQLTransformer:
     """A pipeline stage that adds computed columns."""
     return SQLTransformer(statement=f"SELECT *, {', '.join(named(columns))} FROM __THIS__")

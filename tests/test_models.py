@@ -1,6 +1,7 @@
 """The models on held-out years, on planted effects and on degenerate input."""
 
 from collections import defaultdict
+from dataclasses import replace
 from datetime import date
 from random import Random
 
@@ -87,6 +88,23 @@ def test_a_saved_emissions_model_scores_unseen_plants_and_products(spark, wareho
     assert tuples(scored.select("predicted")) == [(pytest.approx(expected),)]
 
 
+def test_light_products_share_one_coefficient_and_are_still_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(emissions, "_DESIGN", replace(emissions._DESIGN, max_levels=1))
+    monkeypatch.setattr(rejects, "_REJECT_RATE_DESIGN", replace(rejects._REJECT_RATE_DESIGN, max_levels=1))
+    usual = {"date_id": 20230304, "carbon_emissions_kg_co2e": 50, "units_rejected": 10}
+    trial = {"product_id": 2, "carbon_emissions_kg_co2e": 200, "units_rejected": 50}
+    facts = [fact_row(number, **usual | (trial if number < 25 else {})) for number in range(100)]
+    star = tiny_star(spark, [*facts, fact_row(100, **trial)])
+    history, latest = split_off_latest_year(star)
+
+    model = emissions.fit_emissions_model(history)
+    assert list(map(len, model.stages[1].labelsArray)) == [1, 1, 1]
+    assert tuples(emissions.predict_emissions(model, latest).select("predicted")) == [(pytest.approx(200, rel=0.02),)]
+    mix = rejects.explain_reject_changes(star).where("factor = 'product_mix'")
+    # Three quarters more of a product that is 0.04 worse, of which the ridge penalty leaves 94% on so few facts.
+    assert tuples(mix.select("contribution")) == [(pytest.approx(0.75 * 0.04 * 0.94, abs=5e-4),)]
+
+
 def test_a_move_to_the_worse_shift_is_attributed_to_the_shift(spark):
     def year(day, batches):
         return [
