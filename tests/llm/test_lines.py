@@ -81,7 +81,8 @@ def test_filled_in_forms_and_near_copies_are_not_compared_each_with_each(spark,
     compared = counted_inputs(monkeypatch, lines_module, "_matched")
     random = Random(6)
     forms = [f"Your parcel {random.getrandbits(48):012x} has left our depot and is on its way" for _ in range(600)]
-    near_copies = [f"Seat {row}{seat} is in the upper hall" for row in ascii_letters[:25] for seat in ascii_letters[:24]]
+    seats = [row + seat for row in ascii_letters[:25] for seat in ascii_letters[:24]]
+    near_copies = [f"Seat {seat} is in the upper hall" for seat in seats]
     lines = [*forms, *(line.replace(line[14:18], f"{line[15:18]}z") for line in forms[:20]), *near_copies]
     assert_like_brute_force(spark, lines, 2, 20)
     assert sum(compared) < 10 * len(lines)
