@@ -5,8 +5,11 @@ A landing folder has two parts, however many the deliveries: the files, and a ta
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from pathlib import Path
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from lotstar.operators.joins import lookup
@@ -17,34 +20,18 @@ from lotstar.sources.folders import Folder
 
 _FILES = "files"
 _DELIVERIES = "deliveries.parquet"
-_DELIVERY_COLUMNS = "file_id bigint, file_name string, received_at timestamp_ntz, status string, task int, turn int"
-# Spark names a file after the task that wrote it and the number of files which that task wrote before.
+_LANDED_COLUMNS = "file_id bigint, file_name string, received_at timestamp_ntz, task int, turn int"
+_DELIVERY_COLUMNS = f"{_LANDED_COLUMNS}, status string"
+# A file is named after the task that wrote it and the number of files which that task wrote before.
 _TASK_IN_NAME = r"int(regexp_extract(file_name, r'/part-(\d+)-[^/]*\z')) AS task"
 _TURN_IN_NAME = r"int(regexp_extract(file_name, r'c(\d+)\.txt\z')) AS turn"
 
 
 def land_files(files: DataFrame, folder: str) -> None:
-    """Have the executors write each non-empty `content` as a file below a new folder, on any file system.
-
-    Spark's text writer ends every file with a line feed, so a final one is taken off first. A final bare carriage
-    return is doubled, or it would become part of that line end.
-    """
+    """Have the executors write each non-empty `content` as a file below a new folder, on any file system."""
     target = Folder(files.sparkSession, folder)
-    content = (
-        r"CASE right(content, 1) WHEN '\n' THEN left(content, length(content) - 1)"
-        r" WHEN '\r' THEN content || '\r' ELSE content END AS content"
-    )
-
-    def dealt(*columns: str) -> DataFrame:
-        """The same deliveries go to each task, in the same order, whatever their columns."""
-        content_hash = "xxhash64(content) AS content_hash"
-        rows = files.where("content != ''").selectExpr(*csv_files.IDENTITY, content_hash, *columns)
-        tasks = rows.repartition(shuffle_partitions(files.sparkSession), "file_id")
-        return tasks.sortWithinPartitions(*csv_files.IDENTITY, "content_hash").drop("content_hash")
-
-    dealt(content).select("content").write.option("maxRecordsPerFile", 1).text(target / _FILES, compression="none")
-    turn = f"int(monotonically_increasing_id() % {2**33}) AS turn"
-    landed = dealt().selectExpr("*", "spark_partition_id() AS task", turn)
+    mounted = target.mounted_path()
+    landed = _write_directly(files, Path(mounted, _FILES)) if mounted else _write_through_hadoop(files, target / _FILES)
     status = "nvl2(content, 'empty', 'missing') AS status"
     without_content = files.where("nvl(content, '') = ''").selectExpr(*csv_files.IDENTITY, status)
     union_all([landed, without_content]).write.parquet(target / _DELIVERIES)
@@ -60,3 +47,48 @@ def read_deliveries(spark: SparkSession, folder: str, columns: Sequence[str]) ->
     parsed = parsed.selectExpr(f"* EXCEPT ({', '.join(csv_files.IDENTITY)})", _TASK_IN_NAME, _TURN_IN_NAME)
     named = lookup(parsed, deliveries.drop("status"), ["task", "turn"], "left")
     return union_all([named, deliveries.where("status IS NOT NULL")]).select(*csv_files.IDENTITY, *parsed.columns[:-2])
+
+
+def _dealt(files: DataFrame, *columns: str) -> DataFrame:
+    """The deliveries with content. The same ones go to each task, in the same order, whatever their columns."""
+    rows = files.where("content != ''").selectExpr(*csv_files.IDENTITY, "xxhash64(content) AS content_hash", *columns)
+    tasks = rows.repartition(shuffle_partitions(files.sparkSession), "file_id")
+    return tasks.sortWithinPartitions(*csv_files.IDENTITY, "content_hash").drop("content_hash")
+
+
+def _write_directly(files: DataFrame, folder: Path) -> DataFrame:
+    """The task and turn of each delivery. Computing them writes the files, to a folder that every executor mounts.
+
+    For each file there, Hadoop would add a checksum file, may start two `chmod` processes, and would have the driver
+    rename both. A file takes its name only when complete, and a repeated task gives it the same bytes.
+    """
+    folder.mkdir(parents=True)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        context, written = TaskContext.get(), 0
+        task, draft = context.partitionId(), folder.with_name(f"_draft-{context.taskAttemptId()}")
+        for batch in batches:
+            turns = range(written, written + len(batch))
+            for turn, content in zip(turns, batch["content"]):
+                draft.write_bytes(content.as_buffer())
+                draft.replace(folder / f"part-{task:05d}-c{turn:03d}.txt")
+            written += len(batch)
+            placed = batch.drop_columns("content").append_column("task", pa.array([task] * len(batch), pa.int32()))
+            yield placed.append_column("turn", pa.array(turns, pa.int32()))
+
+    return _dealt(files, "binary(content) AS content").mapInArrow(write, _LANDED_COLUMNS)
+
+
+def _write_through_hadoop(files: DataFrame, folder: str) -> DataFrame:
+    """Write the files, and return the task and turn of each delivery.
+
+    Spark's text writer ends every file with a line feed, so a final one is taken off first. A final bare carriage
+    return is doubled, or it would become part of that line end.
+    """
+    content = (
+        r"CASE right(content, 1) WHEN '\n' THEN left(content, length(content) - 1)"
+        r" WHEN '\r' THEN content || '\r' ELSE content END AS content"
+    )
+    _dealt(files, content).select("content").write.option("maxRecordsPerFile", 1).text(folder, compression="none")
+    turn = f"int(monotonically_increasing_id() % {2**33}) AS turn"
+    return _dealt(files).selectExpr("*", "spark_partition_id() AS task", turn)
