@@ -7,7 +7,7 @@ Every pattern is possessive, which keeps matching linear and off the stack howev
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -84,11 +84,13 @@ def read_folder(
     columns: Sequence[str],
     whole_file_bytes: int = WHOLE_FILE_BYTES,
     only: Sequence[str] | None = None,
+    identify: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Give every file below a folder its verdict and parse the good ones, with the result of `parse_files`.
 
     A verdict does not depend on whether the file is parsed whole or split. With `only`, no other paths are opened;
     files that are never opened still get their verdict, since no stream would report them.
+    `identify` may give rows other `IDENTITY` values. It meets a small file as one row, before that is parsed.
     """
     everything = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     is_chosen = F.lit(True) if only is None else F.col("_metadata.file_path").isin(list(only))
@@ -99,11 +101,13 @@ def read_folder(
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // WHOLE_FILE_BYTES)
 
     small = everything.where(is_plain & ~is_large).selectExpr(*_FILE_IDENTITY, "string(content) AS content")
-    parts = [parse_files(small.coalesce(tasks), columns), _unopened_files(everything, folder).coalesce(tasks)]
+    # A scan takes files in order of size, so without a shuffle its first task would parse all the largest.
+    parsed = parse_files(identify(small.coalesce(tasks)).repartition(tasks, "file_id"), columns)
+    others = [_unopened_files(everything, folder).coalesce(tasks)]
     if total_bytes > whole_file_bytes and everything.where(is_plain & is_large).coalesce(tasks).count():
         lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-        parts.append(_parse_split_files(lines.where(is_plain & is_large), columns))
-    return union_all(parts)
+        others.append(_parse_split_files(lines.where(is_plain & is_large), columns))
+    return union_all([parsed, *map(identify, others)])
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:

@@ -43,10 +43,14 @@ def read_deliveries(spark: SparkSession, folder: str, columns: Sequence[str]) ->
     if not source.has(_DELIVERIES):
         return csv_files.read_folder(spark, folder, columns)
     deliveries = spark.read.schema(_DELIVERY_COLUMNS).parquet(source / _DELIVERIES)
-    parsed = csv_files.read_folder(spark, source / _FILES, columns).where("status IS DISTINCT FROM 'empty'")
-    parsed = parsed.selectExpr(f"* EXCEPT ({', '.join(csv_files.IDENTITY)})", _TASK_IN_NAME, _TURN_IN_NAME)
-    named = lookup(parsed, deliveries.drop("status"), ["task", "turn"], "left")
-    return union_all([named, deliveries.where("status IS NOT NULL")]).select(*csv_files.IDENTITY, *parsed.columns[:-2])
+
+    def as_delivered(rows: DataFrame) -> DataFrame:
+        placed = rows.selectExpr(f"* EXCEPT ({', '.join(csv_files.IDENTITY)})", _TASK_IN_NAME, _TURN_IN_NAME)
+        return lookup(placed, deliveries.drop("status"), ["task", "turn"], "left").select(*rows.columns)
+
+    parsed = csv_files.read_folder(spark, source / _FILES, columns, identify=as_delivered)
+    without_content = deliveries.where("status IS NOT NULL").drop("task", "turn")
+    return union_all([parsed.where("status IS DISTINCT FROM 'empty'"), without_content])
 
 
 def _dealt(files: DataFrame, *columns: str) -> DataFrame:

@@ -172,3 +172,16 @@ def test_an_export_goes_to_a_named_place_and_is_counted_as_written(spark, wareho
     assert caplog.text.count("Oat Thins") == 3
     with pytest.raises(AnalysisException, match="already exists"):
         publish_csv(warehouse, "trial", extract, target)
+
+
+def test_a_file_is_identified_once_rather_than_record_by_record(spark, tmp_path):
+    met = []
+
+    def identify(rows):
+        met.append(rows.count())
+        return rows.withColumn("file_name", rows.file_name.substr(-5, 5))
+
+    folder = write_files(tmp_path / "in", ["h\n" + "1,2,3\n" * 50] * 2)
+    parsed = csv_files.read_folder(spark, folder, COLUMNS, identify=identify)
+    assert tuples(parsed.where(csv_files.IS_RECORD).groupBy("file_name").count()) == [("0.csv", 50), ("1.csv", 50)]
+    assert met == [2]
