@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from lotstar.operators.joins import lookup
 from lotstar.operators.reshape import union_all
-from lotstar.operators.sizing import estimated_bytes
+from lotstar.operators.sizing import estimated_bytes, file_count, input_files
 from lotstar.sources.folders import Folder
 from lotstar.sources.scratch import materialize
 
-# Files up to this size are parsed whole, without a shuffle. Larger ones are split between tasks.
+# Files up to this size are parsed whole, each by one task. Larger ones are split between tasks.
 WHOLE_FILE_BYTES = 32 * 2**20
 # What a delivered file is known by.
 IDENTITY = ("file_id", "file_name", "received_at")
@@ -96,17 +96,26 @@ def read_folder(
     is_chosen = F.lit(True) if only is None else F.col("_metadata.file_path").isin(list(only))
     is_plain = is_chosen & ~F.expr(_IS_COMPRESSED)
     is_large = F.expr(f"_metadata.file_size > {whole_file_bytes}")
-    total_bytes = estimated_bytes(everything)
     # Spark would start a task for every few dozen tiny files, and each task would write a tiny table file.
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // WHOLE_FILE_BYTES)
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(everything) // WHOLE_FILE_BYTES)
+    kinds = everything.select((is_plain & is_large).alias("large"), F.expr(_IS_COMPRESSED).alias("compressed"))
+    counts = kinds.coalesce(tasks).selectExpr("count(*)", "count_if(large)", "count_if(compressed)")
+    scanned, large, compressed = counts.first()
 
     small = everything.where(is_plain & ~is_large).selectExpr(*_FILE_IDENTITY, "string(content) AS content")
     # A scan takes files in order of size, so without a shuffle its first task would parse all the largest.
     parsed = parse_files(identify(small.coalesce(tasks)).repartition(tasks, "file_id"), columns)
-    others = [_unopened_files(everything, folder).coalesce(tasks)]
-    if total_bytes > whole_file_bytes and everything.where(is_plain & is_large).coalesce(tasks).count():
+    others = []
+    if large:
         lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         others.append(_parse_split_files(lines.where(is_plain & is_large), columns))
+    if compressed:
+        verdict = ("'bad' AS status", f"{_COMPRESSED} AS reason")
+        others.append(everything.where(_IS_COMPRESSED).selectExpr(*_FILE_IDENTITY, *verdict).coalesce(tasks))
+    if scanned < file_count(everything):
+        others.append(_empty_files(everything).coalesce(tasks))
+    if hidden := Folder(spark, folder).hidden_files():
+        others.append(_named_files(spark, hidden, "bad", "'a name that hides it from Spark'"))
     return union_all([parsed, *map(identify, others)])
 
 
@@ -136,20 +145,23 @@ def glance(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFram
     return spark.read.csv(folder, fields, header=True, escape='"', multiLine=True)
 
 
-def _unopened_files(listed: DataFrame, folder: str) -> DataFrame:
-    """Verdicts on compressed files, and on those that no scan returns because they are empty or have a hidden name."""
+def _empty_files(listed: DataFrame) -> DataFrame:
+    """Verdicts on the files that are listed, but that no scan returns."""
     spark = listed.sparkSession
-
-    def named(files: Sequence[str], status: str, reason: str) -> DataFrame:
-        names = spark.createDataFrame(pa.table({"path": pa.array(files, pa.string())}))
-        names = names.selectExpr("regexp_replace(path, '^file:///', 'file:/') AS file_name")
-        return names.selectExpr("xxhash64(file_name) AS file_id", "*", f"'{status}' AS status", f"{reason} AS reason")
-
     scanned = listed.selectExpr("_metadata.file_path AS file_name").coalesce(spark.sparkContext.defaultParallelism)
-    empty = named(listed.inputFiles(), "empty", "string(NULL)").join(scanned, "file_name", "left_anti")
-    hidden = named(Folder(spark, folder).hidden_files(), "bad", "'a name that hides it from Spark'")
-    compressed = listed.where(_IS_COMPRESSED).selectExpr(*_FILE_IDENTITY, "'bad' AS status", f"{_COMPRESSED} AS reason")
-    return union_all([compressed, empty, hidden])
+    return _named_files(spark, input_files(listed), "empty", "string(NULL)").join(scanned, "file_name", "left_anti")
+
+
+def _named_files(spark: SparkSession, paths: Sequence[str], status: str, reason: str) -> DataFrame:
+    """One verdict for files of which only the paths are known."""
+    names = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    return names.selectExpr("regexp_replace(path, '^file:///', 'file:/') AS file_name").selectExpr(
+        "xxhash64(file_name) AS file_id",
+        "file_name",
+        "cast(NULL AS timestamp_ntz) AS received_at",
+        f"'{status}' AS status",
+        f"{reason} AS reason",
+    )
 
 
 def _is_gzip(text: str) -> str:

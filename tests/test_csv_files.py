@@ -185,3 +185,11 @@ def test_a_file_is_identified_once_rather_than_record_by_record(spark, tmp_path)
     parsed = csv_files.read_folder(spark, folder, COLUMNS, identify=identify)
     assert tuples(parsed.where(csv_files.IS_RECORD).groupBy("file_name").count()) == [("0.csv", 50), ("1.csv", 50)]
     assert met == [2]
+
+
+@pytest.mark.parametrize("last", ["h\n4,5,6", ""])
+def test_the_names_of_a_folder_are_not_fetched_one_by_one(spark, tmp_path, monkeypatch, last):
+    folder = write_files(tmp_path / "in", ["h\n1,2,3", last])
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", lambda rows: pytest.fail("one JVM call for each file"))
+    found = verdicts(csv_files.read_folder(spark, folder, COLUMNS))
+    assert found == {0: ("good", None, 1), 1: ("good", None, 1) if last else ("empty", None, None)}
