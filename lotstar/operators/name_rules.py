@@ -15,6 +15,7 @@ from lotstar.functions.text import literal
 from lotstar.operators.joins import lookup, lookup_all
 from lotstar.operators.reshape import stack
 from lotstar.schema import NAME_RULES
+from lotstar.session import shuffle_partitions
 from lotstar.sources.scratch import materialize
 
 RULED_COLUMNS = ("plant_name", "country", "region", "continent")
@@ -83,8 +84,13 @@ def with_matching_rules(spellings: DataFrame, rules: DataFrame) -> DataFrame:
     """Add `rules` to rows of distinct `column_name` and `spelling`: every matching (rule_id, canonical), best first.
 
     No spelling is compared with every rule. Each is cut into its substrings of the lengths that `contains` patterns
-    have, and those pieces and the whole text are joined to the patterns on equality.
+    have, and those pieces and the whole text are joined to the patterns on equality. A piece names its spelling by
+    a digest, since a copy of the text with every piece would cost the square of its length.
     """
+    key = ["column_name", "_digest"]
+    digested = materialize(spellings.selectExpr("*", "unhex(sha2(spelling, 256)) AS _digest"))
+    # Spellings take little room until they are cut up, so Spark would leave them all to one task.
+    dealt = digested.repartition(shuffle_partitions(spellings.sparkSession), *key)
     pattern_lengths = (
         rules.where("match_kind = 'contains'")
         .groupBy("column_name")
@@ -92,12 +98,13 @@ def with_matching_rules(spellings: DataFrame, rules: DataFrame) -> DataFrame:
     )
     pieces = "flatten(transform(_lengths, n -> regexp_extract_all(spelling, '(?s)(?=(.{' || n || '})).')))"
     probes = (
-        lookup(spellings, pattern_lengths, ["column_name"], "left")
-        .selectExpr("*", f"posexplode(array(nullif(spelling, '')) || nvl({pieces}, array())) AS (_piece, pattern)")
-        .selectExpr(*spellings.columns, "if(_piece = 0, 'equals', 'contains') AS match_kind", "pattern")
+        dealt.join(F.broadcast(pattern_lengths), "column_name", "left")
+        .selectExpr(*key, f"posexplode(array(nullif(spelling, '')) || nvl({pieces}, array())) AS (_piece, pattern)")
+        .selectExpr(*key, "if(_piece = 0, 'equals', 'contains') AS match_kind", "pattern")
     )
-    return (
-        lookup(probes, rules, ["column_name", "match_kind", "pattern"], "left")
-        .groupBy(*spellings.columns)
+    matches = (
+        lookup(probes, rules, ["column_name", "match_kind", "pattern"])
+        .groupBy(*key)
         .agg(F.expr("sort_array(collect_set(struct(rule_id, canonical)) FILTER (WHERE rule_id IS NOT NULL)) AS rules"))
     )
+    return digested.join(matches, key, "left").selectExpr(*spellings.columns, "nvl(rules, array()) AS rules")
