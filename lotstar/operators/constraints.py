@@ -23,7 +23,10 @@ class ConstraintViolation(ValueError):
 
 def too_long(table: Table) -> dict[str, str]:
     """For each limited text column, the condition that its value is longer. As in SQL, trailing spaces are free."""
-    return {column: f"length(rtrim({column})) > {limit}" for column, limit in table.max_lengths.items()}
+    return {
+        column: f"(octet_length({column}) > {limit} AND length(rtrim({column})) > {limit})"
+        for column, limit in table.max_lengths.items()
+    }
 
 
 def column_checks(rows: DataFrame, table: Table) -> dict[str, str]:
@@ -65,11 +68,21 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], stored: DataFrame | None
     return counted.where("_repeated").select(*key)
 
 
-def violations(rows: DataFrame, table: Table, parents: Parents, stored: Rivals = lambda key: None) -> DataFrame:
+def repeated_hashes(rows: DataFrame, key: Sequence[str], stored: DataFrame | None = None) -> DataFrame:
+    """`repeated_keys` of the keys' 64-bit hashes, which are cheaper to shuffle. No repeated key escapes it."""
+    key_hash = f"xxhash64({', '.join(key)}) AS _hash"
+    return repeated_keys(rows.selectExpr(key_hash), ["_hash"], None if stored is None else stored.selectExpr(key_hash))
+
+
+def violations(
+    rows: DataFrame, table: Table, parents: Parents, stored: Rivals = lambda key: None, by_hash: bool = False
+) -> DataFrame:
     """One row of `table_name` and `constraint` for each violation that `rows` bring to a table.
 
     `stored` gives for each unique key the stored rows that could share a value of it with `rows`.
+    `by_hash`, for rows of the stored types, misses no violation but may on rare occasions take two keys for one.
     """
+    repeated = repeated_hashes if by_hash else repeated_keys
 
     def labelled(found: DataFrame, constraint: str) -> DataFrame:
         return found.selectExpr(f"{literal(constraint)} AS constraint")
@@ -77,7 +90,7 @@ def violations(rows: DataFrame, table: Table, parents: Parents, stored: Rivals =
     checks = column_checks(rows, table)
     failing = rows.where(" OR ".join(checks.values()))
     found = [failing.selectExpr(f"explode(split({labels_where(checks)}, ', ')) AS constraint")]
-    found += [labelled(repeated_keys(rows, key, stored(key)), name) for name, key in _unique_keys(table).items()]
+    found += [labelled(repeated(rows, key, stored(key)), name) for name, key in _unique_keys(table).items()]
     for parent in table.parents:
         column = parent.id_column
         found.append(labelled(orphans(rows.select(column), parents[parent], column), foreign_key_name(parent)))

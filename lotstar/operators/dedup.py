@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotstar.operators.joins import absent_from
+from lotstar.operators.sorting import SORT_HASH, led_by_hash
 
 
 def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), count_as: str | None = None) -> DataFrame:
@@ -21,6 +22,7 @@ def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), co
     columns = [column for column in rows.columns if column != count_as]
     others = [column for column in dict.fromkeys([*order, *columns]) if column not in keys]
     count = f"sum({count_as})" if count_as in rows.columns else "count(*)"
+    keys, (rows,) = led_by_hash(keys, rows)
     kept = rows.groupBy(*keys).agg(F.expr(f"min(struct({', '.join(others)})) AS _first"), F.expr(f"{count} AS _rows"))
     unpacked = [column if column in keys else f"_first.{column} AS {column}" for column in columns]
     return kept.selectExpr(*unpacked, *([f"_rows AS {count_as}"] if count_as else []))
@@ -28,4 +30,5 @@ def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), co
 
 def rows_to_insert(offered: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """What an insert that ignores key conflicts adds: one offered row for each key that is not stored."""
-    return absent_from(first_by(offered, keys, order), stored, keys)
+    keys, (offered, stored) = led_by_hash(keys, offered, stored)
+    return absent_from(first_by(offered, keys, order), stored, keys).drop(SORT_HASH)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotstar.functions.dates import calendar_attributes
 from lotstar.operators.cleansing import clean_extract
-from lotstar.operators.dedup import first_by, rows_to_insert
+from lotstar.operators.dedup import rows_to_insert
 from lotstar.operators.joins import absent_from, lookup_all
 from lotstar.operators.name_rules import NameRules
 from lotstar.operators.numbering import assign_ids
@@ -44,17 +44,18 @@ def new_members(
         days = staged.select("production_date").distinct()
         return absent_from(days.selectExpr(*named(calendar_attributes("production_date"))), stored, DATES.primary_key)
     key = dimension.natural_key
-    absent = absent_from(_offered_members(staged, dimension, priority), stored, key)
+    offered, order = _offered_members(staged, dimension, priority)
+    absent = rows_to_insert(offered, stored, key, order).select(*key, *dimension.attributes)
     return assign_ids(absent, key, highest_id, dimension.id_column)
 
 
 def with_ids(rows: DataFrame, dimensions: Mapping[Table, DataFrame], how: str = "inner") -> DataFrame:
     """Add each dimension's id by its natural key. Should a key be stored twice, its lowest id is used."""
-    id_tables = []
-    for dimension, members in dimensions.items():
-        key, id_column = dimension.natural_key, dimension.id_column
-        id_tables.append((members.groupBy(*key).agg(F.expr(f"min({id_column}) AS {id_column}")), key))
-    return lookup_all(rows, id_tables, how)
+    id_tables = [
+        (members.select(*dimension.natural_key, dimension.id_column), dimension.natural_key)
+        for dimension, members in dimensions.items()
+    ]
+    return lookup_all(rows, id_tables, how, lowest=True)
 
 
 def with_members(facts: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
@@ -75,8 +76,8 @@ def new_facts(
     return rows_to_insert(offered, stored, FACT_KEY)
 
 
-def _offered_members(staged: DataFrame, dimension: Table, priority: Sequence[str]) -> DataFrame:
-    """One set of attributes per natural key.
+def _offered_members(staged: DataFrame, dimension: Table, priority: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The sets of attributes offered for each natural key, and the columns that rank them.
 
     Plants and products take the set that most rows report, so a stray typo does not name a member for good.
     A batch has about one row, which leaves nothing to vote on and saves a shuffle of the largest dimension.
@@ -84,6 +85,6 @@ def _offered_members(staged: DataFrame, dimension: Table, priority: Sequence[str
     key = dimension.natural_key
     columns = [*key, *dimension.attributes]
     if dimension is BATCHES:
-        return first_by(staged.select(*priority, *columns), key).select(*columns)
+        return staged.select(*priority, *columns), list(priority)
     variants = staged.groupBy(*priority, *columns).agg(F.expr("-sum(copies) AS _rarity"))
-    return first_by(variants, key, [*priority, "_rarity"]).select(*columns)
+    return variants, [*priority, "_rarity"]

@@ -40,7 +40,7 @@ def _batches_for(load: Load, offered: DataFrame) -> DataFrame:
 
     A batch is nearly always numbered in the month of its facts, so other months are searched only for what is left.
     """
-    likely = load.read(BATCHES, months=months_of(offered, FACTS)[FACTS] | {CATCH_ALL}).select("batch_id")
+    likely = load.read(BATCHES, months={*months_of(offered, FACTS)[FACTS], CATCH_ALL}).select("batch_id")
     left = materialize(orphans(offered.select("batch_id").distinct(), likely, "batch_id"))
     if left.isEmpty():
         return likely

@@ -23,7 +23,7 @@ from lotstar.schema import (
     SURROGATE_IDS,
     Table,
 )
-from lotstar.session import map_concurrently
+from lotstar.session import map_concurrently, run_concurrently
 from lotstar.sources.landing import read_deliveries
 from lotstar.sources.warehouse import Load, Release, Warehouse
 
@@ -36,7 +36,8 @@ def insert_members(
     def insert(dimension: Table) -> None:
         load.touch(staged, dimension)
         highest = load.highest_id(dimension) if dimension.has_surrogate_key else 0
-        load.append(dimension, new_members(staged, dimension, load.touched(dimension), highest, priority))
+        members = new_members(staged, dimension, load.touched(dimension), highest, priority)
+        load.append(dimension, members, load.rows_by_month(dimension))
 
     map_concurrently(load.spark, insert, dimensions)
 
@@ -50,7 +51,7 @@ def insert_facts(load: Load, staged: DataFrame, traced: Table = FACTS) -> None:
     load.touch(staged, BATCHES, FACTS)
     dimensions = {dimension: load.touched(dimension) for dimension in (PLANTS, PRODUCTS, BATCHES)}
     origin = [column for column in traced.columns if column not in FACTS.columns]
-    load.append(traced, new_facts(staged, dimensions, load.touched(FACTS), origin))
+    load.append(traced, new_facts(staged, dimensions, load.touched(FACTS), origin), load.rows_by_month(FACTS))
     if traced is not FACTS:
         load.attach(FACTS, load.paths(traced, added_by=load.name))
 
@@ -58,7 +59,7 @@ def insert_facts(load: Load, staged: DataFrame, traced: Table = FACTS) -> None:
 def verify_load(load: Load, tables: Sequence[Table] = STAR) -> None:
     """Raise `ConstraintViolation` if the rows that a load added break a constraint, alone or with stored rows.
 
-    Only the months that the load touches are read, unless it looks as if something were wrong.
+    Only the months that the load touches are read, and keys compared by hash, unless something seems to be wrong.
     """
 
     def verify(table: Table) -> None:
@@ -72,24 +73,38 @@ def verify_load(load: Load, tables: Sequence[Table] = STAR) -> None:
             reused_ids = added.where(F.col(table.id_column) <= load.before.highest_id(table))
             return load.before.read(table) if reused_ids.count() else None
 
-        def check(read: Callable[[Table], DataFrame]) -> None:
+        def check(read: Callable[[Table], DataFrame], by_hash: bool) -> None:
             parents = {parent: read(parent) for parent in table.parents}
-            constraints.enforce(constraints.violations(added, table, parents, rivals))
+            constraints.enforce(constraints.violations(added, table, parents, rivals, by_hash))
 
         try:
-            check(load.touched)
+            check(load.touched, by_hash=True)
         except constraints.ConstraintViolation:
-            check(load.read)
+            check(load.read, by_hash=False)
 
     map_concurrently(load.spark, verify, tables)
 
 
+def insert_and_verify(load: Load, staged: DataFrame) -> None:
+    """Add the staged rows' members, then their facts, and check both. Members are checked while facts are written."""
+
+    def facts() -> None:
+        insert_facts(load, staged)
+        verify_load(load, [FACTS])
+
+    run_concurrently(load.spark, lambda: insert_members(load, staged), lambda: load.touch(staged, FACTS))
+    run_concurrently(load.spark, lambda: verify_load(load, DIMENSIONS), facts)
+
+
 def verify_star(release: Release) -> None:
     """Raise `ConstraintViolation` if any row of the five tables breaks a constraint."""
     star = {table: release.read(table) for table in STAR}
 
     def verify(table: Table) -> None:
-        constraints.enforce(constraints.violations(star[table], table, star))
+        try:
+            constraints.enforce(constraints.violations(star[table], table, star, by_hash=True))
+        except constraints.ConstraintViolation:
+            constraints.enforce(constraints.violations(star[table], table, star))
 
     map_concurrently(release.spark, verify, STAR)
 
@@ -144,9 +159,6 @@ def describe_inserted_facts(before: Release, after: Release, facts: Table = FACT
 
 
 def _load_and_publish(load: Load, raw: DataFrame, rules: NameRules, strict: bool) -> Load:
-    staged = stage_extract(load, raw, rules, strict=strict)
-    insert_members(load, staged)
-    insert_facts(load, staged)
-    verify_load(load)
+    insert_and_verify(load, stage_extract(load, raw, rules, strict=strict))
     load.publish()
     return load

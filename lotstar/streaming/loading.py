@@ -7,7 +7,7 @@ from lotstar.operators.dedup import first_by, rows_to_insert
 from lotstar.operators.dimensions import offered_rows
 from lotstar.operators.name_rules import NameRules
 from lotstar.plans.staging import not_logged, stage_extract, stage_records
-from lotstar.plans.star import insert_facts, insert_members, verify_load
+from lotstar.plans.star import insert_and_verify
 from lotstar.schema import DATES, EXTRACT_COLUMNS, FACT_NATURAL_KEY, GRAIN, STAGED_CLEAN, Table
 from lotstar.sources.csv_files import IDENTITY, WHOLE_FILE_BYTES, parse_files, read_folder, watch_folder
 from lotstar.sources.warehouse import Load, Warehouse
@@ -58,9 +58,6 @@ def keep_star_current(raw: DataFrame, warehouse: Warehouse, rules: NameRules) ->
     """
 
     def write(load: Load, arrived: DataFrame) -> None:
-        staged = stage_extract(load, arrived, rules, grain=FACT_NATURAL_KEY)
-        insert_members(load, staged)
-        insert_facts(load, staged)
-        verify_load(load)
+        insert_and_verify(load, stage_extract(load, arrived, rules, grain=FACT_NATURAL_KEY))
 
     return StreamingJob("keep_star_current", raw.select(*EXTRACT_COLUMNS), warehouse, write)
