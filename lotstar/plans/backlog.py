@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
+from functools import partial
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,7 +18,8 @@ from lotstar.operators.reshape import union_all
 from lotstar.plans.staging import IS_TOO_LONG, QUARANTINE, STAGING, survivors
 from lotstar.plans.star import insert_facts, insert_members, verify_load
 from lotstar.schema import DIMENSIONS, EXTRACT_COLUMNS, FACTS, GRAIN, Table
-from lotstar.sources.warehouse import Release, Warehouse
+from lotstar.session import run_concurrently
+from lotstar.sources.warehouse import Load, Release, Warehouse
 
 _QUARTER = "trunc(date(received_at), 'quarter')"
 _MEMBERS_OF = "backlog members of "
@@ -45,23 +48,27 @@ def load_backlog(
     All quarters are staged first, each on its own. Then each checks and publishes its members and, as a second load,
     its facts. `should_stop` is asked in between, for a caller whose maintenance window may close. Stopping there, or
     crashing anywhere, leads to the same facts once the job is run again. Returns whether it finished.
+
+    Members do not depend on facts, so the next quarter's are written beside this one's facts, and published after them.
     """
     done = set(warehouse.current().loads)
     waiting = [quarter for quarter in _quarters(raw) if f"{_FACTS_OF}{quarter}" not in done]
     _stage_quarters(warehouse, waiting, raw, rules)
-    for quarter in waiting:
+    for quarter, following in zip_longest(waiting, waiting[1:]):
         members = warehouse.begin(f"{_MEMBERS_OF}{quarter}")
-        staged = members.read(quarter.staging)
         if not members.was_published():
-            insert_members(members, staged)
-            verify_load(members, DIMENSIONS)
+            _write_members(members, quarter)
             members.publish()
         if should_stop(quarter.first_day):
             return False
         facts = warehouse.begin(f"{_FACTS_OF}{quarter}")
-        insert_facts(facts, staged)
-        verify_load(facts, [FACTS])
-        facts.publish()
+        if following is None or f"{_MEMBERS_OF}{following}" in done:
+            _publish_facts(facts, quarter)
+        else:
+            ahead = Load(facts.before, f"{_MEMBERS_OF}{following}")
+            steps = partial(_publish_facts, facts, quarter), partial(_write_members, ahead, following)
+            run_concurrently(warehouse.spark, *steps)
+            ahead.after(facts).publish()
     return True
 
 
@@ -86,6 +93,17 @@ def quarters_of(raw: DataFrame) -> list[date]:
     return raw.selectExpr(f"sort_array(collect_set({_QUARTER}))").first()[0]
 
 
+def _write_members(load: Load, quarter: _Quarter) -> None:
+    insert_members(load, load.read(quarter.staging))
+    verify_load(load, DIMENSIONS)
+
+
+def _publish_facts(load: Load, quarter: _Quarter) -> None:
+    insert_facts(load, load.read(quarter.staging))
+    verify_load(load, [FACTS])
+    load.publish()
+
+
 def _quarters(raw: DataFrame) -> list[_Quarter]:
     """A hash skips nulls, so a null is hashed as the blank that cleaning takes it for."""
     row_hash = f"xxhash64({', '.join(f'nvl({column}, space(0))' for column in EXTRACT_COLUMNS)})"
